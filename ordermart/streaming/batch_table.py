@@ -1,0 +1,62 @@
+"""A Parquet table that a stream adds to exactly once per batch."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ordermart.sources import files
+from ordermart.sources.tables import ParquetTable
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """One folder of rows per batch. A repeated batch overwrites its own folder.
+
+    A table whose rows change has a ``fold`` that merges rows of several batches, say into the
+    latest per key or into sums. A batch then writes only what it changes, and readers fold. Every
+    ``snapshot_every`` batches the folded table is stored too, and readers start from there.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    snapshot_every: int = 20
+
+    def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of a batch, and return a scan of them."""
+        batch = self._folder("batches", batch_id)
+        batch.overwrite(rows)
+        if self.fold and (batch_id + 1) % self.snapshot_every == 0:
+            so_far = self.entries(before=batch_id).unionByName(batch.read())
+            self._folder("snapshots", batch_id).overwrite(self.fold(so_far))
+        return batch.read()
+
+    def entries(self, before: float = math.inf) -> DataFrame:
+        """The rows, not yet folded, of the completely stored batches with an id below ``before``."""
+        snapshot = self._complete("snapshots", -1, before)[-1:]
+        later = self._complete("batches", snapshot[0] if snapshot else -1, before)
+        paths = [self._folder("snapshots", batch_id).path for batch_id in snapshot]
+        paths += [self._folder("batches", batch_id).path for batch_id in later]
+        if not paths:
+            nothing = [F.lit(None).cast(item.dataType).alias(item.name) for item in self.schema]
+            return self.spark.range(0).select(nothing).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """The current table."""
+        return self.fold(self.entries()) if self.fold else self.entries()
+
+    def _folder(self, kind: str, batch_id: int) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.path}/{kind}/batch={batch_id}", self.schema)
+
+    def _complete(self, kind: str, after: int, before: float) -> list[int]:
+        names = files.names_in(self.spark, f"{self.path}/{kind}")
+        ids = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        return [i for i in ids if after < i < before and self._folder(kind, i).is_complete()]
