@@ -67,21 +67,23 @@ def rfm_metrics(orders: DataFrame, accounts: DataFrame, payments: DataFrame) ->
     not depend on the day of the run.
     """
     purchases = valid_orders(orders.join(payment_totals(payments), "order_id", "left"), accounts)
-    day = "CAST(order_purchase_timestamp AS DATE)"
-    activity = purchases.groupBy(PERSON).agg(
-        F.expr(f"max({day}) AS last_order_date"),
-        F.expr(f"max(IF(order_total_spend IS NULL, NULL, {day})) AS last_paid_date"),
-        F.expr("count(order_total_spend) AS frequency"),
+    # Unpaid orders matter only for their date. They form one group, which has no monetary value.
+    activity = purchases.groupBy(
+        F.expr("order_total_spend IS NULL AS unpaid"),
+        F.expr(f"IF(order_total_spend IS NULL, NULL, {PERSON}) AS {PERSON}"),
+    ).agg(
+        F.expr("max(CAST(order_purchase_timestamp AS DATE)) AS last_purchase"),
+        F.expr("count(*) AS frequency"),
         F.expr("sum(order_total_spend) AS monetary"),
     )
     # Reading every aggregate keeps this branch equal to the main one, so they share all shuffles.
-    latest = "max(struct(last_order_date, last_paid_date, frequency, monetary)).last_order_date"
-    return metrics_as_of(activity, activity.selectExpr(latest).scalar())
+    anchor = activity.selectExpr("max(struct(last_purchase, frequency, monetary)).last_purchase")
+    return metrics_as_of(activity, anchor.scalar())
 
 
 def metrics_as_of(activity: DataFrame, anchor: Column) -> DataFrame:
-    """The three measures from each person's ``last_paid_date``, frequency and monetary value."""
-    recency = F.datediff(anchor, "last_paid_date").alias("recency")
+    """The three measures from each person's ``last_purchase``, frequency and monetary value."""
+    recency = F.datediff(anchor, "last_purchase").alias("recency")
     return activity.where("monetary > 0").select(PERSON, recency, "frequency", "monetary")
 
 

@@ -19,7 +19,7 @@ _DATED_PAYMENTS = schemas.schema(
 )
 _ACTIVITY = schemas.schema(
     customer_unique_id=schemas.TEXT,
-    last_paid_date=schemas.DATE,
+    last_purchase=schemas.DATE,
     frequency=schemas.LONG,
     monetary=schemas.MONEY_GRAND_TOTAL,
 )
@@ -92,7 +92,7 @@ class RunningRfm(BatchFlow):
             F.expr("coalesce(sum(payment.payment_value), 0) AS monetary"),
         )
         gains = self.staged(per_order, "gains").join(self._orders, "order_id")
-        gains = gains.withColumnRenamed("purchase_date", "last_paid_date")
+        gains = gains.withColumnRenamed("purchase_date", "last_purchase")
         self.activity.commit(batch_id, _per_person(gains))
 
     def read(self) -> DataFrame:
@@ -111,7 +111,7 @@ def _matched(payments_among: DataFrame, purchases_among: DataFrame) -> DataFrame
 
 def _per_person(activity: DataFrame) -> DataFrame:
     return activity.groupBy(PERSON).agg(
-        F.max("last_paid_date").alias("last_paid_date"),
+        F.max("last_purchase").alias("last_purchase"),
         F.sum("frequency").alias("frequency"),
         F.sum("monetary").cast(schemas.MONEY_GRAND_TOTAL).alias("monetary"),
     )
