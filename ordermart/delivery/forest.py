@@ -22,7 +22,11 @@ DEFAULT_THRESHOLD = 0.5
 # Every training task ships split statistics for all open nodes, some 100 MB at full depth,
 # however few rows it holds. Tasks should therefore be few and well filled.
 _ROWS_PER_TRAINING_TASK = 500_000
-_MIN_TRAINING_TASKS = 4
+_MIN_TRAINING_TASKS = 8
+
+# Walking the trees is bound by memory access. In this order neighbouring rows take the same paths,
+# which the processor then finds in its cache.
+_WALKING_ORDER = (STATE, "total_weight_g", "total_freight")
 
 
 @dataclass(frozen=True)
@@ -69,10 +73,15 @@ class LateDeliveryModel:
         tasks = max(_MIN_TRAINING_TASKS, math.ceil(train.count() / _ROWS_PER_TRAINING_TASK))
         encoding = _fit_encoding(train)
         learner = RandomForestClassifier(
-            labelCol=LABEL, numTrees=settings.trees, maxDepth=settings.depth, seed=settings.seed
+            labelCol=LABEL,
+            numTrees=settings.trees,
+            maxDepth=settings.depth,
+            seed=settings.seed,
+            cacheNodeIds=True,
         )
         learner.setMaxBins(max(learner.getMaxBins(), len(encoding[0].labelsArray[0]) + 1))
-        arranged = train.repartition(tasks, "order_id").sortWithinPartitions("order_id")
+        spread = train.repartition(tasks, "order_id")
+        arranged = spread.sortWithinPartitions(*_WALKING_ORDER, "order_id")
         forest = learner.fit(PipelineModel(encoding).transform(arranged))
         return cls(PipelineModel([*encoding, forest]))
 
@@ -99,7 +108,8 @@ class LateDeliveryModel:
     def score(self, features: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Add ``late_probability``, and ``prediction``: 1 if it exceeds ``threshold``."""
         probability = vector_to_array("probability")[1].alias("late_probability")
-        scored = self.pipeline.transform(features).select(*features.columns, probability)
+        arranged = features.sortWithinPartitions(*_WALKING_ORDER)
+        scored = self.pipeline.transform(arranged).select(*features.columns, probability)
         return scored.withColumn("prediction", (F.col("late_probability") > threshold).cast("int"))
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
