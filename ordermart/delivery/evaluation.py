@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.delivery.features import LABEL, NUMERIC_FEATURES, STATE
+from ordermart.operators.frames import union_all
 
 _THRESHOLD_STEPS = 100
 
@@ -31,11 +32,15 @@ def single_feature_auc(features: DataFrame) -> DataFrame:
         + [f"'state_late_rate', NULL, {STATE}"]
     )
     stacked = f"stack({len(NUMERIC_FEATURES) + 1}, {candidates}) AS (score_name, value, state)"
+    # A row of neither class counts nowhere, but gives each score a result even without orders.
+    unlabelled = features.sparkSession.sql(f"SELECT INT(NULL) AS {LABEL}")
+    score = F.expr("coalesce(value, try_divide(late, late + on_time)) AS score")
     tallies = (
-        features.selectExpr(LABEL, stacked)
+        union_all([features, unlabelled])
+        .selectExpr(LABEL, stacked)
         .groupBy("score_name", "value", "state")
         .agg(*_class_counts())
-        .groupBy("score_name", F.expr("coalesce(value, late / (late + on_time)) AS score"))
+        .groupBy("score_name", score)
         .agg(F.sum("late").alias("late"), F.sum("on_time").alias("on_time"))
     )
     return _area(tallies, ["score_name"])
@@ -67,7 +72,7 @@ def best_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return outcomes.groupBy(*by).agg(F.expr(best)).select(*by, "best.*")
 
 
-def _class_counts() -> list:
+def _class_counts() -> list[Column]:
     return [F.expr(f"count_if({LABEL} = 1) AS late"), F.expr(f"count_if({LABEL} = 0) AS on_time")]
 
 

@@ -1,11 +1,9 @@
-"""Ways to train the forest and judge it: a random hold-out, later months, and cross-validation."""
+"""Ways to train the forest and judge it: on a random hold-out, and on later months."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +11,10 @@ from pyspark.sql import functions as F
 from ordermart.delivery import evaluation, sampling
 from ordermart.delivery.features import LABEL
 from ordermart.delivery.forest import ForestSettings, LateDeliveryModel
-from ordermart.functions.sampling import uniform_draw
-from ordermart.operators.frames import side_by_side, union_all
-from ordermart.session import map_concurrently
+from ordermart.operators.frames import side_by_side
 from ordermart.sources.scratch import materialize
 
 BACKTEST_TIMES = ("order_purchase_timestamp", "order_delivered_customer_date")
-CANDIDATES = tuple(ForestSettings(trees, depth) for trees in (30, 150) for depth in (4, 7, 10))
 
 
 @dataclass(frozen=True)
@@ -79,45 +74,3 @@ def backtest(
     )
     areas = evaluation.roc_auc(scored, "late_probability", ["purchase_month"])
     return outcomes.join(areas.select("purchase_month", "auc"), "purchase_month")
-
-
-def cross_validate(
-    features: DataFrame, candidates: Sequence[ForestSettings] = CANDIDATES, folds: int = 3
-) -> DataFrame:
-    """One row per candidate with its cross-validated ROC area and its best alert threshold.
-
-    Each fold is scored whole, at the real class mix, by a forest fitted on the other folds'
-    balanced orders; a threshold tuned on balanced orders would raise far too many alerts. The
-    ``chosen`` candidate has the highest mean area, ties going to the smaller forest.
-    """
-    if folds < 2:
-        raise ValueError("Cross-validation needs at least two folds.")
-    stored = materialize(features, "features")
-    orders = sampling.balance_classes(stored, sampling.class_sizes(stored)).withColumn(
-        "fold", F.floor(uniform_draw("order_id", "fold", sampling.SEED) * folds)
-    )
-
-    def held_out_scores(trial: tuple[ForestSettings, int]) -> DataFrame:
-        settings, fold = trial
-        model = LateDeliveryModel.fit(orders.where(f"kept AND fold <> {fold}"), settings)
-        scored = model.score(orders.where(f"fold = {fold}")).selectExpr(
-            f"{settings.trees} AS tree_count",
-            f"{settings.depth} AS max_depth",
-            "fold",
-            LABEL,
-            "late_probability",
-        )
-        return materialize(scored, "scores")
-
-    trials = product(candidates, range(folds))
-    scored = union_all(map_concurrently(features.sparkSession, held_out_scores, trials, folds))
-    candidate = ["tree_count", "max_depth"]
-    areas = (
-        evaluation.roc_auc(scored, "late_probability", [*candidate, "fold"])
-        .groupBy(candidate)
-        .agg(F.avg("auc").alias("mean_auc"), F.min("auc").alias("worst_auc"))
-    )
-    chosen = "row_number() OVER (ORDER BY mean_auc DESC, tree_count, max_depth) = 1 AS chosen"
-    return areas.join(evaluation.best_threshold(scored, candidate), candidate).selectExpr(
-        *areas.columns, "threshold", "precision", "recall", "f1", chosen
-    )

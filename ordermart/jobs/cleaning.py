@@ -60,9 +60,13 @@ def build_clean_zone(spark: SparkSession, data_dir: str, *, root: str | None = N
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Store the clean orders, apply the change feed to them, and show what it did to each."""
+    """Apply the change feed to the stored clean orders, and show what it did to each.
+
+    A warehouse without clean orders first gets them from the raw table.
+    """
     warehouse = Warehouse(spark, root)
-    warehouse.write_clean_zone(parquet_source(spark, data_dir), ["orders"])
+    if not warehouse.clean["orders"].is_revisable():
+        warehouse.write_clean_zone(parquet_source(spark, data_dir), ["orders"])
     updates = read_input(spark, data_dir, "raw_order_updates")
     return incremental.apply_order_updates(warehouse, updates).drop("changed_at")
 

@@ -13,7 +13,7 @@ from ordermart.plans import incremental
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.warehouse import Warehouse
 from ordermart.reports import analyses
-from ordermart.session import map_concurrently
+from ordermart.session import map_concurrently, run_concurrently
 from ordermart.sources.operational import parquet_source
 from ordermart.sources.scratch import scratch_folder
 from ordermart.sources.tables import ParquetTable
@@ -73,23 +73,27 @@ def build_dim_customer(spark: SparkSession, data_dir: str, *, root: str | None =
         repeated = quality.duplicate_report(warehouse.clean[name].read()).count()
         log.info("%d payments occur more than once in %s", repeated, name)
 
-    steps = [
+    run_concurrently(
+        spark,
         lambda: log_repeats("order_payments"),
         lambda: log_repeats("distinct_payments"),
         lambda: warehouse.write_dim_customer(warehouse.clean_tables()),
-    ]
-    map_concurrently(spark, lambda step: step(), steps)
+    )
     return warehouse.dim_customer.read()
 
 
 def upsert_dim_customer(
     spark: SparkSession, data_dir: str, *, root: str | None = None, cutoff: date = EARLIER_SNAPSHOT
 ) -> DataFrame:
-    """Store the customer dimension as of ``cutoff``, then bring it up to date under its keys."""
+    """Score the stored customers anew and add new ones, without changing anyone's key.
+
+    A warehouse without customers first gets them as they stood at ``cutoff``.
+    """
     warehouse = Warehouse(spark, root)
     warehouse.write_clean_zone(parquet_source(spark, data_dir), _CUSTOMER_INPUTS)
     tables = warehouse.clean_tables()
-    warehouse.write_dim_customer(tables.purchased_before(cutoff))
+    if not warehouse.dim_customer.is_revisable():
+        warehouse.write_dim_customer(tables.purchased_before(cutoff))
     return incremental.upsert_customers(warehouse, tables)
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.delivery import evaluation, experiments, features, forest, odds, sampling
+from ordermart.delivery import evaluation, experiments, features, forest, odds, sampling, tuning
 from ordermart.delivery.experiments import Holdout
 from ordermart.delivery.features import FEATURES, LABEL
 from ordermart.operators import sketches
@@ -92,7 +92,7 @@ def backtest_late_model(
 
 def tune_late_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's tree count, depth and alert threshold by cross-validation."""
-    return experiments.cross_validate(delivery_features(spark, data_dir))
+    return tuning.tune_forest(delivery_features(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

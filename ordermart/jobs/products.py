@@ -73,15 +73,17 @@ def build_dim_product(spark: SparkSession, data_dir: str, *, root: str | None =
 def merge_dim_product(
     spark: SparkSession, data_dir: str, *, root: str | None = None, cutoff: date = FIRST_LOAD_END
 ) -> DataFrame:
-    """Build the product dimension in two loads, and show what the second did to each version.
+    """Merge a load of sales into the stored product dimension, and show each version's change.
 
-    The first load has the items that were due to ship before ``cutoff``, the second all others.
+    The load leaves out the items that were due to ship before ``cutoff``. A warehouse without a
+    product dimension first gets it from those.
     """
     tables, warehouse = CleanTables.from_folder(spark, data_dir), Warehouse(spark, root)
     is_early = f"(shipping_limit_date < TIMESTAMP_NTZ '{cutoff}') <=> true AS early"
     loads = tables.sales.selectExpr("product_id", "purchase_date", "price", is_early)
     loads = materialize(loads.distinct(), "loads")
-    warehouse.write_dim_product(loads.where("early"), tables.products)
+    if not warehouse.dim_product.is_revisable():
+        warehouse.write_dim_product(loads.where("early"), tables.products)
     return incremental.merge_sales(warehouse, loads.where("NOT early"), tables.products).select(
         "product_key",
         "previous_key",

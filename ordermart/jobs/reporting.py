@@ -10,8 +10,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.jobs.star import built_star
-from ordermart.reports import analyses, dashboard, standard
+from ordermart.plans.warehouse import built_star
+from ordermart.reports import analyses, dashboard, standard, suite
 from ordermart.reports.dashboard import Slice
 from ordermart.reports.views import LiveSales, StoredSales
 
@@ -33,12 +33,12 @@ def run_report_suite(
 ) -> DataFrame:
     """Build and register the star once, and answer the eight standard reports from its tables."""
     warehouse = built_star(spark, data_dir, root)
-    return standard.report_suite(StoredSales.of(warehouse, warehouse.register(database)))
+    return suite.report_suite(warehouse.register(database), warehouse.clean_tables().purchases)
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Build the star once, and produce every dashboard figure from that one state."""
-    return dashboard.dashboard(StoredSales.of(built_star(spark, data_dir, root)))
+    return dashboard.dashboard(StoredSales(built_star(spark, data_dir, root)))
 
 
 def headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,14 @@ import re
 from pathlib import Path
 
 
+def statement_names() -> set[str]:
+    """The names of all statements. One that is named like a job states that job's result."""
+    return set(_files())
+
+
 def sql_for(name: str, *more_folders: Path) -> str:
-    """The statement ``name``, preceded by all that it builds on, ready to run on the input tables."""
-    folders = (Path(__file__).parent, *more_folders)
-    known = {file.stem: file for folder in folders for file in folder.glob("*.sql")}
+    """The statement ``name`` after all that it builds on, ready to run on the input tables."""
+    known = _files(*more_folders)
     needed: dict[str, str] = {}
 
     def include(statement: str) -> None:
@@ -26,3 +30,8 @@ def sql_for(name: str, *more_folders: Path) -> str:
     include(name)
     steps = ",\n".join(f"{statement} AS (\n{text}\n)" for statement, text in needed.items())
     return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def _files(*more_folders: Path) -> dict[str, Path]:
+    folders = (Path(__file__).parent, *more_folders)
+    return {file.stem: file for folder in folders for file in folder.glob("*.sql")}

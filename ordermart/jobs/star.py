@@ -6,16 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import calendar, facts, integrity
+from ordermart.operators import calendar, facts
 from ordermart.operators.frames import splittable_join
 from ordermart.plans import incremental
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.refresh import refresh
-from ordermart.plans.warehouse import Warehouse
+from ordermart.plans.warehouse import Warehouse, built_star
 from ordermart.reports import controls
 from ordermart.schemas import FACT_PARTITIONS, FACT_SALES
 from ordermart.sources.csv_files import csv_source
 from ordermart.sources.operational import parquet_source
+from ordermart.sources.origins import Origin, open_source
 
 LAST_LOAD_END = date(2018, 6, 16)
 
@@ -50,8 +51,7 @@ def build_fact_sales(spark: SparkSession, data_dir: str, *, root: str | None = N
 
 def star_integrity(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Write the star, and check its keys, links and validity ranges."""
-    star = built_star(spark, data_dir, root).star
-    return integrity.star_integrity(**{name: table.read() for name, table in star.items()})
+    return built_star(spark, data_dir, root).check()
 
 
 def register_warehouse(
@@ -62,11 +62,11 @@ def register_warehouse(
 
 
 def refresh_warehouse(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, database: str | None = None
+    spark: SparkSession, origin: Origin, *, root: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Rebuild and register the whole warehouse, and return every table's control totals."""
     warehouse = Warehouse(spark, root)
-    refresh(warehouse, parquet_source(spark, data_dir))
+    refresh(warehouse, open_source(spark, origin))
     warehouse.register(database)
     return warehouse.control_totals()
 
@@ -82,39 +82,43 @@ def warehouse_from_files(
 
 def resume_warehouse_refresh(
     spark: SparkSession,
-    data_dir: str,
+    origin: Origin,
     *,
     root: str | None = None,
     database: str | None = None,
     stop_after: str = "dimensions",
 ) -> DataFrame:
-    """Refresh the warehouse in two sittings, and total the fact by month and segment."""
-    source, warehouse = parquet_source(spark, data_dir), Warehouse(spark, root)
-    refresh(warehouse, source, stop_after=stop_after)
+    """Finish a refresh in two sittings, and total the fact by month and segment.
+
+    The first sitting ends with the stage ``stop_after``. Each starts from nothing but what it
+    finds under ``root``, and keeps the stages that are finished there.
+    """
+    source, warehouse = open_source(spark, origin), Warehouse(spark, root)
+    refresh(warehouse, source, resume=True, stop_after=stop_after)
     refresh(warehouse, source, resume=True)
     catalog = warehouse.register(database)
     sales = splittable_join(catalog.table("fact_sales"), catalog.table("dim_customer"), "cust_key")
-    totals = controls.fact_totals(sales, catalog.table("dim_product"), [*FACT_PARTITIONS, "segment"])
-    return totals.drop("total_customers")
+    by = [*FACT_PARTITIONS, "segment"]
+    return controls.fact_totals(sales, catalog.table("dim_product"), by).drop("total_customers")
 
 
 def reload_fact_months(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, cutoff: date = LAST_LOAD_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    cutoff: date = LAST_LOAD_END,
+    runs: int = 2,
 ) -> DataFrame:
-    """Store the fact up to ``cutoff``, reload it from that month on, and total it by month.
+    """Reload the stored fact from the month of ``cutoff`` on, and total it by month.
 
-    The reload runs twice, as it would if a scheduler retried it.
+    A warehouse without a fact first gets the purchases before ``cutoff``. The reload is made
+    ``runs`` times, so that the totals also vouch for a retry.
     """
     warehouse = Warehouse(spark, root)
-    tables = warehouse.build_dimensions(parquet_source(spark, data_dir))
-    warehouse.write_fact(tables.purchased_before(cutoff))
-    for _ in range(2):
-        incremental.reload_months(warehouse, tables, cutoff)
+    if not warehouse.fact_sales.is_complete():
+        tables = warehouse.build_dimensions(parquet_source(spark, data_dir))
+        warehouse.write_fact(tables.purchased_before(cutoff))
+    for _ in range(runs):
+        incremental.reload_months(warehouse, warehouse.clean_tables(), cutoff)
     return controls.reload_totals(warehouse.fact_sales.read(), cutoff)
-
-
-def built_star(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:
-    """A warehouse with the clean zone and the star freshly written from ``data_dir``."""
-    warehouse = Warehouse(spark, root)
-    warehouse.build_star(parquet_source(spark, data_dir))
-    return warehouse

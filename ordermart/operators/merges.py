@@ -28,12 +28,16 @@ def merge_price_versions(
     before = stored.selectExpr(
         *VERSION_KEY, "product_key AS previous_key", "dw_end_date AS previous_end"
     )
-    revised = _with_new_keys(revised.join(before, VERSION_KEY, "left"), VERSION_KEY, last_key)
+    revised = revised.join(before, VERSION_KEY, "left").selectExpr(
+        "*", "previous_key IS NOT NULL AS survives"
+    )
+    # New versions sort first, so the numbers that get used have no gaps.
+    revised = number_rows(revised, ["survives", *VERSION_KEY], "new_key", first=last_key + 1)
     untouched = splittable_join(before, touched, "product_id", "anti").selectExpr(
-        "*", "previous_key AS key", "previous_end AS dw_end_date"
+        "*", "previous_end AS dw_end_date"
     )
     return with_attributes(union_all([revised, untouched]), products).selectExpr(
-        "key AS product_key",
+        "coalesce(previous_key, new_key) AS product_key",
         *DIM_PRODUCT.names[1:],
         "previous_key",
         """CASE WHEN previous_key IS NULL THEN 'inserted'
@@ -48,13 +52,17 @@ def upsert_customers(stored: DataFrame, fresh: DataFrame, last_key: int) -> Data
     People whom ``fresh`` lacks stay as they are, since facts may point to them. The stored segment
     is added as ``previous_segment``.
     """
-    values = F.struct(*DIM_CUSTOMER.names[2:])
-    before = stored.select(PERSON, F.col("cust_key").alias("previous_key"), values.alias("old"))
-    matched = before.join(fresh.select(PERSON, values.alias("new")), PERSON, "full").selectExpr(
-        PERSON, "previous_key", "coalesce(new, old) AS now", "old.segment AS previous_segment"
-    )
-    return _with_new_keys(matched, [PERSON], last_key).selectExpr(
-        "CAST(key AS INT) AS cust_key", PERSON, "now.*", "previous_segment"
+    values = f"struct({', '.join(DIM_CUSTOMER.names[2:])})"
+    newcomers = fresh.select(PERSON).join(stored, PERSON, "anti")
+    everyone = [
+        stored.selectExpr(PERSON, "cust_key", f"{values} AS old"),
+        number_rows(newcomers, [PERSON], "cust_key", first=last_key + 1),
+    ]
+    return (
+        union_all(everyone)
+        .join(fresh.selectExpr(PERSON, f"{values} AS new"), PERSON, "left")
+        .selectExpr("*", "coalesce(new, old) AS now")
+        .selectExpr("INT(cust_key) AS cust_key", PERSON, "now.*", "old.segment AS previous_segment")
     )
 
 
@@ -99,12 +107,3 @@ def upsert_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
     untouched = stored.join(updated_ids, "order_id", "anti")
     return union_all([resolved, untouched.withColumn("change_type", F.lit("unchanged"))])
-
-
-def _with_new_keys(rows: DataFrame, identity: list[str], last_key: int) -> DataFrame:
-    """Add ``key``: the ``previous_key``, or else the next free one in the order of ``identity``."""
-    new_first = rows.withColumn("_keyed", F.isnotnull("previous_key"))
-    numbered = number_rows(new_first, ["_keyed", *identity], "_position").rows
-    return numbered.selectExpr(
-        *rows.columns, f"coalesce(previous_key, {last_key} + _position) AS key"
-    )

@@ -71,7 +71,7 @@ def dim_product(history: DataFrame, products: DataFrame, drop_empty: bool = Fals
     if drop_empty:
         versions = versions.where("dw_start_date <= dw_end_date")
     keyed = number_rows(with_attributes(versions, products), VERSION_KEY, "product_key")
-    return keyed.rows.select(DIM_PRODUCT.names)
+    return keyed.select(DIM_PRODUCT.names)
 
 
 def version_profile(versions: DataFrame) -> DataFrame:

@@ -1,76 +1,34 @@
-"""Exact global positions and tiles, without moving a table into one task."""
+"""Numbering rows: whole tables for their keys, and finished reports for their places."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.sources.scratch import materialize
 
 
-class Numbered(NamedTuple):
-    """Rows that carry positions from 1 to ``total``."""
-
-    rows: DataFrame
-    total: int
-
-
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> Numbered:
-    """Add the column ``name`` with each row's position in the ascending order of ``order_by``.
+def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, first: int = 1) -> DataFrame:
+    """Add the column ``name``, which counts from ``first`` in the ascending order of ``order_by``.
 
     Each task numbers one range of the sort order, and the sizes of the ranges before it are added
     on. The sorted ranges are stored first, as a second evaluation could draw other boundaries.
     ``order_by`` must identify a row, which also keeps the ranges even when leading columns tie.
     """
     ranged = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ranged = materialize(ranged.withColumns(marks), "ranges")
+    marks = ["spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"]
+    ranged = materialize(ranged.selectExpr("*", *marks), "ranges")
 
     one_row_per_range = ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
-    shifts, total = {}, 0
+    shifts, next_number = {}, first
     for index, first_serial, size in sorted(one_row_per_range):
-        shifts[index] = total + 1 - first_serial
-        total += size
+        shifts[index] = next_number - first_serial
+        next_number += size
     listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    position = F.expr(f"_serial + array({listed})[_range]")
-    return Numbered(ranged.withColumn(name, position).drop(*marks), total)
-
-
-def rank_by_each(rows: DataFrame, key: str, measures: Sequence[str]) -> Numbered:
-    """Add ``<measure>_rank`` for each measure: the position by that measure, ties by ``key``.
-
-    ``key`` must identify a row. One sort serves all measures: every row enters once per measure,
-    with the other measures blanked, so the rankings come to lie one after the other.
-    """
-    passengers = [name for name in rows.columns if name != key and name not in measures]
-    slots = list(enumerate(measures))
-    stacked = rows.selectExpr("*", f"explode(sequence(0, {len(slots) - 1})) AS _slot").selectExpr(
-        "_slot",
-        key,
-        *(f"IF(_slot = {slot}, {name}, NULL) AS {name}" for slot, name in slots),
-        *(f"IF(_slot = 0, {name}, NULL) AS {name}" for name in passengers),
-    )
-    numbered = number_rows(stacked, ["_slot", *measures, key], "_position")
-    total = numbered.total // len(slots)
-    ranked = numbered.rows.groupBy(key).agg(
-        *(F.max(name).alias(name) for name in [*measures, *passengers]),
-        *(
-            F.expr(f"max(IF(_slot = {slot}, _position, NULL)) - {slot * total} AS {name}_rank")
-            for slot, name in slots
-        ),
-    )
-    return Numbered(ranked, total)
-
-
-def tile_of(rank: str, total: int, tiles: int) -> Column:
-    """SQL's ``ntile`` for a position among ``total`` rows: the first tiles take the remainder."""
-    size, remainder = divmod(total, tiles)
-    last_ranks = {tile: tile * size + min(tile, remainder) for tile in range(1, tiles + 1)}
-    cases = " ".join(f"WHEN {rank} <= {last} THEN {tile}" for tile, last in last_ranks.items())
-    return F.expr(f"CASE {cases} END")
+    number = f"_serial + array({listed})[_range] AS {name}"
+    return ranged.selectExpr("* EXCEPT (_range, _serial)", number)
 
 
 def league_table(totals: DataFrame, figure: str, label: str, top: int | None = None) -> DataFrame:

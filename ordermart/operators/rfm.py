@@ -8,14 +8,18 @@ no row in the dimension.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.cleaning import dedupe_by_key
 from ordermart.operators.frames import splittable_join
-from ordermart.operators.ranking import Numbered, rank_by_each, tile_of
+from ordermart.operators.ranking import number_rows
+from ordermart.operators.tiles import tile_columns
 from ordermart.schemas import DIM_CUSTOMER
+from ordermart.session import run_concurrently
+from ordermart.sources.scratch import materialize
 
 PERSON = "customer_unique_id"
 MEASURES = ["recency", "frequency", "monetary"]
@@ -64,7 +68,7 @@ def rfm_metrics(orders: DataFrame, accounts: DataFrame, payments: DataFrame) ->
     """Recency, frequency and monetary value of each person with positive spend.
 
     Recency counts back from the latest valid purchase of anyone, paid or not, so that results do
-    not depend on the day of the run.
+    not depend on the day of the run. The result is a stored table, so scoring can scan it cheaply.
     """
     purchases = valid_orders(orders.join(payment_totals(payments), "order_id", "left"), accounts)
     # Unpaid orders matter only for their date. They form one group, which has no monetary value.
@@ -76,14 +80,13 @@ def rfm_metrics(orders: DataFrame, accounts: DataFrame, payments: DataFrame) ->
         F.expr("count(*) AS frequency"),
         F.expr("sum(order_total_spend) AS monetary"),
     )
-    # Reading every aggregate keeps this branch equal to the main one, so they share all shuffles.
-    anchor = activity.selectExpr("max(struct(last_purchase, frequency, monetary)).last_purchase")
-    return metrics_as_of(activity, anchor.scalar())
+    activity = materialize(activity, "activity")
+    return metrics_as_of(activity, activity.selectExpr("max(last_purchase)").first()[0])
 
 
-def metrics_as_of(activity: DataFrame, anchor: Column) -> DataFrame:
+def metrics_as_of(activity: DataFrame, anchor: date | None) -> DataFrame:
     """The three measures from each person's ``last_purchase``, frequency and monetary value."""
-    recency = F.datediff(anchor, "last_purchase").alias("recency")
+    recency = F.datediff(F.lit(anchor), "last_purchase").alias("recency")
     return activity.where("monetary > 0").select(PERSON, recency, "frequency", "monetary")
 
 
@@ -92,14 +95,13 @@ def rfm_scores(metrics: DataFrame, tiles: int = QUINTILES) -> DataFrame:
 
     Ties are broken by person, so equal values may score differently. Higher is better throughout.
     """
-    scored = _scored(rank_by_each(metrics, PERSON, MEASURES), MEASURES, tiles)
+    scored = metrics.withColumns(_score_columns(metrics, MEASURES, tiles))
     return scored.select(*metrics.columns, *SCORES, rfm_code().alias("rfm_score"))
 
 
 def segments(metrics: DataFrame) -> DataFrame:
-    """Add each person's ``segment`` alone, which spares the ranking by monetary value."""
-    deciding = ["recency", "frequency"]
-    scored = _scored(rank_by_each(metrics, PERSON, deciding), deciding, QUINTILES)
+    """Add each person's ``segment`` alone, for which monetary value need not be scored."""
+    scored = metrics.withColumns(_score_columns(metrics, ["recency", "frequency"], QUINTILES))
     return scored.select(*metrics.columns, segment_label().alias("segment"))
 
 
@@ -110,12 +112,12 @@ def rfm_code() -> Column:
 
 def segment_label() -> Column:
     """The segment that a row's recency and frequency scores fall into."""
-    recency, frequency = F.col("recency_score"), F.col("frequency_score")
-    matches = [
-        F.when(recency.isin(recencies) & frequency.isin(frequencies), name)
-        for name, (recencies, frequencies) in SEGMENTS.items()
-    ]
-    return F.coalesce(*matches, F.lit(OTHER_SEGMENT))
+    cases = " ".join(
+        f"WHEN recency_score BETWEEN {min(recency)} AND {max(recency)}"
+        f" AND frequency_score BETWEEN {min(frequency)} AND {max(frequency)} THEN '{name}'"
+        for name, (recency, frequency) in SEGMENTS.items()
+    )
+    return F.expr(f"CASE {cases} ELSE '{OTHER_SEGMENT}' END")
 
 
 def customer_location(customers: DataFrame) -> DataFrame:
@@ -126,24 +128,29 @@ def customer_location(customers: DataFrame) -> DataFrame:
 
 def dim_customer(metrics: DataFrame, customers: DataFrame) -> DataFrame:
     """The customer dimension, keyed from 1 in the order of the people's ids."""
-    # Ranked by "anonymous", known people come first and in id order, which makes that rank the key.
-    flagged = metrics.withColumn("anonymous", F.isnull(PERSON))
-    ranked = rank_by_each(flagged, PERSON, [*MEASURES, "anonymous"])
+    known = metrics.where(f"{PERSON} IS NOT NULL")
+    keyed, scores = run_concurrently(
+        metrics.sparkSession,
+        lambda: number_rows(known, [PERSON], "cust_key"),
+        lambda: _score_columns(metrics, MEASURES, QUINTILES),
+    )
     derived = {
-        "cust_key": F.expr("CAST(anonymous_rank AS INT)"),
+        "cust_key": F.expr("CAST(cust_key AS INT)"),
         "monetary": F.expr("CAST(monetary AS DOUBLE)"),
         "rfm_score": rfm_code(),
         "segment": segment_label(),
     }
     return (
-        _scored(ranked, MEASURES, QUINTILES)
-        .join(customer_location(customers), PERSON)
+        keyed.join(customer_location(customers), PERSON, "left")
+        .withColumns(scores)
         .withColumns(derived)
         .select(DIM_CUSTOMER.names)
     )
 
 
-def _scored(ranked: Numbered, measures: Sequence[str], tiles: int) -> DataFrame:
-    scores = {f"{name}_score": tile_of(f"{name}_rank", ranked.total, tiles) for name in measures}
-    scores["recency_score"] = tiles + 1 - scores["recency_score"]
-    return ranked.rows.withColumns(scores)
+def _score_columns(metrics: DataFrame, measures: Sequence[str], tiles: int) -> dict[str, Column]:
+    """The measures' tiles, reversed for recency, where less is better."""
+    return {
+        f"{measure}_score": tiles + 1 - tile if measure == "recency" else tile
+        for measure, tile in tile_columns(metrics, PERSON, measures, tiles).items()
+    }

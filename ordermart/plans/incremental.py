@@ -11,12 +11,41 @@ from pyspark.sql import functions as F
 from ordermart.operators import facts, merges, prices, rfm
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.warehouse import Warehouse
+from ordermart.session import run_concurrently
 from ordermart.sources import files
+from ordermart.sources.operational import Source
 from ordermart.sources.scratch import materialize
 
 
+def update(
+    warehouse: Warehouse, source: Source, since: date, order_updates: DataFrame | None = None
+) -> None:
+    """Take in the purchases from the month of ``since`` on, keeping all keys and earlier months.
+
+    Both zones are renewed and everyone is scored anew. What only a full refresh picks up are
+    changes to earlier months, such as the canceled orders of someone who has since become a
+    customer, and the withdrawal of a price that was merged before.
+    """
+    warehouse.write_raw_zone(source)
+    warehouse.write_clean_zone(warehouse.raw_source())
+    if order_updates is not None:
+        apply_order_updates(warehouse, order_updates)
+    tables = warehouse.clean_tables()
+    recent = tables.purchased_from(since.replace(day=1))
+    run_concurrently(
+        warehouse.spark,
+        lambda: merge_sales(warehouse, recent.sales, tables.products),
+        lambda: upsert_customers(warehouse, tables),
+    )
+    reload_months(warehouse, tables, since)
+
+
 def merge_sales(warehouse: Warehouse, sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Merge a load of dated sales into the product dimension, and return it with its changes."""
+    """Merge a load of dated sales into the product dimension, and return it with its changes.
+
+    Versions may be split or removed from the load's earliest purchase on, so the fact has to be
+    reloaded from that month.
+    """
     sold = materialize(prices.price_history(sales), "new-prices")
     warehouse.price_history.append(sold)
 

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermart import schemas
-from ordermart.operators import calendar, cleaning, facts, prices, quality, rfm
+from ordermart.operators import calendar, cleaning, facts, integrity, prices, quality, rfm
 from ordermart.operators.frames import union_labelled
 from ordermart.plans.clean_tables import CleanTables
-from ordermart.session import map_concurrently
+from ordermart.session import map_concurrently, run_concurrently
 from ordermart.sources.catalog import CatalogDatabase
-from ordermart.sources.operational import Source
+from ordermart.sources.operational import Source, parquet_source
 from ordermart.sources.scratch import scratch_folder
 from ordermart.sources.tables import ParquetTable
 
@@ -119,12 +119,12 @@ class Warehouse:
         self, tables: CleanTables, period: calendar.Period = calendar.REPORTING_PERIOD
     ) -> None:
         """Write the three dimensions side by side."""
-        writers = [
+        run_concurrently(
+            self.spark,
             lambda: self.write_dim_product(tables.sales, tables.products),
             lambda: self.write_dim_customer(tables),
             lambda: self.dim_date.overwrite(calendar.dim_date(self.spark, period)),
-        ]
-        map_concurrently(self.spark, lambda write: write(), writers)
+        )
 
     def order_headers(self, tables: CleanTables) -> DataFrame:
         """The order side of the fact, keyed against the stored customer dimension."""
@@ -144,22 +144,22 @@ class Warehouse:
         self.fact_sales.overwrite(facts.keyed_by_month(rows))
 
     def build_dimensions(self, source: Source) -> CleanTables:
-        """Write the clean zone and the dimensions from ``source``, and return that clean zone."""
-        self.write_clean_zone(source)
+        """Write the clean tables that the star needs, then the dimensions; return those tables."""
+        self.write_clean_zone(source, self.clean.keys() - {"order_payments"})
         tables = self.clean_tables()
         self.write_dimensions(tables)
         return tables
 
-    def build_star(self, source: Source) -> None:
-        """Write the clean zone and the whole star from ``source``."""
-        self.write_fact(self.build_dimensions(source))
-
     def register(self, database: str | None = None) -> CatalogDatabase:
         """Declare the star in the catalog, by default in a database with a unique name."""
         catalog = CatalogDatabase.create(self.spark, database, f"{self.root}/catalog")
         catalog.register(self.star)
         return catalog
 
+    def check(self) -> DataFrame:
+        """The rows checked and failed by each integrity check of the stored star."""
+        return integrity.star_integrity(**{name: table.read() for name, table in self.star.items()})
+
     def control_totals(self) -> DataFrame:
         """The row count and money total of every table of the three zones, as read back."""
 
@@ -177,3 +177,10 @@ class Warehouse:
         self, folder: str, schema: StructType, partition_by: tuple[str, ...] = ()
     ) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{folder}", schema, partition_by)
+
+
+def built_star(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
+    """A warehouse whose star is freshly written from the ``raw_*`` tables of ``data_dir``."""
+    warehouse = Warehouse(spark, root)
+    warehouse.write_fact(warehouse.build_dimensions(parquet_source(spark, data_dir)))
+    return warehouse

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import quarter_label
-from ordermart.operators.frames import side_by_side, union_all, union_labelled
+from ordermart.operators.frames import side_by_side
 from ordermart.operators.ranking import league_table
 from ordermart.reports.views import Sales
 
@@ -82,26 +82,3 @@ def status_breakdown(sales: Sales) -> DataFrame:
     """Orders per status as it is spelled, most frequent first."""
     by_status = sales.orders().groupBy("order_status").agg(F.expr("count(*) AS total_orders"))
     return league_table(by_status, "total_orders", "order_status")
-
-
-def report_suite(sales: Sales) -> DataFrame:
-    """All eight standard reports as rows of ``report``, ``place``, ``label`` and ``figure``."""
-    headline = headline_counts(sales)
-    figures = headline.unpivot([], headline.columns, "report", "figure").selectExpr(
-        "report", "1 AS place", "CAST(NULL AS STRING) AS label", "figure"
-    )
-    in_time_order = "row_number() OVER (ORDER BY quarter_year) AS place"
-    lists = {
-        "top_states": top_states(sales),
-        "quarterly_orders": quarterly_orders(sales).selectExpr(in_time_order, "*"),
-        "top_categories": top_categories(sales),
-        "busiest_hours": busiest_hours(sales),
-        "status_breakdown": status_breakdown(sales),
-    }
-    uniform = {
-        name: rows.toDF("place", "label", "figure").selectExpr(
-            "place", "CAST(label AS STRING) AS label", "CAST(figure AS DOUBLE) AS figure"
-        )
-        for name, rows in lists.items()
-    }
-    return union_all([figures, union_labelled("report", uniform)])

@@ -8,7 +8,6 @@ report runs on either.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,6 @@ from ordermart.operators.frames import splittable_join
 from ordermart.operators.rfm import PERSON
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.warehouse import Warehouse
-from ordermart.sources.catalog import CatalogDatabase
 
 
 class Sales(ABC):
@@ -77,21 +75,12 @@ class Sales(ABC):
 class StoredSales(Sales):
     """The views over a built star. Payments and purchase hours come from its clean zone."""
 
-    def __init__(self, star: Mapping[str, DataFrame], tables: CleanTables) -> None:
-        self._star = star
-        self._fact = star["fact_sales"].withColumnsRenamed(
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._star = {name: table.read() for name, table in warehouse.star.items()}
+        self._fact = self._star["fact_sales"].withColumnsRenamed(
             {"cust_key": "buyer", "order_purchase_date_key": "date_key"}
         )
-        self._tables = tables
-
-    @classmethod
-    def of(cls, warehouse: Warehouse, catalog: CatalogDatabase | None = None) -> StoredSales:
-        """Read the star from its folders, or by its table names if given their ``catalog``."""
-        star = {
-            name: catalog.sql(f"SELECT * FROM {name}") if catalog else table.read()
-            for name, table in warehouse.star.items()
-        }
-        return cls(star, warehouse.clean_tables())
+        self._tables = warehouse.clean_tables()
 
     def calendar(self) -> DataFrame:
         return self._star["dim_date"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,8 +16,12 @@ DEFAULT_SETTINGS = {
     # Hot join keys and oversized months are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A refresh compiles several hundred stages; the default cache holds a hundred.
+    # A join whose one side proves small in every partition is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A refresh compiles several hundred stages. By default only a hundred are kept, and every
+    # stream, having a session of its own, compiles them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -45,3 +49,8 @@ def map_concurrently(
     with ThreadPoolExecutor(threads) as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [call.result() for call in calls]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent ``steps`` side by side, and return their results in the same order."""
+    return map_concurrently(spark, lambda step: step(), steps)

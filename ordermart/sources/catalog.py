@@ -59,12 +59,17 @@ class CatalogDatabase:
         """Scan a table through its catalog entry."""
         return self.spark.table(f"{self.name}.{name}")
 
-    def sql(self, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
-        """Run SQL in which bare table names mean this database; ``args`` fill ``:name`` markers."""
+    def sql(
+        self, text: str, args: Mapping[str, object] | None = None, **frames: DataFrame
+    ) -> DataFrame:
+        """Run SQL in which bare table names mean this database.
+
+        ``args`` fill ``:name`` markers, and ``frames`` stand in for ``{name}`` as further tables.
+        """
         previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.name)
         try:
-            return self.spark.sql(text, args=dict(args) if args else None)
+            return self.spark.sql(text, args=dict(args) if args else None, **frames)
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
 

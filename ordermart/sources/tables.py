@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from ordermart.sources import files
 
+# Marks a revision that has been copied into its table.
+_PUBLISHED = "_PUBLISHED"
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -61,6 +64,13 @@ class ParquetTable:
             }
         return found
 
+    def is_revisable(self) -> bool:
+        """Whether there is a whole copy of the table for ``revise`` to start from."""
+        return self.is_complete() or (
+            files.is_committed(self.spark, self._revision)
+            and not files.exists(self.spark, f"{self._revision}/{_PUBLISHED}")
+        )
+
     def revise(self, revision: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the table by ``revision`` of its own rows.
 
@@ -69,23 +79,29 @@ class ParquetTable:
         add columns that describe the change. They are left out of the table but kept in the
         returned rows, which stay readable until the next revision.
         """
-        staged = f"{self.path}_revision"
-        published = f"{staged}/_PUBLISHED"
+        if not self.is_revisable():
+            raise FileNotFoundError(f"There is no complete table to revise at {self.path}.")
         if not self.is_complete():
-            if not files.is_committed(self.spark, staged) or files.exists(self.spark, published):
-                raise FileNotFoundError(f"There is no complete table to revise at {self.path}.")
-            self.overwrite(self.spark.read.parquet(staged))
+            self._publish(self.spark.read.parquet(self._revision))
         revised = revision(self.read())
         self._check_columns(revised)
-        revised.write.parquet(staged, "overwrite")
-        revised = self.spark.read.schema(revised.schema).parquet(staged)
-        self.overwrite(revised)
-        files.write_note(self.spark, published)
+        revised.write.parquet(self._revision, "overwrite")
+        revised = self.spark.read.schema(revised.schema).parquet(self._revision)
+        self._publish(revised)
         return revised
 
+    @property
+    def _revision(self) -> str:
+        return f"{self.path}_revision"
+
+    def _publish(self, revised: DataFrame) -> None:
+        self.overwrite(revised)
+        files.write_note(self.spark, f"{self._revision}/{_PUBLISHED}")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._check_columns(rows)
-        writer = rows.select(self.schema.names).write.format("parquet").option("path", self.path)
+        writer = rows.selectExpr(self.schema.names).write.format("parquet")
+        writer = writer.option("path", self.path)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
     def _check_columns(self, rows: DataFrame) -> None:

@@ -96,7 +96,7 @@ class RunningRfm(BatchFlow):
         self.activity.commit(batch_id, _per_person(gains))
 
     def read(self) -> DataFrame:
-        anchor = self._orders.agg(F.max("purchase_date")).scalar()
+        anchor = self._orders.agg(F.max("purchase_date")).first()[0]
         return rfm.metrics_as_of(self.activity.read(), anchor)
 
 
