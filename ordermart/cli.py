@@ -48,10 +48,14 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     job = JOBS[options.job]
     settings = {name: getattr(options, name) for name in ("root", "database", "cutoff")}
     settings = {name: value for name, value in settings.items() if value is not None}
-    unknown = settings.keys() - inspect.signature(job).parameters
-    if unknown:
+    parameters = inspect.signature(job).parameters
+    if unknown := settings.keys() - parameters:
         raise SystemExit(f"{options.job} takes no --{min(unknown)}.")
-    origin = _connection(options.input) if options.input.startswith("jdbc:") else options.input
+    origin = options.input
+    if origin.startswith("jdbc:"):
+        if parameters.keys().isdisjoint({"origin", "connection"}):
+            raise SystemExit(f"{options.job} reads a folder, not a database.")
+        origin = _connection(origin)
     _deliver(job(spark, origin, **settings), options)
 
 

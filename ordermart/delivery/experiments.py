@@ -23,14 +23,15 @@ class Holdout:
 
     model: LateDeliveryModel
     orders: DataFrame
+    sizes: sampling.ClassSizes
 
     @classmethod
     def run(cls, features: DataFrame, settings: ForestSettings | None = None) -> Holdout:
         """Balance the labelled ``features``, split them and fit the forest."""
         stored = materialize(features, "features")
-        balanced = sampling.balance_classes(stored, sampling.class_sizes(stored))
-        orders = sampling.split_train_test(balanced)
-        return cls(LateDeliveryModel.fit(orders.where("subset = 'train'"), settings), orders)
+        sizes = sampling.class_sizes(stored)
+        orders = sampling.split_train_test(sampling.balance_classes(stored, sizes))
+        return cls(LateDeliveryModel.fit(orders.where("subset = 'train'"), settings), orders, sizes)
 
     def summary(self) -> DataFrame:
         """One row: class counts, subset sizes, the tree count and the test orders' ROC area."""
@@ -44,6 +45,28 @@ class Holdout:
         scored = self.model.score(self.orders.where("subset = 'test'"))
         return side_by_side([sizes, evaluation.roc_auc(scored, "late_probability").select("auc")])
 
+    def calibration(self, bands: int = 10) -> DataFrame:
+        """Per band of ``late_probability``: the real risk that it implies, and the one observed.
+
+        All orders that the forest did not learn from count, weighted so that each class regains
+        its real size.
+        """
+        unseen = self.orders.where("subset <> 'train'")
+        unseen_late, unseen_on_time, _ = sampling.class_balance(unseen).first()
+        late = F.col(LABEL) * (self.sizes.late / max(unseen_late, 1))
+        weight = late + (1 - F.col(LABEL)) * (self.sizes.on_time / max(unseen_on_time, 1))
+        risk = sampling.real_probability("late_probability", self.sizes)
+        band = f"least(floor(late_probability * {bands}), {bands - 1}) / {bands}"
+        return (
+            self.model.score(unseen)
+            .groupBy(F.expr(f"{band} AS probability_from"))
+            .agg(
+                F.count("*").alias("total_orders"),
+                (F.sum(weight * risk) / F.sum(weight)).alias("expected_late_rate"),
+                (F.sum(late) / F.sum(weight)).alias("observed_late_rate"),
+            )
+        )
+
 
 def backtest(
     features: DataFrame, cutoff: date, settings: ForestSettings | None = None

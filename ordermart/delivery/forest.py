@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +28,9 @@ _MIN_TRAINING_TASKS = 8
 # which the processor then finds in its cache.
 _WALKING_ORDER = (STATE, "total_weight_g", "total_freight")
 
+# Declaring the classes spares a pass to find them, and holds even if a small sample lacks one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -70,8 +73,11 @@ class LateDeliveryModel:
         The rows are laid out by order id, so the forest depends on the data and the seed alone.
         """
         settings = settings or ForestSettings()
-        tasks = max(_MIN_TRAINING_TASKS, math.ceil(train.count() / _ROWS_PER_TRAINING_TASK))
+        examples = train.count()
+        if not examples:
+            raise ValueError("There are no orders to learn from.")
         encoding = _fit_encoding(train)
+        indices = len(encoding[0].labelsArray[0]) + 1
         learner = RandomForestClassifier(
             labelCol=LABEL,
             numTrees=settings.trees,
@@ -79,8 +85,12 @@ class LateDeliveryModel:
             seed=settings.seed,
             cacheNodeIds=True,
         )
-        learner.setMaxBins(max(learner.getMaxBins(), len(encoding[0].labelsArray[0]) + 1))
-        spread = train.repartition(tasks, "order_id")
+        learner.setMaxBins(max(learner.getMaxBins(), indices))
+        if examples < indices:
+            # MLlib insists on a row per state index. Doubling all rows keeps every proportion.
+            train = train.union(train)
+        tasks = max(_MIN_TRAINING_TASKS, math.ceil(examples / _ROWS_PER_TRAINING_TASK))
+        spread = train.withMetadata(LABEL, _TWO_CLASSES).repartition(tasks, "order_id")
         arranged = spread.sortWithinPartitions(*_WALKING_ORDER, "order_id")
         forest = learner.fit(PipelineModel(encoding).transform(arranged))
         return cls(PipelineModel([*encoding, forest]))
@@ -120,6 +130,6 @@ class LateDeliveryModel:
         return ranked.select("feature", "importance", "place")
 
 
-def _fit_encoding(features: DataFrame) -> list:
+def _fit_encoding(features: DataFrame) -> list[Transformer]:
     assembler = VectorAssembler(inputCols=["state_index", *NUMERIC_FEATURES], outputCol="features")
     return [fit_state_encoding(features), assembler]

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.delivery.features import LABEL
@@ -53,6 +53,15 @@ def balance_classes(labelled: DataFrame, sizes: ClassSizes, seed: int = SEED) ->
     return labelled.withColumn("kept", uniform_draw("order_id", "balance", seed) < chance)
 
 
+def real_probability(balanced_probability: str, sizes: ClassSizes) -> Column:
+    """A probability learned from balanced classes, carried back to the real class mix.
+
+    Balancing multiplied the odds of lateness by the ratio of the classes; this divides it out.
+    """
+    late = F.col(balanced_probability) * sizes.late
+    return late / (late + (1 - F.col(balanced_probability)) * sizes.on_time)
+
+
 def split_train_test(
     balanced: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> DataFrame:

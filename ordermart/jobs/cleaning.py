@@ -116,3 +116,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose payments differ from their item prices plus freight."""
     tables = CleanTables.from_folder(spark, data_dir)
     return quality.payment_reconciliation(tables.purchases, tables.items, tables.payments)
+
+
+def order_timeline_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean orders whose times contradict each other or their status.
+
+    Cleaning lets these pass, yet the late label and the approval delay are derived from them.
+    """
+    return quality.timeline_faults(CleanTables.from_folder(spark, data_dir).orders)

@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.delivery import evaluation, experiments, features, forest, odds, sampling, tuning
+from ordermart.delivery import (
+    evaluation,
+    experiments,
+    features,
+    forest,
+    odds,
+    sampling,
+    sellers,
+    tuning,
+)
 from ordermart.delivery.experiments import Holdout
 from ordermart.delivery.features import FEATURES, LABEL
 from ordermart.operators import sketches
@@ -70,6 +79,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return Holdout.run(delivery_features(spark, data_dir)).model.feature_importance(spark)
 
 
+def late_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the forest's probabilities, inflated by balancing, mean as real rates of lateness."""
+    return Holdout.run(delivery_features(spark, data_dir)).calibration()
+
+
 def score_open_orders(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Train and save the forest, then score the undelivered orders with the saved copy."""
     tables = CleanTables.from_folder(spark, data_dir)
@@ -105,6 +119,12 @@ def late_rate_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.late_rate_by_band(delivery_features(spark, data_dir))
 
 
+def seller_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each seller misses the shipping deadline, and how often the order is then late."""
+    tables = CleanTables.from_folder(spark, data_dir)
+    return sellers.seller_handover(tables.items, features.late_label(tables.orders))
+
+
 def late_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How state, freight, weight, approval delay and weekends each change the odds of lateness."""
     return odds.late_odds_ratios(delivery_features(spark, data_dir))

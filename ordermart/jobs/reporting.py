@@ -113,6 +113,11 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.daily_revenue_trend(LiveSales.from_folder(spark, data_dir))
 
 
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's revenue by means of payment, with its share and average installments."""
+    return analyses.payment_mix(LiveSales.from_folder(spark, data_dir))
+
+
 def category_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices in force at each month end, per category."""
     return analyses.category_price_trend(LiveSales.from_folder(spark, data_dir))

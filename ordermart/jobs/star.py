@@ -35,9 +35,8 @@ def primary_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between clean items and the fact: which items are lost or repeated, and why."""
     tables = CleanTables.from_folder(spark, data_dir)
-    items = tables.table("order_items", through="price")
     return facts.fact_exclusions(
-        items, tables.purchases, tables.accounts, tables.payments, tables.paying_people
+        tables.items, tables.purchases, tables.accounts, tables.payments, tables.paying_people
     )
 
 

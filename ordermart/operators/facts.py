@@ -70,13 +70,17 @@ def order_headers(
     return splittable_join(keyed, union_all([first, unpaid]), "order_id")
 
 
-def fact_rows(items: DataFrame, headers: DataFrame, product_keys: DataFrame) -> DataFrame:
-    """Items with all fact columns but ``sales_key``; further item columns pass through.
+def order_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each item once per header of its order."""
+    return splittable_join(items, headers, "order_id")
+
+
+def fact_rows(lines: DataFrame, product_keys: DataFrame) -> DataFrame:
+    """Order lines with all fact columns but ``sales_key``; further columns pass through.
 
     ``product_keys`` gives the key per product and purchase day. A sale that it lacks, because the
     dimension is behind, stays with a null key for the integrity checks to find.
     """
-    lines = splittable_join(items, headers, "order_id")
     keyed = splittable_join(lines, product_keys, ["product_id", "purchase_date"], "left")
     amounts = ("price", "freight_value", "payment_value")
     return keyed.withColumns(

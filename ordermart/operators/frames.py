@@ -5,8 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, and so drops from joins and unions."""
+    nulls = ", ".join(f"CAST(NULL AS {col.dataType.simpleString()}) {col.name}" for col in schema)
+    return spark.sql(f"SELECT {nulls} WHERE false")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

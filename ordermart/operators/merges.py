@@ -69,7 +69,7 @@ def upsert_customers(stored: DataFrame, fresh: DataFrame, last_key: int) -> Data
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Per order, its usable update with the latest ``changed_at``, then the greatest id.
 
-    Updates without an order, an account or a purchase time are ignored. Works on streams too.
+    Updates without an order, an account or a purchase time are ignored.
     """
     ranking = ["changed_at", "update_id", *ORDERS.names[1:]]
     return (
@@ -90,10 +90,10 @@ def upsert_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
     version = f"struct(changed_at, update_id, struct({values}) AS fields)"
     offered = latest_updates(updates)
     updated_ids = offered.select("order_id")
-    before = stored.join(updated_ids, "order_id", "semi").selectExpr("order_id", f"{version} AS old")
+    before = stored.join(updated_ids, "order_id", "semi")
     resolved = (
         offered.selectExpr("order_id", f"{version} AS new")
-        .join(before, "order_id", "left")
+        .join(before.selectExpr("order_id", f"{version} AS old"), "order_id", "left")
         .selectExpr("order_id", "old", "greatest(old, new) AS now")
         .selectExpr(
             "order_id",

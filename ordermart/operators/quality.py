@@ -10,6 +10,23 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import money_sum
 from ordermart.operators.frames import union_all, union_labelled
 
+# The ways in which an order's times and status can contradict each other.
+TIMELINE_FAULTS = {
+    "approved_before_purchase": "order_approved_at < order_purchase_timestamp",
+    "handed_over_before_purchase": "order_delivered_carrier_date < order_purchase_timestamp",
+    "delivered_before_purchase": "order_delivered_customer_date < order_purchase_timestamp",
+    "delivered_before_handover": "order_delivered_customer_date < order_delivered_carrier_date",
+    "promised_before_purchase": (
+        "DATE(order_estimated_delivery_date) < DATE(order_purchase_timestamp)"
+    ),
+    "canceled_but_delivered": (
+        "order_status = 'canceled' AND order_delivered_customer_date IS NOT NULL"
+    ),
+    "delivered_without_time": (
+        "order_status = 'delivered' AND order_delivered_customer_date IS NULL"
+    ),
+}
+
 
 def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
     """One row per ``table_name`` with its number of rows."""
@@ -125,6 +142,13 @@ def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFr
     )
 
 
+def timeline_faults(orders: DataFrame) -> DataFrame:
+    """One row per order and ``fault`` among the ``TIMELINE_FAULTS`` that it has."""
+    faults = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in TIMELINE_FAULTS.items())
+    found = orders.selectExpr("order_id", "order_status", f"explode(array({faults})) AS fault")
+    return found.where("fault IS NOT NULL")
+
+
 def _with_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.expr("count(*) AS _copies"))
 

@@ -37,10 +37,12 @@ SEGMENTS = {
 }
 OTHER_SEGMENT = "Others"
 
+_NOT_CANCELED = "order_status <> 'canceled'"
+
 
 def valid_orders(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Orders joined to their account, without those whose status is null or ``canceled``."""
-    return splittable_join(orders.where("order_status <> 'canceled'"), accounts, "customer_id")
+    return splittable_join(orders.where(_NOT_CANCELED), accounts, "customer_id")
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -60,7 +62,8 @@ def paying_people(orders: DataFrame, accounts: DataFrame, payments: DataFrame) -
     Clean payments are never negative, so one positive payment makes a positive spend.
     """
     paid = payments.where("payment_value > 0").select("order_id").distinct()
-    buyers = valid_orders(orders.join(paid, "order_id"), accounts)
+    paying_accounts = orders.where(_NOT_CANCELED).join(paid, "order_id").select("customer_id")
+    buyers = paying_accounts.distinct().join(accounts, "customer_id")
     return buyers.select(PERSON).where(f"{PERSON} IS NOT NULL").distinct()
 
 
@@ -70,18 +73,27 @@ def rfm_metrics(orders: DataFrame, accounts: DataFrame, payments: DataFrame) ->
     Recency counts back from the latest valid purchase of anyone, paid or not, so that results do
     not depend on the day of the run. The result is a stored table, so scoring can scan it cheaply.
     """
-    purchases = valid_orders(orders.join(payment_totals(payments), "order_id", "left"), accounts)
-    # Unpaid orders matter only for their date. They form one group, which has no monetary value.
-    activity = purchases.groupBy(
-        F.expr("order_total_spend IS NULL AS unpaid"),
-        F.expr(f"IF(order_total_spend IS NULL, NULL, {PERSON}) AS {PERSON}"),
-    ).agg(
-        F.expr("max(CAST(order_purchase_timestamp AS DATE)) AS last_purchase"),
-        F.expr("count(*) AS frequency"),
-        F.expr("sum(order_total_spend) AS monetary"),
+    purchases = (
+        orders.where(_NOT_CANCELED)
+        .join(payment_totals(payments), "order_id", "left")
+        .selectExpr(
+            "customer_id",
+            "DATE(order_purchase_timestamp) AS last_order",
+            "IF(order_total_spend IS NULL, NULL, DATE(order_purchase_timestamp)) AS last_purchase",
+            "BIGINT(order_total_spend IS NOT NULL) AS frequency",
+            "order_total_spend AS monetary",
+        )
     )
-    activity = materialize(activity, "activity")
-    return metrics_as_of(activity, activity.selectExpr("max(last_purchase)").first()[0])
+    totals = [
+        F.expr("max(last_order) AS last_order"),
+        F.expr("max(last_purchase) AS last_purchase"),
+        F.expr("sum(frequency) AS frequency"),
+        F.expr("CAST(sum(monetary) AS DECIMAL(30, 2)) AS monetary"),
+    ]
+    # Totalled per account first, the orders of a busy account reach the join as a single row.
+    per_account = purchases.groupBy("customer_id").agg(*totals).join(accounts, "customer_id")
+    activity = materialize(per_account.groupBy(PERSON).agg(*totals), "activity")
+    return metrics_as_of(activity, activity.selectExpr("max(last_order)").first()[0])
 
 
 def metrics_as_of(activity: DataFrame, anchor: date | None) -> DataFrame:

@@ -91,8 +91,8 @@ class CleanTables:
 
     @cached_property
     def sales(self) -> DataFrame:
-        """Items up to their price, with the ``purchase_date`` of their order."""
-        return prices.dated_sales(self.table("order_items", through="price"), self.purchases)
+        """Items with the ``purchase_date`` of their order."""
+        return prices.dated_sales(self.items, self.purchases)
 
     @cached_property
     def rfm_metrics(self) -> DataFrame:

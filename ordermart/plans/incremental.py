@@ -76,12 +76,14 @@ def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
 
 def reload_months(warehouse: Warehouse, tables: CleanTables, since: date) -> None:
-    """Rewrite the fact from the month of ``since`` on. Earlier months are not even read."""
-    recent = tables.purchased_from(since.replace(day=1))
-    product_keys = prices.keys_in_force(recent.sales, warehouse.dim_product.read())
-    rows = facts.fact_rows(recent.items, warehouse.order_headers(recent), product_keys)
-    first_month = (since.year, since.month)
-    warehouse.fact_sales.overwrite_partitions_from(first_month, facts.keyed_by_month(rows))
+    """Rewrite the fact from the month of ``since`` on. Its earlier months are not even read."""
+    first_day = since.replace(day=1)
+    items = tables.items.drop("seller_id", "shipping_limit_date")
+    headers = warehouse.order_headers(tables.purchased_from(first_day))
+    lines = materialize(facts.order_lines(items, headers), "recent-lines")
+    versions = warehouse.dim_product.read().where(F.col("dw_end_date") >= first_day)
+    rows = facts.keyed_by_month(facts.fact_rows(lines, prices.keys_in_force(lines, versions)))
+    warehouse.fact_sales.overwrite_partitions_from((since.year, since.month), rows)
 
 
 def _highest(rows: DataFrame, key: str) -> int:

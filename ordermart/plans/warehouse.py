@@ -140,8 +140,8 @@ class Warehouse:
         """
         days = self.price_history.read().withColumnRenamed("price_date", "purchase_date")
         product_keys = prices.keys_in_force(days, self.dim_product.read())
-        rows = facts.fact_rows(tables.items, self.order_headers(tables), product_keys)
-        self.fact_sales.overwrite(facts.keyed_by_month(rows))
+        lines = facts.order_lines(tables.items, self.order_headers(tables))
+        self.fact_sales.overwrite(facts.keyed_by_month(facts.fact_rows(lines, product_keys)))
 
     def build_dimensions(self, source: Source) -> CleanTables:
         """Write the clean tables that the star needs, then the dimensions; return those tables."""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.dates import quarter_label
 from ordermart.functions.money import cents, total_of_cents
 from ordermart.operators import prices
 from ordermart.operators.calendar import REPORTING_PERIOD, Period
+from ordermart.operators.frames import splittable_join
 from ordermart.operators.rfm import PERSON
 from ordermart.reports.standard import TOP
 from ordermart.reports.views import Sales
@@ -42,6 +44,27 @@ def daily_revenue_trend(sales: Sales) -> DataFrame:
     )
 
 
+def payment_mix(sales: Sales) -> DataFrame:
+    """Each quarter's revenue by means of payment, whatever its case or padding.
+
+    This counts all payments, whereas the fact's ``payment_type`` is that of the first alone.
+    """
+    orders = sales.in_calendar(sales.orders()).select("order_id", "year", "quarter")
+    of_quarter = "DOUBLE(sum(total_revenue) OVER (PARTITION BY quarter_year))"
+    return (
+        splittable_join(sales.payments(), orders, "order_id")
+        .groupBy("year", "quarter", F.expr("trim(lower(payment_type)) AS payment_type"))
+        .agg(
+            F.expr("count(*) AS total_payments"),
+            F.expr("avg(payment_installments) AS avg_installments"),
+            F.expr("sum(payment_value) AS total_revenue"),
+        )
+        .select(quarter_label().alias("quarter_year"), "*")
+        .drop("year", "quarter")
+        .selectExpr("*", f"try_divide(100 * DOUBLE(total_revenue), {of_quarter}) AS share_pct")
+    )
+
+
 def category_price_trend(sales: Sales, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The prices in force at each month end of the period, per category.
 

@@ -69,7 +69,7 @@ def fact_totals(fact: DataFrame, dim_product: DataFrame, by: Sequence[str]) -> D
 
 
 def reload_totals(fact: DataFrame, since: date) -> DataFrame:
-    """Per month: whether it lies in the reloaded range, its totals, and its rows with unique keys."""
+    """Per month: whether it was reloaded, its totals, and its rows with unique keys."""
     shared_keys = fact.groupBy("sales_key").agg(F.count("*").alias("uses")).where("uses > 1")
     return (
         splittable_join(fact, shared_keys, "sales_key", "left")

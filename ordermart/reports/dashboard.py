@@ -18,6 +18,7 @@ from ordermart.functions.money import money_mean, total_of_cents
 from ordermart.operators.frames import side_by_side, splittable_join, union_labelled
 from ordermart.reports.standard import customers_by_state, total_customers
 from ordermart.reports.views import Sales
+from ordermart.sources.scratch import materialize
 
 _REVENUE = "CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS total_revenue"
 
@@ -56,20 +57,7 @@ def dashboard_kpis(sales: Sales) -> DataFrame:
     ``fact_payment_sum`` is what adding up the fact's payment column would give; it is shown to
     make plain how far that is from revenue. Freight is averaged both per line and per order.
     """
-    orders = sales.orders().agg(
-        F.expr(_REVENUE),
-        total_of_cents("payment_cents").alias("fact_payment_sum"),
-        *_freight_averages(F.count("*")),
-    )
-    price = sales.versions().agg(money_mean("product_price").alias("avg_product_price"))
-    return side_by_side([orders, total_customers(sales), price]).select(
-        "total_revenue",
-        "fact_payment_sum",
-        "total_customers",
-        "avg_product_price",
-        "avg_freight_per_line",
-        "avg_freight_per_order",
-    )
+    return _kpis(sales, sales.orders().withColumn("orders", F.lit(1)))
 
 
 def avg_price_by_category(sales: Sales) -> DataFrame:
@@ -96,18 +84,23 @@ def segment_share(sales: Sales) -> DataFrame:
 
 def quarterly_revenue(sales: Sales) -> DataFrame:
     """Revenue per quarter of the calendar that has orders."""
-    by_quarter = sales.in_calendar(sales.orders()).groupBy("year", "quarter").agg(F.expr(_REVENUE))
-    return by_quarter.select(quarter_label().alias("quarter_year"), "total_revenue")
+    return _revenue_by_quarter(sales, sales.orders())
 
 
 def dashboard(sales: Sales) -> DataFrame:
-    """Every figure of the unfiltered dashboard, as rows of ``visual`` and ``label``."""
-    kpis = dashboard_kpis(sales).drop("fact_payment_sum")
+    """Every figure of the unfiltered dashboard, as rows of ``visual`` and ``label``.
+
+    Orders and payments are totalled by day once, for all the visuals that need them.
+    """
+    amounts = _sums("revenue", "payment_cents", "freight_cents", "freight_lines")
+    by_day = sales.orders().groupBy("date_key").agg(F.expr("count(*) AS orders"), *amounts)
+    by_day = materialize(by_day, "daily-totals")
+    kpis = _kpis(sales, by_day).drop("fact_payment_sum")
     visuals = {
         "kpi": kpis.unpivot([], kpis.columns, "label", "figure"),
         "avg_price_by_category": avg_price_by_category(sales).drop("version_count"),
         "segment_share": segment_share(sales),
-        "quarterly_revenue": quarterly_revenue(sales),
+        "quarterly_revenue": _revenue_by_quarter(sales, by_day),
         "customers_by_state": customers_by_state(sales),
     }
     uniform = {
@@ -136,7 +129,7 @@ def sliced_kpis(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
             F.expr("sum(orders) AS total_orders"),
             F.expr("count(*) AS total_customers"),
             F.expr(_REVENUE),
-            *_freight_averages(F.sum("orders")),
+            *_freight_averages(),
         )
     )
     price = (
@@ -198,13 +191,36 @@ def slicer_cube(sales: Sales) -> DataFrame:
     )
 
 
+def _kpis(sales: Sales, order_totals: DataFrame) -> DataFrame:
+    """The headline figures, from rows that each total some number of ``orders``."""
+    orders = order_totals.agg(
+        F.expr(_REVENUE),
+        total_of_cents("payment_cents").alias("fact_payment_sum"),
+        *_freight_averages(),
+    )
+    price = sales.versions().agg(money_mean("product_price").alias("avg_product_price"))
+    return side_by_side([orders, total_customers(sales), price]).select(
+        "total_revenue",
+        "fact_payment_sum",
+        "total_customers",
+        "avg_product_price",
+        "avg_freight_per_line",
+        "avg_freight_per_order",
+    )
+
+
+def _revenue_by_quarter(sales: Sales, order_totals: DataFrame) -> DataFrame:
+    by_quarter = sales.in_calendar(order_totals).groupBy("year", "quarter").agg(F.expr(_REVENUE))
+    return by_quarter.select(quarter_label().alias("quarter_year"), "total_revenue")
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
-def _freight_averages(order_count: Column) -> list[Column]:
+def _freight_averages() -> list[Column]:
     freight = total_of_cents("freight_cents")
     return [
         F.try_divide(freight, F.sum("freight_lines")).alias("avg_freight_per_line"),
-        F.try_divide(freight, order_count).alias("avg_freight_per_order"),
+        F.try_divide(freight, F.sum("orders")).alias("avg_freight_per_order"),
     ]

@@ -30,6 +30,13 @@ class Sales(ABC):
     view also has the buyer's ``segment`` and ``customer_state``.
     """
 
+    def __init__(self, tables: CleanTables) -> None:
+        self._tables = tables
+
+    def payments(self) -> DataFrame:
+        """The distinct payments, whether or not their order is in the fact."""
+        return self._tables.payments
+
     @abstractmethod
     def calendar(self) -> DataFrame:
         """The date dimension."""
@@ -46,9 +53,9 @@ class Sales(ABC):
     def orders(self, profiled: bool = False) -> DataFrame:
         """One row per order in the fact.
 
-        It has ``buyer``, ``order_status``, ``date_key``, ``order_year``, ``order_month``, the
-        ``revenue`` from all payments, and over the order's fact rows ``payment_cents``,
-        ``freight_cents`` and the number of ``freight_lines`` that name a freight.
+        It has ``order_id``, ``buyer``, ``order_status``, ``date_key``, ``order_year``,
+        ``order_month``, the ``revenue`` from all payments, and over the order's fact rows
+        ``payment_cents``, ``freight_cents`` and the ``freight_lines`` that name a freight.
         """
 
     @abstractmethod
@@ -68,19 +75,19 @@ class Sales(ABC):
         """The ``version`` and ``product_price`` of sales, profiled and with year and month."""
 
     def in_calendar(self, rows: DataFrame) -> DataFrame:
-        """Join ``rows`` to their calendar day. One short row per day is safe to broadcast."""
-        return rows.join(F.broadcast(self.calendar()), "date_key")
+        """Join ``rows`` to their calendar day; those outside the calendar drop out."""
+        return rows.join(self.calendar(), "date_key")
 
 
 class StoredSales(Sales):
     """The views over a built star. Payments and purchase hours come from its clean zone."""
 
     def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.clean_tables())
         self._star = {name: table.read() for name, table in warehouse.star.items()}
         self._fact = self._star["fact_sales"].withColumnsRenamed(
             {"cust_key": "buyer", "order_purchase_date_key": "date_key"}
         )
-        self._tables = warehouse.clean_tables()
 
     def calendar(self) -> DataFrame:
         return self._star["dim_date"]
@@ -133,7 +140,7 @@ class LiveSales(Sales):
     """
 
     def __init__(self, tables: CleanTables, period: Period = REPORTING_PERIOD) -> None:
-        self._tables = tables
+        super().__init__(tables)
         self._period = period
 
     @classmethod
@@ -171,8 +178,8 @@ class LiveSales(Sales):
         return self.orders()
 
     def lines(self, profiled: bool = False) -> DataFrame:
-        items = self._tables.table("order_items", through="price")
-        lines = splittable_join(items, self._of_customers(self._purchases, profiled), "order_id")
+        orders = self._of_customers(self._purchases, profiled)
+        lines = splittable_join(self._tables.items, orders, "order_id")
         return lines.withColumn("product", F.col("product_id"))
 
     def categories(self) -> DataFrame:

@@ -6,22 +6,24 @@ ones load as null and leave the rest of their row intact. Text keeps its case an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import field_count, is_lost_value, typed_value
-from ordermart.operators.frames import union_all
 from ordermart.schemas import CSV_LINES, SOURCE_TABLES, TEXT
 from ordermart.sources.operational import Source
 
-# A field may stand in double quotes, and a quote inside is doubled.
-_QUOTING = {"quote": '"', "escape": '"'}
+# A field may stand in double quotes, and a quote inside is doubled. A line with more than
+# maxColumns fields would fail the whole load, so the limit leaves room for lines that ran together.
+_DIALECT = {"quote": '"', "escape": '"', "maxColumns": "1000000"}
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Typed rows from the files at ``path``, without each file's header and blank lines."""
-    reader = spark.read.schema(_text_columns(table)).options(header=True, **_QUOTING)
-    return _typed(reader.csv(path), table)
+    fields = _text_columns(SOURCE_TABLES[table].names)
+    return _typed(spark.read.csv(path, fields, header=True, **_DIALECT), table)
 
 
 def csv_source(spark: SparkSession, folder: str, pattern: str = "{table}*") -> Source:
@@ -31,47 +33,59 @@ def csv_source(spark: SparkSession, folder: str, pattern: str = "{table}*") -> S
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     """Typed rows from the numbered lines, batch or streaming, that belong to ``table``."""
-    return _typed(_split_records(lines, table).select("fields.*"), table)
+    own_lines = lines.where(F.col("source_table") == table)
+    return _typed(_split_records(own_lines, SOURCE_TABLES[table].names).select("fields.*"), table)
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
-    """The numbered lines with too few or too many fields, or a value that would load as null."""
-    return union_all(_faults(lines, table) for table in SOURCE_TABLES)
-
-
-def _faults(lines: DataFrame, table: str) -> DataFrame:
-    schema = SOURCE_TABLES[table]
-    first_lost = F.coalesce(
-        *(
-            F.when(is_lost_value(f"fields.{field.name}", field.dataType), field.name)
-            for field in schema
-            if field.dataType != TEXT
-        )
-    )
+    """The numbered lines with too few or too many fields, or a value that would load as null.
+
+    The lines of all tables are judged in one scan.
+    """
+    widths = {table: len(schema) for table, schema in SOURCE_TABLES.items()}
+    positions = [f"field_{number}" for number in range(max(widths.values()))]
+
+    def first_lost(table: str) -> Column:
+        checks = [
+            F.when(is_lost_value(f"fields.{position}", column.dataType), column.name)
+            for position, column in zip(positions, SOURCE_TABLES[table])
+            if column.dataType != TEXT
+        ]
+        return F.coalesce(*checks)
+
+    def by_table(value: Callable[[str], Column | int]) -> Column:
+        return F.coalesce(*(F.when(F.col("source_table") == name, value(name)) for name in widths))
+
+    findings = {
+        "field_count": field_count("line_text"),
+        "width": by_table(widths.get),
+        "first_lost": by_table(first_lost),
+    }
     return (
-        _split_records(lines, table)
-        .withColumns({"field_count": field_count("line_text"), "first_lost": first_lost})
-        .where(f"field_count <> {len(schema)} OR first_lost IS NOT NULL")
+        _split_records(lines, positions)
+        .withColumns(findings)
+        .where("field_count <> width OR first_lost IS NOT NULL")
         .selectExpr(
             *CSV_LINES.names,
             "field_count",
-            f"""CASE WHEN field_count < {len(schema)} THEN 'too_few_fields'
-                     WHEN field_count > {len(schema)} THEN 'too_many_fields'
-                     ELSE 'bad_value' END AS fault""",
-            f"IF(field_count = {len(schema)}, first_lost, NULL) AS column_name",
+            """CASE WHEN field_count < width THEN 'too_few_fields'
+                    WHEN field_count > width THEN 'too_many_fields'
+                    ELSE 'bad_value' END AS fault""",
+            "IF(field_count = width, first_lost, NULL) AS column_name",
         )
     )
 
 
-def _split_records(lines: DataFrame, table: str) -> DataFrame:
-    records = lines.where(f"source_table = '{table}' AND line_no <> 1 AND line_text <> ''")
-    fields = F.from_csv("line_text", _text_columns(table), _QUOTING)
+def _split_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Drop headers and empty lines, and add the struct ``fields`` with one text per name."""
+    records = lines.where("line_no <> 1 AND line_text <> ''")
+    fields = F.from_csv("line_text", _text_columns(names), _DIALECT)
     # Without the generator, a later filter would parse the line anew for each field that it reads.
     return records.withColumn("fields", F.explode_outer(F.array(fields)))
 
 
-def _text_columns(table: str) -> str:
-    return ", ".join(f"{name} STRING" for name in SOURCE_TABLES[table].names)
+def _text_columns(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} STRING" for name in names)
 
 
 def _typed(fields: DataFrame, table: str) -> DataFrame:

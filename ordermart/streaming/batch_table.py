@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.operators.frames import no_rows
 from ordermart.sources import files
 from ordermart.sources.tables import ParquetTable
 
@@ -18,45 +17,60 @@ from ordermart.sources.tables import ParquetTable
 class BatchTable:
     """One folder of rows per batch. A repeated batch overwrites its own folder.
 
-    A table whose rows change has a ``fold`` that merges rows of several batches, say into the
-    latest per key or into sums. A batch then writes only what it changes, and readers fold. Every
-    ``snapshot_every`` batches the folded table is stored too, and readers start from there.
+    A table whose rows change has a ``fold`` that combines the rows of consecutive batches, say
+    into the latest per key or into sums. A batch then writes only what it changes; readers fold.
+
+    Every ``merge_every`` folders are merged into one, and those again likewise. After a million
+    batches a row has thus been copied four times, and a reader opens fewer than a hundred folders.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    fold: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 20
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    merge_every: int = 16
 
     def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch, and return a scan of them."""
-        batch = self._folder("batches", batch_id)
-        batch.overwrite(rows)
-        if self.fold and (batch_id + 1) % self.snapshot_every == 0:
-            so_far = self.entries(before=batch_id).unionByName(batch.read())
-            self._folder("snapshots", batch_id).overwrite(self.fold(so_far))
-        return batch.read()
-
-    def entries(self, before: float = math.inf) -> DataFrame:
-        """The rows, not yet folded, of the completely stored batches with an id below ``before``."""
-        snapshot = self._complete("snapshots", -1, before)[-1:]
-        later = self._complete("batches", snapshot[0] if snapshot else -1, before)
-        paths = [self._folder("snapshots", batch_id).path for batch_id in snapshot]
-        paths += [self._folder("batches", batch_id).path for batch_id in later]
-        if not paths:
-            nothing = [F.lit(None).cast(item.dataType).alias(item.name) for item in self.schema]
-            return self.spark.range(0).select(nothing).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        own, *longer = self._runs_ending_at(batch_id + 1)
+        self._folder(own).overwrite(rows)
+        for run in longer:
+            parts = self._scan(run, longest=len(run) - 1)
+            self._folder(run).overwrite(self.fold(parts))
+        return self._folder(own).read()
+
+    def entries(self, before: int | None = None) -> DataFrame:
+        """The rows, not yet folded, of the fully stored batches with an id below ``before``."""
+        if before is None:
+            names = files.names_in(self.spark, f"{self.path}/batches")
+            ids = [int(name.partition("=")[2]) for name in names if name.startswith("batch=")]
+            before = max(ids, default=-1) + 1
+        return self._scan(range(before), longest=before)
 
     def read(self) -> DataFrame:
         """The current table."""
-        return self.fold(self.entries()) if self.fold else self.entries()
+        return self.fold(self.entries())
+
+    def _scan(self, batches: range, longest: int) -> DataFrame:
+        """Read ``batches`` from as few complete folders, of up to ``longest`` each, as will do."""
+        paths, end = [], batches.stop
+        while end > batches.start:
+            runs = [run for run in self._runs_ending_at(end) if len(run) <= longest]
+            stored = [run for run in runs if self._folder(run).is_complete()]
+            if stored:
+                paths.append(self._folder(stored[-1]).path)
+            end = stored[-1].start if stored else end - 1
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _folder(self, kind: str, batch_id: int) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.path}/{kind}/batch={batch_id}", self.schema)
+    def _runs_ending_at(self, end: int) -> Iterator[range]:
+        """The runs of batches just before ``end`` that get a folder, shortest first."""
+        length = 1
+        while end % length == 0:
+            yield range(end - length, end)
+            length *= self.merge_every
 
-    def _complete(self, kind: str, after: int, before: float) -> list[int]:
-        names = files.names_in(self.spark, f"{self.path}/{kind}")
-        ids = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        return [i for i in ids if after < i < before and self._folder(kind, i).is_complete()]
+    def _folder(self, run: range) -> ParquetTable:
+        name = f"batches/batch={run[0]}" if len(run) == 1 else f"merged/{run[0]}-{run[-1]}"
+        return ParquetTable(self.spark, f"{self.path}/{name}", self.schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Self
 
@@ -14,8 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ordermart.sources.scratch import scratch_folder
 from ordermart.sources.tables import ParquetTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the whole history, so it is kept on disk and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class Flow(ABC):
@@ -36,7 +42,7 @@ class Flow(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start the flow: at an interval such as ``"1 minute"``, or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_on_disk(self.spark):
+        with _defaults(self.spark, _STATE_SETTINGS):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
                 for name, writer in self.writers(*streams).items()
@@ -97,13 +103,13 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, keep state in RocksDB: it grows with the whole history."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK_STATE)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that the session lacks, for queries to copy as they start."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.operators import cleaning, facts, prices
-from ordermart.operators.frames import splittable_join, union_all
+from ordermart.operators.frames import no_rows, splittable_join, union_all
 from ordermart.plans.warehouse import Warehouse
 from ordermart.sources import files
 from ordermart.sources.scratch import materialize
@@ -73,7 +73,9 @@ class ItemFlow(BatchFlow):
             incoming.join(cleaning.dedupe_by_key(rivals, ["position"]), "position", "left")
             .where(f"kept IS NULL OR {details} < kept")
             .fillna(batch_id, ["first_batch"])
-            .selectExpr("*", "kept.product_id AS replaced_product_id", "kept.price AS replaced_price")
+            .selectExpr(
+                "*", "kept.product_id AS replaced_product_id", "kept.price AS replaced_price"
+            )
         )
         return self.items.commit(batch_id, admitted.sortWithinPartitions("purchase_date"))
 
@@ -134,12 +136,13 @@ class FactLoad(ItemFlow):
             candidates = self.items.entries(before=batch_id + 1).where(f"first_batch >= {oldest}")
             items = union_all([items, _per_position(_in_folders_of(candidates, corrections))])
         product_keys = prices.keys_in_force(items, self._dim_product)
-        rows = facts.fact_rows(items.drop("purchase_date"), self._headers, product_keys)
+        lines = facts.order_lines(items.drop("purchase_date"), self._headers)
+        rows = facts.fact_rows(lines, product_keys)
         self.fact.overwrite_partitions(facts.keyed_by_load(rows, _FACT_FOLDERS, batch_id))
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.fact.path):
-            return self.spark.createDataFrame([], schemas.FACT_SALES)
+            return no_rows(self.spark, schemas.FACT_SALES)
         return self.fact.read().select(schemas.FACT_SALES.names)
 
 

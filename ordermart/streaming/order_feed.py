@@ -33,7 +33,10 @@ _RISK_SCORES = schemas.schema(
 
 
 class CurrentOrders(BatchFlow):
-    """Keeps the latest state of every order that the feed has reported."""
+    """Keeps the latest state of every order that the feed has reported.
+
+    The table itself lets the newest update win, so the stream needs no state of its own.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
@@ -41,10 +44,10 @@ class CurrentOrders(BatchFlow):
         self.orders = BatchTable(spark, path, merges.TRACKED_ORDERS, merges.latest_updates)
 
     def changes(self, updates: DataFrame) -> DataFrame:
-        return merges.latest_updates(updates)
+        return updates
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.orders.commit(batch_id, batch)
+        self.orders.commit(batch_id, merges.latest_updates(batch))
 
     def read(self) -> DataFrame:
         return self.orders.read()

@@ -44,6 +44,11 @@ def sample_shop() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("odd"), **odd_tables())

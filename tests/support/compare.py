@@ -24,7 +24,8 @@ def run_sql(text: str, shop: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect(config={"threads": 1})
     for name in INPUT_TABLES:
         path = Path(shop, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection.sql(text)
 
 

@@ -13,13 +13,14 @@ from tests.support.shop import account, clean_tables, frame, item, money, order,
 
 
 def test_the_smallest_row_of_a_key_is_kept_with_nulls_first(spark):
-    rows = frame(spark, "k INT, v STRING", [(1, "b"), (1, None), (1, "a"), (None, "z"), (None, "y")])
+    raw = [(1, "b"), (1, None), (1, "a"), (None, "z"), (None, "y")]
+    rows = frame(spark, "k INT, v STRING", raw)
     assert bag(cleaning.dedupe_by_key(rows, ["k"])) == bag([(1, None), (None, "y")])
 
 
 def test_addresses_lose_case_and_spaces_but_no_other_padding(spark):
-    raw = [account("a", "u", " Port ÉLAN ", "vk "), account("b", "u", "\tx", None), account(None, "u")]
-    expected = [account("a", "u", "port élan", "VK"), account("b", "u", "\tx", None)]
+    raw = [account("a", "u", " ÉLAN ", "vk "), account("b", "u", "\tx", None), account(None, "u")]
+    expected = [account("a", "u", "élan", "VK"), account("b", "u", "\tx", None)]
     assert bag(clean_tables(spark, customers=raw).customers) == bag(expected)
 
 

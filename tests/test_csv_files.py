@@ -11,7 +11,13 @@ from tests.support.shop import at, frame, money, order
 
 SPELLINGS = {
     schemas.INT: {"007": 7, "-3": -3, "+3": None, " 3": None, "3.0": None, "2147483648": None},
-    schemas.MONEY: {"-1.5": money(-1.5), "1.234": None, "1,5": None, "1e2": None, "123456789": None},
+    schemas.MONEY: {
+        "-1.5": money(-1.5),
+        "1.234": None,
+        "1,5": None,
+        "1e2": None,
+        "123456789": None,
+    },
     schemas.WALL_CLOCK: {
         "2018-11-04 00:30:00": at("2018-11-04 00:30"),
         "2017-02-30 10:00:00": None,
@@ -27,7 +33,7 @@ def exports(tmp_path):
     records = {
         "customers": ['c1,ann,007," A ""B"", c ",vk'],
         "products": [],
-        "orders_1": ['o1,c1,delivered,2017-08-01 10:00:00,0000-00-00 00:00:00,"",soon,,surplus', ""],
+        "orders_1": ['o1,c1,delivered,2017-08-01 10:00:00,0000-00-00 00:00:00,"",soon,,more', ""],
         "orders_2": ["o2,c1"],
         "order_items": ["o1,1,p1,s1,,10.5,1", "o1,2,p2,s1,,2,1", "o1,3,p2,s1,,free,1"],
         "order_payments": ["o1,1,voucher,1,14.50"],

@@ -128,6 +128,31 @@ def test_the_forest_relies_on_state_weight_and_freight(spark, holdout):
     assert sum(timing) < 0.4 and shares["customer_state"] > max(timing)
 
 
+def test_calibration_weights_unseen_orders_back_to_the_real_class_mix(holdout):
+    unseen = holdout.model.score(holdout.orders).toPandas().query("subset != 'train'")
+    late, on_time = holdout.sizes
+    counts = unseen.is_late.value_counts()
+    odds = unseen.late_probability / (1 - unseen.late_probability) * late / on_time
+    unseen = unseen.assign(
+        risk=1 - 1 / (1 + odds),
+        weight=unseen.is_late.map({1: late / counts[1], 0: on_time / counts[0]}),
+    )
+    expected = [
+        (start, len(band), *np.average(band[["risk", "is_late"]], 0, band.weight))
+        for start, band in unseen.groupby(np.minimum(unseen.late_probability * 4 // 1, 3) / 4)
+    ]
+    found = sorted(holdout.calibration(bands=4).collect())
+    assert np.array(found) == pytest.approx(np.array(expected))
+
+
+def test_with_thousands_of_examples_corrected_probabilities_are_real_rates(spark, large_shop):
+    trained = experiments.Holdout.run(late_delivery.delivery_features(spark, large_shop))
+    bands = sorted(trained.calibration(bands=4).collect())
+    assert [band.probability_from for band in bands] == [0, 0.25, 0.5, 0.75]
+    for band in bands:
+        assert band.observed_late_rate == pytest.approx(band.expected_late_rate, abs=0.05)
+
+
 def test_the_saved_forest_scores_open_orders_as_the_fitted_one(spark, holdout, sample_shop):
     scored = late_delivery.score_open_orders(spark, sample_shop)
     is_open = "order_delivered_customer_date IS NULL AND order_status IS DISTINCT FROM 'canceled'"
@@ -148,6 +173,12 @@ def test_the_forest_copes_with_any_number_of_states(spark, state):
     assert pairwise_auc([(row.late_probability, row.is_late) for row in scored]) > 0.9
 
 
+def test_a_forest_that_saw_no_late_order_predicts_none(holdout):
+    examples = holdout.orders.where("subset = 'test' AND is_late = 0")
+    scored = LateDeliveryModel.fit(examples, SMALL_FOREST).score(examples)
+    assert {row.late_probability for row in scored.collect()} == {0}
+
+
 def test_the_backtest_holds_up_on_later_months(spark, sample_shop):
     months = late_delivery.backtest_late_model(spark, sample_shop).collect()
     assert min(month.purchase_month for month in months) == late_delivery.BACKTEST_START

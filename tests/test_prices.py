@@ -38,7 +38,7 @@ def test_of_several_prices_on_a_day_only_the_highest_is_ever_in_force(spark):
 def test_the_dimension_follows_the_sales_not_the_catalog(spark):
     catalog = frame(spark, schemas.PRODUCTS, [product("never_sold")])
     dimension = prices.dim_product(history(spark, (2, 10), (2, 12)), catalog, drop_empty=True)
-    assert bag(dimension) == bag([(1, "p1", None, None, None, None, None, 12, january(2), OPEN_END)])
+    assert bag(dimension) == bag([(1, "p1", *[None] * 5, 12, january(2), OPEN_END)])
 
 
 def test_a_sale_gets_the_version_that_encloses_its_day_or_none(spark):

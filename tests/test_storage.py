@@ -39,9 +39,12 @@ def test_a_revision_that_fails_leaves_the_table_as_it_was(table):
 
 def test_a_revision_that_stopped_while_copying_is_completed_by_the_next(table, monkeypatch):
     overwrite = ParquetTable.overwrite
+
+    def fail_midway(target, rows):
+        overwrite(target, rows.selectExpr("INT(1 / (n - 11)) AS n"))
+
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        failing = "INT(1 / (n - 11)) AS n"
-        patch.setattr(ParquetTable, "overwrite", lambda to, rows: overwrite(to, rows.selectExpr(failing)))
+        patch.setattr(ParquetTable, "overwrite", fail_midway)
         table.revise(add_ten)
     assert not table.is_complete()
     assert bag(table.revise(add_ten)) == bag([(21, 11)])

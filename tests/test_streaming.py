@@ -1,7 +1,5 @@
 """Streams end where the batch jobs do, whatever their batches, crashes and restarts."""
 
-from collections import Counter
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -137,14 +135,19 @@ def test_a_running_flow_takes_in_files_as_they_arrive(spark, root, tmp_path):
     assert bag(flow.read()) == bag([payment("o1", 5), payment("o2", 5)])
 
 
-def test_a_batch_table_starts_from_its_snapshot_and_skips_unfinished_batches(spark, tmp_path):
+def test_a_batch_table_reads_merged_runs_and_skips_unfinished_folders(spark, tmp_path):
     def total(rows):
         return rows.selectExpr("sum(n) AS n")
 
-    table = BatchTable(spark, str(tmp_path), schemas.schema(n=schemas.LONG), total, 2)
-    for batch_id in (0, 1, 1, 2, 3, 4):
+    def entries(before=None):
+        return sorted(row.n for row in table.entries(before).collect())
+
+    table = BatchTable(spark, str(tmp_path), schemas.schema(n=schemas.LONG), total, merge_every=2)
+    assert entries() == []
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.commit(batch_id, frame(spark, "n BIGINT", [(10**batch_id,)]))
-    assert bag(table.entries()) == Counter([(1111,), (10000,)])
-    assert bag(table.entries(before=3)) == Counter([(11,), (100,)])
-    (tmp_path / "batches" / "batch=4" / "_SUCCESS").unlink()
-    assert table.read().first().n == 1111
+    assert entries() == [1111, 10000]
+    assert entries(before=3) == [11, 100]
+    for unfinished in ("batches/batch=4", "merged/0-3"):
+        (tmp_path / unfinished / "_SUCCESS").unlink()
+    assert entries() == [11, 1100]
