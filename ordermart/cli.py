@@ -35,8 +35,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in a session of its own unless given one, and return its exit status."""
     options = _parser().parse_args(argv)
     if options.command is None:
-        for name, job in JOBS.items():
-            print(f"{name:28} {_summary(job)}")
+        listing = "\n".join(f"{name:28} {_summary(job)}" for name, job in JOBS.items())
+        print(inspect.getdoc(JOBS[options.job]) if options.job else listing)
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ordermart").setLevel(logging.INFO)
@@ -115,7 +115,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     stored, catalog, source, result = (ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("root", help="the warehouse's folder")
-    catalog.add_argument("--database", help="the catalog database (default: a new one)")
+    catalog.add_argument("--database", help="the catalog database (default: one per root)")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--parquet", metavar="FOLDER", help="a folder of raw_*.parquet tables")
     origin.add_argument("--csv", metavar="FOLDER", help="a folder of CSV exports")
@@ -131,7 +131,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    commands.add_parser("jobs", help="List the jobs.").set_defaults(command=None)
+    jobs = commands.add_parser("jobs", help="List the jobs, or describe one.")
+    jobs.add_argument("job", choices=JOBS, metavar="job", nargs="?")
+    jobs.set_defaults(command=None)
     run = add("run", _run, catalog, result)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("input", help="a folder or a JDBC URL")

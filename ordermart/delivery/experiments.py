@@ -43,6 +43,8 @@ class Holdout:
             f"{self.model.tree_count} AS tree_count",
         )
         scored = self.model.score(self.orders.where("subset = 'test'"))
+        # Unless the scores are stored, every later stage ships the whole forest to its tasks.
+        scored = materialize(scored.select(LABEL, "late_probability"), "scores")
         return side_by_side([sizes, evaluation.roc_auc(scored, "late_probability").select("auc")])
 
     def calibration(self, bands: int = 10) -> DataFrame:

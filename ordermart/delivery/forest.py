@@ -84,6 +84,7 @@ class LateDeliveryModel:
             maxDepth=settings.depth,
             seed=settings.seed,
             cacheNodeIds=True,
+            checkpointInterval=-1,  # The lineage is no longer than a tree is deep.
         )
         learner.setMaxBins(max(learner.getMaxBins(), indices))
         if examples < indices:
@@ -96,19 +97,23 @@ class LateDeliveryModel:
         return cls(PipelineModel([*encoding, forest]))
 
     @classmethod
-    def load(cls, path: str) -> LateDeliveryModel:
-        """Read a saved model."""
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> LateDeliveryModel:
+        """Read the latest model that was saved in full under ``path``."""
+        folder = _latest_saved(spark, path)
+        if folder is None:
+            raise FileNotFoundError(f"There is no saved model under {path}.")
+        return cls(PipelineModel.load(folder))
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a model was saved at ``path`` in full."""
-        return files.is_committed(spark, path)
+        """Whether ``load`` would find a model."""
+        return _latest_saved(spark, path) is not None
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model with its state encoding."""
-        self.pipeline.write().overwrite().save(path)
-        files.write_note(spark, f"{path}/_SUCCESS")
+        """Store the model and its state encoding as a new version, beside any earlier ones."""
+        version = max(files.folder_numbers(spark, path, "version"), default=0) + 1
+        self.pipeline.save(f"{path}/version={version}")
+        files.write_note(spark, f"{path}/version={version}/_SUCCESS")
 
     @property
     def tree_count(self) -> int:
@@ -133,3 +138,8 @@ class LateDeliveryModel:
 def _fit_encoding(features: DataFrame) -> list[Transformer]:
     assembler = VectorAssembler(inputCols=["state_index", *NUMERIC_FEATURES], outputCol="features")
     return [fit_state_encoding(features), assembler]
+
+
+def _latest_saved(spark: SparkSession, path: str) -> str | None:
+    folders = [f"{path}/version={n}" for n in files.folder_numbers(spark, path, "version")]
+    return next((folder for folder in reversed(folders) if files.is_committed(spark, folder)), None)

@@ -15,42 +15,71 @@ from ordermart.sources.operational import parquet_source, read_input
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per account, with the city in lower case and the state in upper case, trimmed."""
+    """One row per account, with the city in lower case and the state in upper case, trimmed.
+
+    Addresses are typed in freely; without this, reports would show one state several times. Only
+    spaces are trimmed, and accents stay as they are.
+    """
     return CleanTables.from_folder(spark, data_dir).customers
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per product, with a tidy category and only positive weights and sizes."""
+    """One row per product, with a tidy category and only positive weights and sizes.
+
+    A missing category becomes ``unknown``. A size of zero or less becomes null, so that it does not
+    pull down an order's weight.
+    """
     return CleanTables.from_folder(spark, data_dir).products
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order, provided that row has an account and a purchase time."""
+    """One row per order, provided that row has an account and a purchase time.
+
+    Without these two an order can be tied to neither a person nor a day. Orders of every status
+    stay, since a canceled one still tells a product's price.
+    """
     return CleanTables.from_folder(spark, data_dir).orders
 
 
 def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items with an order, a product and a positive price, once per order position."""
+    """The items with an order, a product and a positive price, once per order position.
+
+    Invalid rows go first, so they never displace a valid row of the same position. Freight is not
+    checked.
+    """
     return CleanTables.from_folder(spark, data_dir).items
 
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that name an order and are not negative, repeats included."""
+    """The payments that name an order and are not negative, repeats included.
+
+    A payment of zero stays: it still marks its order as paid.
+    """
     return cleaning.PAYMENTS.clean(read_input(spark, data_dir, "raw_order_payments"))
 
 
 def distinct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean payments without exact repeats; spend, revenue and the fact all use these."""
+    """The clean payments without exact repeats; spend, revenue and the fact all use these.
+
+    Payments that share an order and a position but differ in anything else all stay.
+    """
     return CleanTables.from_folder(spark, data_dir).payments
 
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean payments that were recorded more than once and would inflate spend."""
+    """The clean payments that were recorded more than once and would inflate spend.
+
+    Each comes with the number of times that it occurs, for the source's owners to look into.
+    """
     return quality.duplicate_report(clean_payments(spark, data_dir))
 
 
 def build_clean_zone(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Write the five clean tables, and count their rows before and after."""
+    """Write the five clean tables, and count their rows before and after.
+
+    A jump in a table's removed rows points to trouble at the source; ``quarantine_rejected_rows``
+    tells which.
+    """
     source, warehouse = parquet_source(spark, data_dir), Warehouse(spark, root)
     warehouse.write_clean_zone(source, SOURCE_TABLES)
     return quality.row_count_audit(
@@ -74,7 +103,11 @@ def upsert_orders(spark: SparkSession, data_dir: str, *, root: str | None = None
 def quarantine_rejected_rows(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Set aside every raw row that cleaning removes, and count the stored rows by reason."""
+    """Set aside every raw row that cleaning removes, and count the stored rows by reason.
+
+    Rows are stored unchanged, so they can be repaired and sent again. Of the rows of one key, all
+    but the kept one are duplicates.
+    """
     warehouse = Warehouse(spark, root)
     warehouse.write_quarantine(parquet_source(spark, data_dir))
     reasons = {name: table.read().select("reason") for name, table in warehouse.quarantine.items()}
@@ -83,14 +116,22 @@ def quarantine_rejected_rows(
 
 
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw keys whose rows disagree, where de-duplication has to choose."""
+    """The raw keys whose rows disagree, where de-duplication has to choose.
+
+    Exact repeats are harmless and not listed. Here, information is lost or an item is counted
+    twice.
+    """
     source = parquet_source(spark, data_dir)
     found = {name: quality.conflicting_keys(source(name), key) for name, key in SOURCE_KEYS.items()}
     return union_labelled("table_name", found)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per link between two clean tables, the rows that lead nowhere and that joins would lose."""
+    """Per link between two clean tables, the rows that lead nowhere and that joins would lose.
+
+    Besides the rows it counts the different ids that are missing, which tells one lost record from
+    many.
+    """
     tables = CleanTables.from_folder(spark, data_dir)
     rows = {
         "customers": tables.table("customers", through="customer_id"),
@@ -113,7 +154,10 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose payments differ from their item prices plus freight."""
+    """The orders whose payments differ from their item prices plus freight.
+
+    A cent is enough. The finding is ``no_items``, ``no_payments``, ``overpaid`` or ``underpaid``.
+    """
     tables = CleanTables.from_folder(spark, data_dir)
     return quality.payment_reconciliation(tables.purchases, tables.items, tables.payments)
 

@@ -26,37 +26,59 @@ _CUSTOMER_INPUTS = ["customers", "orders", "distinct_payments"]
 
 
 def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that count towards a person's scores: with an account, and not canceled."""
+    """The orders that count towards a person's scores: with an account, and not canceled.
+
+    The status has to be known and differ from the exact word ``canceled``.
+    """
     tables = CleanTables.from_folder(spark, data_dir)
     valid = rfm.valid_orders(tables.purchases, tables.accounts)
     return valid.select(PERSON, "order_id", "order_status", "order_purchase_timestamp")
 
 
 def order_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid, paid orders with their person and the total of their payments."""
+    """The valid, paid orders with their person and the total of their payments.
+
+    All distinct payments count, not only the first. Customer scores and cohorts build on these
+    totals.
+    """
     tables = CleanTables.from_folder(spark, data_dir)
     return rfm.order_spend(tables.purchases, tables.accounts, tables.payments)
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and monetary value per person, across all their accounts."""
+    """Recency, frequency and monetary value per person, across all their accounts.
+
+    They say how many days before the shop's latest order someone last bought, how many paid orders
+    they have, and what they spent. People who spent nothing are left out.
+    """
     return CleanTables.from_folder(spark, data_dir).rfm_metrics
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's three measures, scored from 1 to 5 by exact quintiles."""
+    """Each person's three measures, scored from 1 to 5 by exact quintiles.
+
+    Five is best: most recent, most frequent, highest spend. The fifths are equal in size, so people
+    who tie may score differently.
+    """
     return rfm.rfm_scores(rfm_metrics(spark, data_dir))
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scored person's marketing segment."""
+    """Each scored person's marketing segment.
+
+    The recency and frequency scores decide between seven segments, from ``Champions`` to
+    ``Hibernating``, which campaigns address differently.
+    """
     segment = rfm.segment_label().alias("segment")
     scores = rfm_scores(spark, data_dir)
     return scores.select(PERSON, "recency_score", "frequency_score", "rfm_score", segment)
 
 
 def customer_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One city and state per person, from their account with the smallest id."""
+    """One city and state per person, from their account with the smallest id.
+
+    People move between accounts, and reports by state must count each of them once.
+    """
     return rfm.customer_location(CleanTables.from_folder(spark, data_dir).customers)
 
 
@@ -100,7 +122,11 @@ def upsert_dim_customer(
 def segment_migration(
     spark: SparkSession, data_dir: str, *, cutoff: date = EARLIER_SNAPSHOT
 ) -> DataFrame:
-    """How people moved between segments since ``cutoff``, and what they have spent since."""
+    """How people moved between segments since ``cutoff``, and what they have spent since.
+
+    Each snapshot is scored on its own. A move into ``At Risk`` or ``Hibernating`` shows whom the
+    shop is losing.
+    """
     tables = CleanTables.from_folder(spark, data_dir)
     earlier, later = map_concurrently(
         spark,
@@ -111,23 +137,38 @@ def segment_migration(
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new buyers buy again in later months, and what they spend."""
+    """How many of each month's new buyers buy again in later months, and what they spend.
+
+    A cohort is the people whose first paid order fell into one month. Months in which none of them
+    bought have no row.
+    """
     return analyses.cohort_retention(order_spend(spark, data_dir))
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule-based segments, refined into clusters of similar recency, frequency and spend."""
+    """The rule-based segments, refined into clusters of similar recency, frequency and spend.
+
+    Segments ignore spend and cut through ties. K-means, started from the segments' means, shows
+    where a person really belongs and how typical they are there.
+    """
     people = rfm.segments(rfm_metrics(spark, data_dir))
     return clustering.rfm_clusters(people.where(f"{PERSON} IS NOT NULL"))
 
 
 def approx_rfm_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quintile boundaries, by which people can be scored between full refreshes."""
+    """Estimated quintile boundaries, by which people can be scored between full refreshes.
+
+    Each boundary is a value that occurs, at most 0.05% of the people away from the exact one.
+    """
     return sketches.rfm_cutpoints(rfm_metrics(spark, data_dir))
 
 
 def approx_buyers(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Store a small sketch of buyers per month and state, and estimate every period from these."""
+    """Store a small sketch of buyers per month and state, and estimate every period from these.
+
+    Distinct counts of months cannot be added up to years, but sketches can be merged. Order counts
+    are exact; buyers have a standard error of under 1%.
+    """
     tables = CleanTables.from_folder(spark, data_dir)
     path = f"{root or scratch_folder(spark, 'sketches')}/buyer_sketches"
     stored = ParquetTable(spark, path, sketches.BUYER_SKETCHES)

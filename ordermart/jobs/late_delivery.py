@@ -26,56 +26,94 @@ BACKTEST_START = date(2018, 7, 1)
 
 
 def order_logistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total freight and product weight of each order."""
+    """The total freight and product weight of each order.
+
+    Both are features of the late-delivery model. Items of unknown weight or freight add nothing to
+    that total.
+    """
     return features.logistics_of(CleanTables.from_folder(spark, data_dir))
 
 
 def delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five features and the late label of every order with a delivery time and an estimate."""
+    """The five features and the late label of every order with a delivery time and an estimate.
+
+    The features are the account's state, freight, weight, days until approval and the weekday of
+    purchase, all known before the order ships.
+    """
     return features.delivery_features(CleanTables.from_folder(spark, data_dir))
 
 
 def index_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's index for each customer state, most frequent first."""
+    """The model's index for each customer state, most frequent first.
+
+    Ties go by name. A null state, like any that the model has not seen, gets the index after the
+    last.
+    """
     states = delivery_features(spark, data_dir).select(features.STATE)
     return forest.index_states(materialize(states, "states"))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric vector that the classifier takes for each labelled order."""
+    """The numeric vector that the classifier takes for each labelled order.
+
+    Its elements are the state's index, freight, weight, approval delay and weekday, unscaled.
+    """
     return forest.assemble_features(materialize(delivery_features(spark, data_dir), "features"))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of late and on-time deliveries, and their ratio."""
+    """The numbers of late and on-time deliveries, and their ratio.
+
+    The ratio is the share of on-time orders that balancing keeps when late ones are the fewer.
+    """
     return sampling.class_balance(_labels(spark, data_dir))
 
 
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which orders are kept when the larger class is sampled down to the size of the smaller."""
+    """Which orders are kept when the larger class is sampled down to the size of the smaller.
+
+    Late orders are rare, and a forest trained on all orders would learn to predict none. The job
+    fails if a class is empty.
+    """
     labels = materialize(_labels(spark, data_dir), "labels")
     return sampling.balance_classes(labels, sampling.class_sizes(labels))
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balanced orders, split at random into 80% for training and 20% for testing."""
+    """The balanced orders, split at random into 80% for training and 20% for testing.
+
+    Orders that balancing drops are marked ``unused``. An order's draw depends only on its id and
+    the seed.
+    """
     return sampling.split_train_test(balance_classes(spark, data_dir))
 
 
 def train_late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the forest, and report class counts, split sizes and hold-out quality."""
+    """Train the forest, and report class counts, split sizes and hold-out quality.
+
+    The forest has 150 trees of depth up to 10. Quality is the area under the ROC curve on test
+    orders: 0.5 is guessing, 1 is perfect.
+    """
     return Holdout.run(delivery_features(spark, data_dir)).summary()
 
 
 def predict_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled order's label, subset, predicted probability and prediction."""
+    """Every labelled order's label, subset, predicted probability and prediction.
+
+    It serves to inspect single mistakes. Probabilities assume balanced classes;
+    ``late_model_calibration`` relates them to real rates.
+    """
     trained = Holdout.run(delivery_features(spark, data_dir))
     scored = trained.model.score(trained.orders)
     return scored.select("order_id", LABEL, "subset", "late_probability", "prediction")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five features, ranked by how much the trained forest relies on them."""
+    """The five features, ranked by how much the trained forest relies on them.
+
+    The shares add up to 1. They tell whether geography and logistics matter more than the shop's
+    own approval times.
+    """
     return Holdout.run(delivery_features(spark, data_dir)).model.feature_importance(spark)
 
 
@@ -85,37 +123,55 @@ def late_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_open_orders(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Train and save the forest, then score the undelivered orders with the saved copy."""
+    """Train and save the forest, then score the undelivered orders with the saved copy.
+
+    Orders with a high probability can still be sped up, or their buyers warned. Canceled orders are
+    left out.
+    """
     tables = CleanTables.from_folder(spark, data_dir)
     path = f"{root or scratch_folder(spark, 'models')}/late_delivery_model"
     Holdout.run(features.delivery_features(tables)).model.save(spark, path)
     underway = features.with_features(
         features.open_orders(tables.orders), tables.customers, features.logistics_of(tables)
     )
-    return forest.LateDeliveryModel.load(path).score(underway.select("order_id", *FEATURES))
+    return forest.LateDeliveryModel.load(spark, path).score(underway.select("order_id", *FEATURES))
 
 
 def backtest_late_model(
     spark: SparkSession, data_dir: str, *, cutoff: date = BACKTEST_START
 ) -> DataFrame:
-    """Month by month, how a forest trained before ``cutoff`` would have done afterwards."""
+    """Month by month, how a forest trained before ``cutoff`` would have done afterwards.
+
+    Unlike the random hold-out, this shows how many alerts real months would raise, and whether the
+    model ages.
+    """
     tables = CleanTables.from_folder(spark, data_dir)
     dated = features.delivery_features(tables, *experiments.BACKTEST_TIMES)
     return experiments.backtest(dated, cutoff)
 
 
 def tune_late_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the forest's tree count, depth and alert threshold by cross-validation."""
+    """Choose the forest's tree count, depth and alert threshold by cross-validation.
+
+    Every forest that was tried has a row, and the best is marked as ``chosen``.
+    """
     return tuning.tune_forest(delivery_features(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under the ROC curve of each single feature, as a baseline for the model."""
+    """The exact area under the ROC curve of each single feature, as a baseline for the model.
+
+    A forest is only worth its cost if it beats the best of these.
+    """
     return evaluation.single_feature_auc(delivery_features(spark, data_dir))
 
 
 def late_rate_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the share of late deliveries varies with each of the five features."""
+    """How the share of late deliveries varies with each of the five features.
+
+    Freight is shown in bands of 10 and weight in bands of a kilogram. No model is involved, which
+    makes this a check on the models' findings.
+    """
     return features.late_rate_by_band(delivery_features(spark, data_dir))
 
 
@@ -126,12 +182,19 @@ def seller_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How state, freight, weight, approval delay and weekends each change the odds of lateness."""
+    """How state, freight, weight, approval delay and weekends each change the odds of lateness.
+
+    A ratio above 1 raises the odds, all else being equal. Unlike the forest's importances, these
+    have a direction.
+    """
     return odds.late_odds_ratios(delivery_features(spark, data_dir))
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst delivery times per state, as a basis for realistic promises."""
+    """Typical and worst delivery times per state, as a basis for realistic promises.
+
+    It estimates the days within which half, 90% and 99% of the delivered orders arrived.
+    """
     tables = CleanTables.from_folder(spark, data_dir)
     return sketches.delivery_percentiles(tables.orders, tables.customers)
 

@@ -21,24 +21,39 @@ FIRST_LOAD_END = date(2018, 1, 1)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct prices at which each product sold on each day, whatever the order's status."""
+    """The distinct prices at which each product sold on each day, whatever the order's status.
+
+    The catalog has no prices, so this is all that is known of them.
+    """
     return prices.price_history(CleanTables.from_folder(spark, data_dir).sales)
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of each product's price history where the price changes."""
+    """The points of each product's price history where the price changes.
+
+    Prices of one day are taken in ascending order. Each point starts a version of the product
+    dimension.
+    """
     return prices.price_changes(price_history(spark, data_dir))
 
 
 def dim_product_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versions against products, and how much same-day pricing inflates the dimension."""
+    """Versions against products, and how much same-day pricing inflates the dimension.
+
+    An empty version was replaced on the day that it began. Many of them mean that rival sellers,
+    not price changes, drive the dimension's size.
+    """
     return prices.version_profile(prices.price_versions(price_history(spark, data_dir)))
 
 
 def item_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sold item with the price version in force on its purchase day."""
+    """Every sold item with the price version in force on its purchase day.
+
+    The version has the day's highest price, so the gap to the item's own price shows what the buyer
+    saved against the dearest seller.
+    """
     sales = CleanTables.from_folder(spark, data_dir).sales
-    return prices.with_version_in_force(sales, sales).select(
+    return prices.with_version_in_force(sales).select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -51,17 +66,29 @@ def item_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each product sold under each price, next to the price and pace before it."""
+    """How fast each product sold under each price, next to the price and pace before it.
+
+    This is a first hint of how demand answers to price. Versions that were never in force are left
+    out.
+    """
     return analyses.price_change_response(CleanTables.from_folder(spark, data_dir).sales)
 
 
 def approx_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that dominate the raw items, as bestsellers and as sources of skew."""
+    """The products that dominate the raw items, as bestsellers and as sources of skew.
+
+    One pass with a sketch of fixed size finds those with about 0.2% of the rows or more; their
+    counts are estimates.
+    """
     return sketches.bestsellers(read_input(spark, data_dir, "raw_order_items"))
 
 
 def build_dim_product(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Write the product dimension, log its size, and return it as written."""
+    """Write the product dimension, log its size, and return it as written.
+
+    Keeping a row per price lets a sale be reported at the price of its day. Products that never
+    sold are absent, and those missing from the catalog have null attributes.
+    """
     tables, warehouse = CleanTables.from_folder(spark, data_dir), Warehouse(spark, root)
     warehouse.write_dim_product(tables.sales, tables.products)
     written = warehouse.dim_product.read()

@@ -31,85 +31,141 @@ SAVED_SLICES = {
 def run_report_suite(
     spark: SparkSession, data_dir: str, *, root: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Build and register the star once, and answer the eight standard reports from its tables."""
+    """Build and register the star once, and answer the eight standard reports from its tables.
+
+    They are the three headline counts, the top states, orders per quarter, the top categories, the
+    busiest hours and orders per status.
+    """
     warehouse = built_star(spark, data_dir, root)
     return suite.report_suite(warehouse.register(database), warehouse.clean_tables().purchases)
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Build the star once, and produce every dashboard figure from that one state."""
+    """Build the star once, and produce every dashboard figure from that one state.
+
+    The visuals therefore agree with each other: segments and states both add up to the total of
+    customers.
+    """
     return dashboard.dashboard(StoredSales(built_star(spark, data_dir, root)))
 
 
 def headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total customers, total orders and average orders per customer."""
+    """Total customers, total orders and average orders per customer.
+
+    The average is over the customers who have an order in the fact, rounded to two places.
+    """
     return standard.headline_counts(LiveSales.from_folder(spark, data_dir))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five states with the most customers."""
+    """The five states with the most customers.
+
+    A person counts in the state of their first account by id. People without a state form a group
+    of their own.
+    """
     return standard.top_states(LiveSales.from_folder(spark, data_dir))
 
 
 def customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of customers over all states."""
+    """The spread of customers over all states.
+
+    Each person has one state, so the counts add up to the total of customers.
+    """
     return standard.customers_by_state(LiveSales.from_folder(spark, data_dir))
 
 
 def quarterly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of orders per calendar quarter."""
+    """The number of orders per calendar quarter.
+
+    An order counts once, whatever its status and however many items it has. Quarters without orders
+    have no row.
+    """
     return standard.quarterly_orders(LiveSales.from_folder(spark, data_dir))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five product categories with the most units sold."""
+    """The five product categories with the most units sold.
+
+    A unit is a row of the fact. Products missing from the catalog are left out, whereas ``unknown``
+    is a category.
+    """
     return standard.top_categories(LiveSales.from_folder(spark, data_dir))
 
 
 def busiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five hours of the day in which most orders are placed."""
+    """The five hours of the day in which most orders are placed.
+
+    Hours are those of the shop's clock. They tell when support and campaigns are best timed.
+    """
     return standard.busiest_hours(LiveSales.from_folder(spark, data_dir))
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of orders in the fact per status."""
+    """The number of orders in the fact per status.
+
+    Canceled orders are undercounted: the fact has them only for people who also paid for a valid
+    order.
+    """
     return standard.status_breakdown(LiveSales.from_folder(spark, data_dir))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, customers, average product price and average freight."""
+    """Revenue, customers, average product price and average freight.
+
+    Revenue counts every payment of the fact's orders once. The average price is over price
+    versions, not over sales.
+    """
     return dashboard.dashboard_kpis(LiveSales.from_folder(spark, data_dir))
 
 
 def avg_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product categories compared by their average price."""
+    """Product categories compared by their average price.
+
+    Each price version counts once, so this describes the range on offer rather than what sells.
+    """
     return dashboard.avg_price_by_category(LiveSales.from_folder(spark, data_dir))
 
 
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers, and what share of them, fall into each segment."""
+    """How many customers, and what share of them, fall into each segment.
+
+    It sizes the audience of each campaign. The percentages add up to 100.
+    """
     return dashboard.segment_share(LiveSales.from_folder(spark, data_dir))
 
 
 def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per calendar quarter, counting each payment once."""
+    """Revenue per calendar quarter, counting each payment once.
+
+    Payments carry no date, so they count in the quarter of their order's purchase.
+    """
     return dashboard.quarterly_revenue(LiveSales.from_folder(spark, data_dir))
 
 
 def sliced_kpis(
     spark: SparkSession, data_dir: str, *, slices: Mapping[str, Slice] = SAVED_SLICES
 ) -> DataFrame:
-    """The dashboard figures under named settings of the year, month, segment and state slicers."""
+    """The dashboard figures under named settings of the year, month, segment and state slicers.
+
+    A slice has the orders that pass all of its slicers. One without any orders still gets its row.
+    """
     return dashboard.sliced_kpis(LiveSales.from_folder(spark, data_dir), slices)
 
 
 def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, customers, revenue and freight for every combination of the four slicers."""
+    """Orders, customers, revenue and freight for every combination of the four slicers.
+
+    Distinct customers cannot be added up across months, so a dashboard looks its figures up here
+    instead of scanning the fact on every click.
+    """
     return dashboard.slicer_cube(LiveSales.from_folder(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free daily series of orders and revenue, with trailing-week and year-to-date totals."""
+    """A gap-free daily series of orders and revenue, with trailing-week and year-to-date totals.
+
+    Days without sales show zeros, so charts and moving sums need no filling in.
+    """
     return analyses.daily_revenue_trend(LiveSales.from_folder(spark, data_dir))
 
 
@@ -119,10 +175,17 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices in force at each month end, per category."""
+    """The prices in force at each month end, per category.
+
+    A product keeps its last price until it sells at another, so the trend is not swayed by which
+    products happened to sell that month.
+    """
     return analyses.category_price_trend(LiveSales.from_folder(spark, data_dir))
 
 
 def segment_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five categories that each segment buys most, and how far they exceed the overall mix."""
+    """The five categories that each segment buys most, and how far they exceed the overall mix.
+
+    A lift above 1 marks a category that the segment favours, and so a candidate for its campaigns.
+    """
     return analyses.segment_top_categories(LiveSales.from_folder(spark, data_dir))

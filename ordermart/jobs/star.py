@@ -22,18 +22,28 @@ LAST_LOAD_END = date(2018, 6, 16)
 
 
 def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A date dimension over the whole years that have orders, so that no purchase lies outside."""
+    """A date dimension over the whole years that have orders, so that no purchase lies outside.
+
+    Use its first and last year to choose the calendar of a refresh.
+    """
     years = calendar.purchase_years(CleanTables.from_folder(spark, data_dir).purchases)
     return calendar.dim_date(spark, years)
 
 
 def primary_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct first payments, which are the ones that the fact shows."""
+    """The distinct first payments, which are the ones that the fact shows.
+
+    An order with several different ones has its items repeated in the fact.
+    """
     return facts.primary_payments(CleanTables.from_folder(spark, data_dir).payments)
 
 
 def fact_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap between clean items and the fact: which items are lost or repeated, and why."""
+    """The gap between clean items and the fact: which items are lost or repeated, and why.
+
+    An item is lost without an order, an account, a person, or any spend by that person. The counts
+    add up to the clean items on one side and the fact's rows on the other.
+    """
     tables = CleanTables.from_folder(spark, data_dir)
     return facts.fact_exclusions(
         tables.items, tables.purchases, tables.accounts, tables.payments, tables.paying_people
@@ -41,7 +51,11 @@ def fact_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact_sales(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Write the star, and return the fact as written with the version that each row points to."""
+    """Write the star, and return the fact as written with the version that each row points to.
+
+    The fact has a row per sold item and first payment, in folders by purchase year and month. It
+    keeps orders of any status, but only those of people in the customer dimension.
+    """
     warehouse = built_star(spark, data_dir, root)
     versions = warehouse.dim_product.read()
     sales = splittable_join(warehouse.fact_sales.read(), versions, "product_key", "left")
@@ -49,21 +63,33 @@ def build_fact_sales(spark: SparkSession, data_dir: str, *, root: str | None = N
 
 
 def star_integrity(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Write the star, and check its keys, links and validity ranges."""
+    """Write the star, and check its keys, links and validity ranges.
+
+    Three checks describe the data and may fail on a sound star: empty versions, products missing
+    from the catalog, and purchases outside the calendar.
+    """
     return built_star(spark, data_dir, root).check()
 
 
 def register_warehouse(
     spark: SparkSession, data_dir: str, *, root: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Write the star, declare it in the catalog, and list its tables and fact partitions."""
+    """Write the star, declare it in the catalog, and list its tables and fact partitions.
+
+    SQL users and dashboards can then query the four tables by name. They are external, so dropping
+    one leaves its files.
+    """
     return controls.table_listing(built_star(spark, data_dir, root).register(database))
 
 
 def refresh_warehouse(
     spark: SparkSession, origin: Origin, *, root: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Rebuild and register the whole warehouse, and return every table's control totals."""
+    """Rebuild and register the whole warehouse, and return every table's control totals.
+
+    Row counts and money totals, read back zone by zone, show where rows or amounts went. ``origin``
+    is a folder or a database connection.
+    """
     warehouse = Warehouse(spark, root)
     refresh(warehouse, open_source(spark, origin))
     warehouse.register(database)
@@ -73,7 +99,11 @@ def refresh_warehouse(
 def warehouse_from_files(
     spark: SparkSession, csv_dir: str, *, root: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Build and register the whole warehouse from CSV exports, and summarize its quarters."""
+    """Build and register the whole warehouse from CSV exports, and summarize its quarters.
+
+    The summary is read through the catalog, so it vouches for every step from the files to the
+    registered tables.
+    """
     warehouse = Warehouse(spark, root)
     refresh(warehouse, csv_source(spark, csv_dir))
     return controls.quarterly_summary(warehouse.register(database))

@@ -24,7 +24,11 @@ from ordermart.streaming.payments import DistinctPayments, PaidOrders, RunningRf
 def stream_source_files(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Land CSV lines in the five typed raw tables, and profile each table."""
+    """Land CSV lines in the five typed raw tables, and profile each table.
+
+    Lines are parsed as in a batch load. Each lands once, even after a restart; equal records on
+    different lines all stay.
+    """
     flow = SourceLanding(spark, root).catch_up(stream_input(spark, data_dir, "source_csv_lines"))
     profiles = {name: quality.id_profile(flow.read(name)) for name in SOURCE_TABLES}
     return union_labelled("source_table", profiles)
@@ -33,20 +37,29 @@ def stream_source_files(
 def stream_distinct_payments(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Validate payments as they arrive, and pass each on exactly once."""
+    """Validate payments as they arrive, and pass each on exactly once.
+
+    Payments carry no time, so a repeat is recognized however long after the first it comes.
+    """
     payments = stream_input(spark, data_dir, "raw_order_payments")
     return DistinctPayments(spark, root).catch_up(payments).read()
 
 
 def stream_paid_orders(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Match a stream of payments with a stream of orders, dating each payment by its purchase."""
+    """Match a stream of payments with a stream of orders, dating each payment by its purchase.
+
+    Either may come first, by any margin. A payment appears as soon as both are there.
+    """
     orders = stream_input(spark, data_dir, "raw_orders")
     payments = stream_input(spark, data_dir, "raw_order_payments")
     return PaidOrders(spark, root).catch_up(orders, payments).read()
 
 
 def stream_rfm_metrics(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Keep each person's recency, frequency and spend current as payments arrive."""
+    """Keep each person's recency, frequency and spend current as payments arrive.
+
+    Orders and accounts are read once per start. Once caught up, the table equals ``rfm_metrics``.
+    """
     flow = RunningRfm(spark, CleanTables.from_folder(spark, data_dir), root)
     return flow.catch_up(stream_input(spark, data_dir, "raw_order_payments")).read()
 
@@ -54,7 +67,10 @@ def stream_rfm_metrics(spark: SparkSession, data_dir: str, *, root: str | None =
 def stream_order_upserts(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Keep the current state of each order from a stream of out-of-order changes."""
+    """Keep the current state of each order from a stream of out-of-order changes.
+
+    The change that happened last wins, whenever it arrives.
+    """
     updates = stream_input(spark, data_dir, "raw_order_updates")
     return CurrentOrders(spark, root).catch_up(updates).read()
 
@@ -62,13 +78,21 @@ def stream_order_upserts(
 def stream_status_counts(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Count order changes per day and status, and how many were reported late."""
+    """Count order changes per day and status, and how many were reported late.
+
+    A change is late if it took over 24 hours to arrive. It still counts on the day that it
+    happened, so past days get corrected.
+    """
     updates = stream_input(spark, data_dir, "raw_order_updates")
     return StatusCounts(spark, root).catch_up(updates).read()
 
 
 def stream_late_risk(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Score orders for the risk of lateness as soon as they are reported approved or shipped."""
+    """Score orders for the risk of lateness as soon as they are reported approved or shipped.
+
+    The first run trains and saves the forest. Later runs on the same root keep it, so that scores
+    stay comparable.
+    """
     flow = LateRisk(spark, CleanTables.from_folder(spark, data_dir), root)
     return flow.catch_up(stream_input(spark, data_dir, "raw_order_updates")).read()
 
@@ -76,7 +100,11 @@ def stream_late_risk(spark: SparkSession, data_dir: str, *, root: str | None = N
 def stream_price_versions(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Maintain the type 2 price history from a stream of sold items, late ones included."""
+    """Maintain the type 2 price history from a stream of sold items, late ones included.
+
+    Once caught up, the versions equal those of ``build_dim_product``, in whatever order the items
+    came.
+    """
     flow = PriceVersions(spark, CleanTables.from_folder(spark, data_dir).purchases, root)
     return flow.catch_up(stream_input(spark, data_dir, "raw_order_items")).read()
 

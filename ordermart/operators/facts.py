@@ -121,7 +121,7 @@ def _keyed(rows: DataFrame, folders: Sequence[str], scope: str, scope_bits: int)
     key = F.expr(
         f"""IF((_scope >> {scope_bits}) | (_task >> {task_bits}) | (_row >> {_ROW_BITS}) = 0,
                (_scope << {task_bits + _ROW_BITS}) | (_task << {_ROW_BITS}) | _row,
-               raise_error('The load does not fit its range of sales keys.'))"""
+               raise_error('Too many tasks, or rows in one task, for the range of sales keys.'))"""
     )
     arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *_ROW_ORDER)
     return arranged.withColumns(parts).withColumn("sales_key", key).drop(*parts)

@@ -11,7 +11,7 @@ one product. However often a bestseller sells, its sales never meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.cleaning import PRODUCT_SIZES
@@ -117,33 +117,27 @@ def keys_in_force(sales: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def selling_days(sales: DataFrame) -> DataFrame:
-    """Per product and ``purchase_date``: the ``units`` sold and the version in force.
+def selling_days(sales: DataFrame, *totals: Column) -> DataFrame:
+    """Per product and ``purchase_date``: the version in force, and any ``totals`` of the sales.
 
     This needs no stored dimension. The day's highest price holds, and its version starts that day
     unless the day knows no other price than the one that closed the previous selling day.
     """
     by_day = "PARTITION BY product_id ORDER BY purchase_date"
     days = sales.groupBy("product_id", "purchase_date").agg(
-        F.expr("count(*) AS units"),
-        F.expr("min(price) AS lowest"),
-        F.expr("max(price) AS version_price"),
+        F.expr("min(price) AS lowest"), F.expr("max(price) AS version_price"), *totals
     )
     carried_over = f"lowest = version_price AND lowest <=> lag(version_price) OVER ({by_day})"
     return days.selectExpr("*", f"IF({carried_over}, NULL, purchase_date) AS start").selectExpr(
-        "product_id",
-        "purchase_date",
-        "units",
-        "version_price",
+        "* EXCEPT (lowest, start)",
         f"max(start) OVER ({by_day}) AS dw_start_date",
         f"coalesce(lead(start) IGNORE NULLS OVER ({by_day}) - 1, {OPEN_END}) AS dw_end_date",
     )
 
 
-def with_version_in_force(rows: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add to dated ``rows`` the price and dates of the version that ``sales`` put in force."""
-    versions = selling_days(sales).drop("units")
-    return splittable_join(rows, versions, ["product_id", "purchase_date"])
+def with_version_in_force(sales: DataFrame) -> DataFrame:
+    """Add to each sale the price and dates of the version in force on its day."""
+    return splittable_join(sales, selling_days(sales), ["product_id", "purchase_date"])
 
 
 def _placed_in_day(points: DataFrame) -> DataFrame:

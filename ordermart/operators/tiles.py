@@ -11,7 +11,7 @@ takes, never what it finds.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.literals import sql_literal
 from ordermart.functions.sampling import uniform_draw
+from ordermart.operators.frames import union_all
 
 # The most rows, give or take the sampling error, that are ever sorted together.
 SORT_LIMIT = 100_000
@@ -73,7 +74,7 @@ def _points_at(
     total: int,
     sort_limit: int,
 ) -> dict[str, dict[int, _Point]]:
-    """Per measure, the points by rank, among them all of ``ranks``. The searches share scans."""
+    """Per measure, the points by rank, among them all of ``ranks``. The searches share jobs."""
     known: dict[str, dict[int, _Point]] = {measure: {} for measure in measures}
     for step in range(_MAX_STEPS):
         wanted: dict[_Span, set[int]] = {}
@@ -123,23 +124,25 @@ def _rows_at(
 ) -> list[tuple[_Span, Row]]:
     """Sort the sampled share of each span, and fetch the rows at the wanted positions."""
     spans = list(wanted)
-    memberships = ", ".join(
-        f"IF(_draw < {sql_literal(span.sampled_share)} AND {span.condition}, {index}, NULL)"
-        for index, span in enumerate(spans)
-    )
-    own_measure = ", ".join(
-        f"IF(_span IN ({_listed(i for i, span in enumerate(spans) if span.measure == measure)}),"
-        f" {measure}, NULL)"
-        for measure in dict.fromkeys(span.measure for span in spans)
-    )
+    drawn = rows.withColumn("_draw", uniform_draw(key, "pivots", seed))
+
+    def members(measure: str) -> DataFrame:
+        cases = " ".join(
+            f"WHEN {span.condition} AND _draw < {sql_literal(span.sampled_share)} THEN {index}"
+            for index, span in enumerate(spans)
+            if span.measure == measure
+        )
+        return drawn.selectExpr(key, measure, f"CASE {cases} END AS _span")
+
+    # One branch per measure keeps the generated code short enough for the JVM to compile it.
+    measures = list(dict.fromkeys(span.measure for span in spans))
+    position = f"row_number() OVER (PARTITION BY _span ORDER BY {', '.join(measures)}, {key})"
     is_wanted = " OR ".join(
-        f"_span = {index} AND _position IN ({_listed(wanted[span])})"
+        f"_span = {index} AND _position IN ({', '.join(map(str, wanted[span]))})"
         for index, span in enumerate(spans)
     )
-    position = f"row_number() OVER (PARTITION BY _span ORDER BY {own_measure}, {key})"
     found = (
-        rows.withColumn("_draw", uniform_draw(key, "pivots", seed))
-        .selectExpr("*", f"explode(array({memberships})) AS _span")
+        union_all(members(measure) for measure in measures)
         .where("_span IS NOT NULL")
         .selectExpr("*", f"{position} AS _position")
         .where(is_wanted)
@@ -152,7 +155,3 @@ def _up_to(measure: str, key: str, point: _Point) -> str:
     value = sql_literal(point.value)
     key_up_to = f"coalesce({key} <= {sql_literal(point.key)}, {key} IS NULL)"
     return f"({measure} < {value} OR {measure} = {value} AND {key_up_to})"
-
-
-def _listed(numbers: Iterable[int]) -> str:
-    return ", ".join(map(str, sorted(numbers)))

@@ -151,7 +151,7 @@ class Warehouse:
         return tables
 
     def register(self, database: str | None = None) -> CatalogDatabase:
-        """Declare the star in the catalog, by default in a database with a unique name."""
+        """Declare the star in the catalog, by default in a database named after the root."""
         catalog = CatalogDatabase.create(self.spark, database, f"{self.root}/catalog")
         catalog.register(self.star)
         return catalog

@@ -106,7 +106,7 @@ def price_change_response(dated_sales: DataFrame) -> DataFrame:
     An open version counts until the last day on which anything was sold.
     """
     per_version = (
-        prices.selling_days(dated_sales)
+        prices.selling_days(dated_sales, F.expr("count(*) AS units"))
         .groupBy("product_id", "dw_start_date", "dw_end_date", "version_price")
         .agg(F.expr("sum(units) AS units"), F.expr("max(purchase_date) AS last_sale"))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import quarter_label
+from ordermart.functions.literals import sql_literal
 from ordermart.functions.money import money_mean, total_of_cents
 from ordermart.operators.frames import side_by_side, splittable_join, union_labelled
 from ordermart.reports.standard import customers_by_state, total_customers
@@ -113,15 +114,15 @@ def sliced_kpis(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
     """The headline figures of each named slice. All slices share the same passes over the data."""
     if not slices:
         raise ValueError("Name at least one slice.")
-    conditions = {name: chosen.condition() for name, chosen in slices.items()}
-    names = F.explode(F.array(*(F.when(within, name) for name, within in conditions.items())))
+    marks = {f"slice_{index}": chosen.condition() for index, chosen in enumerate(slices.values())}
+    names = ", ".join(f"IF({mark}, {sql_literal(name)}, NULL)" for mark, name in zip(marks, slices))
 
-    def sliced(rows: DataFrame) -> DataFrame:
-        wanted = rows.where(reduce(operator.or_, conditions.values()))
-        return wanted.withColumn("slice_name", names).where("slice_name IS NOT NULL")
+    def per_slice(marked: DataFrame) -> DataFrame:
+        named = marked.selectExpr("*", f"explode(array({names})) AS slice_name")
+        return named.where("slice_name IS NOT NULL")
 
     orders = (
-        sliced(sales.orders(profiled=True))
+        per_slice(sales.orders(profiled=True).withColumns(marks).where(" OR ".join(marks)))
         .groupBy("slice_name", "buyer")
         .agg(F.expr("count(*) AS orders"), *_sums("revenue", "freight_cents", "freight_lines"))
         .groupBy("slice_name")
@@ -133,9 +134,7 @@ def sliced_kpis(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
         )
     )
     price = (
-        sliced(sales.sold_versions())
-        .select("slice_name", "version", "product_price")
-        .distinct()
+        per_slice(sales.sold_versions(marks))
         .groupBy("slice_name")
         .agg(money_mean("product_price").alias("avg_product_price"))
     )

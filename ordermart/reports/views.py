@@ -8,9 +8,10 @@ report runs on either.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import date_key
@@ -26,8 +27,8 @@ from ordermart.plans.warehouse import Warehouse
 class Sales(ABC):
     """Views of the star.
 
-    ``buyer``, ``product`` and ``version`` are identifiers of no fixed type. With ``profiled``, a
-    view also has the buyer's ``segment`` and ``customer_state``.
+    ``buyer`` and ``product`` are identifiers of no fixed type. With ``profiled``, a view also has
+    the buyer's ``segment`` and ``customer_state``.
     """
 
     def __init__(self, tables: CleanTables) -> None:
@@ -71,8 +72,12 @@ class Sales(ABC):
         """The ``product_category_name`` of each ``product`` that has one."""
 
     @abstractmethod
-    def sold_versions(self) -> DataFrame:
-        """The ``version`` and ``product_price`` of sales, profiled and with year and month."""
+    def sold_versions(self, marks: Mapping[str, Column]) -> DataFrame:
+        """Per version: its ``product_price``, and for each mark whether a fact row of it earns it.
+
+        Marks are conditions on an order's year and month and on its buyer's profile. Versions
+        without any mark may be left out.
+        """
 
     def in_calendar(self, rows: DataFrame) -> DataFrame:
         """Join ``rows`` to their calendar day; those outside the calendar drop out."""
@@ -121,12 +126,9 @@ class StoredSales(Sales):
         named = self.versions().where("product_category_name IS NOT NULL")
         return named.selectExpr("product_key AS product", "product_category_name")
 
-    def sold_versions(self) -> DataFrame:
-        sold = self._profiled(self._fact, True).select(
-            "product_key", "order_year", "order_month", "segment", "customer_state"
-        )
-        priced = splittable_join(sold.distinct(), self.versions(), "product_key")
-        return priced.withColumnRenamed("product_key", "version")
+    def sold_versions(self, marks: Mapping[str, Column]) -> DataFrame:
+        sold = self._profiled(self._fact, True).withColumns(marks).where(" OR ".join(marks))
+        return sold.groupBy("product_key").agg(*_any_of(marks)).join(self.versions(), "product_key")
 
     def _profiled(self, rows: DataFrame, wanted: bool) -> DataFrame:
         return splittable_join(rows, self.customers(True), "buyer") if wanted else rows
@@ -185,12 +187,14 @@ class LiveSales(Sales):
     def categories(self) -> DataFrame:
         return self._catalog.withColumnRenamed("product_id", "product")
 
-    def sold_versions(self) -> DataFrame:
-        return prices.with_version_in_force(self.lines(True), self._tables.sales).selectExpr(
-            "*",
-            "struct(product_id, dw_start_date) AS version",
-            "CAST(version_price AS DOUBLE) AS product_price",
-        )
+    def sold_versions(self, marks: Mapping[str, Column]) -> DataFrame:
+        # Sales outside the fact earn no mark, but their prices do shape the versions.
+        in_fact = {name: F.isnotnull("buyer") & earned for name, earned in marks.items()}
+        orders = splittable_join(self._purchases, self._owners(True), "customer_id", "left")
+        sales = splittable_join(self._tables.items, orders.withColumns(in_fact), "order_id")
+        price = F.expr("DOUBLE(version_price) AS product_price")
+        days = prices.selling_days(sales, *_any_of(marks))
+        return days.groupBy("product_id", "dw_start_date", price).agg(*_any_of(marks))
 
     @cached_property
     def _catalog(self) -> DataFrame:
@@ -217,7 +221,13 @@ class LiveSales(Sales):
             )
         )
 
-    def _of_customers(self, orders: DataFrame, profiled: bool) -> DataFrame:
+    def _owners(self, profiled: bool) -> DataFrame:
         accounts = self._tables.accounts.withColumnRenamed(PERSON, "buyer")
-        owners = splittable_join(accounts, self.customers(profiled), "buyer")
-        return splittable_join(orders, owners, "customer_id")
+        return splittable_join(accounts, self.customers(profiled), "buyer")
+
+    def _of_customers(self, orders: DataFrame, profiled: bool) -> DataFrame:
+        return splittable_join(orders, self._owners(profiled), "customer_id")
+
+
+def _any_of(marks: Iterable[str]) -> list[Column]:
+    return [F.expr(f"bool_or({name}) AS {name}") for name in marks]

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from hashlib import sha256
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +27,10 @@ class CatalogDatabase:
 
     @classmethod
     def create(cls, spark: SparkSession, name: str | None, location: str) -> CatalogDatabase:
-        """Create the database if it is missing. Without a name it gets a unique one."""
-        database = cls(spark, name or f"ordermart_{uuid.uuid4().hex}")
-        where = _string_literal(files.qualified(spark, location))
+        """Create the database if it is missing. Without a name, its location decides on one."""
+        location = files.qualified(spark, location)
+        database = cls(spark, name or f"ordermart_{sha256(location.encode()).hexdigest()[:16]}")
+        where = _string_literal(location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database.name} LOCATION {where}")
         return database
 

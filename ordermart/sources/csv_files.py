@@ -6,13 +6,11 @@ ones load as null and leave the rest of their row intact. Text keeps its case an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.parsing import field_count, is_lost_value, typed_value
-from ordermart.schemas import CSV_LINES, SOURCE_TABLES, TEXT
+from ordermart.functions.parsing import all_fields, is_lost_value, typed_value
+from ordermart.schemas import CSV_LINES, SOURCE_TABLES
 from ordermart.sources.operational import Source
 
 # A field may stand in double quotes, and a quote inside is doubled. A line with more than
@@ -22,8 +20,7 @@ _DIALECT = {"quote": '"', "escape": '"', "maxColumns": "1000000"}
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Typed rows from the files at ``path``, without each file's header and blank lines."""
-    fields = _text_columns(SOURCE_TABLES[table].names)
-    return _typed(spark.read.csv(path, fields, header=True, **_DIALECT), table)
+    return _typed(spark.read.csv(path, _text_columns(table), header=True, **_DIALECT), table)
 
 
 def csv_source(spark: SparkSession, folder: str, pattern: str = "{table}*") -> Source:
@@ -33,8 +30,9 @@ def csv_source(spark: SparkSession, folder: str, pattern: str = "{table}*") -> S
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     """Typed rows from the numbered lines, batch or streaming, that belong to ``table``."""
-    own_lines = lines.where(F.col("source_table") == table)
-    return _typed(_split_records(own_lines, SOURCE_TABLES[table].names).select("fields.*"), table)
+    records = _records(lines).where(F.col("source_table") == table)
+    fields = F.from_csv("line_text", _text_columns(table), _DIALECT)
+    return _typed(records.select(_once(fields).alias("fields")).select("fields.*"), table)
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
@@ -42,27 +40,19 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
     The lines of all tables are judged in one scan.
     """
-    widths = {table: len(schema) for table, schema in SOURCE_TABLES.items()}
-    positions = [f"field_{number}" for number in range(max(widths.values()))]
-
-    def first_lost(table: str) -> Column:
-        checks = [
-            F.when(is_lost_value(f"fields.{position}", column.dataType), column.name)
-            for position, column in zip(positions, SOURCE_TABLES[table])
-            if column.dataType != TEXT
-        ]
-        return F.coalesce(*checks)
-
-    def by_table(value: Callable[[str], Column | int]) -> Column:
-        return F.coalesce(*(F.when(F.col("source_table") == name, value(name)) for name in widths))
-
+    layouts = " ".join(f"WHEN '{table}' THEN {_layout(table)}" for table in SOURCE_TABLES)
+    lost_names = F.zip_with(
+        "fields", "layout", lambda text, to: F.when(is_lost_value(text, to["type"]), to["name"])
+    )
     findings = {
-        "field_count": field_count("line_text"),
-        "width": by_table(widths.get),
-        "first_lost": by_table(first_lost),
+        "field_count": F.array_size("fields"),
+        "width": F.array_size("layout"),
+        "first_lost": F.get(F.array_compact(lost_names), 0),
     }
     return (
-        _split_records(lines, positions)
+        _records(lines)
+        .withColumn("fields", _once(all_fields("line_text")))
+        .selectExpr("*", f"CASE source_table {layouts} END AS layout")
         .withColumns(findings)
         .where("field_count <> width OR first_lost IS NOT NULL")
         .selectExpr(
@@ -76,19 +66,29 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _split_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Drop headers and empty lines, and add the struct ``fields`` with one text per name."""
-    records = lines.where("line_no <> 1 AND line_text <> ''")
-    fields = F.from_csv("line_text", _text_columns(names), _DIALECT)
-    # Without the generator, a later filter would parse the line anew for each field that it reads.
-    return records.withColumn("fields", F.explode_outer(F.array(fields)))
+def _layout(table: str) -> str:
+    """SQL for an array with the name and type of each of the table's columns."""
+    columns = ", ".join(
+        f"struct('{column.name}' AS name, '{column.dataType.simpleString()}' AS type)"
+        for column in SOURCE_TABLES[table]
+    )
+    return f"array({columns})"
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    return lines.where("line_no <> 1 AND line_text <> ''")
+
+
+def _once(costly: Column) -> Column:
+    """The same value behind a generator, or a later filter would compute it for each use anew."""
+    return F.explode_outer(F.array(costly))
 
 
-def _text_columns(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} STRING" for name in names)
+def _text_columns(table: str) -> str:
+    return ", ".join(f"{name} STRING" for name in SOURCE_TABLES[table].names)
 
 
 def _typed(fields: DataFrame, table: str) -> DataFrame:
     return fields.withColumns(
-        {field.name: typed_value(field.name, field.dataType) for field in SOURCE_TABLES[table]}
+        {item.name: typed_value(F.col(item.name), item.dataType) for item in SOURCE_TABLES[table]}
     )

@@ -37,6 +37,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def folder_numbers(spark: SparkSession, parent: str, label: str) -> list[int]:
+    """The ascending numbers of the folders ``<label>=<number>`` within ``parent``."""
+    parts = [name.partition("=") for name in names_in(spark, parent)]
+    return sorted(int(number) for name, _, number in parts if name == label)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder within ``parent``. That folder alone is removed at exit."""
     system, own_folder = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")

@@ -57,10 +57,9 @@ class ParquetTable:
         found = {(): self.path}
         for column in self.partition_by:
             found = {
-                (*values, int(name.partition("=")[2])): f"{folder}/{name}"
+                (*values, value): f"{folder}/{column}={value}"
                 for values, folder in found.items()
-                for name in files.names_in(self.spark, folder)
-                if name.startswith(f"{column}=")
+                for value in files.folder_numbers(self.spark, folder, column)
             }
         return found
 

@@ -42,8 +42,7 @@ class BatchTable:
     def entries(self, before: int | None = None) -> DataFrame:
         """The rows, not yet folded, of the fully stored batches with an id below ``before``."""
         if before is None:
-            names = files.names_in(self.spark, f"{self.path}/batches")
-            ids = [int(name.partition("=")[2]) for name in names if name.startswith("batch=")]
+            ids = files.folder_numbers(self.spark, f"{self.path}/batches", "batch")
             before = max(ids, default=-1) + 1
         return self._scan(range(before), longest=before)
 

@@ -101,7 +101,7 @@ class LateRisk(BatchFlow):
             known = features.with_features(labelled, self._states, self._logistics)
             examples = known.select("order_id", *features.FEATURES, features.LABEL)
             Holdout.run(examples, settings).model.save(spark, model_path)
-        self.model = LateDeliveryModel.load(model_path)
+        self.model = LateDeliveryModel.load(spark, model_path)
 
     def changes(self, updates: DataFrame) -> DataFrame:
         required = ["order_id", "order_purchase_timestamp"]

@@ -24,6 +24,11 @@ def test_every_job_is_listed_with_what_it_does(capsys):
     assert all(summary.endswith(".") for summary in listed.values())
 
 
+def test_one_job_is_described_in_full(capsys):
+    assert main(["jobs", "rfm_segments"]) == 0
+    assert "Champions" in capsys.readouterr().out
+
+
 def test_a_job_prints_its_result(spark, odd_shop, capsys):
     assert main(["run", "class_balance", odd_shop], spark) == 0
     assert "late_ratio" in capsys.readouterr().out

@@ -46,7 +46,7 @@ def exports(tmp_path):
 @pytest.mark.parametrize("kind", SPELLINGS, ids=str)
 def test_only_plain_spellings_of_real_values_load(spark, kind):
     texts = frame(spark, "text STRING", [(text,) for text in SPELLINGS[kind]])
-    assert dict(texts.withColumn("value", typed_value("text", kind)).collect()) == SPELLINGS[kind]
+    assert dict(texts.select("text", typed_value(texts.text, kind)).collect()) == SPELLINGS[kind]
 
 
 def test_a_bad_field_leaves_the_rest_of_its_row_intact(spark, exports):

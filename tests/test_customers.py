@@ -85,7 +85,7 @@ def test_clusters_equal_a_plain_k_means(request, spark, shop):
 
 
 def test_identical_people_join_the_first_cluster_by_name(spark):
-    columns = "customer_unique_id STRING, segment STRING, recency INT, frequency INT, monetary FLOAT"
+    columns = f"{rfm.PERSON} STRING, segment STRING, recency INT, frequency INT, monetary DOUBLE"
     people = frame(spark, columns, [("a", "Others", 3, 1, 0.1), ("b", "At Risk", 3, 1, 0.1)])
     expected = [("a", "Others", "At Risk", 0), ("b", "At Risk", "At Risk", 0)]
     assert bag(clustering.rfm_clusters(people)) == bag(expected)

@@ -173,6 +173,16 @@ def test_the_forest_copes_with_any_number_of_states(spark, state):
     assert pairwise_auc([(row.late_probability, row.is_late) for row in scored]) > 0.9
 
 
+def test_saving_keeps_earlier_models_and_loading_skips_unfinished_ones(spark, holdout, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        LateDeliveryModel.load(spark, str(tmp_path))
+    for trees in (1, 2):
+        LateDeliveryModel.fit(holdout.orders, ForestSettings(trees, 1)).save(spark, str(tmp_path))
+    assert LateDeliveryModel.load(spark, str(tmp_path)).tree_count == 2
+    (tmp_path / "version=2" / "_SUCCESS").unlink()
+    assert LateDeliveryModel.load(spark, str(tmp_path)).tree_count == 1
+
+
 def test_a_forest_that_saw_no_late_order_predicts_none(holdout):
     examples = holdout.orders.where("subset = 'test' AND is_late = 0")
     scored = LateDeliveryModel.fit(examples, SMALL_FOREST).score(examples)
