@@ -16,7 +16,7 @@ from ordermart.operators import integrity
 from ordermart.operators.calendar import REPORTING_PERIOD, Period
 from ordermart.plans import incremental
 from ordermart.plans.refresh import refresh
-from ordermart.plans.warehouse import Warehouse
+from ordermart.plans.warehouse import UnfinishedStarError, Warehouse
 from ordermart.reports import dashboard, suite
 from ordermart.reports.views import StoredSales
 from ordermart.session import build_session
@@ -40,7 +40,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ordermart").setLevel(logging.INFO)
-    return options.command(spark or build_session(), options) or 0
+    try:
+        return options.command(spark or build_session(), options) or 0
+    except UnfinishedStarError as error:
+        raise SystemExit(f"{error} Run or resume the command that writes it.") from error
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:

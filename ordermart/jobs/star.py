@@ -145,7 +145,7 @@ def reload_fact_months(
     ``runs`` times, so that the totals also vouch for a retry.
     """
     warehouse = Warehouse(spark, root)
-    if not warehouse.fact_sales.is_complete():
+    if not warehouse.keys_agree():
         tables = warehouse.build_dimensions(parquet_source(spark, data_dir))
         warehouse.write_fact(tables.purchased_before(cutoff))
     for _ in range(runs):

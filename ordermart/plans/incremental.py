@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import facts, merges, prices, rfm
 from ordermart.plans.clean_tables import CleanTables
-from ordermart.plans.warehouse import Warehouse
+from ordermart.plans.warehouse import UnfinishedStarError, Warehouse
 from ordermart.session import run_concurrently
 from ordermart.sources import files
 from ordermart.sources.operational import Source
@@ -26,6 +26,8 @@ def update(
     changes to earlier months, such as the canceled orders of someone who has since become a
     customer, and the withdrawal of a price that was merged before.
     """
+    if not warehouse.keys_agree():
+        raise UnfinishedStarError(f"There is no finished star to update in {warehouse.root}.")
     warehouse.write_raw_zone(source)
     warehouse.write_clean_zone(warehouse.raw_source())
     if order_updates is not None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ STAGE_NAMES = ("raw_zone", "clean_zone", "dimensions", "fact")
 
 class _Stage(NamedTuple):
     run: Callable[[], None]
-    outputs: Iterable[ParquetTable]
+    is_intact: Callable[[], bool]
 
 
 def refresh(
@@ -44,7 +44,7 @@ def refresh(
     recorded = files.read_note(warehouse.spark, journal).split() if resume else []
 
     def is_finished(name: str) -> bool:
-        return name in recorded and all(table.is_complete() for table in stages[name].outputs)
+        return name in recorded and stages[name].is_intact()
 
     finished = list(takewhile(is_finished, STAGE_NAMES))
     pending = list(STAGE_NAMES[len(finished) : STAGE_NAMES.index(stop_after) + 1])
@@ -58,17 +58,23 @@ def refresh(
 
 
 def _stages(warehouse: Warehouse, source: Source, period: Period) -> dict[str, _Stage]:
+    def complete(*tables: ParquetTable) -> Callable[[], bool]:
+        return lambda: all(table.is_complete() for table in tables)
+
     dimensions = [warehouse.dim_product, warehouse.dim_customer, warehouse.dim_date]
     return {
-        "raw_zone": _Stage(lambda: warehouse.write_raw_zone(source), warehouse.raw.values()),
+        "raw_zone": _Stage(
+            lambda: warehouse.write_raw_zone(source), complete(*warehouse.raw.values())
+        ),
         "clean_zone": _Stage(
-            lambda: warehouse.write_clean_zone(warehouse.raw_source()), warehouse.clean.values()
+            lambda: warehouse.write_clean_zone(warehouse.raw_source()),
+            complete(*warehouse.clean.values()),
         ),
         "dimensions": _Stage(
             lambda: warehouse.write_dimensions(warehouse.clean_tables(), period),
-            [*dimensions, warehouse.price_history],
+            complete(*dimensions, warehouse.price_history),
         ),
         "fact": _Stage(
-            lambda: warehouse.write_fact(warehouse.clean_tables()), [warehouse.fact_sales]
+            lambda: warehouse.write_fact(warehouse.clean_tables()), warehouse.keys_agree
         ),
     }

@@ -21,6 +21,7 @@ from ordermart.operators import calendar, cleaning, facts, integrity, prices, qu
 from ordermart.operators.frames import union_labelled
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.session import map_concurrently, run_concurrently
+from ordermart.sources import files
 from ordermart.sources.catalog import CatalogDatabase
 from ordermart.sources.operational import Source, parquet_source
 from ordermart.sources.scratch import scratch_folder
@@ -42,6 +43,14 @@ _CLEAN_ZONE = {
     "distinct_payments": ("order_payments", cleaning.DISTINCT_PAYMENTS),
 }
 
+# Each dimension with surrogate keys has a note that says whether the fact was built on them.
+_KEYED_DIMENSIONS = ("dim_product", "dim_customer")
+_IN_FACT, _NOT_IN_FACT = "in the fact", "not yet in the fact"
+
+
+class UnfinishedStarError(RuntimeError):
+    """The star is missing, partly written, or its fact points to keys of earlier dimensions."""
+
 
 class Warehouse:
     """The tables under one root folder; without a root, under a scratch folder."""
@@ -108,11 +117,13 @@ class Warehouse:
 
     def write_dim_product(self, sales: DataFrame, products: DataFrame) -> None:
         """Write the product dimension, and the price history that later merges build on."""
+        self._note_keys(_NOT_IN_FACT, "dim_product")
         self.price_history.overwrite(prices.price_history(sales))
         self.dim_product.overwrite(prices.dim_product(self.price_history.read(), products))
 
     def write_dim_customer(self, tables: CleanTables) -> None:
         """Write the customer dimension."""
+        self._note_keys(_NOT_IN_FACT, "dim_customer")
         self.dim_customer.overwrite(rfm.dim_customer(tables.rfm_metrics, tables.customers))
 
     def write_dimensions(
@@ -142,6 +153,7 @@ class Warehouse:
         product_keys = prices.keys_in_force(days, self.dim_product.read())
         lines = facts.order_lines(tables.items, self.order_headers(tables))
         self.fact_sales.overwrite(facts.keyed_by_month(facts.fact_rows(lines, product_keys)))
+        self._note_keys(_IN_FACT, *_KEYED_DIMENSIONS)
 
     def build_dimensions(self, source: Source) -> CleanTables:
         """Write the clean tables that the star needs, then the dimensions; return those tables."""
@@ -150,14 +162,26 @@ class Warehouse:
         self.write_dimensions(tables)
         return tables
 
+    def keys_agree(self) -> bool:
+        """Whether there is a fact, and no dimension has been numbered anew since it was built."""
+        notes = [files.read_note(self.spark, self._key_note(name)) for name in _KEYED_DIMENSIONS]
+        return self.fact_sales.is_complete() and set(notes) == {_IN_FACT}
+
+    def require_star(self) -> None:
+        """Fail unless the star can be trusted, rather than let reports show wrong figures."""
+        if not (self.keys_agree() and all(table.is_complete() for table in self.star.values())):
+            raise UnfinishedStarError(f"There is no finished star in {self.root}.")
+
     def register(self, database: str | None = None) -> CatalogDatabase:
         """Declare the star in the catalog, by default in a database named after the root."""
+        self.require_star()
         catalog = CatalogDatabase.create(self.spark, database, f"{self.root}/catalog")
         catalog.register(self.star)
         return catalog
 
     def check(self) -> DataFrame:
         """The rows checked and failed by each integrity check of the stored star."""
+        self.require_star()
         return integrity.star_integrity(**{name: table.read() for name, table in self.star.items()})
 
     def control_totals(self) -> DataFrame:
@@ -173,6 +197,13 @@ class Warehouse:
         zones = {"raw": self.raw, "clean": self.clean, "star": self.star}
         return union_labelled("zone", {name: totals(zone) for name, zone in zones.items()})
 
+    def _key_note(self, dimension: str) -> str:
+        return f"{self.root}/state/{dimension}_keys.txt"
+
+    def _note_keys(self, state: str, *dimensions: str) -> None:
+        for dimension in dimensions:
+            files.write_note(self.spark, self._key_note(dimension), state)
+
     def _table(
         self, folder: str, schema: StructType, partition_by: tuple[str, ...] = ()
     ) -> ParquetTable:

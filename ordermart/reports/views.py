@@ -88,6 +88,7 @@ class StoredSales(Sales):
     """The views over a built star. Payments and purchase hours come from its clean zone."""
 
     def __init__(self, warehouse: Warehouse) -> None:
+        warehouse.require_star()
         super().__init__(warehouse.clean_tables())
         self._star = {name: table.read() for name, table in warehouse.star.items()}
         self._fact = self._star["fact_sales"].withColumnsRenamed(

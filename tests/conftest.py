@@ -27,7 +27,8 @@ _SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", _SETTINGS)
+    """Eight threads, and a second attempt for a failed task, as a cluster would give it."""
+    session = build_session("local[8, 2]", _SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

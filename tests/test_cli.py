@@ -61,3 +61,10 @@ def test_the_check_fails_only_on_a_broken_star(spark, own_warehouse):
     assert main(["check", own_warehouse.root], spark) == 0
     own_warehouse.dim_customer.revise(lambda people: people.where("cust_key > 10"))
     assert main(["check", own_warehouse.root], spark) == 1
+
+
+@pytest.mark.parametrize("command", ["reports", "dashboard", "check"])
+def test_a_mistyped_root_is_refused_and_not_created(spark, tmp_path, command):
+    with pytest.raises(SystemExit, match="no finished star"):
+        main([command, str(tmp_path / "nowhere")], spark)
+    assert not any(tmp_path.iterdir())

@@ -3,7 +3,8 @@
 import pytest
 
 from ordermart.plans.refresh import STAGE_NAMES, refresh
-from ordermart.plans.warehouse import Warehouse
+from ordermart.plans.warehouse import UnfinishedStarError, Warehouse
+from ordermart.reports.views import StoredSales
 from tests.support.compare import bag, file_states
 from tests.support.shop import account, item, order, payment, source_of
 
@@ -32,6 +33,8 @@ def test_a_resumed_refresh_keeps_finished_stages_but_no_output_of_an_earlier_run
     catalog = warehouse.register()
     refresh(warehouse, one_order(spark, "new", "2017-08-01"), stop_after="dimensions")
     finished = file_states(warehouse.root).items() - file_states(warehouse.fact_sales.path).items()
+    with pytest.raises(UnfinishedStarError):
+        StoredSales(warehouse)
 
     assert refresh(warehouse, unreachable, resume=True) == ["fact"]
     assert refresh(warehouse, unreachable, resume=True) == []

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ordermart.jobs.registry import JOBS
@@ -56,7 +57,9 @@ def test_a_hot_key_is_split_even_against_a_table_that_was_just_grouped_by_it(clu
     assert largest_task_of(splittable_join(skewed(cluster), keys, "key")) < ROWS / 10
 
 
-def test_a_hot_month_is_written_by_many_tasks_under_unique_keys(cluster):
+@pytest.fixture
+def keyed_sales(cluster):
+    """Fact rows of which a third lie in one month."""
     lines = skewed(cluster).selectExpr(
         "2018 AS order_year",
         "INT(key % 12 + 1) AS order_month",
@@ -64,9 +67,26 @@ def test_a_hot_month_is_written_by_many_tasks_under_unique_keys(cluster):
         *(f"1 AS {name}" for name in ("order_purchase_date_key", "order_item_id")),
         *(f"NULL AS {name}" for name in ("payment_value", "payment_type")),
     )
-    keyed = facts.keyed_by_month(lines).select("sales_key", F.spark_partition_id()).toPandas()
-    assert keyed.sales_key.nunique() == ROWS
-    assert keyed.iloc[:, 1].value_counts().max() < ROWS / 10
+    return facts.keyed_by_month(lines).select("sales_key", "order_id")
+
+
+def test_a_hot_month_is_written_by_many_tasks_under_unique_keys(keyed_sales):
+    rows = keyed_sales.withColumn("task", F.spark_partition_id()).toPandas()
+    assert rows.sales_key.nunique() == ROWS
+    assert rows.task.value_counts().max() < ROWS / 10
+
+
+def test_a_retried_task_hands_out_the_same_keys(keyed_sales):
+    def keys_if_failing(doomed_attempt):
+        def fail_at_the_end(batches):
+            yield from batches
+            task = TaskContext.get()
+            if task.attemptNumber() == doomed_attempt and task.partitionId() % 8 == 0:
+                raise OSError("The executor is gone.")
+
+        return keyed_sales.mapInArrow(fail_at_the_end, keyed_sales.schema).toArrow()
+
+    assert keys_if_failing(0).sort_by("sales_key") == keys_if_failing(None).sort_by("sales_key")
 
 
 @pytest.mark.parametrize(
