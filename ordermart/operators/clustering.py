@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.literals import sql_literal
 from ordermart.operators.rfm import PERSON
 from ordermart.sources.scratch import materialize
 
@@ -56,7 +57,7 @@ def _assigned(points: DataFrame, centres: Centres) -> DataFrame:
     """Add the nearest centre; of equally near ones, the first by name."""
     names = sorted(centres)
     squares = ", ".join(
-        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centres[name]))
+        " + ".join(f"pow({axis} - {sql_literal(at)}, 2)" for axis, at in zip(_AXES, centres[name]))
         for name in names
     )
     nearest = F.expr("CAST(array_position(squares, array_min(squares)) AS INT)")

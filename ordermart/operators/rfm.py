@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.literals import sql_literal
 from ordermart.operators.cleaning import dedupe_by_key
 from ordermart.operators.frames import splittable_join
 from ordermart.operators.ranking import number_rows
@@ -98,7 +99,7 @@ def rfm_metrics(orders: DataFrame, accounts: DataFrame, payments: DataFrame) ->
 
 def metrics_as_of(activity: DataFrame, anchor: date | None) -> DataFrame:
     """The three measures from each person's ``last_purchase``, frequency and monetary value."""
-    recency = F.datediff(F.lit(anchor), "last_purchase").alias("recency")
+    recency = F.expr(f"datediff({sql_literal(anchor)}, last_purchase) AS recency")
     return activity.where("monetary > 0").select(PERSON, recency, "frequency", "monetary")
 
 

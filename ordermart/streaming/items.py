@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
+from ordermart.functions.literals import sql_literal
 from ordermart.operators import cleaning, facts, prices
 from ordermart.operators.frames import no_rows, splittable_join, union_all
 from ordermart.plans.warehouse import Warehouse
@@ -65,7 +66,7 @@ class ItemFlow(BatchFlow):
         incoming = incoming.selectExpr("*", position)
         rivals = (
             self.items.entries(before=batch_id)
-            .where(F.col("purchase_date").between(first, last))
+            .where(f"purchase_date BETWEEN {sql_literal(first)} AND {sql_literal(last)}")
             .selectExpr(position, f"{details} AS kept", "first_batch")
             .join(incoming.select("position"), "position", "semi")
         )

@@ -15,7 +15,7 @@ from ordermart.streaming.order_feed import CurrentOrders, LateRisk, StatusCounts
 from ordermart.streaming.payments import DistinctPayments, PaidOrders, RunningRfm
 from tests.support.compare import bag, file_states, stated
 from tests.support.odd_shop import odd_tables
-from tests.support.shop import add_file, frame, payment
+from tests.support.shop import OPEN_END, add_file, day, frame, item, order, payment
 
 BATCHES = 3
 
@@ -88,6 +88,14 @@ def test_late_items_revise_the_price_history(spark, root, run_roughly, odd_wareh
     assert bag(flow.read()) == bag(stated("stream_price_versions", odd_shop))
 
 
+def test_a_corrected_item_takes_back_its_price_even_on_a_placeholder_date(spark, root, tmp_path):
+    flow = PriceVersions(spark, frame(spark, schemas.ORDERS, [order("o", "c", "0001-01-01")]), root)
+    for price in (12, 10):
+        add_file(tmp_path, "raw_order_items", [item("o", price=price)])
+        flow.catch_up(stream_input(spark, str(tmp_path), "raw_order_items"))
+    assert bag(flow.read()) == bag([("p1", 10, day("0001-01-01"), OPEN_END)])
+
+
 def test_the_streamed_fact_equals_the_built_one(root, run_roughly, odd_warehouse):
     fact = run_roughly(lambda: FactLoad(odd_warehouse, root), "raw_order_items").read()
     assert bag(fact.drop("sales_key")) == bag(odd_warehouse.fact_sales.read().drop("sales_key"))
