@@ -20,7 +20,7 @@ from ordermart.plans.warehouse import UnfinishedStarError, Warehouse
 from ordermart.reports import dashboard, suite
 from ordermart.reports.views import StoredSales
 from ordermart.session import build_session
-from ordermart.sources.csv_files import csv_source
+from ordermart.sources import csv_files
 from ordermart.sources.database import DEFAULT_SLICES, Connection, database_source
 from ordermart.sources.operational import Source, parquet_source, read_input
 
@@ -29,6 +29,7 @@ USER_VARIABLE = "ORDERMART_DB_USER"
 PASSWORD_VARIABLE = "ORDERMART_DB_PASSWORD"
 
 Command = Callable[[SparkSession, Namespace], int | None]
+OptionGroup = Callable[[ArgumentParser], None]
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -62,6 +63,12 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     _deliver(job(spark, origin, **settings), options)
 
 
+def _validate(spark: SparkSession, options: Namespace) -> None:
+    """List the lines of a folder's CSV exports that would lose values in loading."""
+    lines = csv_files.numbered_lines(spark, options.folder, options.files)
+    _deliver(csv_files.faulty_lines(lines), options)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild and register the whole warehouse, and report its control totals."""
     warehouse = Warehouse(spark, options.root)
@@ -116,52 +123,76 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ordermart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    stored, catalog, source, result = (ArgumentParser(add_help=False) for _ in range(4))
-    stored.add_argument("root", help="the warehouse's folder")
-    catalog.add_argument("--database", help="the catalog database (default: one per root)")
-    origin = source.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--parquet", metavar="FOLDER", help="a folder of raw_*.parquet tables")
-    origin.add_argument("--csv", metavar="FOLDER", help="a folder of CSV exports")
-    origin.add_argument("--jdbc", metavar="URL", help="a database with raw_* tables")
-    source.add_argument("--files", default="{table}*", help="the CSV files of a table, as a glob")
-    source.add_argument("--slices", type=int, default=DEFAULT_SLICES, help="connections per table")
-    result.add_argument("--output", metavar="FOLDER", help="a new Parquet folder for the result")
-    result.add_argument("--rows", type=int, default=200, help="rows to print without --output")
-
-    def add(name: str, command: Command, *shared: ArgumentParser) -> ArgumentParser:
-        summary = _summary(command)
-        added = commands.add_parser(name, parents=shared, help=summary, description=summary)
+
+    def add(name: str, command: Command, *shared: OptionGroup) -> ArgumentParser:
+        added = commands.add_parser(name, help=_summary(command), description=_summary(command))
         added.set_defaults(command=command)
+        for add_options in shared:
+            add_options(added)
         return added
 
     jobs = commands.add_parser("jobs", help="List the jobs, or describe one.")
     jobs.add_argument("job", choices=JOBS, metavar="job", nargs="?")
     jobs.set_defaults(command=None)
-    run = add("run", _run, catalog, result)
+
+    run = add("run", _run, _add_database, _add_result)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("input", help="a folder or a JDBC URL")
     run.add_argument("--root", help="where to keep the job's tables (default: a scratch folder)")
     run.add_argument("--cutoff", type=date.fromisoformat, metavar="DATE")
-    rebuild = add("refresh", _refresh, stored, source, catalog, result)
+
+    add("validate", _validate, _add_file_pattern, _add_result).add_argument("folder")
+
+    rebuild = add("refresh", _refresh, _add_root, _add_source, _add_database, _add_result)
     rebuild.add_argument("--resume", action="store_true", help="keep the finished stages")
     rebuild.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="calendar")
-    update = add("update", _update, stored, source, catalog, result)
+
+    update = add("update", _update, _add_root, _add_source, _add_database, _add_result)
     update.add_argument("--since", type=date.fromisoformat, metavar="DATE", required=True)
     update.add_argument("--feed", metavar="FOLDER", help="a folder with raw_order_updates.parquet")
-    add("check", _check, stored)
-    add("reports", _reports, stored, catalog, result)
-    slicers = add("dashboard", _dashboard, stored, result)
+
+    add("check", _check, _add_root)
+    add("reports", _reports, _add_root, _add_database, _add_result)
+    add("sql", _sql, _add_root, _add_database, _add_result).add_argument("text")
+
+    slicers = add("dashboard", _dashboard, _add_root, _add_result)
     for name, kind in {"year": int, "month": int, "segment": str, "state": str}.items():
         slicers.add_argument(f"--{name}", type=kind, nargs="+")
-    add("sql", _sql, stored, catalog, result).add_argument("text")
     return parser
 
 
+def _add_root(command: ArgumentParser) -> None:
+    command.add_argument("root", help="the warehouse's folder")
+
+
+def _add_database(command: ArgumentParser) -> None:
+    command.add_argument("--database", help="the catalog database (default: one per root)")
+
+
+def _add_source(command: ArgumentParser) -> None:
+    origin = command.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--parquet", metavar="FOLDER", help="a folder of raw_*.parquet tables")
+    origin.add_argument("--csv", metavar="FOLDER", help="a folder of CSV exports")
+    origin.add_argument("--jdbc", metavar="URL", help="a database with raw_* tables")
+    command.add_argument("--slices", type=int, default=DEFAULT_SLICES, help="connections per table")
+    _add_file_pattern(command)
+
+
+def _add_file_pattern(command: ArgumentParser) -> None:
+    about = "the CSV files of a table, as a glob (default: %(default)s)"
+    command.add_argument("--files", default=csv_files.DEFAULT_PATTERN, help=about)
+
+
+def _add_result(command: ArgumentParser) -> None:
+    command.add_argument("--output", metavar="FOLDER", help="a new Parquet folder for the result")
+    command.add_argument("--rows", type=int, default=200, help="rows to print without --output")
+
+
 def _source(spark: SparkSession, options: Namespace) -> Source:
     if options.jdbc:
         return database_source(spark, _connection(options.jdbc), slices=options.slices)
     if options.csv:
-        return csv_source(spark, options.csv, options.files)
+        return csv_files.csv_source(spark, options.csv, options.files)
     return parquet_source(spark, options.parquet)
 
 

@@ -82,10 +82,19 @@ def with_features(orders: DataFrame, customers: DataFrame, logistics: DataFrame)
     return order_master(time_features(orders), customers, logistics).withColumns(totals)
 
 
+def featured_orders(tables: CleanTables) -> DataFrame:
+    """All clean orders, delivered or not, with their features."""
+    return with_features(tables.orders, tables.customers, logistics_of(tables))
+
+
+def examples(featured: DataFrame, *order_columns: str) -> DataFrame:
+    """The id, features and label of the orders that have a label, plus any ``order_columns``."""
+    return late_label(featured).select("order_id", *FEATURES, LABEL, *order_columns)
+
+
 def delivery_features(tables: CleanTables, *order_columns: str) -> DataFrame:
-    """The features and label of every delivered order, plus any ``order_columns`` asked for."""
-    featured = with_features(late_label(tables.orders), tables.customers, logistics_of(tables))
-    return featured.select("order_id", *FEATURES, LABEL, *order_columns)
+    """The ``examples`` among the clean orders."""
+    return examples(featured_orders(tables), *order_columns)
 
 
 def late_rate_by_band(features: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from ordermart.plans.clean_tables import CleanTables
 from ordermart.sources.scratch import materialize, scratch_folder
 
 BACKTEST_START = date(2018, 7, 1)
+MODEL_FOLDER = "late_delivery_model"
 
 
 def order_logistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +89,18 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.split_train_test(balance_classes(spark, data_dir))
 
 
-def train_late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_late_delivery_model(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Train the forest, and report class counts, split sizes and hold-out quality.
 
     The forest has 150 trees of depth up to 10. Quality is the area under the ROC curve on test
-    orders: 0.5 is guessing, 1 is perfect.
+    orders: 0.5 is guessing, 1 is perfect. Given a ``root``, the model is saved there for scoring.
     """
-    return Holdout.run(delivery_features(spark, data_dir)).summary()
+    trained = Holdout.run(delivery_features(spark, data_dir))
+    if root:
+        trained.model.save(spark, f"{root}/{MODEL_FOLDER}")
+    return trained.summary()
 
 
 def predict_late(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,18 +129,18 @@ def late_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_open_orders(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Train and save the forest, then score the undelivered orders with the saved copy.
+    """Score the undelivered orders with the saved forest, training and saving one if need be.
 
     Orders with a high probability can still be sped up, or their buyers warned. Canceled orders are
     left out.
     """
-    tables = CleanTables.from_folder(spark, data_dir)
-    path = f"{root or scratch_folder(spark, 'models')}/late_delivery_model"
-    Holdout.run(features.delivery_features(tables)).model.save(spark, path)
-    underway = features.with_features(
-        features.open_orders(tables.orders), tables.customers, features.logistics_of(tables)
-    )
-    return forest.LateDeliveryModel.load(spark, path).score(underway.select("order_id", *FEATURES))
+    featured = features.featured_orders(CleanTables.from_folder(spark, data_dir))
+    featured = materialize(featured.drop("customer_id"), "orders")
+    path = f"{root or scratch_folder(spark, 'models')}/{MODEL_FOLDER}"
+    if not forest.LateDeliveryModel.is_saved(spark, path):
+        Holdout.run(features.examples(featured)).model.save(spark, path)
+    underway = features.open_orders(featured).select("order_id", *FEATURES)
+    return forest.LateDeliveryModel.load(spark, path).score(underway)
 
 
 def backtest_late_model(

@@ -16,8 +16,6 @@ DEFAULT_SETTINGS = {
     # Hot join keys and oversized months are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A join whose one side proves small in every partition is hashed instead of sorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A refresh compiles several hundred stages. By default only a hundred are kept, and every
     # stream, having a session of its own, compiles them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import all_fields, is_lost_value, typed_value
+from ordermart.operators.frames import splittable_join, union_labelled
 from ordermart.schemas import CSV_LINES, SOURCE_TABLES
 from ordermart.sources.operational import Source
+from ordermart.sources.scratch import materialize
 
 # A field may stand in double quotes, and a quote inside is doubled. A line with more than
 # maxColumns fields would fail the whole load, so the limit leaves room for lines that ran together.
-_DIALECT = {"quote": '"', "escape": '"', "maxColumns": "1000000"}
+_DIALECT = {"quote": '"', "escape": '"', "maxColumns": "100000"}
+
+# Which files or subfolders belong to a table, as a glob.
+DEFAULT_PATTERN = "{table}*"
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -23,11 +28,32 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return _typed(spark.read.csv(path, _text_columns(table), header=True, **_DIALECT), table)
 
 
-def csv_source(spark: SparkSession, folder: str, pattern: str = "{table}*") -> Source:
+def csv_source(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> Source:
     """The five tables from the files or subfolders of ``folder`` that match ``pattern``."""
     return lambda table: read_csv_table(spark, f"{folder}/{pattern.format(table=table)}", table)
 
 
+def numbered_lines(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Every line of the files that ``csv_source`` would read, with its number within its file.
+
+    A large file is read in blocks. Lines are numbered per block, and the earlier blocks added on.
+    """
+    texts = {
+        table: spark.read.text(f"{folder}/{pattern.format(table=table)}").selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS serial",
+            "value AS line_text",
+        )
+        for table in SOURCE_TABLES
+    }
+    lines = materialize(union_labelled("source_table", texts), "lines")
+    last_line = "sum(count(*)) OVER (PARTITION BY file_name ORDER BY block)"
+    shifts = lines.groupBy("file_name", "block").agg(F.expr(f"{last_line} - max(serial) AS shift"))
+    numbered = splittable_join(lines, shifts, ["file_name", "block"])
+    return numbered.withColumn("line_no", F.expr("serial + shift")).select(CSV_LINES.names)
+
+
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     """Typed rows from the numbered lines, batch or streaming, that belong to ``table``."""
     records = _records(lines).where(F.col("source_table") == table)

@@ -97,10 +97,8 @@ class LateRisk(BatchFlow):
         self._logistics = materialize(features.logistics_of(tables), "logistics")
         model_path = f"{self.root}/model"
         if not LateDeliveryModel.is_saved(spark, model_path):
-            labelled = features.late_label(tables.orders)
-            known = features.with_features(labelled, self._states, self._logistics)
-            examples = known.select("order_id", *features.FEATURES, features.LABEL)
-            Holdout.run(examples, settings).model.save(spark, model_path)
+            featured = features.with_features(tables.orders, self._states, self._logistics)
+            Holdout.run(features.examples(featured), settings).model.save(spark, model_path)
         self.model = LateDeliveryModel.load(spark, model_path)
 
     def changes(self, updates: DataFrame) -> DataFrame:

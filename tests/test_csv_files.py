@@ -1,8 +1,11 @@
 """Loading and validating CSV exports. The spoiled lines are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from ordermart import schemas
+from ordermart.cli import main
 from ordermart.functions.parsing import typed_value
 from ordermart.jobs import ingestion, star
 from ordermart.sources import csv_files
@@ -82,3 +85,22 @@ def test_faults_are_traced_to_line_and_column(spark):
             (6, 5, "bad_value", "payment_sequential"),
         ]
     )
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, exports, tmp_path):
+    (tmp_path / "orders_3.csv").write_text("".join(f"{number}\n" for number in range(1, 2001)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    lines = csv_files.numbered_lines(session, exports).where("file_name LIKE '%orders_3.csv'")
+    expected = [(number, "orders", str(number)) for number in range(1, 2001)]
+    assert bag(lines.drop("file_name")) == bag(expected)
+
+
+def test_the_command_line_names_the_faulty_lines_of_a_folder(spark, exports, tmp_path):
+    main(["validate", exports, "--output", str(tmp_path / "faults")], spark)
+    faults = spark.read.parquet(str(tmp_path / "faults")).collect()
+    assert {(Path(row.file_name).name, row.line_no, row.fault) for row in faults} == {
+        ("orders_1.csv", 2, "too_many_fields"),
+        ("orders_2.csv", 2, "too_few_fields"),
+        ("order_items.csv", 4, "bad_value"),
+    }

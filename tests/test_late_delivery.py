@@ -183,6 +183,14 @@ def test_saving_keeps_earlier_models_and_loading_skips_unfinished_ones(spark, ho
     assert LateDeliveryModel.load(spark, str(tmp_path)).tree_count == 1
 
 
+def test_scoring_uses_the_model_that_training_saved(spark, odd_shop, tmp_path):
+    root = str(tmp_path / "models")
+    late_delivery.train_late_delivery_model(spark, odd_shop, root=root)
+    nothing_to_learn_from = write_shop(tmp_path, raw_orders=[order("o1", status="shipped")])
+    [scored] = late_delivery.score_open_orders(spark, nothing_to_learn_from, root=root).collect()
+    assert scored.order_id == "o1" and 0 < scored.late_probability < 1
+
+
 def test_a_forest_that_saw_no_late_order_predicts_none(holdout):
     examples = holdout.orders.where("subset = 'test' AND is_late = 0")
     scored = LateDeliveryModel.fit(examples, SMALL_FOREST).score(examples)
