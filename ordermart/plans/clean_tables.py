@@ -96,7 +96,7 @@ class CleanTables:
 
     @cached_property
     def rfm_metrics(self) -> DataFrame:
-        """Recency, frequency and monetary value per person."""
+        """Recency, frequency and monetary value per person, computed and stored on first use."""
         return rfm.rfm_metrics(self.purchases, self.accounts, self.payments)
 
     @cached_property

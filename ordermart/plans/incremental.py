@@ -12,7 +12,6 @@ from ordermart.operators import facts, merges, prices, rfm
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.warehouse import UnfinishedStarError, Warehouse
 from ordermart.session import run_concurrently
-from ordermart.sources import files
 from ordermart.sources.operational import Source
 from ordermart.sources.scratch import materialize
 
@@ -52,7 +51,8 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame, products: DataFrame) ->
     warehouse.price_history.append(sold)
 
     def merged(stored: DataFrame) -> DataFrame:
-        last_key = _remember_last_product_key(warehouse, _highest(stored, "product_key"))
+        # A version only ever gives way to a new one, so no higher key was ever handed out.
+        last_key = _highest(stored, "product_key")
         history = warehouse.price_history.read()
         return merges.merge_price_versions(stored, history, sold, products, last_key)
 
@@ -78,22 +78,23 @@ def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
 
 def reload_months(warehouse: Warehouse, tables: CleanTables, since: date) -> None:
-    """Rewrite the fact from the month of ``since`` on. Its earlier months are not even read."""
+    """Rewrite the fact from the month of ``since`` on. Its earlier months are not even read.
+
+    If one of the stored months would be left without any rows, nothing is written. That points to
+    an incomplete extract; where it is intended, a full refresh is needed.
+    """
     first_day = since.replace(day=1)
     items = tables.items.drop("seller_id", "shipping_limit_date")
     headers = warehouse.order_headers(tables.purchased_from(first_day))
     lines = materialize(facts.order_lines(items, headers), "recent-lines")
+    months = lines.selectExpr("year(purchase_date)", "month(purchase_date)").distinct().collect()
+    lacking = warehouse.fact_sales.partitions().keys() - set(map(tuple, months))
+    if emptied := sorted(month for month in lacking if month >= (since.year, since.month)):
+        raise ValueError(f"The reload has no rows for the stored months {emptied}.")
     versions = warehouse.dim_product.read().where(F.col("dw_end_date") >= first_day)
     rows = facts.keyed_by_month(facts.fact_rows(lines, prices.keys_in_force(lines, versions)))
-    warehouse.fact_sales.overwrite_partitions_from((since.year, since.month), rows)
+    warehouse.fact_sales.overwrite_partitions(rows)
 
 
 def _highest(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).first()[0] or 0
-
-
-def _remember_last_product_key(warehouse: Warehouse, highest_stored: int) -> int:
-    """The highest key ever stored, which may belong to a version that a late sale has removed."""
-    folder = f"{warehouse.root}/state/product_key_marks"
-    files.write_note(warehouse.spark, f"{folder}/{highest_stored}")
-    return max(int(name) for name in files.names_in(warehouse.spark, folder) if name.isdigit())

@@ -6,7 +6,7 @@
     <root>/clean/<table>         validated and de-duplicated, plus distinct_payments
     <root>/quarantine/<table>    the rows that cleaning removed, with their reason
     <root>/star/<table>          three dimensions, and the fact by year and month
-    <root>/state/                what merges and restarts need to remember
+    <root>/state/                the price history for merges, and notes for restarts
 """
 
 from __future__ import annotations

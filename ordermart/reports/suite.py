@@ -50,7 +50,9 @@ WITH orders AS (
 ), placed AS (
     SELECT report,
            row_number() OVER (
-               PARTITION BY report ORDER BY IF(report = 'quarterly_orders', 0, figure) DESC, label
+               PARTITION BY report
+               ORDER BY IF(report = 'quarterly_orders', 0, figure) DESC,
+                        IF(report = 'busiest_hours', lpad(label, 2, '0'), label)
            ) AS place,
            label, figure
     FROM figures

@@ -43,15 +43,6 @@ class ParquetTable:
         """Replace the partitions that occur in ``rows`` and leave the others' files alone."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
 
-    def overwrite_partitions_from(self, first: tuple[int, ...], rows: DataFrame) -> None:
-        """Replace every partition from ``first`` on; one that ``rows`` lack ends up empty."""
-        folders = [folder for values, folder in self.partitions().items() if values >= first]
-        old_files = {folder: files.names_in(self.spark, folder) for folder in folders}
-        self.overwrite_partitions(rows)
-        for folder in folders:
-            if files.names_in(self.spark, folder) == old_files[folder]:
-                self.read().drop(*self.partition_by).limit(0).write.parquet(folder, "overwrite")
-
     def partitions(self) -> dict[tuple[int, ...], str]:
         """The partition folders on disk, by their values."""
         found = {(): self.path}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +62,14 @@ class Flow(ABC):
 
     def staged(self, rows: DataFrame, name: str) -> DataFrame:
         """Store rows for the length of one batch, so they are computed once and have a size."""
-        table = ParquetTable(self.spark, f"{self.root}/work/{name}", rows.schema)
+        table = ParquetTable(self.spark, f"{self._work_folder}/{name}", rows.schema)
         table.overwrite(rows)
         return table.read()
 
+    @cached_property
+    def _work_folder(self) -> str:
+        return scratch_folder(self.spark, "batch")
+
 
 class BatchFlow(Flow):
     """A flow of one query whose batches are applied to stored tables one by one."""

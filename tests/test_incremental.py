@@ -104,13 +104,12 @@ def test_a_reload_leaves_the_files_of_earlier_months_alone(own_warehouse):
     assert fact.read().select("sales_key").distinct().count() == rows.total()
 
 
-def test_a_reloaded_month_that_lost_all_its_orders_ends_up_empty(own_warehouse):
-    fact = own_warehouse.fact_sales
-    remaining = bag(fact.read().where("order_year < 2019").drop("sales_key"))
-    assert remaining.total() < fact.read().count()
+def test_a_reload_that_lacks_a_stored_month_fails_and_changes_nothing(own_warehouse):
+    before = file_states(own_warehouse.fact_sales.path)
     tables = own_warehouse.clean_tables().purchased_before(day("2019-01-01"))
-    incremental.reload_months(own_warehouse, tables, day("2018-12-01"))
-    assert bag(fact.read().drop("sales_key")) == remaining
+    with pytest.raises(ValueError, match=r"\(2019, 1\)"):
+        incremental.reload_months(own_warehouse, tables, day("2018-12-01"))
+    assert file_states(own_warehouse.fact_sales.path) == before
 
 
 def test_an_update_adds_people_prices_and_months_under_the_old_keys(spark, warehouse):

@@ -10,6 +10,7 @@ from ordermart.jobs.registry import JOBS
 from ordermart.operators import facts
 from ordermart.operators.frames import splittable_join
 from ordermart.reports.dashboard import Slice, slice_sales
+from ordermart.reports.suite import report_suite
 
 ROWS = 120_000
 
@@ -123,3 +124,9 @@ def test_a_slice_reads_only_the_folders_of_its_months(odd_warehouse, plan_of):
     tables = odd_warehouse.fact_sales.read(), odd_warehouse.dim_customer.read()
     plan = plan_of(slice_sales(*tables, Slice(years=[2018], months=[6, 7], states=["VK"])))
     assert re.search(r"PartitionFilters: .*order_year.* = 2018.*order_month.* IN \(6,7\)", plan)
+
+
+def test_the_report_suite_reduces_the_fact_to_its_orders_once(odd_warehouse, plan_of):
+    reports = report_suite(odd_warehouse.register(), odd_warehouse.clean_tables().purchases)
+    reports.collect()
+    assert re.search(r"ReusedExchange.*\nOutput \[4\]: \[order_id", plan_of(reports))

@@ -2,11 +2,12 @@
 
 import pytest
 
-from ordermart.jobs.reporting import SAVED_SLICES
+from ordermart.jobs.reporting import SAVED_SLICES, run_report_suite
 from ordermart.reports import analyses, dashboard, standard
 from ordermart.reports.dashboard import Slice
 from ordermart.reports.views import StoredSales
 from tests.support.compare import bag, stated
+from tests.support.shop import account, item, order, payment, product, write_shop
 
 REPORTS = [
     standard.headline_counts,
@@ -56,3 +57,20 @@ def test_a_slice_of_the_fact_keeps_whole_rows(odd_warehouse, odd_shop):
     within = "count(*) FILTER (order_year = 2018 AND customer_state IN ('VK', ''))"
     assert [(rows.count(),)] == stated("fact_lines", odd_shop, within)
     assert bag(rows) <= bag(fact)
+
+
+def test_ties_in_the_suite_go_to_the_earlier_hour_and_the_smaller_label(spark, tmp_path):
+    labels = {2: "b", 9: "B", 10: "a", 11: "", 20: "é", 21: None, 23: "c"}
+    ids = {str(hour): label for hour, label in labels.items()}
+    shop = write_shop(
+        tmp_path,
+        raw_customers=[account(key, key, state=label) for key, label in ids.items()],
+        raw_products=[product(key, label) for key, label in ids.items()],
+        raw_orders=[order(key, key, f"2017-01-01 {key:0>2}", label) for key, label in ids.items()],
+        raw_order_items=[item(key, product_id=key) for key in ids],
+        raw_order_payments=[payment(key, 5) for key in ids],
+    )
+    rows = run_report_suite(spark, shop).collect()
+    hours = sorted((row.place, row.label) for row in rows if row.report == "busiest_hours")
+    assert [hour for _, hour in hours] == ["2", "9", "10", "11", "20"]
+    assert bag(rows) == bag(stated("run_report_suite", shop))
