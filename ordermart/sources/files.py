@@ -54,10 +54,15 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
