@@ -1,8 +1,8 @@
 """A toxicity classifier on bags of subwords, after Joulin et al. (2017) and Bojanowski et al. (2017).
 
-A word's vector is the sum of the vectors of its character n-grams, so a misspelling that was never
-seen still shares most of them. A text's vector is the average over all its words, and a linear
-softmax turns it into a probability. Vectors and softmax are trained together.
+A word's vector is the sum of its own and those of its character n-grams, so a misspelling that was
+never seen still shares most of them. A text's vector is the average over all its words, and a
+linear softmax turns it into a probability. Vectors and softmax are trained together.
 
 Spark picks the subwords that are worth a vector, and turns a bounded sample of labelled texts into
 sparse bags. Only those bags are collected for the fit. Scoring reads each text once, unshuffled.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ordermart.llm.tasks import Batches, Columns, map_batches, ship_library
 from ordermart.llm.texts import (
@@ -52,14 +54,15 @@ class Training:
     """The bound of the sample: so many toxic and so many clean rows at most, drawn by a hash."""
     subwords: int = 4_096
     """The most subwords that get a vector; all others count as zero."""
-    min_evidence: float = 20.0
-    """The G statistic between a subword's presence and the label that earns it a vector."""
+    min_evidence: float = 15.0
+    min_odds_ratio: float = 4.0
+    """The G statistic and odds ratio, either way, with the label that earn a subword its vector."""
     dimensions: int = 16
     neutral_words: int = 64
     """Words without a vector that join every average, lest one word decide a very short text."""
     steps: int = 300
     learning_rate: float = 0.05
-    weight_decay: float = 0.002
+    weight_decay: float = 0.0003
     seed: int = 42
 
 
@@ -145,8 +148,11 @@ class _Words(NamedTuple):
         return cls(distinct, word[run], owners(bounds), np.diff(bounds))
 
     def hashed_subwords(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each n-gram size, the distinct word of every n-gram and its 64-bit hash."""
-        chars = np.frombuffer("".join(self.distinct.to_numpy(False)).encode("utf-32-le"), "<u4")
+        """For whole words, then for each n-gram size: every subword's word and 64-bit hash."""
+        spelled = self.distinct.to_numpy(False)
+        whole = np.fromiter((xxh64_intdigest(word.encode()) for word in spelled), np.uint64)
+        yield np.arange(len(spelled)), whole.view(np.int64)
+        chars = np.frombuffer("".join(spelled).encode("utf-32-le"), "<u4")
         word = owners(bounds_of(pc.utf8_length(self.distinct).to_numpy()))
         hashes = chars.astype(np.uint64) + _HASH_BASE
         for size in range(2, NGRAM_SIZES.stop):
@@ -201,6 +207,9 @@ def _telling_subwords(sample: DataFrame, clean: int, toxic: int, training: Train
     def surprise(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
 
+    def log_odds(name: str, total: int) -> Column:
+        return F.log((F.col(name) + 0.5) / (total - F.col(name) + 0.5))
+
     if not (clean and toxic):
         return np.empty(0, np.int64)
     counts = map_batches(sample, count_texts, "subword long, clean long, toxic long")
@@ -210,7 +219,8 @@ def _telling_subwords(sample: DataFrame, clean: int, toxic: int, training: Train
         surprise(F.col(name), total * share) + surprise(total - F.col(name), total * (1 - share))
         for name, total in (("clean", clean), ("toxic", toxic))
     )
-    telling = counts.select("subword", evidence.alias("evidence"))
+    strong = F.abs(log_odds("toxic", toxic) - log_odds("clean", clean)) >= log(training.min_odds_ratio)
+    telling = counts.where(strong).select("subword", evidence.alias("evidence"))
     telling = telling.where(F.col("evidence") >= training.min_evidence)
     best = telling.orderBy(F.desc("evidence"), "subword").limit(training.subwords)
     return np.array([row.subword for row in best.collect()], np.int64)
