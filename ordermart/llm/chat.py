@@ -86,7 +86,8 @@ def format_conversations(
     columns are left out, and an empty table gives an empty result.
     """
     filters = {"escape": escape, "escape_attribute": lambda text: escape(text, _IN_ATTRIBUTE)}
-    compiled = compile_template(template, {"add_generation_prompt": False, **(constants or {})}, filters)
+    constants = {"add_generation_prompt": False, **(constants or {})}
+    compiled = compile_template(template, constants, filters)
     ship_library(turns.sparkSession)
     kind = to_arrow_type(StructType.fromDDL(_RENDERED))
 
@@ -105,8 +106,8 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
 
     Per conversation: ``n_turns``; ``turns_sha256`` over each role and text with a line end after
     both; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss spans; and
-    ``formatted_chars``. A digest cannot be split, so the parts of a long conversation stream through
-    one task in order. All others are read where they are.
+    ``formatted_chars``. A digest cannot be split, so the parts of a long conversation stream in
+    order through one task. All others are read where they are.
     """
 
     def audit(batches: Batches) -> Iterator[Columns]:
@@ -115,7 +116,8 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         while some := list(islice(audits, _AUDITS_AT_ONCE)):
             yield as_columns(some)
 
-    long = formatted.where("parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    long = formatted.where("parts > 1").repartition("conv_id")
+    long = long.sortWithinPartitions("conv_id", "part")
     short = formatted.where("parts = 1")
     return map_batches(short, audit, _AUDIT).unionByName(map_batches(long, audit, _AUDIT))
 
@@ -143,7 +145,8 @@ def _parts(turns: DataFrame, size: int) -> DataFrame:
     numbered = number_rows(splittable_join(rows, long, "key"), order, "serial")
     starts = numbered.groupBy("key").agg(F.min("serial").alias("start"))
     part = F.expr(f"(serial - start) div {size}").alias("part")
-    split = splittable_join(numbered, starts, "key").groupBy("conv_id", "length", part).agg(messages)
+    located = splittable_join(numbered, starts, "key")
+    split = located.groupBy("conv_id", "length", part).agg(messages)
     return short.unionByName(split.withColumn("parts", F.ceil(F.col("length") / size)))
 
 

@@ -27,7 +27,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytopeTables:
-    """``tables`` hash tables of ``2**bits`` buckets. A cell is a table and a bucket in one number."""
+    """Hash tables of ``2**bits`` buckets each. A cell is a table and a bucket in one number."""
 
     dimensions: int
     tables: int

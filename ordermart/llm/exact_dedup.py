@@ -63,7 +63,7 @@ def find_exact_copies(
     a null id loses such a tie. A repeated row counts and is returned each time, with the same
     answer. Other columns are left out, and an empty table gives an empty result.
 
-    The index is written to ``folder``, which must not hold one yet, or else to shared scratch space.
+    The index is written to ``folder``, which must not hold one yet, or to shared scratch space.
     """
     entries = build_index(documents, folder, layout).entries
     merit = F.struct(-F.col("chars"), F.isnull("doc_id"), "doc_id")
@@ -104,7 +104,8 @@ def _keyed_texts(documents: DataFrame, layout: IndexLayout) -> DataFrame:
     texts = id_and_text(documents).select(
         "doc_id", F.length("text").alias("chars"), content.cast("binary").alias("content")
     )
-    return texts.withColumn("key", F.shiftrightunsigned(F.xxhash64("content"), 64 - layout.key_bits))
+    key = F.shiftrightunsigned(F.xxhash64("content"), 64 - layout.key_bits)
+    return texts.withColumn("key", key)
 
 
 def _leading_bits(depth: int, layout: IndexLayout) -> Column:

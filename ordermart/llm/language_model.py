@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from math import log10
 from typing import NamedTuple
 
 import numpy as np
@@ -95,7 +96,9 @@ class LanguageModel:
     network: LogBilinear
 
 
-def fit_language_model(documents: DataFrame, design: Architecture = Architecture()) -> LanguageModel:
+def fit_language_model(
+    documents: DataFrame, design: Architecture = Architecture()
+) -> LanguageModel:
     """Learn from all texts. A null text is empty, and a repeated row counts each time.
 
     Without any rows every token is the unseen one, and so has the probability 1. Counts are the
@@ -151,7 +154,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         (F.sum("n_known") / copies).cast("long").alias("n_known"),
         (F.sum("rare_logs") / copies).alias("rare_logs"),
     )
-    all_mass, rare_mass = np.log10([lexicon.total + lexicon.distinct + 1, lexicon.rare_mass]).tolist()
+    all_mass, rare_mass = log10(lexicon.total + lexicon.distinct + 1), log10(lexicon.rare_mass)
     unigram = F.col("vocabulary_logs") + F.col("rare_logs") - F.col("n_tokens") * all_mass
     modelled = F.col("network") + F.col("rare_logs") - F.col("n_rare") * rare_mass
     return totals.select(

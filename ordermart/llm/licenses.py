@@ -86,7 +86,8 @@ def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) ->
         for batch in text_slices(batches):
             yield batch["doc_id"], *as_columns(map(finder.scan, batch["text"].to_pylist()))
 
-    return map_batches(id_and_text(documents), scan, f"doc_id long, n_words long, matches {_MATCHES}")
+    schema = f"doc_id long, n_words long, matches {_MATCHES}"
+    return map_batches(id_and_text(documents), scan, schema)
 
 
 class NoticeFinder:
@@ -100,8 +101,8 @@ class NoticeFinder:
         for number, (_, phrase, edits) in enumerate(self._notices):
             for low, high in pairwise(len(phrase) * cut // (edits + 1) for cut in range(edits + 2)):
                 seeds[phrase[low:high]].append((number, high))
-            literal = regex.escape(phrase)
-            self._patterns.append([regex.compile(f"(?:{literal}){{e<={k}}}") for k in range(edits + 1)])
+            within = [f"(?:{regex.escape(phrase)}){{e<={most}}}" for most in range(edits + 1)]
+            self._patterns.append([regex.compile(pattern) for pattern in within])
         self._seeds = ahocorasick.Automaton()
         for seed, uses in seeds.items():
             self._seeds.add_word(seed, uses)
@@ -137,7 +138,8 @@ class NoticeFinder:
     def _locate(self, spans: list[_Span], folded: str) -> Iterator[Match]:
         """Translate places in the plain text into words and code points of the original."""
         in_word = np.frombuffer(folded.encode("utf-32-le"), "<u4") != ord(" ")
-        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+        edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
         plain_ends = np.cumsum(ends - starts + 1) - 1
         for number, start, end, edits in spans:
             first, last = np.searchsorted(plain_ends, [start, end]).tolist()

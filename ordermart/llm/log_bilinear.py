@@ -129,7 +129,8 @@ class ContrastiveTrainer:
 
         wish = np.einsum("br,brd->bd", errors, vectors).clip(-1, 1)
         wish[:, 0] = 0
-        _add_rows(outputs, rows, np.einsum("br,bd->brd", errors * self._output_rates[rows], predicted))
+        pulls = errors * self._output_rates[rows]
+        _add_rows(outputs, rows, np.einsum("br,bd->brd", pulls, predicted))
         steps = (wish @ positions.T).reshape(*contexts.shape, -1)
         _add_rows(inputs, contexts, np.einsum("bc,bcd->bcd", self._input_rates[contexts], steps))
         positions += self._position_rate * (preceding.T @ wish)
@@ -152,7 +153,9 @@ def _predict(
     return preceding, predicted
 
 
-def _log_softmax(outputs: np.ndarray, predicted: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+def _log_softmax(
+    outputs: np.ndarray, predicted: np.ndarray, chosen: np.ndarray | int
+) -> np.ndarray:
     logits = outputs @ predicted.T
     logits -= logits.max(axis=0)
     picked = logits[chosen, np.arange(len(predicted))]
@@ -160,9 +163,9 @@ def _log_softmax(outputs: np.ndarray, predicted: np.ndarray, chosen: np.ndarray
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
-    """Add steps to rows that may repeat. Pairs of floats go as complex numbers, to halve the work."""
+    """Add steps to rows that may repeat. Floats go in pairs, as complex numbers, for speed."""
     width = table.shape[1] // 2
-    cells = np.repeat(rows.ravel().astype(np.intp) * width, width) + np.tile(np.arange(width), rows.size)
+    cells = np.repeat(rows.astype(np.intp) * width, width) + np.tile(np.arange(width), rows.size)
     np.add.at(table.view(np.complex64).ravel(), cells, steps.ravel().view(np.complex64))
 
 

@@ -42,7 +42,7 @@ class Limits:
     segments: int = 128
     loss_tokens: int = 2048
     max_gap: int | None = None
-    """Cut a waiting piece to fill a gap of more tokens than this. None cuts only what is too big."""
+    """Cut a waiting piece to fill any larger gap. None cuts only what is too big to fit at all."""
     window: int = 2048
     """The number of pieces to choose from."""
 
@@ -144,7 +144,9 @@ def pack_texts(
     return map_batches(rows, lambda batches: _pack_partition(examples(batches), limits), _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, tokens: int = Limits.tokens, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, tokens: int = Limits.tokens, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence, with its ``ids``, ``loss_mask`` and ``segment_lengths``.
 
     A sequence is padded to ``tokens`` unless its length is a power of two. Padding bears no loss.
@@ -160,7 +162,8 @@ def assemble_sequences(pieces: DataFrame, tokens: int = Limits.tokens, pad_id: i
 
     mask = F.coalesce("loss_mask", repeated(b"\1", F.col("length"))).alias("loss_mask")
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids", mask)))
-    grouped = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("filled"))
+    filled = F.sum("length").alias("filled")
+    grouped = pieces.groupBy("sequence_id").agg(parts.alias("parts"), filled)
     return grouped.select(
         "sequence_id",
         joined("ids", np.array(pad_id, ID_TYPE).tobytes()),

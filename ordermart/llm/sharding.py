@@ -169,5 +169,6 @@ def _shard_at(first_rows: Sequence[int], first_shard: int) -> Column:
     if len(first_rows) == 1:
         return F.lit(first_shard)
     half = len(first_rows) // 2
-    earlier = F.when(F.col("position") < first_rows[half], _shard_at(first_rows[:half], first_shard))
-    return earlier.otherwise(_shard_at(first_rows[half:], first_shard + half))
+    earlier = _shard_at(first_rows[:half], first_shard)
+    later = _shard_at(first_rows[half:], first_shard + half)
+    return F.when(F.col("position") < first_rows[half], earlier).otherwise(later)

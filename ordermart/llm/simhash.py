@@ -84,7 +84,8 @@ def link_fingerprints(rows: DataFrame, max_distance: int = 3, tile_size: int = 5
     nodes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna()
     nodes = materialize(nodes, "nodes")
     segmented = _segments(nodes, max(2, max_distance // 2 + 1))
-    tiles = materialize(into_tiles(segmented, "segment", ["fingerprint", "node"], tile_size), "tiles")
+    tiles = into_tiles(segmented, "segment", ["fingerprint", "node"], tile_size)
+    tiles = materialize(tiles, "tiles")
 
     def verify(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -119,7 +120,7 @@ def _fingerprint_texts(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 
 def _segments(nodes: DataFrame, count: int) -> DataFrame:
-    """A row per node and segment: its bits in the low half of ``segment``, width and place above."""
+    """A row per node and ``segment``: its bits in the low half, its width and place above."""
     edges = [64 * number // count for number in range(count + 1)]
     segments = [
         F.shiftrightunsigned("fingerprint", low)
@@ -139,9 +140,8 @@ def _one_bit_apart(values: DataFrame) -> DataFrame:
     )
     zeros, ones = (variants.where(F.col("hidden") == bit).select("variant") for bit in (0, 1))
     blanked = f"variant & {2**48 - 1}L"
-    return zeros.join(ones, "variant").selectExpr(
-        f"{blanked} AS segment", f"{blanked} | shiftleft(1L, int(shiftright(variant, 48))) AS partner"
-    )
+    filled = f"{blanked} | shiftleft(1L, int(shiftright(variant, 48)))"
+    return zeros.join(ones, "variant").selectExpr(f"{blanked} AS segment", f"{filled} AS partner")
 
 
 def _tile_pairs(tiles: DataFrame) -> DataFrame:

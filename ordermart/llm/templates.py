@@ -39,7 +39,8 @@ Output = list[tuple[str, bool]]
 """Stretches of text, each with whether it lies inside a generation marker."""
 Renderer = Callable[[Scope, Output], None]
 
-_TAG = re.compile(r"""\{([{%])(-?)((?:'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|[^'"])*?)(-?)[%}]\}""", re.S)
+_STRING = r"'(?:\\.|[^'\\])*'" + r'|"(?:\\.|[^"\\])*"'
+_TAG = re.compile(r"\{([{%])(-?)((?:" + _STRING + r"""|[^'"])*?)(-?)[%}]\}""", re.DOTALL)
 
 
 class TemplateError(ValueError):
@@ -133,7 +134,8 @@ def fold(node: Node) -> Node:
         case Block(parts, generated):
             joined: list[Node] = []
             for part in map(fold, parts):
-                for item in part.parts if isinstance(part, Block) and not part.generated else [part]:
+                is_plain_block = isinstance(part, Block) and not part.generated
+                for item in part.parts if is_plain_block else [part]:
                     if joined and isinstance(item, Constant) and isinstance(joined[-1], Constant):
                         item = Constant(f"{joined.pop().value}{item.value}")
                     joined.append(item)
@@ -229,9 +231,12 @@ class _Parser:
                     return Apply(_OPERATORS[type(sign)], (admit(left), admit(right)))
                 case ast.UnaryOp(ast.Not(), value):
                     return Apply(operator.not_, (admit(value),))
-                case ast.BoolOp(sign, [first, *more]):
-                    head, rest = admit(first), admit(ast.BoolOp(sign, more) if more[1:] else more[0])
-                    return Choice(head, *((rest, head) if isinstance(sign, ast.And) else (head, rest)))
+                case ast.BoolOp(_, [last]):
+                    return admit(last)
+                case ast.BoolOp(ast.And() as sign, [first, *more]):
+                    return Choice(admit(first), admit(ast.BoolOp(sign, more)), admit(first))
+                case ast.BoolOp(ast.Or() as sign, [first, *more]):
+                    return Choice(admit(first), admit(first), admit(ast.BoolOp(sign, more)))
                 case ast.IfExp(test, then, otherwise):
                     return Choice(admit(test), admit(then), admit(otherwise))
                 case ast.List(items) | ast.Tuple(items):

@@ -1,4 +1,4 @@
-"""A toxicity classifier on bags of subwords, after Joulin et al. (2017) and Bojanowski et al. (2017).
+"""A toxicity classifier on bags of subwords, after Joulin et al. and Bojanowski et al. (2017).
 
 A word's vector is the sum of its own and those of its character n-grams, so a misspelling that was
 never seen still shares most of them. A text's vector is the average over all its words, and a
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -180,7 +179,7 @@ class _Words(NamedTuple):
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     texts = id_and_text(documents)
-    marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").try_cast("int").alias("label"))
+    marks = labels.selectExpr("bigint(doc_id) AS doc_id", "try_cast(toxic AS int) AS label")
     marks = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     marks = marks.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     draw = F.xxhash64("doc_id", F.lit(training.seed))
@@ -219,7 +218,8 @@ def _telling_subwords(sample: DataFrame, clean: int, toxic: int, training: Train
         surprise(F.col(name), total * share) + surprise(total - F.col(name), total * (1 - share))
         for name, total in (("clean", clean), ("toxic", toxic))
     )
-    strong = F.abs(log_odds("toxic", toxic) - log_odds("clean", clean)) >= log(training.min_odds_ratio)
+    odds_ratio = F.exp(F.abs(log_odds("toxic", toxic) - log_odds("clean", clean)))
+    strong = odds_ratio >= training.min_odds_ratio
     telling = counts.where(strong).select("subword", evidence.alias("evidence"))
     telling = telling.where(F.col("evidence") >= training.min_evidence)
     best = telling.orderBy(F.desc("evidence"), "subword").limit(training.subwords)
@@ -238,7 +238,8 @@ def _collect_bags(
             shares = counts / (words.counts[text] + training.neutral_words)
             bounds = np.searchsorted(text, np.arange(batch.num_rows + 1))
             columns = subword.astype(np.int32), shares.astype(np.float32)
-            yield batch["key"], batch["label"], *(pa.ListArray.from_arrays(bounds, c) for c in columns)
+            lists = [pa.ListArray.from_arrays(bounds, column) for column in columns]
+            yield batch["key"], batch["label"], *lists
 
     schema = "key long, label int, subwords array<int>, shares array<float>"
     keyed = sample.withColumn("key", F.xxhash64("text"))
