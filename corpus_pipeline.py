@@ -66,6 +66,7 @@ def _rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each chosen id: of several, the one with the longest text."""
     # Inside a struct, no column of the documents can clash with the names used here.
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    order = Window.partitionBy("doc_id").orderBy(F.length("row.text").desc(), F.xxhash64("row.text"))
+    longest_first = F.length("row.text").desc(), F.xxhash64("row.text")
+    order = Window.partitionBy("doc_id").orderBy(*longest_first)
     firsts = rows.withColumn("place", F.row_number().over(order)).where("place = 1")
     return firsts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("row.*")
