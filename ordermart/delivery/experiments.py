@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ordermart.delivery import evaluation, sampling
 from ordermart.delivery.features import LABEL
-from ordermart.delivery.forest import ForestSettings, LateDeliveryModel
-from ordermart.operators.frames import side_by_side
+from ordermart.delivery.forest import ForestSettings, LateDeliveryModel, fit_state_encoding
+from ordermart.session import run_concurrently
 from ordermart.sources.scratch import materialize
 
 BACKTEST_TIMES = ("order_purchase_timestamp", "order_delivered_customer_date")
@@ -24,28 +24,37 @@ class Holdout:
     model: LateDeliveryModel
     orders: DataFrame
     sizes: sampling.ClassSizes
+    train_count: int
+    test_count: int
 
     @classmethod
     def run(cls, features: DataFrame, settings: ForestSettings | None = None) -> Holdout:
-        """Balance the labelled ``features``, split them and fit the forest."""
+        """Encode the states of all labelled ``features``, balance and split them, and fit."""
         stored = materialize(features, "features")
-        sizes = sampling.class_sizes(stored)
+        sizes, encoding = run_concurrently(
+            stored.sparkSession,
+            lambda: sampling.class_sizes(stored),
+            lambda: fit_state_encoding(stored),
+        )
         orders = sampling.split_train_test(sampling.balance_classes(stored, sizes))
-        return cls(LateDeliveryModel.fit(orders.where("subset = 'train'"), settings), orders, sizes)
+        train, test = F.col("subset") == "train", F.col("subset") == "test"
+        counts = orders.agg(F.count_if(train), F.count_if(test)).first()
+        model = LateDeliveryModel.fit(orders.where(train), settings, encoding, counts[0])
+        return cls(model, orders, sizes, *counts)
 
     def summary(self) -> DataFrame:
         """One row: class counts, subset sizes, the tree count and the test orders' ROC area."""
-        sizes = self.orders.selectExpr(
-            f"count_if({LABEL} = 1) AS late_count",
-            f"count_if({LABEL} = 0) AS on_time_count",
-            "count_if(subset = 'train') AS train_count",
-            "count_if(subset = 'test') AS test_count",
-            f"{self.model.tree_count} AS tree_count",
-        )
         scored = self.model.score(self.orders.where("subset = 'test'"))
         # Unless the scores are stored, every later stage ships the whole forest to its tasks.
         scored = materialize(scored.select(LABEL, "late_probability"), "scores")
-        return side_by_side([sizes, evaluation.roc_auc(scored, "late_probability").select("auc")])
+        return evaluation.roc_auc(scored, "late_probability").selectExpr(
+            f"{self.sizes.late}L AS late_count",
+            f"{self.sizes.on_time}L AS on_time_count",
+            f"{self.train_count}L AS train_count",
+            f"{self.test_count}L AS test_count",
+            f"{self.model.tree_count} AS tree_count",
+            "max(auc) AS auc",
+        )
 
     def calibration(self, bands: int = 10) -> DataFrame:
         """Per band of ``late_probability``: the real risk that it implies, and the one observed.
@@ -82,7 +91,7 @@ def backtest(
     start = f"TIMESTAMP_NTZ '{cutoff}'"
     known = stored.where(" AND ".join(f"{time} < {start}" for time in BACKTEST_TIMES))
     balanced = sampling.balance_classes(known, sampling.class_sizes(known))
-    model = LateDeliveryModel.fit(balanced.where("kept"), settings)
+    model = LateDeliveryModel.fit(balanced.where("kept"), settings, fit_state_encoding(known))
 
     scored = model.score(stored.where(f"order_purchase_timestamp >= {start}")).selectExpr(
         "trunc(CAST(order_purchase_timestamp AS DATE), 'month') AS purchase_month",

@@ -57,8 +57,11 @@ def open_orders(orders: DataFrame) -> DataFrame:
 
 
 def order_master(orders: DataFrame, customers: DataFrame, logistics: DataFrame) -> DataFrame:
-    """Every order with its account's state and its totals, where they exist."""
-    with_totals = orders.join(logistics, "order_id", "left")
+    """Every order with its account's state and its totals, where they exist.
+
+    ``orders`` may be a change feed, in which one order can occur any number of times.
+    """
+    with_totals = splittable_join(orders, logistics, "order_id", "left")
     states = customers.select("customer_id", STATE)
     return splittable_join(with_totals, states, "customer_id", "left")
 

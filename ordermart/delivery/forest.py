@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,10 @@ from ordermart.operators.ranking import league_table
 from ordermart.sources import files
 
 DEFAULT_THRESHOLD = 0.5
+MODEL_FOLDER = "late_delivery_model"
+
+# The encoding travels with every model. More states than this mean that the column holds free text.
+MAX_STATES = 10_000
 
 # Every training task ships split statistics for all open nodes, some 100 MB at full depth,
 # however few rows it holds. Tasks should therefore be few and well filled.
@@ -43,8 +47,12 @@ class ForestSettings:
 
 def fit_state_encoding(features: DataFrame) -> StringIndexerModel:
     """Number the states from 0, most frequent first; null and unseen ones share the next index."""
-    indexer = StringIndexer(inputCol=STATE, outputCol="state_index", handleInvalid="keep")
-    return indexer.fit(features)
+    counts = features.dropna(subset=STATE).groupBy(STATE).count()
+    ranked = counts.orderBy(F.desc("count"), STATE).limit(MAX_STATES + 1).collect()
+    if len(ranked) > MAX_STATES:
+        raise ValueError(f"There are over {MAX_STATES} distinct values of {STATE}; clean them.")
+    states = [row[STATE] for row in ranked]
+    return StringIndexerModel.from_labels(states, STATE, "state_index", handleInvalid="keep")
 
 
 def index_states(features: DataFrame) -> DataFrame:
@@ -56,28 +64,34 @@ def index_states(features: DataFrame) -> DataFrame:
 
 def assemble_features(features: DataFrame) -> DataFrame:
     """Each order's model input, spelled out as an array of five numbers."""
-    encoded = PipelineModel(_fit_encoding(features)).transform(features)
+    encoded = _encoded(features, fit_state_encoding(features))
     return encoded.select("order_id", vector_to_array("features").alias("features"), LABEL)
 
 
 @dataclass(frozen=True)
 class LateDeliveryModel:
-    """A fitted state encoding, vector assembler and forest."""
+    """A fitted state encoding and forest."""
 
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, train: DataFrame, settings: ForestSettings | None = None) -> LateDeliveryModel:
+    def fit(
+        cls,
+        train: DataFrame,
+        settings: ForestSettings | None = None,
+        encoding: StringIndexerModel | None = None,
+        examples: int | None = None,
+    ) -> LateDeliveryModel:
         """Learn from ``train``, which is read several times and so should be a stored table.
 
+        The state ``encoding`` and the number of ``examples`` are taken from ``train`` unless given.
         The rows are laid out by order id, so the forest depends on the data and the seed alone.
         """
         settings = settings or ForestSettings()
-        examples = train.count()
+        examples = train.count() if examples is None else examples
         if not examples:
             raise ValueError("There are no orders to learn from.")
-        encoding = _fit_encoding(train)
-        indices = len(encoding[0].labelsArray[0]) + 1
+        encoding = encoding or fit_state_encoding(train)
         learner = RandomForestClassifier(
             labelCol=LABEL,
             numTrees=settings.trees,
@@ -86,15 +100,10 @@ class LateDeliveryModel:
             cacheNodeIds=True,
             checkpointInterval=-1,  # The lineage is no longer than a tree is deep.
         )
-        learner.setMaxBins(max(learner.getMaxBins(), indices))
-        if examples < indices:
-            # MLlib insists on a row per state index. Doubling all rows keeps every proportion.
-            train = train.union(train)
         tasks = max(_MIN_TRAINING_TASKS, math.ceil(examples / _ROWS_PER_TRAINING_TASK))
         spread = train.withMetadata(LABEL, _TWO_CLASSES).repartition(tasks, "order_id")
         arranged = spread.sortWithinPartitions(*_WALKING_ORDER, "order_id")
-        forest = learner.fit(PipelineModel(encoding).transform(arranged))
-        return cls(PipelineModel([*encoding, forest]))
+        return cls(PipelineModel([encoding, learner.fit(_encoded(arranged, encoding))]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LateDeliveryModel:
@@ -115,6 +124,11 @@ class LateDeliveryModel:
         self.pipeline.save(f"{path}/version={version}")
         files.write_note(spark, f"{path}/version={version}/_SUCCESS")
 
+    @property
+    def encoding(self) -> StringIndexerModel:
+        """The numbering of the states that the forest learned with."""
+        return self.pipeline.stages[0]
+
     @property
     def tree_count(self) -> int:
         """The number of trees."""
@@ -123,8 +137,8 @@ class LateDeliveryModel:
     def score(self, features: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Add ``late_probability``, and ``prediction``: 1 if it exceeds ``threshold``."""
         probability = vector_to_array("probability")[1].alias("late_probability")
-        arranged = features.sortWithinPartitions(*_WALKING_ORDER)
-        scored = self.pipeline.transform(arranged).select(*features.columns, probability)
+        arranged = _encoded(features.sortWithinPartitions(*_WALKING_ORDER), self.encoding)
+        scored = self.pipeline.stages[-1].transform(arranged).select(*features.columns, probability)
         return scored.withColumn("prediction", (F.col("late_probability") > threshold).cast("int"))
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
@@ -135,9 +149,11 @@ class LateDeliveryModel:
         return ranked.select("feature", "importance", "place")
 
 
-def _fit_encoding(features: DataFrame) -> list[Transformer]:
+def _encoded(rows: DataFrame, encoding: StringIndexerModel) -> DataFrame:
+    """Add ``features``. Without its metadata the state's index is a number like the others."""
+    indexed = encoding.transform(rows).withMetadata("state_index", {})
     assembler = VectorAssembler(inputCols=["state_index", *NUMERIC_FEATURES], outputCol="features")
-    return [fit_state_encoding(features), assembler]
+    return assembler.transform(indexed)
 
 
 def _latest_saved(spark: SparkSession, path: str) -> str | None:

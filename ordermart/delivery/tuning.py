@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.delivery import evaluation, sampling
 from ordermart.delivery.features import LABEL
-from ordermart.delivery.forest import ForestSettings, LateDeliveryModel
+from ordermart.delivery.forest import ForestSettings, LateDeliveryModel, fit_state_encoding
 from ordermart.functions.sampling import uniform_draw
 from ordermart.operators.frames import union_all
 from ordermart.session import map_concurrently
@@ -25,10 +26,7 @@ def tune_forest(
     depths: Sequence[int] = (4, 7, 10),
     folds: int = 3,
 ) -> DataFrame:
-    """One row per forest tried, with its cross-validated ROC area and its best alert threshold.
-
-    Depth decides how far a forest overfits, while more trees only steady it. The depths are
-    therefore compared on the cheapest forest, and the larger ones grown at the best depth alone.
+    """Per tree count and depth, the cross-validated ROC area and the best alert threshold.
 
     Each fold is scored whole, at the real class mix, by a forest fitted on the other folds'
     balanced orders; a threshold tuned on balanced orders would raise far too many alerts. The
@@ -40,24 +38,25 @@ def tune_forest(
     orders = sampling.balance_classes(stored, sampling.class_sizes(stored)).withColumn(
         "fold", F.floor(uniform_draw("order_id", "fold", sampling.SEED) * folds)
     )
-
-    def try_out(candidates: Sequence[ForestSettings]) -> list[DataFrame]:
-        trials = product(candidates, range(folds))
-        spark = features.sparkSession
-        return map_concurrently(spark, lambda trial: _held_out_scores(orders, *trial), trials)
-
-    fewest, *more = sorted(set(tree_counts))
-    by_depth = try_out([ForestSettings(fewest, depth) for depth in sorted(set(depths))])
-    best_depth = _mean_areas(union_all(by_depth)).where("chosen").first().max_depth
-    scored = union_all(by_depth + try_out([ForestSettings(trees, best_depth) for trees in more]))
+    encoding = fit_state_encoding(stored)
+    candidates = [ForestSettings(*size) for size in product(set(tree_counts), set(depths))]
+    scored = union_all(
+        map_concurrently(
+            features.sparkSession,
+            lambda trial: _held_out_scores(orders, encoding, *trial),
+            product(candidates, range(folds)),
+        )
+    )
     outcomes = _mean_areas(scored).join(evaluation.best_threshold(scored, _CANDIDATE), _CANDIDATE)
     return outcomes.select(
         *_CANDIDATE, "mean_auc", "worst_auc", "threshold", "precision", "recall", "f1", "chosen"
     )
 
 
-def _held_out_scores(orders: DataFrame, settings: ForestSettings, fold: int) -> DataFrame:
-    model = LateDeliveryModel.fit(orders.where(f"kept AND fold <> {fold}"), settings)
+def _held_out_scores(
+    orders: DataFrame, encoding: StringIndexerModel, settings: ForestSettings, fold: int
+) -> DataFrame:
+    model = LateDeliveryModel.fit(orders.where(f"kept AND fold <> {fold}"), settings, encoding)
     scored = model.score(orders.where(f"fold = {fold}")).selectExpr(
         f"{settings.trees} AS tree_count",
         f"{settings.depth} AS max_depth",

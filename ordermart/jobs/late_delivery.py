@@ -18,12 +18,12 @@ from ordermart.delivery import (
 )
 from ordermart.delivery.experiments import Holdout
 from ordermart.delivery.features import FEATURES, LABEL
+from ordermart.delivery.forest import MODEL_FOLDER
 from ordermart.operators import sketches
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.sources.scratch import materialize, scratch_folder
 
 BACKTEST_START = date(2018, 7, 1)
-MODEL_FOLDER = "late_delivery_model"
 
 
 def order_logistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def backtest_late_model(
 def tune_late_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's tree count, depth and alert threshold by cross-validation.
 
-    Every forest that was tried has a row, and the best is marked as ``chosen``.
+    Every combination of tree count and depth has a row, and the best is marked as ``chosen``.
     """
     return tuning.tune_forest(delivery_features(spark, data_dir))
 

@@ -1,6 +1,7 @@
 """Features, sampling, evaluation and the models of late delivery."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from math import sqrt
 from random import Random
 from statistics import mean
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermart.delivery import evaluation, experiments, features, forest, sampling, tuning
 from ordermart.delivery.forest import ForestSettings, LateDeliveryModel
-from ordermart.jobs import late_delivery
+from ordermart.jobs import late_delivery, streams
 from ordermart.plans.clean_tables import CleanTables
 from tests.support.compare import bag, stated
 from tests.support.shop import clean_tables, frame, item, money, order, product, write_shop
@@ -121,8 +122,66 @@ def test_the_forest_ranks_orders_that_it_has_not_seen(holdout, sample_shop):
     assert all(row.prediction == (row.late_probability > 0.5) for row in scored)
 
 
-def test_the_forest_relies_on_state_weight_and_freight(spark, holdout):
-    shares = dict(holdout.model.feature_importance(spark).drop("place").collect())
+@pytest.fixture(scope="module")
+def job_rows(spark, sample_shop):
+    """The rows of the jobs that fit a forest, started together."""
+    jobs = [
+        late_delivery.tune_late_model,
+        late_delivery.feature_importance,
+        late_delivery.predict_late,
+        late_delivery.late_model_calibration,
+        streams.stream_late_risk,
+    ]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return dict(zip(jobs, pool.map(lambda job: job(spark, sample_shop).collect(), jobs)))
+
+
+def test_the_model_numbers_the_states_as_the_index_job_does(spark, holdout, sample_shop):
+    expected = late_delivery.index_states(spark, sample_shop).drop("total_orders")
+    assert bag(holdout.model.encoding.transform(expected.drop("state_index"))) == bag(expected)
+
+
+def test_free_text_in_place_of_states_is_refused(spark):
+    states = spark.range(forest.MAX_STATES + 1).selectExpr("STRING(id) AS customer_state")
+    with pytest.raises(ValueError, match="distinct values of customer_state"):
+        forest.fit_state_encoding(states)
+
+
+def test_fewer_examples_than_states_are_learned_as_they_are(holdout):
+    few = holdout.orders.orderBy("order_id").limit(3)
+    model = LateDeliveryModel.fit(few, SMALL_FOREST, holdout.model.encoding)
+    learned = model.pipeline.stages[-1].summary.predictions
+    assert bag(learned.select("order_id")) == bag(few.select("order_id"))
+
+
+def test_the_prediction_and_split_jobs_show_every_order_as_the_hold_out_has_it(
+    spark, job_rows, holdout, sample_shop
+):
+    rows = job_rows[late_delivery.predict_late]
+    assert bag(rows) == bag(holdout.model.score(holdout.orders).select(*rows[0].asDict()))
+    assert bag(row[:3] for row in rows) == bag(late_delivery.split_train_test(spark, sample_shop))
+    labels = stated("delivery_features", sample_shop, "order_id, is_late")
+    assert bag(row[:2] for row in rows) == bag(labels)
+
+
+def test_the_calibration_job_shows_the_bands_of_the_hold_out(job_rows, holdout):
+    found, expected = job_rows[
+        late_delivery.late_model_calibration
+    ], holdout.calibration().collect()
+    assert np.array(sorted(found)) == pytest.approx(np.array(sorted(expected)))
+
+
+def test_the_risk_stream_scores_each_update_once_with_the_trained_forest(spark, job_rows, holdout):
+    rows = job_rows[streams.stream_late_risk]
+    assert len({row.update_id for row in rows}) == len(rows) > 0
+    inputs = frame(spark, features.FEATURE_SCHEMA, [row[2:7] for row in rows])
+    assert bag(row[2:] for row in rows) == bag(holdout.model.score(inputs))
+
+
+def test_the_forest_relies_on_state_weight_and_freight(job_rows):
+    rows = sorted(job_rows[late_delivery.feature_importance], key=lambda row: -row.importance)
+    assert [row.place for row in rows] == [1, 2, 3, 4, 5]
+    shares = dict(row[:2] for row in rows)
     timing = [shares["approval_delay_days"], shares["purchase_day_of_week"]]
     assert sum(shares.values()) == pytest.approx(1)
     assert sum(timing) < 0.4 and shares["customer_state"] > max(timing)
@@ -160,6 +219,12 @@ def test_the_saved_forest_scores_open_orders_as_the_fitted_one(spark, holdout, s
     assert [(rows.total(),)] == stated("clean_orders", sample_shop, f"count(*) FILTER ({is_open})")
     assert rows == bag(holdout.model.score(scored.drop("late_probability", "prediction")))
 
+    known, risks = holdout.orders.toPandas(), scored.toPandas()
+    rates = known.groupby("customer_state").is_late.mean()
+    from_slow_state = risks.customer_state.isin(rates.index[rates > known.is_late.mean()])
+    means = risks.groupby(from_slow_state).late_probability.mean()
+    assert means[True] > means[False]
+
 
 @pytest.mark.parametrize("state", ["STRING(id % 100)", "'VK'", "STRING(NULL)"])
 def test_the_forest_copes_with_any_number_of_states(spark, state):
@@ -217,9 +282,11 @@ def test_the_backtest_learns_nothing_from_later_deliveries(spark, odd_shop):
     assert flagged[0] == flagged[1]
 
 
-def test_tuning_grows_the_best_depth_and_chooses_the_best_forest(holdout):
-    rows = tuning.tune_forest(holdout.orders.drop("subset"), (4, 20), (1, 5), folds=2).collect()
-    assert {row[:2] for row in rows} == {(4, 1), (4, 5), (20, 5)}
+def test_tuning_scores_the_whole_grid_and_chooses_the_best_forest(job_rows):
+    rows = job_rows[late_delivery.tune_late_model]
+    assert sorted(row[:2] for row in rows) == [
+        (n, depth) for n in (30, 150) for depth in (4, 7, 10)
+    ]
     [chosen] = [row for row in rows if row.chosen]
     assert chosen.mean_auc == max(row.mean_auc for row in rows) >= 0.75
     assert 0 < chosen.threshold < 1
