@@ -1,7 +1,9 @@
 """CSV exports of the operational tables, as files or as a table of numbered lines.
 
 Fields fill a table's columns by position. Surplus fields are ignored. Missing, empty and malformed
-ones load as null and leave the rest of their row intact. Text keeps its case and spaces.
+ones load as null and leave the rest of their row intact. Text keeps its case and spaces. A field
+may stand in double quotes, and a quote inside is doubled. Every line but a file's first and the
+empty ones is a record.
 """
 
 from __future__ import annotations
@@ -9,23 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.parsing import all_fields, is_lost_value, typed_value
+from ordermart.functions.parsing import all_fields, is_lost_value, leading_fields, typed_value
 from ordermart.operators.frames import splittable_join, union_labelled
 from ordermart.schemas import CSV_LINES, SOURCE_TABLES
 from ordermart.sources.operational import Source
 from ordermart.sources.scratch import materialize
 
-# A field may stand in double quotes, and a quote inside is doubled. A line with more than
-# maxColumns fields would fail the whole load, so the limit leaves room for lines that ran together.
-_DIALECT = {"quote": '"', "escape": '"', "maxColumns": "100000"}
-
 # Which files or subfolders belong to a table, as a glob.
 DEFAULT_PATTERN = "{table}*"
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Typed rows from the files at ``path``, without each file's header and blank lines."""
-    return _typed(spark.read.csv(path, _text_columns(table), header=True, **_DIALECT), table)
+    """Typed rows from the files at ``path``.
+
+    Spark's own CSV reader would drop records of white space and fail on very wide ones, so files
+    are read as lines. A header is found within its block, so large files stay spread over tasks.
+    """
+    place = "row_number() OVER (PARTITION BY file_name, block ORDER BY serial)"
+    lines = _file_lines(spark, path).selectExpr("line_text", f"block = 0 AND {place} = 1 AS header")
+    return _parsed(lines.where("NOT header AND line_text <> ''"), table)
 
 
 def csv_source(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> Source:
@@ -39,12 +43,7 @@ def numbered_lines(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATT
     A large file is read in blocks. Lines are numbered per block, and the earlier blocks added on.
     """
     texts = {
-        table: spark.read.text(f"{folder}/{pattern.format(table=table)}").selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
+        table: _file_lines(spark, f"{folder}/{pattern.format(table=table)}")
         for table in SOURCE_TABLES
     }
     lines = materialize(union_labelled("source_table", texts), "lines")
@@ -56,9 +55,7 @@ def numbered_lines(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATT
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     """Typed rows from the numbered lines, batch or streaming, that belong to ``table``."""
-    records = _records(lines).where(F.col("source_table") == table)
-    fields = F.from_csv("line_text", _text_columns(table), _DIALECT)
-    return _typed(records.select(_once(fields).alias("fields")).select("fields.*"), table)
+    return _parsed(_records(lines).where(F.col("source_table") == table), table)
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
@@ -110,11 +107,22 @@ def _once(costly: Column) -> Column:
     return F.explode_outer(F.array(costly))
 
 
-def _text_columns(table: str) -> str:
-    return ", ".join(f"{name} STRING" for name in SOURCE_TABLES[table].names)
+def _file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its file, the block it was read in, and a serial that rises within that."""
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        "value AS line_text",
+    )
 
 
-def _typed(fields: DataFrame, table: str) -> DataFrame:
-    return fields.withColumns(
-        {item.name: typed_value(F.col(item.name), item.dataType) for item in SOURCE_TABLES[table]}
+def _parsed(records: DataFrame, table: str) -> DataFrame:
+    columns = SOURCE_TABLES[table]
+    split = records.select(_once(leading_fields("line_text", len(columns))).alias("fields"))
+    return split.select(
+        [
+            typed_value(F.get("fields", place), column.dataType).alias(column.name)
+            for place, column in enumerate(columns)
+        ]
     )

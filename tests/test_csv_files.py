@@ -62,6 +62,30 @@ def test_text_keeps_its_quotes_commas_and_spaces(spark, exports):
     assert bag(customers) == bag([("c1", "ann", 7, ' A "B", c ', "vk")])
 
 
+def test_files_and_streamed_lines_keep_blank_and_very_wide_records_alike(spark, tmp_path):
+    texts = [
+        "id,position",
+        "  ",
+        "",
+        "\t",
+        "id,position",
+        "a,1" + "," * 300_000,
+        '"b",2' + ',""' * 300_000,
+    ]
+    (tmp_path / "order_payments.csv").write_text("\r\n".join(texts))
+    (tmp_path / "order_payments_2.csv").write_text("\nafter an empty header\n")
+    lines = [("p.csv", number, "order_payments", text) for number, text in enumerate(texts, 1)]
+    lines.append(("q.csv", 2, "order_payments", "after an empty header"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    from_files = csv_files.csv_source(session, str(tmp_path))("order_payments")
+    from_lines = csv_files.parse_lines(frame(spark, schemas.CSV_LINES, lines), "order_payments")
+    ids = {"  ": None, "\t": None, "id": None, "a": 1, "b": 2, "after an empty header": None}
+    assert bag(from_files) == bag(from_lines) == bag(
+        (*row, None, None, None) for row in ids.items()
+    )
+
+
 def test_a_load_profiles_every_column(spark, exports):
     profile = {row[:2]: row[2:] for row in ingestion.load_source_files(spark, exports).collect()}
     assert len(profile) == sum(map(len, schemas.SOURCE_TABLES.values()))
