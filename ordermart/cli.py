@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.jobs.registry import JOBS
 from ordermart.operators import integrity
 from ordermart.operators.calendar import REPORTING_PERIOD, Period
-from ordermart.plans import incremental
+from ordermart.plans import incremental, stages
 from ordermart.plans.refresh import refresh
-from ordermart.plans.warehouse import UnfinishedStarError, Warehouse
-from ordermart.reports import dashboard, suite
+from ordermart.plans.warehouse import Warehouse
+from ordermart.reports import comparison, dashboard, standard, suite
 from ordermart.reports.views import StoredSales
 from ordermart.session import build_session
 from ordermart.sources import csv_files
 from ordermart.sources.database import DEFAULT_SLICES, Connection, database_source
 from ordermart.sources.operational import Source, parquet_source, read_input
+from ordermart.sources.tables import UnfinishedTableError
 
 # The database login comes from the environment, where other users cannot read it.
 USER_VARIABLE = "ORDERMART_DB_USER"
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("ordermart").setLevel(logging.INFO)
     try:
         return options.command(spark or build_session(), options) or 0
-    except UnfinishedStarError as error:
+    except UnfinishedTableError as error:
         raise SystemExit(f"{error} Run or resume the command that writes it.") from error
 
 
@@ -79,14 +80,26 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 
 def _update(spark: SparkSession, options: Namespace) -> None:
-    """Take in recent months under the existing keys, and report the control totals."""
+    """Bring the warehouse up to date under its keys, and report the control totals."""
     warehouse = Warehouse(spark, options.root)
     feed = read_input(spark, options.feed, "raw_order_updates") if options.feed else None
-    incremental.update(warehouse, _source(spark, options), options.since, feed)
+    incremental.update(warehouse, _source(spark, options), feed)
     warehouse.register(options.database)
     _deliver(warehouse.control_totals(), options)
 
 
+def _stage(spark: SparkSession, options: Namespace) -> None:
+    """Run one stage on what the earlier ones stored, without the source."""
+    warehouse = Warehouse(spark, options.root)
+    _deliver(stages.run_stage(warehouse, options.name, options.database), options)
+
+
+def _diff(spark: SparkSession, options: Namespace) -> None:
+    """List the orders whose sales differ between two stored warehouses."""
+    old, new = Warehouse(spark, options.root), Warehouse(spark, options.new_root)
+    _deliver(comparison.changed_orders(old, new), options)
+
+
 def _check(spark: SparkSession, options: Namespace) -> int:
     """Check the stored star; exit with status 1 if a key, link or validity range is broken."""
     checks = Warehouse(spark, options.root).check().collect()
@@ -105,14 +118,20 @@ def _reports(spark: SparkSession, options: Namespace) -> None:
     _deliver(suite.report_suite(catalog, warehouse.clean_tables().purchases), options)
 
 
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Answer one standard report from the stored star."""
+    sales = StoredSales(Warehouse(spark, options.root))
+    _deliver(standard.single_report(sales, options.name), options)
+
+
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Give every dashboard figure of the stored star, or the headline figures of a slice."""
+    """Give every dashboard figure of the stored star, or of a slice of it."""
     sales = StoredSales(Warehouse(spark, options.root))
     chosen = dashboard.Slice(options.year, options.month, options.segment, options.state)
     if chosen == dashboard.Slice():
         _deliver(dashboard.dashboard(sales), options)
     else:
-        _deliver(dashboard.sliced_kpis(sales, {"chosen": chosen}).drop("slice_name"), options)
+        _deliver(dashboard.sliced_dashboard(sales, {"chosen": chosen}).drop("slice_name"), options)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -148,10 +167,15 @@ def _parser() -> ArgumentParser:
     rebuild.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="calendar")
 
     update = add("update", _update, _add_root, _add_source, _add_database, _add_result)
-    update.add_argument("--since", type=date.fromisoformat, metavar="DATE", required=True)
     update.add_argument("--feed", metavar="FOLDER", help="a folder with raw_order_updates.parquet")
 
+    stage = add("stage", _stage, _add_root, _add_database, _add_result)
+    stage.add_argument("name", choices=stages.STAGE_NAMES)
+
     add("check", _check, _add_root)
+    add("diff", _diff, _add_root, _add_result).add_argument("new_root", help="the newer warehouse")
+    report = add("report", _report, _add_root, _add_result)
+    report.add_argument("name", choices=standard.REPORT_NAMES)
     add("reports", _reports, _add_root, _add_database, _add_result)
     add("sql", _sql, _add_root, _add_database, _add_result).add_argument("text")
 

@@ -21,3 +21,8 @@ def quarter_label(year: str = "year", quarter: str = "quarter") -> Column:
 def seconds_between(start: str, end: str) -> Column:
     """Exact wall-clock seconds from ``start`` to ``end``, unaffected by daylight saving."""
     return F.expr(f"CAST({end} - {start} AS DECIMAL(18, 6))")
+
+
+def purchase_month(day: str) -> dict[str, Column]:
+    """The columns by which tables are kept in monthly folders, from the date or time ``day``."""
+    return {"order_year": F.year(day), "order_month": F.month(day)}

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import cleaning, quality
 from ordermart.operators.frames import union_all, union_labelled
-from ordermart.plans import incremental
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.warehouse import Warehouse
-from ordermart.schemas import SOURCE_KEYS, SOURCE_TABLES
+from ordermart.schemas import FACT_PARTITIONS, SOURCE_KEYS, SOURCE_TABLES
 from ordermart.sources.operational import parquet_source, read_input
 
 
@@ -91,13 +90,14 @@ def build_clean_zone(spark: SparkSession, data_dir: str, *, root: str | None = N
 def upsert_orders(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Apply the change feed to the stored clean orders, and show what it did to each.
 
-    A warehouse without clean orders first gets them from the raw table.
+    A warehouse without clean orders first gets them from the raw table. Later loads on the same
+    ``root`` rewrite only the months that they touch, and end as if the feed had come in one.
     """
     warehouse = Warehouse(spark, root)
-    if not warehouse.clean["orders"].is_revisable():
+    if not warehouse.clean["orders"].is_complete():
         warehouse.write_clean_zone(parquet_source(spark, data_dir), ["orders"])
-    updates = read_input(spark, data_dir, "raw_order_updates")
-    return incremental.apply_order_updates(warehouse, updates).drop("changed_at")
+    warehouse.apply_order_updates(read_input(spark, data_dir, "raw_order_updates"))
+    return warehouse.order_changes.current.read().drop("changed_at", *FACT_PARTITIONS)
 
 
 def quarantine_rejected_rows(

@@ -1,19 +1,22 @@
 """Report jobs.
 
-A single report is answered straight from the raw tables. The two jobs that produce many reports
-build the star once and read that.
+Given the ``root`` of a finished warehouse, every job reads its star as it stands and changes no
+table. Without one, a single report is answered straight from the raw tables, and the jobs that
+produce many reports build the star once and read that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans.warehouse import built_star
+from ordermart.operators import baskets
+from ordermart.operators.frames import union_labelled
+from ordermart.plans.warehouse import stored_or_built_star
 from ordermart.reports import analyses, dashboard, standard, suite
 from ordermart.reports.dashboard import Slice
-from ordermart.reports.views import LiveSales, StoredSales
+from ordermart.reports.views import StoredSales, open_sales
 
 SAVED_SLICES = {
     "period": Slice(years=[2018], months=[4, 5, 6]),
@@ -31,161 +34,214 @@ SAVED_SLICES = {
 def run_report_suite(
     spark: SparkSession, data_dir: str, *, root: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Build and register the star once, and answer the eight standard reports from its tables.
+    """Register the star, and answer the eight standard reports from its tables.
 
     They are the three headline counts, the top states, orders per quarter, the top categories, the
     busiest hours and orders per status.
     """
-    warehouse = built_star(spark, data_dir, root)
+    warehouse = stored_or_built_star(spark, data_dir, root)
     return suite.report_suite(warehouse.register(database), warehouse.clean_tables().purchases)
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Build the star once, and produce every dashboard figure from that one state.
+    """Produce every dashboard figure from one state of the star.
 
     The visuals therefore agree with each other: segments and states both add up to the total of
     customers.
     """
-    return dashboard.dashboard(StoredSales(built_star(spark, data_dir, root)))
+    return dashboard.dashboard(StoredSales(stored_or_built_star(spark, data_dir, root)))
 
 
-def headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_stored_star(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    reports: Sequence[str] = standard.REPORT_NAMES,
+) -> DataFrame:
+    """Answer each of the named standard reports on its own, from a stored warehouse alone.
+
+    A report reads only the tables that it needs. If there is no warehouse yet, it is first stored
+    with the change feed applied to its orders.
+    """
+    sales = StoredSales(stored_or_built_star(spark, data_dir, root, with_feed=True))
+    return union_labelled("report", {name: standard.single_report(sales, name) for name in reports})
+
+
+def sliced_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    slices: Mapping[str, Slice] = SAVED_SLICES,
+) -> DataFrame:
+    """Every visual of the dashboard under named settings of the four slicers, from the stored star.
+
+    People and price versions count in a slice if it holds one of their sales. Within each slice,
+    segments and states both add up to its customers.
+    """
+    sales = StoredSales(stored_or_built_star(spark, data_dir, root))
+    return dashboard.sliced_dashboard(sales, slices)
+
+
+def headline_counts(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Total customers, total orders and average orders per customer.
 
     The average is over the customers who have an order in the fact, rounded to two places.
     """
-    return standard.headline_counts(LiveSales.from_folder(spark, data_dir))
+    return standard.headline_counts(open_sales(spark, data_dir, root))
 
 
-def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_states(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """The five states with the most customers.
 
     A person counts in the state of their first account by id. People without a state form a group
     of their own.
     """
-    return standard.top_states(LiveSales.from_folder(spark, data_dir))
+    return standard.top_states(open_sales(spark, data_dir, root))
 
 
-def customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_by_state(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """The spread of customers over all states.
 
     Each person has one state, so the counts add up to the total of customers.
     """
-    return standard.customers_by_state(LiveSales.from_folder(spark, data_dir))
+    return standard.customers_by_state(open_sales(spark, data_dir, root))
 
 
-def quarterly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_orders(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """The number of orders per calendar quarter.
 
     An order counts once, whatever its status and however many items it has. Quarters without orders
     have no row.
     """
-    return standard.quarterly_orders(LiveSales.from_folder(spark, data_dir))
+    return standard.quarterly_orders(open_sales(spark, data_dir, root))
 
 
-def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_categories(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """The five product categories with the most units sold.
 
     A unit is a row of the fact. Products missing from the catalog are left out, whereas ``unknown``
     is a category.
     """
-    return standard.top_categories(LiveSales.from_folder(spark, data_dir))
+    return standard.top_categories(open_sales(spark, data_dir, root))
 
 
-def busiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def busiest_hours(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """The five hours of the day in which most orders are placed.
 
     Hours are those of the shop's clock. They tell when support and campaigns are best timed.
     """
-    return standard.busiest_hours(LiveSales.from_folder(spark, data_dir))
+    return standard.busiest_hours(open_sales(spark, data_dir, root))
 
 
-def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_breakdown(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """The number of orders in the fact per status.
 
     Canceled orders are undercounted: the fact has them only for people who also paid for a valid
     order.
     """
-    return standard.status_breakdown(LiveSales.from_folder(spark, data_dir))
+    return standard.status_breakdown(open_sales(spark, data_dir, root))
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Revenue, customers, average product price and average freight.
 
     Revenue counts every payment of the fact's orders once. The average price is over price
     versions, not over sales.
     """
-    return dashboard.dashboard_kpis(LiveSales.from_folder(spark, data_dir))
+    return dashboard.dashboard_kpis(open_sales(spark, data_dir, root))
 
 
-def avg_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_price_by_category(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Product categories compared by their average price.
 
     Each price version counts once, so this describes the range on offer rather than what sells.
     """
-    return dashboard.avg_price_by_category(LiveSales.from_folder(spark, data_dir))
+    return dashboard.avg_price_by_category(open_sales(spark, data_dir, root))
 
 
-def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_share(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """How many customers, and what share of them, fall into each segment.
 
     It sizes the audience of each campaign. The percentages add up to 100.
     """
-    return dashboard.segment_share(LiveSales.from_folder(spark, data_dir))
+    return dashboard.segment_share(open_sales(spark, data_dir, root))
 
 
-def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_revenue(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Revenue per calendar quarter, counting each payment once.
 
     Payments carry no date, so they count in the quarter of their order's purchase.
     """
-    return dashboard.quarterly_revenue(LiveSales.from_folder(spark, data_dir))
+    return dashboard.quarterly_revenue(open_sales(spark, data_dir, root))
 
 
 def sliced_kpis(
-    spark: SparkSession, data_dir: str, *, slices: Mapping[str, Slice] = SAVED_SLICES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    slices: Mapping[str, Slice] = SAVED_SLICES,
 ) -> DataFrame:
     """The dashboard figures under named settings of the year, month, segment and state slicers.
 
     A slice has the orders that pass all of its slicers. One without any orders still gets its row.
     """
-    return dashboard.sliced_kpis(LiveSales.from_folder(spark, data_dir), slices)
+    return dashboard.sliced_kpis(open_sales(spark, data_dir, root), slices)
 
 
-def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def slicer_cube(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Orders, customers, revenue and freight for every combination of the four slicers.
 
     Distinct customers cannot be added up across months, so a dashboard looks its figures up here
     instead of scanning the fact on every click.
     """
-    return dashboard.slicer_cube(LiveSales.from_folder(spark, data_dir))
+    return dashboard.slicer_cube(open_sales(spark, data_dir, root))
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_trend(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """A gap-free daily series of orders and revenue, with trailing-week and year-to-date totals.
 
     Days without sales show zeros, so charts and moving sums need no filling in.
     """
-    return analyses.daily_revenue_trend(LiveSales.from_folder(spark, data_dir))
+    return analyses.daily_revenue_trend(open_sales(spark, data_dir, root))
 
 
-def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_mix(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Each quarter's revenue by means of payment, with its share and average installments."""
-    return analyses.payment_mix(LiveSales.from_folder(spark, data_dir))
+    return analyses.payment_mix(open_sales(spark, data_dir, root))
 
 
-def category_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_price_trend(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """The prices in force at each month end, per category.
 
     A product keeps its last price until it sells at another, so the trend is not swayed by which
     products happened to sell that month.
     """
-    return analyses.category_price_trend(LiveSales.from_folder(spark, data_dir))
+    return analyses.category_price_trend(open_sales(spark, data_dir, root))
 
 
-def segment_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_top_categories(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """The five categories that each segment buys most, and how far they exceed the overall mix.
 
     A lift above 1 marks a category that the segment favours, and so a candidate for its campaigns.
     """
-    return analyses.segment_top_categories(LiveSales.from_folder(spark, data_dir))
+    return analyses.segment_top_categories(open_sales(spark, data_dir, root))
+
+
+def bought_together(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """The five products most often bought in the same order as each product, for cross-selling.
+
+    Partners share at least two orders. Confidence is the share of the product's orders that hold
+    the partner; a lift above 1 means that the two meet more often than chance would have it.
+    """
+    return baskets.top_partners(open_sales(spark, data_dir, root).baskets())

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs compute, in DuckDB's dialect.
 
 Each file is one query, written for clarity rather than scale, and may use other files by name as
-if they were tables. The tests compare the jobs with them.
+if they were tables. The name ``<statement>__<orders>`` means that statement with the statement
+``<orders>`` in place of the clean orders. The tests compare the jobs with them.
 """
 
 from __future__ import annotations
@@ -21,12 +22,18 @@ def sql_for(name: str, *more_folders: Path) -> str:
     needed: dict[str, str] = {}
 
     def include(statement: str) -> None:
-        text = known[statement].read_text(encoding="utf-8").strip()
+        stem, _, orders = statement.partition("__")
+        text = known[stem].read_text(encoding="utf-8").strip()
+        if orders:
+            text = f"SELECT * FROM {orders}" if stem == "clean_orders" else on_orders(text, orders)
         for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if table in known and table not in needed:
+            if table.partition("__")[0] in known and table not in needed:
                 include(table)
         needed[statement] = text
 
+    def on_orders(text: str, orders: str) -> str:
+        return re.sub(rf"\b((?:FROM|JOIN)\s+(?:{'|'.join(known)}))\b", rf"\1__{orders}", text)
+
     include(name)
     steps = ",\n".join(f"{statement} AS (\n{text}\n)" for statement, text in needed.items())
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -5,22 +5,40 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermart.jobs import customers, products
 from ordermart.operators import calendar, facts
-from ordermart.operators.frames import splittable_join
-from ordermart.plans import incremental
+from ordermart.operators.frames import splittable_join, union_labelled
+from ordermart.plans import incremental, stages
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.refresh import refresh
-from ordermart.plans.warehouse import Warehouse, built_star
-from ordermart.reports import controls
+from ordermart.plans.warehouse import Warehouse, built_star, stored_or_built_star
+from ordermart.reports import comparison, controls
 from ordermart.schemas import FACT_PARTITIONS, FACT_SALES
+from ordermart.session import run_concurrently
 from ordermart.sources.csv_files import csv_source
-from ordermart.sources.operational import parquet_source
+from ordermart.sources.operational import parquet_source, read_input
 from ordermart.sources.origins import Origin, open_source
 
 LAST_LOAD_END = date(2018, 6, 16)
 
 
+def build_dim_date(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Write the date dimension for 2016 to 2018, and return it with the orders of each day.
+
+    The counts are not stored. They cover clean orders of any status, and show at a glance whether
+    an extract has gaps.
+    """
+    table = Warehouse(spark, root).dim_date
+    table.overwrite(calendar.dim_date(spark))
+    day = F.expr("CAST(order_purchase_timestamp AS DATE) AS full_date")
+    purchases = CleanTables.from_folder(spark, data_dir).purchases
+    per_day = purchases.groupBy(day).agg(F.count("*").alias("total_orders"))
+    counted = table.read().join(per_day, "full_date", "left").fillna({"total_orders": 0})
+    return counted.select(*table.schema.names, "total_orders")
+
+
 def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """A date dimension over the whole years that have orders, so that no purchase lies outside.
 
@@ -63,23 +81,23 @@ def build_fact_sales(spark: SparkSession, data_dir: str, *, root: str | None = N
 
 
 def star_integrity(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Write the star, and check its keys, links and validity ranges.
+    """Check the keys, links and validity ranges of the star, which is built if there is none.
 
     Three checks describe the data and may fail on a sound star: empty versions, products missing
     from the catalog, and purchases outside the calendar.
     """
-    return built_star(spark, data_dir, root).check()
+    return stored_or_built_star(spark, data_dir, root).check()
 
 
 def register_warehouse(
     spark: SparkSession, data_dir: str, *, root: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Write the star, declare it in the catalog, and list its tables and fact partitions.
+    """Declare the star in the catalog, building it if need be, and list its tables and months.
 
     SQL users and dashboards can then query the four tables by name. They are external, so dropping
     one leaves its files.
     """
-    return controls.table_listing(built_star(spark, data_dir, root).register(database))
+    return controls.table_listing(stored_or_built_star(spark, data_dir, root).register(database))
 
 
 def refresh_warehouse(
@@ -151,3 +169,64 @@ def reload_fact_months(
     for _ in range(runs):
         incremental.reload_months(warehouse, warehouse.clean_tables(), cutoff)
     return controls.reload_totals(warehouse.fact_sales.read(), cutoff)
+
+
+def update_warehouse(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, cutoff: date = LAST_LOAD_END
+) -> DataFrame:
+    """Take new months and the change feed into the stored star under its keys, and total the fact.
+
+    Keys aside, the star ends as a full build would, so old months may change and people may drop
+    out. A root without a star first gets one from the orders placed before ``cutoff``.
+    """
+    warehouse, source = Warehouse(spark, root), parquet_source(spark, data_dir)
+    if not warehouse.has_star():
+        earlier = CleanTables.from_source(source).purchased_before(cutoff).orders
+        refresh(warehouse, lambda name: earlier if name == "orders" else source(name))
+    last_product_key = incremental.update(
+        warehouse, source, read_input(spark, data_dir, "raw_order_updates")
+    )
+    return controls.update_totals(warehouse, last_product_key)
+
+
+def run_stored_stages(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Build the fact, register, check and train in turn, each on what earlier stages stored.
+
+    This is how a scheduler runs them, as separate tasks. A root without a star first gets its clean
+    zone, the calendar, and dimensions that have been through a merge and an upsert.
+    """
+    warehouse = Warehouse(spark, root)
+    if not warehouse.has_star():
+        warehouse.write_clean_zone(parquet_source(spark, data_dir))
+        tables = warehouse.clean_tables()
+
+        def upsert_customers() -> None:
+            warehouse.write_dim_customer(tables.purchased_before(customers.EARLIER_SNAPSHOT))
+            incremental.upsert_customers(warehouse, tables)
+
+        run_concurrently(
+            spark,
+            upsert_customers,
+            lambda: products.merge_dim_product(spark, data_dir, root=warehouse.root),
+            lambda: warehouse.dim_date.overwrite(calendar.dim_date(spark)),
+        )
+    figures = {name: stages.run_stage(warehouse, name, database) for name in stages.STAGE_NAMES}
+    return union_labelled("stage", figures)
+
+
+def diff_warehouses(
+    spark: SparkSession, data_dir: str, *, old_root: str | None = None, new_root: str | None = None
+) -> DataFrame:
+    """List the orders whose sales were added, removed or changed between two stored warehouses.
+
+    It shows what a rebuild would change before it goes live. A warehouse that is not there yet is
+    built: the old one from the raw tables, the new one with the change feed applied.
+    """
+    old, new = run_concurrently(
+        spark,
+        lambda: stored_or_built_star(spark, data_dir, old_root),
+        lambda: stored_or_built_star(spark, data_dir, new_root, with_feed=True),
+    )
+    return comparison.changed_orders(old, new)

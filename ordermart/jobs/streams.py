@@ -110,9 +110,10 @@ def stream_price_versions(
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Load a stream of sold items into a sales fact, and total it by purchase day.
+    """Load a stream of sold items into the sales fact, and total it by purchase day.
 
-    The dimensions are built on the first run only, because stored rows point to their keys.
+    The dimensions are built on the first run only, because stored rows point to their keys. The
+    root is then a warehouse like any other, ready for reports, checks and the catalog.
     """
     warehouse = Warehouse(spark, root)
     if not (warehouse.dim_product.is_complete() and warehouse.dim_customer.is_complete()):

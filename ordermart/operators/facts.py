@@ -6,15 +6,13 @@ does not add up to revenue. Reports total the payments per order instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.dates import date_key
+from ordermart.functions.dates import date_key, purchase_month
 from ordermart.operators.frames import splittable_join, union_all
 from ordermart.operators.rfm import PERSON
-from ordermart.schemas import FACT_PARTITIONS
+from ordermart.schemas import FACT_PARTITIONS, FACT_SALES
 
 # A sales key is a non-negative 63-bit number made of a scope, a task and a row within the task.
 _KEY_BITS = 63
@@ -87,8 +85,7 @@ def fact_rows(lines: DataFrame, product_keys: DataFrame) -> DataFrame:
         {
             **{name: F.expr(f"CAST({name} AS DOUBLE)") for name in amounts},
             "order_purchase_date_key": date_key("purchase_date"),
-            "order_year": F.year("purchase_date"),
-            "order_month": F.month("purchase_date"),
+            **purchase_month("purchase_date"),
         }
     )
 
@@ -98,15 +95,28 @@ def keyed_by_month(rows: DataFrame) -> DataFrame:
 
     Each month owns a range of keys, so a month can be rewritten without reading the others.
     """
-    return _keyed(rows, FACT_PARTITIONS, "order_year * 12 + order_month", _MONTH_BITS)
+    return _keyed(rows, "order_year * 12 + order_month", _MONTH_BITS)
+
+
+def keyed_by_load(rows: DataFrame, load_number: int) -> DataFrame:
+    """Arrange one load for writing and add ``sales_key`` from the range that the load owns.
+
+    These keys are negative, so they never meet those of months that were written whole.
+    """
+    keyed = _keyed(rows, str(load_number), _LOAD_BITS)
+    return keyed.withColumn("sales_key", F.bitwise_not("sales_key"))
 
 
-def keyed_by_load(rows: DataFrame, folders: Sequence[str], load_number: int) -> DataFrame:
-    """Arrange one load for writing and add ``sales_key`` from the range that the load owns."""
-    return _keyed(rows, folders, str(load_number), _LOAD_BITS)
+def month_digests(rows: DataFrame) -> dict[tuple[int, int], tuple]:
+    """Per month of fact rows, a digest of their content that ignores order and sales keys."""
+    content = FACT_SALES.names[1:]
+    # A hash skips nulls, so their places go in as well.
+    row_hash = F.xxhash64(*content, *map(F.isnull, content)).cast("decimal(38, 0)")
+    digests = rows.groupBy(*FACT_PARTITIONS).agg(F.count("*"), F.sum(row_hash)).collect()
+    return {row[:2]: row[2:] for row in digests}
 
 
-def _keyed(rows: DataFrame, folders: Sequence[str], scope: str, scope_bits: int) -> DataFrame:
+def _keyed(rows: DataFrame, scope: str, scope_bits: int) -> DataFrame:
     """Number rows within the tasks that write them, which costs no pass of its own.
 
     Rebalancing spreads a large month over several tasks. The rows are in a total order, so a
@@ -123,7 +133,8 @@ def _keyed(rows: DataFrame, folders: Sequence[str], scope: str, scope_bits: int)
                (_scope << {task_bits + _ROW_BITS}) | (_task << {_ROW_BITS}) | _row,
                raise_error('Too many tasks, or rows in one task, for the range of sales keys.'))"""
     )
-    arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *_ROW_ORDER)
+    spread = rows.hint("rebalance", *FACT_PARTITIONS)
+    arranged = spread.sortWithinPartitions(*FACT_PARTITIONS, *_ROW_ORDER)
     return arranged.withColumns(parts).withColumn("sales_key", key).drop(*parts)
 
 

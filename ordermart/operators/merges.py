@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.dates import purchase_month
 from ordermart.operators.frames import splittable_join, union_all
 from ordermart.operators.prices import VERSION_KEY, price_versions, with_attributes
 from ordermart.operators.ranking import number_rows
 from ordermart.operators.rfm import PERSON
-from ordermart.schemas import DIM_CUSTOMER, DIM_PRODUCT, LONG, ORDERS, WALL_CLOCK, schema
+from ordermart.schemas import DIM_CUSTOMER, DIM_PRODUCT, INT, LONG, ORDERS, TEXT, WALL_CLOCK, schema
+from ordermart.sources.scratch import materialize
 
 # An order with the update that it came from; both are null for an order that was never updated.
 TRACKED_ORDERS = schema(ORDERS, update_id=LONG, changed_at=WALL_CLOCK)
+CURRENT_ORDERS = schema(TRACKED_ORDERS, change_type=TEXT, order_year=INT, order_month=INT)
 
 
 def merge_price_versions(
@@ -20,23 +23,36 @@ def merge_price_versions(
 ) -> DataFrame:
     """Derive anew the versions of the products in ``sold`` from their whole price ``history``.
 
-    A late sale can thus split or remove a stored version. Surviving versions keep their key and
-    new ones are numbered from ``last_key`` on. ``previous_key`` and ``change_type`` tell which.
+    A late sale can thus split or remove a stored version. Other products' rows pass as they are.
+    The result is that of ``under_stored_keys``.
+    """
+    touched = materialize(sold.select("product_id").distinct(), "touched-products")
+
+    def narrowed(rows: DataFrame, how: str) -> DataFrame:
+        return splittable_join(rows, touched, "product_id", how)
+
+    versions = price_versions(narrowed(history, "semi"))
+    revised = under_stored_keys(narrowed(stored, "semi"), versions, products, last_key)
+    untouched = narrowed(stored, "anti").selectExpr(
+        "*", "product_key AS previous_key", "'unchanged' AS change_type"
+    )
+    return union_all([revised, untouched])
+
+
+def under_stored_keys(
+    stored: DataFrame, versions: DataFrame, products: DataFrame, last_key: int
+) -> DataFrame:
+    """The dimension's rows for ``versions``, with their ``previous_key`` and ``change_type``.
+
+    Those that are in ``stored`` keep their key, and the new ones are numbered after ``last_key``.
     """
-    touched = sold.select("product_id").distinct()
-    revised = price_versions(splittable_join(history, touched, "product_id", "semi").distinct())
     before = stored.selectExpr(
         *VERSION_KEY, "product_key AS previous_key", "dw_end_date AS previous_end"
     )
-    revised = revised.join(before, VERSION_KEY, "left").selectExpr(
-        "*", "previous_key IS NOT NULL AS survives"
-    )
-    # New versions sort first, so the numbers that get used have no gaps.
-    revised = number_rows(revised, ["survives", *VERSION_KEY], "new_key", first=last_key + 1)
-    untouched = splittable_join(before, touched, "product_id", "anti").selectExpr(
-        "*", "previous_end AS dw_end_date"
-    )
-    return with_attributes(union_all([revised, untouched]), products).selectExpr(
+    matched = materialize(versions.join(before, VERSION_KEY, "left"), "versions")
+    new = number_rows(matched.where("previous_key IS NULL"), VERSION_KEY, "new_key", last_key + 1)
+    keyed = union_all([new, matched.where("previous_key IS NOT NULL")])
+    return with_attributes(keyed, products).selectExpr(
         "coalesce(previous_key, new_key) AS product_key",
         *DIM_PRODUCT.names[1:],
         "previous_key",
@@ -81,29 +97,21 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def upsert_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace tracked orders by newer updates, insert unknown ones, and add the ``change_type``.
+def upsert_orders(extracted: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``CURRENT_ORDERS``: the ``extracted`` ones, replaced or joined by their winning update.
 
-    The stored orders are only probed for the updated ids, so a small feed never shuffles them.
+    ``change_type`` compares an order with its extracted row, whatever updates came in between.
+    The extract is only probed for the updated ids, so a small feed never shuffles it.
     """
-    values = ", ".join(ORDERS.names[1:])
-    version = f"struct(changed_at, update_id, struct({values}) AS fields)"
-    offered = latest_updates(updates)
-    updated_ids = offered.select("order_id")
-    before = stored.join(updated_ids, "order_id", "semi")
-    resolved = (
-        offered.selectExpr("order_id", f"{version} AS new")
-        .join(before.selectExpr("order_id", f"{version} AS old"), "order_id", "left")
-        .selectExpr("order_id", "old", "greatest(old, new) AS now")
-        .selectExpr(
-            "order_id",
-            "now.fields.*",
-            "now.update_id",
-            "now.changed_at",
-            """CASE WHEN old IS NULL THEN 'inserted'
-                    WHEN now.fields = old.fields THEN 'unchanged'
-                    ELSE 'updated' END AS change_type""",
-        )
+    values = f"struct({', '.join(ORDERS.names[1:])})"
+    updated_ids = winners.select("order_id")
+    before = extracted.join(updated_ids, "order_id", "semi").selectExpr("order_id", f"{values} old")
+    changed = winners.join(before, "order_id", "left").selectExpr(
+        *TRACKED_ORDERS.names,
+        f"""CASE WHEN old IS NULL THEN 'inserted'
+                 WHEN {values} = old THEN 'unchanged'
+                 ELSE 'updated' END AS change_type""",
     )
-    untouched = stored.join(updated_ids, "order_id", "anti")
-    return union_all([resolved, untouched.withColumn("change_type", F.lit("unchanged"))])
+    untouched = extracted.join(updated_ids, "order_id", "anti")
+    orders = union_all([changed, untouched.withColumn("change_type", F.lit("unchanged"))])
+    return orders.withColumns(purchase_month("order_purchase_timestamp"))

@@ -70,8 +70,8 @@ def dim_product(history: DataFrame, products: DataFrame, drop_empty: bool = Fals
     versions = price_versions(history)
     if drop_empty:
         versions = versions.where("dw_start_date <= dw_end_date")
-    keyed = number_rows(with_attributes(versions, products), VERSION_KEY, "product_key")
-    return keyed.select(DIM_PRODUCT.names)
+    keyed = number_rows(versions, VERSION_KEY, "product_key")
+    return with_attributes(keyed, products).select(DIM_PRODUCT.names)
 
 
 def version_profile(versions: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ class CleanTables:
 
     @classmethod
     def from_stored(cls, tables: Mapping[str, ParquetTable]) -> CleanTables:
-        """Read tables that are already clean."""
-        return cls(lambda name, columns: tables[name].read().select(columns))
+        """Read tables that are already clean. Asking for one that is unfinished fails."""
+        return cls(lambda name, columns: tables[name].read_complete().select(columns))
 
     def purchased_before(self, day: date) -> CleanTables:
         """The same tables with only the orders placed before ``day``."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,90 +10,162 @@ from pyspark.sql import functions as F
 from ordermart.operators import facts, merges, prices, rfm
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.warehouse import UnfinishedStarError, Warehouse
-from ordermart.session import run_concurrently
+from ordermart.session import map_concurrently, run_concurrently
+from ordermart.sources import files
 from ordermart.sources.operational import Source
 from ordermart.sources.scratch import materialize
+from ordermart.sources.tables import require_columns
 
 
-def update(
-    warehouse: Warehouse, source: Source, since: date, order_updates: DataFrame | None = None
-) -> None:
-    """Take in the purchases from the month of ``since`` on, keeping all keys and earlier months.
+def update(warehouse: Warehouse, source: Source, order_updates: DataFrame | None = None) -> int:
+    """Make the star equal a full build from ``source`` and all order updates, under its own keys.
+
+    Surviving people and price versions keep their keys, and a dropped key is never used again. Only
+    the months of the fact whose rows differ are rewritten. Returns the last earlier product key.
 
-    Both zones are renewed and everyone is scored anew. What only a full refresh picks up are
-    changes to earlier months, such as the canceled orders of someone who has since become a
-    customer, and the withdrawal of a price that was merged before.
+    The input is validated before the first write, so a refused update changes nothing. From then on
+    reports refuse the star until the update has finished, if need be by being run again.
     """
     if not warehouse.keys_agree():
         raise UnfinishedStarError(f"There is no finished star to update in {warehouse.root}.")
-    warehouse.write_raw_zone(source)
+    extract = {name: source(name) for name in warehouse.raw}
+    _validate(warehouse, extract, order_updates)
+
+    warehouse.begin_change()
+    warehouse.write_raw_zone(extract.get)
     warehouse.write_clean_zone(warehouse.raw_source())
     if order_updates is not None:
-        apply_order_updates(warehouse, order_updates)
+        warehouse.apply_order_updates(order_updates)
     tables = warehouse.clean_tables()
-    recent = tables.purchased_from(since.replace(day=1))
-    run_concurrently(
+    last_product_key, _ = run_concurrently(
         warehouse.spark,
-        lambda: merge_sales(warehouse, recent.sales, tables.products),
-        lambda: upsert_customers(warehouse, tables),
+        lambda: _renew_products(warehouse, tables),
+        lambda: upsert_customers(warehouse, tables, drop_absent=True),
     )
-    reload_months(warehouse, tables, since)
+    _replace_changed_months(warehouse, tables)
+    warehouse.finish_change()
+    return last_product_key
 
 
 def merge_sales(warehouse: Warehouse, sales: DataFrame, products: DataFrame) -> DataFrame:
     """Merge a load of dated sales into the product dimension, and return it with its changes.
 
-    Versions may be split or removed from the load's earliest purchase on, so the fact has to be
-    reloaded from that month.
+    Versions may be split or removed from the load's earliest purchase on. If there is a fact,
+    reports therefore refuse the star until that has been built again or updated.
     """
+    if warehouse.is_in_step():
+        warehouse.begin_change()
     sold = materialize(prices.price_history(sales), "new-prices")
-    warehouse.price_history.append(sold)
+    known = warehouse.price_history.read().join(sold, sold.columns, "semi")
+    warehouse.price_history.append(sold.join(known, sold.columns, "anti"))
 
     def merged(stored: DataFrame) -> DataFrame:
-        # A version only ever gives way to a new one, so no higher key was ever handed out.
-        last_key = _highest(stored, "product_key")
+        last_key = _last_key(warehouse, stored, "product_key")
         history = warehouse.price_history.read()
         return merges.merge_price_versions(stored, history, sold, products, last_key)
 
     return warehouse.dim_product.revise(merged)
 
 
-def upsert_customers(warehouse: Warehouse, tables: CleanTables) -> DataFrame:
-    """Score everyone anew, and return the customer dimension with each ``previous_segment``."""
+def upsert_customers(
+    warehouse: Warehouse, tables: CleanTables, drop_absent: bool = False
+) -> DataFrame:
+    """Score everyone anew, and return the customer dimension with each ``previous_segment``.
+
+    People who no longer qualify stay as they are, unless their facts are about to go as well.
+    """
     fresh = rfm.dim_customer(tables.rfm_metrics, tables.customers)
-    return warehouse.dim_customer.revise(
-        lambda stored: merges.upsert_customers(stored, fresh, _highest(stored, "cust_key"))
-    )
 
+    def upserted(stored: DataFrame) -> DataFrame:
+        last_key = _last_key(warehouse, stored, "cust_key")
+        staying = stored.join(fresh, rfm.PERSON, "semi") if drop_absent else stored
+        return merges.upsert_customers(staying, fresh, last_key)
 
-def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Apply a load of the change feed to the clean orders, and return them with their changes.
-
-    The stored orders gain the id and time of their update, so that an older update in a later load
-    cannot replace it. Readers of the plain order columns are unaffected.
-    """
-    tracked = replace(warehouse.clean["orders"], schema=merges.TRACKED_ORDERS)
-    return tracked.revise(lambda stored: merges.upsert_orders(stored, updates))
+    return warehouse.dim_customer.revise(upserted)
 
 
 def reload_months(warehouse: Warehouse, tables: CleanTables, since: date) -> None:
-    """Rewrite the fact from the month of ``since`` on. Its earlier months are not even read.
+    """Rewrite the fact from the month of ``since`` on, reading neither earlier facts nor items.
 
     If one of the stored months would be left without any rows, nothing is written. That points to
-    an incomplete extract; where it is intended, a full refresh is needed.
+    an incomplete extract; where it is intended, ``update`` does it.
     """
-    first_day = since.replace(day=1)
-    items = tables.items.drop("seller_id", "shipping_limit_date")
-    headers = warehouse.order_headers(tables.purchased_from(first_day))
-    lines = materialize(facts.order_lines(items, headers), "recent-lines")
+    lines = materialize(recent_lines(warehouse, tables, since), "recent-lines")
     months = lines.selectExpr("year(purchase_date)", "month(purchase_date)").distinct().collect()
     lacking = warehouse.fact_sales.partitions().keys() - set(map(tuple, months))
-    if emptied := sorted(month for month in lacking if month >= (since.year, since.month)):
-        raise ValueError(f"The reload has no rows for the stored months {emptied}.")
-    versions = warehouse.dim_product.read().where(F.col("dw_end_date") >= first_day)
-    rows = facts.keyed_by_month(facts.fact_rows(lines, prices.keys_in_force(lines, versions)))
-    warehouse.fact_sales.overwrite_partitions(rows)
+    lacking = {month for month in lacking if month >= (since.year, since.month)}
+    fact = warehouse.fact_sales
+    if lacking and (emptied := fact.partitions_of(fact.read().where(fact.within(lacking)))):
+        raise ValueError(f"The reload has no rows for the stored months {sorted(emptied)}.")
+    versions = warehouse.dim_product.read().where(F.col("dw_end_date") >= since.replace(day=1))
+    rows = facts.fact_rows(lines, prices.keys_in_force(lines, versions))
+    fact.overwrite_partitions(facts.keyed_by_month(rows))
+
+
+def recent_lines(warehouse: Warehouse, tables: CleanTables, since: date) -> DataFrame:
+    """The order lines from the month of ``since`` on."""
+    sales = warehouse.monthly_sales().where(f"order_year * 100 + order_month >= {since:%Y%m}")
+    headers = warehouse.order_headers(tables.purchased_from(since.replace(day=1)))
+    return facts.order_lines(sales, headers.drop("purchase_date"))
+
+
+def _validate(
+    warehouse: Warehouse, extract: dict[str, DataFrame], order_updates: DataFrame | None
+) -> None:
+    """Refuse input with the wrong columns, and an extract in which a whole table has gone empty."""
+
+    def check(name: str) -> None:
+        stored = warehouse.raw[name]
+        require_columns(extract[name], stored.schema, name)
+        known = stored if stored.is_complete() else warehouse.clean[name]
+        if extract[name].isEmpty() and known.is_complete() and not known.read().isEmpty():
+            raise ValueError(f"The source has no {name} at all. If that is right, refresh instead.")
+
+    map_concurrently(warehouse.spark, check, extract)
+    if order_updates is not None:
+        require_columns(order_updates, merges.TRACKED_ORDERS, "the order feed")
+
+
+def _renew_products(warehouse: Warehouse, tables: CleanTables) -> int:
+    """Derive all versions anew, since a changed or withdrawn sale may lie anywhere in the past."""
+    warehouse.price_history.overwrite(prices.price_history(warehouse.monthly_sales()))
+    versions = prices.price_versions(warehouse.price_history.read())
+    warehouse.dim_product.revise(
+        lambda stored: merges.under_stored_keys(
+            stored, versions, tables.products, _last_key(warehouse, stored, "product_key")
+        )
+    )
+    return _noted_key(warehouse, "product_key")
+
+
+def _replace_changed_months(warehouse: Warehouse, tables: CleanTables) -> None:
+    spark, fact, sales = warehouse.spark, warehouse.fact_sales, warehouse.monthly_sales()
+    days = warehouse.price_history.read().withColumnRenamed("price_date", "purchase_date")
+    headers, product_keys, stored = run_concurrently(
+        spark,
+        lambda: materialize(warehouse.order_headers(tables).drop("purchase_date"), "headers"),
+        lambda: materialize(prices.keys_in_force(days, warehouse.dim_product.read()), "keys"),
+        lambda: facts.month_digests(fact.read()),
+    )
+
+    def rows_of(items: DataFrame) -> DataFrame:
+        return facts.fact_rows(facts.order_lines(items, headers), product_keys)
+
+    wanted = facts.month_digests(rows_of(sales))
+    if wanted != stored:
+        changed = {month for month, digest in wanted.items() if stored.get(month) != digest}
+        rows = facts.keyed_by_month(rows_of(sales.where(fact.within(changed))))
+        fact.overwrite_partitions(rows, emptied=stored.keys() - wanted.keys())
+
+
+def _last_key(warehouse: Warehouse, stored: DataFrame, key: str) -> int:
+    """The highest key ever handed out. It is noted first, since its row may be about to go."""
+    noted = _noted_key(warehouse, key)
+    last = max(noted, stored.agg(F.max(key)).first()[0] or 0)
+    if last > noted:
+        files.write_note(warehouse.spark, warehouse.last_key_note(key), str(last))
+    return last
 
 
-def _highest(rows: DataFrame, key: str) -> int:
-    return rows.agg(F.max(key)).first()[0] or 0
+def _noted_key(warehouse: Warehouse, key: str) -> int:
+    return int(files.read_note(warehouse.spark, warehouse.last_key_note(key)) or 0)

@@ -40,7 +40,7 @@ def refresh(
     if stop_after not in STAGE_NAMES:
         raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(STAGE_NAMES)}.")
     stages = _stages(warehouse, source, period)
-    journal = f"{warehouse.root}/state/finished_stages.txt"
+    journal = warehouse.refresh_journal
     recorded = files.read_note(warehouse.spark, journal).split() if resume else []
 
     def is_finished(name: str) -> bool:
@@ -75,6 +75,6 @@ def _stages(warehouse: Warehouse, source: Source, period: Period) -> dict[str, _
             complete(*dimensions, warehouse.price_history),
         ),
         "fact": _Stage(
-            lambda: warehouse.write_fact(warehouse.clean_tables()), warehouse.keys_agree
+            lambda: warehouse.write_fact(warehouse.clean_tables()), warehouse.is_in_step
         ),
     }

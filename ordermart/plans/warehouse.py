@@ -3,10 +3,12 @@
 ::
 
     <root>/raw/<table>           the operational tables, unchanged
-    <root>/clean/<table>         validated and de-duplicated, plus distinct_payments
+    <root>/clean/<table>         validated and de-duplicated, plus distinct_payments and, once
+                                 a change feed has been applied, current_orders
     <root>/quarantine/<table>    the rows that cleaning removed, with their reason
     <root>/star/<table>          three dimensions, and the fact by year and month
-    <root>/state/                the price history for merges, and notes for restarts
+    <root>/state/                the price history, the sales by month, the log of order
+                                 updates, and notes for restarts
 """
 
 from __future__ import annotations
@@ -17,15 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermart import schemas
+from ordermart.functions.dates import purchase_month
 from ordermart.operators import calendar, cleaning, facts, integrity, prices, quality, rfm
 from ordermart.operators.frames import union_labelled
 from ordermart.plans.clean_tables import CleanTables
+from ordermart.plans.order_changes import OrderChanges
 from ordermart.session import map_concurrently, run_concurrently
 from ordermart.sources import files
 from ordermart.sources.catalog import CatalogDatabase
-from ordermart.sources.operational import Source, parquet_source
+from ordermart.sources.operational import Source, parquet_source, read_input
 from ordermart.sources.scratch import scratch_folder
-from ordermart.sources.tables import ParquetTable
+from ordermart.sources.tables import ParquetTable, UnfinishedTableError
 
 # The amount whose total is reported for each table that has one.
 CONTROL_AMOUNTS = {
@@ -45,10 +49,10 @@ _CLEAN_ZONE = {
 
 # Each dimension with surrogate keys has a note that says whether the fact was built on them.
 _KEYED_DIMENSIONS = ("dim_product", "dim_customer")
-_IN_FACT, _NOT_IN_FACT = "in the fact", "not yet in the fact"
+_IN_FACT, _NOT_IN_FACT, _CHANGING = "in the fact", "not yet in the fact", "being updated"
 
 
-class UnfinishedStarError(RuntimeError):
+class UnfinishedStarError(UnfinishedTableError):
     """The star is missing, partly written, or its fact points to keys of earlier dimensions."""
 
 
@@ -81,30 +85,58 @@ class Warehouse:
             "fact_sales": self.fact_sales,
         }
         self.price_history = self._table("state/price_history", schemas.PRICE_HISTORY)
+        self.order_changes = OrderChanges(self.root, self.clean["orders"])
+        self._monthly_sales = self._table(
+            "state/monthly_sales", schemas.MONTHLY_SALES, schemas.FACT_PARTITIONS
+        )
+        self.refresh_journal = f"{self.root}/state/finished_stages.txt"
+        self._sales_note = f"{self.root}/state/monthly_sales.txt"
 
     def raw_source(self) -> Source:
         """The stored raw zone."""
         return lambda name: self.raw[name].read()
 
     def clean_tables(self) -> CleanTables:
-        """The stored clean zone."""
+        """The stored clean zone, with the orders as the change feed has left them."""
         return CleanTables.from_stored(
-            {**self.clean, "order_payments": self.clean["distinct_payments"]}
+            {**self._current_clean_zone(), "order_payments": self.clean["distinct_payments"]}
         )
 
+    def monthly_sales(self) -> DataFrame:
+        """The clean items in folders by purchase month, for loads that need only some months.
+
+        Items carry no date, so they are joined to their orders and stored once after each change of
+        the clean zone, when first asked for.
+        """
+        if not files.read_note(self.spark, self._sales_note):
+            sales = self.clean_tables().sales.withColumns(purchase_month("purchase_date"))
+            self._monthly_sales.overwrite(sales.hint("rebalance", *schemas.FACT_PARTITIONS))
+            files.write_note(self.spark, self._sales_note, "current")
+        return self._monthly_sales.read()
+
     def write_raw_zone(self, source: Source) -> None:
         """Copy the five operational tables unchanged."""
         map_concurrently(self.spark, lambda name: self.raw[name].overwrite(source(name)), self.raw)
 
     def write_clean_zone(self, source: Source, names: Iterable[str] | None = None) -> None:
-        """Write the named clean tables, by default all."""
+        """Write the named clean tables, by default all. Earlier order updates stay in force."""
 
         def write(name: str) -> None:
             raw_name, rule = _CLEAN_ZONE[name]
-            self.clean[name].overwrite(rule.clean(source(raw_name)))
+            rows = rule.clean(source(raw_name))
+            if name == "orders":
+                self.order_changes.write_extract(rows)
+            else:
+                self.clean[name].overwrite(rows)
 
+        files.write_note(self.spark, self._sales_note)
         map_concurrently(self.spark, write, self.clean if names is None else names)
 
+    def apply_order_updates(self, updates: DataFrame) -> None:
+        """Apply a load of the change feed. An older update never replaces a newer one."""
+        files.write_note(self.spark, self._sales_note)
+        self.order_changes.apply(updates)
+
     def write_quarantine(self, source: Source) -> None:
         """Write the rows that cleaning removes from a source of Parquet tables."""
         row_id = "struct(_metadata.row_index, _metadata.file_path) AS _row_id"
@@ -118,12 +150,14 @@ class Warehouse:
     def write_dim_product(self, sales: DataFrame, products: DataFrame) -> None:
         """Write the product dimension, and the price history that later merges build on."""
         self._note_keys(_NOT_IN_FACT, "dim_product")
+        files.write_note(self.spark, self.last_key_note("product_key"))
         self.price_history.overwrite(prices.price_history(sales))
         self.dim_product.overwrite(prices.dim_product(self.price_history.read(), products))
 
     def write_dim_customer(self, tables: CleanTables) -> None:
         """Write the customer dimension."""
         self._note_keys(_NOT_IN_FACT, "dim_customer")
+        files.write_note(self.spark, self.last_key_note("cust_key"))
         self.dim_customer.overwrite(rfm.dim_customer(tables.rfm_metrics, tables.customers))
 
     def write_dimensions(
@@ -140,37 +174,67 @@ class Warehouse:
     def order_headers(self, tables: CleanTables) -> DataFrame:
         """The order side of the fact, keyed against the stored customer dimension."""
         return facts.order_headers(
-            tables.purchases, tables.accounts, tables.payments, self.dim_customer.read()
+            tables.purchases, tables.accounts, tables.payments, self.dim_customer.read_complete()
         )
 
-    def write_fact(self, tables: CleanTables) -> None:
+    def write_fact(self, tables: CleanTables, sales: DataFrame | None = None) -> None:
         """Overwrite the fact from sales that the stored dimensions have already taken in.
 
         The stored price history then lists every day that needs a product key, which spares a
-        second pass over the items.
+        second pass over the items. Where that is not certain, pass the ``sales`` themselves.
         """
-        days = self.price_history.read().withColumnRenamed("price_date", "purchase_date")
-        product_keys = prices.keys_in_force(days, self.dim_product.read())
+        if sales is None:
+            sales = self.price_history.read().withColumnRenamed("price_date", "purchase_date")
+        product_keys = prices.keys_in_force(sales, self.dim_product.read_complete())
         lines = facts.order_lines(tables.items, self.order_headers(tables))
         self.fact_sales.overwrite(facts.keyed_by_month(facts.fact_rows(lines, product_keys)))
-        self._note_keys(_IN_FACT, *_KEYED_DIMENSIONS)
+        self.finish_change()
 
-    def build_dimensions(self, source: Source) -> CleanTables:
+    def build_dimensions(
+        self, source: Source, order_updates: DataFrame | None = None
+    ) -> CleanTables:
         """Write the clean tables that the star needs, then the dimensions; return those tables."""
         self.write_clean_zone(source, self.clean.keys() - {"order_payments"})
+        if order_updates is not None:
+            self.apply_order_updates(order_updates)
         tables = self.clean_tables()
         self.write_dimensions(tables)
         return tables
 
+    def last_key_note(self, key: str) -> str:
+        """Where the highest ``key`` since its dimension was last numbered anew is noted."""
+        return f"{self.root}/state/last_{key}.txt"
+
+    def begin_change(self) -> None:
+        """Have reports refuse the star, whose keys stay valid, until ``finish_change``.
+
+        The stages of the last refresh no longer describe the tables, so it cannot be resumed.
+        """
+        files.write_note(self.spark, self.refresh_journal)
+        self._note_keys(_CHANGING, *_KEYED_DIMENSIONS)
+
+    def finish_change(self) -> None:
+        """Note that the fact and both keyed dimensions are in step."""
+        self._note_keys(_IN_FACT, *_KEYED_DIMENSIONS)
+
+    def has_star(self) -> bool:
+        """Whether any table of the star has ever been begun."""
+        return files.exists(self.spark, f"{self.root}/star")
+
     def keys_agree(self) -> bool:
         """Whether there is a fact, and no dimension has been numbered anew since it was built."""
-        notes = [files.read_note(self.spark, self._key_note(name)) for name in _KEYED_DIMENSIONS]
-        return self.fact_sales.is_complete() and set(notes) == {_IN_FACT}
+        return self.fact_sales.is_complete() and self._key_notes() <= {_IN_FACT, _CHANGING}
+
+    def is_in_step(self) -> bool:
+        """Whether the keys agree and no change is under way or has stopped midway."""
+        return self.fact_sales.is_complete() and self._key_notes() == {_IN_FACT}
 
     def require_star(self) -> None:
         """Fail unless the star can be trusted, rather than let reports show wrong figures."""
-        if not (self.keys_agree() and all(table.is_complete() for table in self.star.values())):
-            raise UnfinishedStarError(f"There is no finished star in {self.root}.")
+        faulty = [name for name, table in self.star.items() if not table.is_complete()]
+        if faulty or not self.is_in_step():
+            cause = f"{', '.join(faulty or ['fact_sales'])} missing, unfinished or out of step"
+            raise UnfinishedStarError(f"There is no finished star in {self.root}: {cause}.")
 
     def register(self, database: str | None = None) -> CatalogDatabase:
         """Declare the star in the catalog, by default in a database named after the root."""
@@ -194,9 +258,15 @@ class Warehouse:
             }
             return union_labelled("table_name", by_table)
 
-        zones = {"raw": self.raw, "clean": self.clean, "star": self.star}
+        zones = {"raw": self.raw, "clean": self._current_clean_zone(), "star": self.star}
         return union_labelled("zone", {name: totals(zone) for name, zone in zones.items()})
 
+    def _current_clean_zone(self) -> dict[str, ParquetTable]:
+        return {**self.clean, "orders": self.order_changes.orders()}
+
+    def _key_notes(self) -> set[str]:
+        return {files.read_note(self.spark, self._key_note(name)) for name in _KEYED_DIMENSIONS}
+
     def _key_note(self, dimension: str) -> str:
         return f"{self.root}/state/{dimension}_keys.txt"
 
@@ -210,8 +280,25 @@ class Warehouse:
         return ParquetTable(self.spark, f"{self.root}/{folder}", schema, partition_by)
 
 
-def built_star(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
-    """A warehouse whose star is freshly written from the ``raw_*`` tables of ``data_dir``."""
+def built_star(
+    spark: SparkSession, data_dir: str, root: str | None = None, with_feed: bool = False
+) -> Warehouse:
+    """A warehouse whose star is freshly written from the ``raw_*`` tables of ``data_dir``.
+
+    ``with_feed`` applies the folder's order updates first.
+    """
+    warehouse = Warehouse(spark, root)
+    feed = read_input(spark, data_dir, "raw_order_updates") if with_feed else None
+    warehouse.write_fact(warehouse.build_dimensions(parquet_source(spark, data_dir), feed))
+    return warehouse
+
+
+def stored_or_built_star(
+    spark: SparkSession, data_dir: str, root: str | None = None, with_feed: bool = False
+) -> Warehouse:
+    """The star under ``root`` as it stands, which must be finished; built only if there is none."""
     warehouse = Warehouse(spark, root)
-    warehouse.write_fact(warehouse.build_dimensions(parquet_source(spark, data_dir)))
+    if not warehouse.has_star():
+        return built_star(spark, data_dir, warehouse.root, with_feed)
+    warehouse.require_star()
     return warehouse

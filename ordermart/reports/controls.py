@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import cents, money_sum, total_of_cents
 from ordermart.operators.frames import splittable_join, union_labelled
+from ordermart.plans.warehouse import Warehouse
 from ordermart.schemas import FACT_PARTITIONS
 from ordermart.sources.catalog import CatalogDatabase
 
@@ -82,3 +83,21 @@ def reload_totals(fact: DataFrame, since: date) -> DataFrame:
             F.expr("count_if(sales_key IS NOT NULL AND uses IS NULL) AS unique_keys"),
         )
     )
+
+
+def update_totals(warehouse: Warehouse, last_product_key: int) -> DataFrame:
+    """The fact's totals by month, status and segment, with the sums of the keys that it uses.
+
+    New versions are numbered after ``last_product_key``, so rows up to it kept their version.
+    """
+    warehouse.require_star()
+    rows = splittable_join(warehouse.fact_sales.read(), warehouse.dim_customer.read(), "cust_key")
+    rows = splittable_join(rows, warehouse.dim_product.read(), "product_key", "left")
+    return rows.groupBy(*FACT_PARTITIONS, "order_status", "segment").agg(
+        F.count("*").alias("fact_rows"),
+        F.count_distinct("order_id").alias("total_orders"),
+        money_sum("price").alias("price_total"),
+        money_sum("product_price").alias("version_price_total"),
+        F.sum("cust_key").alias("cust_key_total"),
+        F.count_if(F.col("product_key") <= last_product_key).alias("kept_version_rows"),
+    )

@@ -15,14 +15,24 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import quarter_label
 from ordermart.functions.literals import sql_literal
-from ordermart.functions.money import money_mean, total_of_cents
-from ordermart.operators.frames import side_by_side, splittable_join, union_labelled
+from ordermart.functions.money import cents, money_mean, total_of_cents
+from ordermart.operators.facts import payment_summary
+from ordermart.operators.frames import side_by_side, splittable_join, union_all, union_labelled
 from ordermart.reports.standard import customers_by_state, total_customers
-from ordermart.reports.views import Sales
+from ordermart.reports.views import Sales, StoredSales
 from ordermart.sources.scratch import materialize
 
 _REVENUE = "CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS total_revenue"
 
+# The headline figures of a slice without any sales.
+_EMPTY_KPIS = {
+    "total_revenue": 0.0,
+    "total_customers": 0.0,
+    "avg_product_price": None,
+    "avg_freight_per_line": None,
+    "avg_freight_per_order": None,
+}
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -45,13 +55,6 @@ class Slice:
         return reduce(operator.and_, tests, F.lit(True))
 
 
-def slice_sales(fact_sales: DataFrame, dim_customer: DataFrame, chosen: Slice) -> DataFrame:
-    """The rows of a stored fact within a slice. Only the folders of its months are read."""
-    profiles = dim_customer.select("cust_key", "segment", "customer_state")
-    within = splittable_join(fact_sales, profiles, "cust_key").where(chosen.condition())
-    return within.select(fact_sales.columns)
-
-
 def dashboard_kpis(sales: Sales) -> DataFrame:
     """One row of headline figures.
 
@@ -156,6 +159,28 @@ def sliced_kpis(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
     )
 
 
+def sliced_dashboard(sales: StoredSales, slices: Mapping[str, Slice]) -> DataFrame:
+    """Every visual of each named slice, over the orders, people and versions of its fact rows.
+
+    Each slice reads only the months of the fact that its year and month slicers let through.
+    """
+    if not slices:
+        raise ValueError("Name at least one slice.")
+    fact = sales.profiled_fact()
+    rows = {name: fact.where(chosen.condition()) for name, chosen in slices.items()}
+    rows = union_labelled("slice_name", rows)
+    names = rows.sparkSession.tvf.explode(F.lit(list(slices))).toDF("slice_name")
+    blanks = [("true", "kpi", f"'{kpi}'", sql_literal(blank)) for kpi, blank in _EMPTY_KPIS.items()]
+    empty = _figures(names, blanks)
+    share = "try_divide(100 * figure, sum(figure) OVER (PARTITION BY slice_name, visual))"
+    return (
+        union_all([empty, _order_figures(sales, rows), _version_figures(sales, rows)])
+        .groupBy("slice_name", "visual", "label")
+        .agg(F.max("figure").alias("figure"))
+        .selectExpr("*", f"IF(visual = 'segment_share', {share}, NULL) AS share_pct")
+    )
+
+
 def slicer_cube(sales: Sales) -> DataFrame:
     """Orders, people, revenue and freight for every combination of the four slicers.
 
@@ -190,6 +215,57 @@ def slicer_cube(sales: Sales) -> DataFrame:
     )
 
 
+def _order_figures(sales: Sales, rows: DataFrame) -> DataFrame:
+    """The figures of each slice that count orders or people, from one pass over its orders."""
+    order = ["slice_name", "order_id", "buyer", "segment", "customer_state", "date_key"]
+    orders = rows.groupBy(order).agg(
+        F.sum(cents("freight_value")).alias("freight_cents"),
+        F.count("freight_value").alias("freight_lines"),
+    )
+    paid = payment_summary(sales.payments()).selectExpr("order_id", "paid AS revenue")
+    quarters = sales.calendar().select("date_key", quarter_label().alias("quarter_year"))
+    orders = orders.join(paid, "order_id", "left").join(quarters, "date_key", "left")
+    axes = ["segment", "customer_state", "quarter_year"]
+    sets = [["slice_name"], *(["slice_name", axis] for axis in axes)]
+    totals = orders.withColumn("orders", F.lit(1)).groupingSets(sets, "slice_name", *axes).agg(
+        F.expr("grouping_id() = 7 AS overall"),
+        *(F.expr(f"grouping({axis}) = 0 AS by_{axis}") for axis in axes),
+        F.expr("count(DISTINCT buyer) AS total_customers"),
+        F.expr(_REVENUE),
+        *_freight_averages(),
+    )
+    kpis = [("overall", "kpi", f"'{name}'", name) for name in _EMPTY_KPIS if name in totals.columns]
+    charts = [
+        ("by_segment", "segment_share", "segment", "total_customers"),
+        ("by_customer_state", "customers_by_state", "customer_state", "total_customers"),
+        ("quarter_year IS NOT NULL", "quarterly_revenue", "quarter_year", "total_revenue"),
+    ]
+    return _figures(totals, kpis + charts)
+
+
+def _version_figures(sales: Sales, rows: DataFrame) -> DataFrame:
+    """The mean price of the versions that each slice has sold, overall and by category."""
+    category = "product_category_name"
+    sold = rows.select("slice_name", "product_key").distinct()
+    totals = (
+        splittable_join(sold, sales.versions(), "product_key")
+        .groupingSets([["slice_name"], ["slice_name", category]], "slice_name", category)
+        .agg(F.expr("grouping_id() = 1 AS overall"), money_mean("product_price").alias("price"))
+    )
+    overall = ("overall", "kpi", "'avg_product_price'", "price")
+    return _figures(totals, [overall, ("NOT overall", "avg_price_by_category", category, "price")])
+
+
+def _figures(totals: DataFrame, entries: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """A dashboard row per row of ``totals`` and entry of condition, visual, label and figure."""
+    stacked = ", ".join(
+        f"{condition}, '{visual}', {label}, DOUBLE({figure})"
+        for condition, visual, label, figure in entries
+    )
+    listed = f"stack({len(entries)}, {stacked}) AS (applies, visual, label, figure)"
+    return totals.selectExpr("slice_name", listed).where("applies").drop("applies")
+
+
 def _kpis(sales: Sales, order_totals: DataFrame) -> DataFrame:
     """The headline figures, from rows that each total some number of ``orders``."""
     orders = order_totals.agg(

@@ -6,7 +6,7 @@ valid orders. Ties in a ranking go to the smaller label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import quarter_label
@@ -15,6 +15,33 @@ from ordermart.operators.ranking import league_table
 from ordermart.reports.views import Sales
 
 TOP = 5
+REPORT_NAMES = (
+    "total_customers",
+    "total_orders",
+    "avg_orders_per_customer",
+    "top_states",
+    "quarterly_orders",
+    "top_categories",
+    "busiest_hours",
+    "status_breakdown",
+)
+
+
+def single_report(sales: Sales, name: str) -> DataFrame:
+    """One of the ``REPORT_NAMES``, as rows of ``place``, ``label`` and ``figure``."""
+    if name not in REPORT_NAMES:
+        raise ValueError(f"Unknown report {name!r}; the reports are {', '.join(REPORT_NAMES)}.")
+    rankings = (top_states, top_categories, busiest_hours, status_breakdown)
+    if ranking := next((report for report in rankings if report.__name__ == name), None):
+        rows = ranking(sales)
+    elif name == "quarterly_orders":
+        place = F.row_number().over(Window.orderBy("quarter_year"))
+        rows = quarterly_orders(sales).select(place, "*")
+    else:
+        counts = total_customers(sales) if name == "total_customers" else order_counts(sales)
+        rows = counts.selectExpr("1", "NULL", name)
+    rows = rows.toDF("place", "label", "figure")
+    return rows.selectExpr("place", "STRING(label) AS label", "DOUBLE(figure) AS figure")
 
 
 def total_customers(sales: Sales) -> DataFrame:
@@ -24,8 +51,13 @@ def total_customers(sales: Sales) -> DataFrame:
 
 def headline_counts(sales: Sales) -> DataFrame:
     """One row: customers, orders, and orders per customer who has any, to two places."""
+    return side_by_side([total_customers(sales), order_counts(sales)])
+
+
+def order_counts(sales: Sales) -> DataFrame:
+    """One row: the last two of the ``headline_counts``."""
     average = "round(try_divide(CAST(sum(`count`) AS DECIMAL(20, 0)), count(*)), 2)"
-    orders = (
+    return (
         sales.orders()
         .groupBy("buyer")
         .count()
@@ -34,7 +66,6 @@ def headline_counts(sales: Sales) -> DataFrame:
             f"CAST({average} AS DOUBLE) AS avg_orders_per_customer",
         )
     )
-    return side_by_side([total_customers(sales), orders])
 
 
 def customers_by_state(sales: Sales) -> DataFrame:

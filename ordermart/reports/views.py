@@ -71,6 +71,10 @@ class Sales(ABC):
     def categories(self) -> DataFrame:
         """The ``product_category_name`` of each ``product`` that has one."""
 
+    @abstractmethod
+    def baskets(self) -> DataFrame:
+        """The distinct pairs of ``order_id`` and ``product_id`` in the fact."""
+
     @abstractmethod
     def sold_versions(self, marks: Mapping[str, Column]) -> DataFrame:
         """Per version: its ``product_price``, and for each mark whether a fact row of it earns it.
@@ -90,20 +94,26 @@ class StoredSales(Sales):
     def __init__(self, warehouse: Warehouse) -> None:
         warehouse.require_star()
         super().__init__(warehouse.clean_tables())
-        self._star = {name: table.read() for name, table in warehouse.star.items()}
-        self._fact = self._star["fact_sales"].withColumnsRenamed(
-            {"cust_key": "buyer", "order_purchase_date_key": "date_key"}
-        )
+        self._warehouse = warehouse
+
+    @cached_property
+    def _fact(self) -> DataFrame:
+        names = {"cust_key": "buyer", "order_purchase_date_key": "date_key"}
+        return self._warehouse.fact_sales.read().withColumnsRenamed(names)
+
+    def profiled_fact(self) -> DataFrame:
+        """The fact's rows, by ``buyer`` and ``date_key``, with their buyer's segment and state."""
+        return self._profiled(self._fact, True)
 
     def calendar(self) -> DataFrame:
-        return self._star["dim_date"]
+        return self._warehouse.dim_date.read()
 
     def customers(self, profiled: bool = False) -> DataFrame:
-        people = self._star["dim_customer"]
+        people = self._warehouse.dim_customer.read()
         return people.selectExpr("cust_key AS buyer", "customer_state", "segment")
 
     def versions(self) -> DataFrame:
-        return self._star["dim_product"]
+        return self._warehouse.dim_product.read()
 
     def orders(self, profiled: bool = False) -> DataFrame:
         order = ["order_id", "buyer", "order_status", "date_key", "order_year", "order_month"]
@@ -127,8 +137,12 @@ class StoredSales(Sales):
         named = self.versions().where("product_category_name IS NOT NULL")
         return named.selectExpr("product_key AS product", "product_category_name")
 
+    def baskets(self) -> DataFrame:
+        sold = splittable_join(self._fact, self.versions(), "product_key")
+        return sold.select("order_id", "product_id").distinct()
+
     def sold_versions(self, marks: Mapping[str, Column]) -> DataFrame:
-        sold = self._profiled(self._fact, True).withColumns(marks).where(" OR ".join(marks))
+        sold = self.profiled_fact().withColumns(marks).where(" OR ".join(marks))
         return sold.groupBy("product_key").agg(*_any_of(marks)).join(self.versions(), "product_key")
 
     def _profiled(self, rows: DataFrame, wanted: bool) -> DataFrame:
@@ -188,6 +202,9 @@ class LiveSales(Sales):
     def categories(self) -> DataFrame:
         return self._catalog.withColumnRenamed("product_id", "product")
 
+    def baskets(self) -> DataFrame:
+        return self.lines().select("order_id", "product_id").distinct()
+
     def sold_versions(self, marks: Mapping[str, Column]) -> DataFrame:
         # Sales outside the fact earn no mark, but their prices do shape the versions.
         in_fact = {name: F.isnotnull("buyer") & earned for name, earned in marks.items()}
@@ -230,5 +247,10 @@ class LiveSales(Sales):
         return splittable_join(orders, self._owners(profiled), "customer_id")
 
 
+def open_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> Sales:
+    """The finished star under ``root``; without a root, the raw tables of ``data_dir``."""
+    return StoredSales(Warehouse(spark, root)) if root else LiveSales.from_folder(spark, data_dir)
+
+
 def _any_of(marks: Iterable[str]) -> list[Column]:
     return [F.expr(f"bool_or({name}) AS {name}") for name in marks]

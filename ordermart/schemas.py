@@ -138,3 +138,15 @@ FACT_SALES = schema(
     order_month=INT,
 )
 FACT_PARTITIONS = ("order_year", "order_month")
+
+# The clean items with the day and month of their order's purchase.
+MONTHLY_SALES = schema(
+    order_id=TEXT,
+    order_item_id=INT,
+    product_id=TEXT,
+    price=MONEY,
+    freight_value=MONEY,
+    purchase_date=DATE,
+    order_year=INT,
+    order_month=INT,
+)

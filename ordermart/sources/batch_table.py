@@ -1,4 +1,4 @@
-"""A Parquet table that a stream adds to exactly once per batch."""
+"""A Parquet table that a stream or a feed adds to exactly once per batch."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ class BatchTable:
 
     Every ``merge_every`` folders are merged into one, and those again likewise. After a million
     batches a row has thus been copied four times, and a reader opens fewer than a hundred folders.
+    Rows are stored in the order of ``cluster_by``, so that a filter on it skips most of the files.
     """
 
     spark: SparkSession
@@ -29,21 +30,26 @@ class BatchTable:
     schema: StructType
     fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
     merge_every: int = 16
+    cluster_by: tuple[str, ...] = ()
 
     def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch, and return a scan of them."""
         own, *longer = self._runs_ending_at(batch_id + 1)
-        self._folder(own).overwrite(rows)
+        order = self.cluster_by
+        self._folder(own).overwrite(rows.sortWithinPartitions(*order) if order else rows)
         for run in longer:
-            parts = self._scan(run, longest=len(run) - 1)
-            self._folder(run).overwrite(self.fold(parts))
+            merged = self.fold(self._scan(run, longest=len(run) - 1))
+            self._folder(run).overwrite(merged.sort(*order, *merged.columns) if order else merged)
         return self._folder(own).read()
 
+    def next_batch(self) -> int:
+        """The id after that of the last batch that was begun."""
+        begun = files.folder_numbers(self.spark, f"{self.path}/batches", "batch")
+        return max(begun, default=-1) + 1
+
     def entries(self, before: int | None = None) -> DataFrame:
         """The rows, not yet folded, of the fully stored batches with an id below ``before``."""
-        if before is None:
-            ids = files.folder_numbers(self.spark, f"{self.path}/batches", "batch")
-            before = max(ids, default=-1) + 1
+        before = self.next_batch() if before is None else before
         return self._scan(range(before), longest=before)
 
     def read(self) -> DataFrame:

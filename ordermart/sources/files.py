@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,11 @@ def folder_numbers(spark: SparkSession, parent: str, label: str) -> list[int]:
     return sorted(int(number) for name, _, number in parts if name == label)
 
 
+def writes_into(spark: SparkSession, folder: str) -> int:
+    """How many Spark writes have left files in ``folder``. The files of one share an id."""
+    return len(set(re.findall(r"part-\d+-([0-9a-f-]{36})", " ".join(names_in(spark, folder)))))
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder within ``parent``. That folder alone is removed at exit."""
     system, own_folder = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")

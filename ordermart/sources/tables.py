@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.sources import files
@@ -14,6 +15,10 @@ from ordermart.sources import files
 _PUBLISHED = "_PUBLISHED"
 
 
+class UnfinishedTableError(RuntimeError):
+    """A table that is needed is missing, partly written, or out of step with the others."""
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A table stored as one Parquet folder, optionally in subfolders by integer columns."""
@@ -31,6 +36,12 @@ class ParquetTable:
         """Whether the last overwrite ran to its end."""
         return files.is_committed(self.spark, self.path)
 
+    def read_complete(self) -> DataFrame:
+        """Scan the table, or fail and name it if it is missing or partly written."""
+        if not self.is_complete():
+            raise UnfinishedTableError(f"The table {self.path} is missing or unfinished.")
+        return self.read()
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, partitions that ``rows`` lack included."""
         self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
@@ -39,9 +50,27 @@ class ParquetTable:
         """Add ``rows`` to the table."""
         self._writer(rows).save(mode="append")
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others' files alone."""
+    def overwrite_partitions(
+        self, rows: DataFrame, emptied: Collection[tuple[int, ...]] = ()
+    ) -> None:
+        """Replace the partitions that occur in ``rows``, and the ``emptied`` ones by no rows.
+
+        The files of all others are left alone.
+        """
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        stored = self.partitions() if emptied else {}
+        nothing = rows.select(self.schema.names).drop(*self.partition_by).limit(0)
+        for values in stored.keys() & emptied:
+            nothing.write.parquet(stored[values], "overwrite")
+
+    def partitions_of(self, rows: DataFrame) -> set[tuple[int, ...]]:
+        """The partitions in which ``rows`` would lie."""
+        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
+
+    def within(self, partitions: Collection[tuple[int, ...]]) -> Column:
+        """True for the rows of the given partitions. A scan reads only their folders."""
+        names = ["/".join(map(str, values)) for values in partitions]
+        return F.concat_ws("/", *self.partition_by).isin(names)
 
     def partitions(self) -> dict[tuple[int, ...], str]:
         """The partition folders on disk, by their values."""
@@ -74,7 +103,7 @@ class ParquetTable:
         if not self.is_complete():
             self._publish(self.spark.read.parquet(self._revision))
         revised = revision(self.read())
-        self._check_columns(revised)
+        require_columns(revised, self.schema, self.path)
         revised.write.parquet(self._revision, "overwrite")
         revised = self.spark.read.schema(revised.schema).parquet(self._revision)
         self._publish(revised)
@@ -89,15 +118,15 @@ class ParquetTable:
         files.write_note(self.spark, f"{self._revision}/{_PUBLISHED}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        self._check_columns(rows)
+        require_columns(rows, self.schema, self.path)
         writer = rows.selectExpr(self.schema.names).write.format("parquet")
         writer = writer.option("path", self.path)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
-    def _check_columns(self, rows: DataFrame) -> None:
-        found = {field.name: field.dataType for field in rows.schema}
-        unmet = [
-            field.simpleString() for field in self.schema if found.get(field.name) != field.dataType
-        ]
-        if unmet:
-            raise ValueError(f"The rows for {self.path} lack the columns {', '.join(unmet)}.")
+
+def require_columns(rows: DataFrame, schema: StructType, purpose: str) -> None:
+    """Fail unless ``rows`` have all the columns of ``schema``, with their types."""
+    found = {field.name: field.dataType for field in rows.schema}
+    unmet = [field.simpleString() for field in schema if found.get(field.name) != field.dataType]
+    if unmet:
+        raise ValueError(f"The rows for {purpose} lack the columns {', '.join(unmet)}.")

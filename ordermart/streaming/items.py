@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
+from ordermart.functions.dates import purchase_month
 from ordermart.functions.literals import sql_literal
 from ordermart.operators import cleaning, facts, prices
 from ordermart.operators.frames import no_rows, splittable_join, union_all
 from ordermart.plans.warehouse import Warehouse
 from ordermart.sources import files
+from ordermart.sources.batch_table import BatchTable
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import ParquetTable
-from ordermart.streaming.batch_table import BatchTable
 from ordermart.streaming.flow import BatchFlow
 
+Month = tuple[int, int]
+
 _POSITION = schemas.SOURCE_KEYS["order_items"]
 _DETAILS = [name for name in schemas.ORDER_ITEMS.names if name not in _POSITION]
 
@@ -38,8 +43,8 @@ _VERSION_TALLIES = schemas.schema(
     tally=schemas.LONG,
 )
 
-_STREAMED_FACT = schemas.schema(schemas.FACT_SALES, first_batch=schemas.INT)
-_FACT_FOLDERS = (*schemas.FACT_PARTITIONS, "first_batch")
+# A month of the fact is written anew, in full files, once so many batches have added to it.
+_APPENDS_PER_MONTH = 32
 
 
 class ItemFlow(BatchFlow):
@@ -51,7 +56,9 @@ class ItemFlow(BatchFlow):
 
     def __init__(self, spark: SparkSession, orders: DataFrame, root: str | None) -> None:
         super().__init__(spark, root)
-        self.items = BatchTable(spark, f"{self.root}/items", _KEPT_ITEMS, _per_position)
+        self.items = BatchTable(
+            spark, f"{self.root}/items", _KEPT_ITEMS, _per_position, cluster_by=("purchase_date",)
+        )
         self._orders = orders
 
     def changes(self, items: DataFrame) -> DataFrame:
@@ -59,7 +66,8 @@ class ItemFlow(BatchFlow):
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the batch's items that fill a new position or beat the kept row."""
-        incoming = self.staged(prices.dated_sales(_per_position(batch), self._orders), "incoming")
+        arrived = self.staged(_per_position(batch), "arrived")
+        incoming = self.staged(prices.dated_sales(arrived, self._orders), "incoming")
         first, last = incoming.agg(F.min("purchase_date"), F.max("purchase_date")).first()
         position = f"struct({', '.join(_POSITION)}) AS position"
         details = f"struct({', '.join(_DETAILS)})"
@@ -78,17 +86,26 @@ class ItemFlow(BatchFlow):
                 "*", "kept.product_id AS replaced_product_id", "kept.price AS replaced_price"
             )
         )
-        return self.items.commit(batch_id, admitted.sortWithinPartitions("purchase_date"))
+        return self.items.commit(batch_id, admitted)
 
 
 class PriceVersions(ItemFlow):
-    """Keeps the type 2 price history. A batch revises only the products that it sells."""
+    """Keeps the type 2 price history.
+
+    A batch revises only the products that it sells, from the version that was in force before its
+    earliest day. Both tables are clustered by date and product, so older rows are not read.
+    """
 
     def __init__(self, spark: SparkSession, orders: DataFrame, root: str | None = None) -> None:
         purchases = materialize(orders.select("order_id", "order_purchase_timestamp"), "purchases")
         super().__init__(spark, purchases, root)
-        self.prices = BatchTable(spark, f"{self.root}/prices", _PRICE_TALLIES, _net)
-        self.versions = BatchTable(spark, f"{self.root}/versions", _VERSION_TALLIES, _net)
+        by_day, by_end = ("price_date", "product_id"), ("dw_end_date", "product_id")
+        self.prices = BatchTable(
+            spark, f"{self.root}/prices", _PRICE_TALLIES, _net, cluster_by=by_day
+        )
+        self.versions = BatchTable(
+            spark, f"{self.root}/versions", _VERSION_TALLIES, _net, cluster_by=by_end
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sold_and_taken_back = self.admit(batch, batch_id).selectExpr(
@@ -97,14 +114,21 @@ class PriceVersions(ItemFlow):
                AS (product_id, price, tally)""",
         )
         moved = self.prices.commit(batch_id, _net(sold_and_taken_back.dropna()))
+        first_day = sql_literal(moved.agg(F.min("price_date")).first()[0] or date.max)
         touched = moved.select("product_id").distinct()
 
-        def of_touched(entries: DataFrame) -> DataFrame:
-            return splittable_join(entries, touched, "product_id", "semi")
+        def recent(entries: DataFrame, condition: str) -> DataFrame:
+            return _net(splittable_join(entries.where(condition), touched, "product_id", "semi"))
 
-        history = _net(of_touched(self.prices.entries(before=batch_id + 1))).drop("tally")
+        sold = recent(self.prices.entries(before=batch_id + 1), f"price_date >= {first_day}")
+        stored = recent(self.versions.entries(before=batch_id), f"dw_end_date >= {first_day} - 1")
+        carried_over = stored.where(f"dw_start_date < {first_day}").select(
+            "product_id",
+            F.col("dw_start_date").alias("price_date"),
+            F.col("product_price").cast(schemas.MONEY).alias("price"),
+        )
+        history = union_all([carried_over, sold.drop("tally")])
         fresh = prices.price_versions(history).withColumn("tally", F.lit(1))
-        stored = of_touched(self.versions.entries(before=batch_id))
         difference = _net(union_all([fresh, stored.withColumn("tally", -F.col("tally"))]))
         self.versions.commit(batch_id, difference)
 
@@ -113,48 +137,74 @@ class PriceVersions(ItemFlow):
 
 
 class FactLoad(ItemFlow):
-    """Loads items into a sales fact against the finished dimensions of a warehouse.
+    """Loads items into a warehouse's sales fact, against its finished dimensions.
 
-    The fact is a plain Parquet table in folders by year, month and the batch that first brought a
-    position. New items add folders, and a correction rewrites just the folder of its position.
+    The first batch replaces the fact. Later ones append to its months, but write a month anew from
+    the kept items if they correct one of its rows, if its files have become many, or if they had
+    begun to publish before a stop. Reports refuse the star while a batch is being published.
     """
 
     def __init__(self, warehouse: Warehouse, root: str | None = None) -> None:
         tables = warehouse.clean_tables()
         super().__init__(warehouse.spark, tables.purchases, root)
-        self.fact = ParquetTable(
-            self.spark, f"{self.root}/fact_sales", _STREAMED_FACT, _FACT_FOLDERS
-        )
-        self._headers = materialize(warehouse.order_headers(tables), "order-headers")
-        self._dim_product = warehouse.dim_product.read()
+        self._warehouse, self._fact = warehouse, warehouse.fact_sales
+        self._last_begun = f"{self.root}/last_begun_batch.txt"
+        headers = warehouse.order_headers(tables).withColumns(purchase_month("purchase_date"))
+        path = f"{self._work_folder}/headers"
+        by_month = ParquetTable(self.spark, path, headers.schema, schemas.FACT_PARTITIONS)
+        by_month.overwrite(headers.hint("rebalance", *schemas.FACT_PARTITIONS))
+        self._headers, self._dim_product = by_month.read(), warehouse.dim_product.read_complete()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        admitted = self.admit(batch, batch_id)
-        items = admitted.where(f"first_batch = {batch_id}")
-        corrections = admitted.where(f"first_batch < {batch_id}")
-        oldest = corrections.agg(F.min("first_batch")).first()[0]
-        if oldest is not None:
-            candidates = self.items.entries(before=batch_id + 1).where(f"first_batch >= {oldest}")
-            items = union_all([items, _per_position(_in_folders_of(candidates, corrections))])
-        product_keys = prices.keys_in_force(items, self._dim_product)
-        lines = facts.order_lines(items.drop("purchase_date"), self._headers)
-        rows = facts.fact_rows(lines, product_keys)
-        self.fact.overwrite_partitions(facts.keyed_by_load(rows, _FACT_FOLDERS, batch_id))
+        admitted = self.admit(batch, batch_id).withColumns(purchase_month("purchase_date"))
+        months = self._fact.partitions_of(admitted)
+        is_first_try = files.read_note(self.spark, self._last_begun) == str(batch_id - 1)
+        self._warehouse.begin_change()
+        files.write_note(self.spark, self._last_begun, str(batch_id))
+        if batch_id == 0:
+            self._fact.overwrite(self.fact_rows(admitted, months, 0))
+        else:
+            anew = self._to_rewrite(admitted, months, batch_id) if is_first_try else months
+            if months - anew:
+                self._fact.append(self.fact_rows(admitted, months - anew, 2 * batch_id))
+            if anew:
+                kept = self._kept_in(anew, batch_id)
+                self._fact.overwrite_partitions(self.fact_rows(kept, anew, 2 * batch_id + 1))
+        self._warehouse.finish_change()
+
+    def fact_rows(self, items: DataFrame, months: set[Month], load_number: int) -> DataFrame:
+        """The fact rows of the items in ``months``, from just their headers and products."""
+        items = items.where(self._fact.within(months))
+        sold = self.staged(items.select("product_id").distinct(), "sold")
+        versions = splittable_join(self._dim_product, sold, "product_id", "semi")
+        headers = self._headers.where(self._fact.within(months))
+        lines = facts.order_lines(items, headers.drop("purchase_date", *schemas.FACT_PARTITIONS))
+        rows = facts.fact_rows(lines, prices.keys_in_force(items, versions))
+        return facts.keyed_by_load(rows, load_number)
 
     def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.fact.path):
+        if not files.exists(self.spark, self._fact.path):
             return no_rows(self.spark, schemas.FACT_SALES)
-        return self.fact.read().select(schemas.FACT_SALES.names)
+        return self._fact.read()
 
+    def _to_rewrite(self, admitted: DataFrame, months: set[Month], batch_id: int) -> set[Month]:
+        corrected = self._fact.partitions_of(admitted.where(f"first_batch < {batch_id}"))
+        return corrected | {
+            month
+            for month, folder in self._fact.partitions().items()
+            if month in months and files.writes_into(self.spark, folder) >= _APPENDS_PER_MONTH
+        }
 
-def _per_position(items: DataFrame) -> DataFrame:
-    return cleaning.dedupe_by_key(items, _POSITION)
+    def _kept_in(self, months: set[Month], batch_id: int) -> DataFrame:
+        first, last = (sql_literal(date(*month, 1)) for month in (min(months), max(months)))
+        entries = self.items.entries(before=batch_id + 1)
+        entries = entries.where(f"purchase_date BETWEEN {first} AND last_day({last})")
+        dated = entries.withColumns(purchase_month("purchase_date"))
+        return self.staged(_per_position(dated.where(self._fact.within(months))), "kept")
 
 
-def _in_folders_of(items: DataFrame, others: DataFrame) -> DataFrame:
-    folder = "struct(first_batch, trunc(purchase_date, 'month') AS month) AS folder"
-    folders = others.selectExpr(folder).distinct()
-    return splittable_join(items.selectExpr("*", folder), folders, "folder", "semi").drop("folder")
+def _per_position(items: DataFrame) -> DataFrame:
+    return cleaning.dedupe_by_key(items, _POSITION)
 
 
 def _net(tallied: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from ordermart.delivery.experiments import Holdout
 from ordermart.delivery.forest import ForestSettings, LateDeliveryModel
 from ordermart.operators import merges
 from ordermart.plans.clean_tables import CleanTables
+from ordermart.sources.batch_table import BatchTable
 from ordermart.sources.scratch import materialize
-from ordermart.streaming.batch_table import BatchTable
 from ordermart.streaming.flow import BatchFlow, first_sightings
 
 REPORTING_DEADLINE = "INTERVAL 24 HOURS"

@@ -10,13 +10,17 @@ from ordermart.operators import cleaning, rfm
 from ordermart.operators.frames import splittable_join, union_all
 from ordermart.operators.rfm import PERSON
 from ordermart.plans.clean_tables import CleanTables
+from ordermart.sources.batch_table import BatchTable
 from ordermart.sources.scratch import materialize
-from ordermart.streaming.batch_table import BatchTable
 from ordermart.streaming.flow import BatchFlow, first_sightings
 
 _DATED_PAYMENTS = schemas.schema(
     schemas.ORDER_PAYMENTS, order_purchase_timestamp=schemas.WALL_CLOCK
 )
+_PAYMENT_ARRIVALS = schemas.schema(schemas.ORDER_PAYMENTS, batch_time=schemas.LONG)
+_PURCHASE_ARRIVALS = schemas.schema(
+    order_id=schemas.TEXT, order_purchase_timestamp=schemas.WALL_CLOCK, batch_time=schemas.LONG
+)
 _ACTIVITY = schemas.schema(
     customer_unique_id=schemas.TEXT,
     last_purchase=schemas.DATE,
@@ -47,20 +51,50 @@ class PaidOrders(BatchFlow):
 
     Either side may come first, by any margin. New rows are matched with the stored other side in
     batch joins, which unlike a stream-to-stream join can spread one order over many tasks.
+
+    The stream's state knows in which batches each order was seen, and both sides are stored by
+    batch and order. A batch therefore reads only the earlier ones that hold one of its orders.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        self.arrivals = BatchTable(spark, f"{self.root}/arrivals", _DATED_PAYMENTS)
+        self.payments, self.purchases = (
+            BatchTable(spark, f"{self.root}/{name}", schema, cluster_by=("batch_time", "order_id"))
+            for name, schema in (("payments", _PAYMENT_ARRIVALS), ("purchases", _PURCHASE_ARRIVALS))
+        )
         self.matches = BatchTable(spark, f"{self.root}/paid_orders", _DATED_PAYMENTS)
 
     def changes(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
-        return first_sightings(union_all([cleaning.PAYMENTS.valid(payments), _purchases(orders)]))
+        """The ``sightings`` of each ``arrival`` in a batch, and with a null one, of its order."""
+        purchases = orders.select("order_id", "order_purchase_timestamp").dropna()
+        marked = union_all([cleaning.PAYMENTS.valid(payments), purchases]).selectExpr(
+            "order_id",
+            f"explode(array(struct({', '.join(_DATED_PAYMENTS.names[1:])}), NULL)) AS arrival",
+            "unix_millis(current_timestamp()) AS batch_time",
+        )
+        sightings = F.collect_set("batch_time").alias("sightings")
+        return marked.groupBy("order_id", "arrival").agg(sightings)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.arrivals.commit(batch_id, batch)
-        old = self.arrivals.entries(before=batch_id)
-        matches = [_matched(new, union_all([old, new])), _matched(old, new)]
+        seen = self.staged(batch, "seen")
+        new = seen.where("size(sightings) = 1")
+        new = new.selectExpr("order_id", "arrival.*", "sightings[0] AS batch_time")
+        payments = self.payments.commit(batch_id, new.dropna(subset="payment_value"))
+        purchases = self.purchases.commit(batch_id, new.dropna(subset="order_purchase_timestamp"))
+
+        returning = seen.where("arrival IS NULL AND size(sightings) > 1")
+        batches = returning.select(F.explode("sightings")).distinct()
+        times = [time for (time,) in batches.collect()]
+
+        def earlier(side: BatchTable) -> DataFrame:
+            candidates = side.entries(before=batch_id).where(F.col("batch_time").isin(times))
+            return splittable_join(candidates, returning.select("order_id"), "order_id", "semi")
+
+        meetings = [
+            (payments, union_all([earlier(self.purchases), purchases])),
+            (earlier(self.payments), purchases),
+        ]
+        matches = [splittable_join(*sides, "order_id").drop("batch_time") for sides in meetings]
         self.matches.commit(batch_id, union_all(matches))
 
     def read(self) -> DataFrame:
@@ -100,15 +134,6 @@ class RunningRfm(BatchFlow):
         return rfm.metrics_as_of(self.activity.read(), anchor)
 
 
-def _purchases(rows: DataFrame) -> DataFrame:
-    return rows.select("order_id", "order_purchase_timestamp").dropna()
-
-
-def _matched(payments_among: DataFrame, purchases_among: DataFrame) -> DataFrame:
-    payments = payments_among.where("payment_value IS NOT NULL").drop("order_purchase_timestamp")
-    return splittable_join(payments, _purchases(purchases_among), "order_id")
-
-
 def _per_person(activity: DataFrame) -> DataFrame:
     return activity.groupBy(PERSON).agg(
         F.max("last_purchase").alias("last_purchase"),

@@ -45,18 +45,25 @@ def test_an_update_without_news_leaves_the_totals_of_the_refresh(result_of, odd_
     where = [str(tmp_path), "--parquet", odd_shop, "--database", "from_the_shell"]
     totals = bag(stated("refresh_warehouse", odd_shop))
     assert bag(result_of("refresh", *where)) == totals
-    assert bag(result_of("update", *where, "--since", "2018-06-16")) == totals
+    assert bag(result_of("update", *where)) == totals
 
 
 def test_reports_and_sql_read_the_stored_star(result_of, odd_warehouse, odd_shop):
     root = odd_warehouse.root
     assert bag(result_of("reports", root)) == bag(stated("run_report_suite", odd_shop))
     assert bag(result_of("dashboard", root)) == bag(stated("refresh_dashboard", odd_shop))
-    by_state = [row[1:] for row in stated("sliced_kpis", odd_shop) if row[0] == "state"]
+    by_state = [row[1:] for row in stated("sliced_dashboard", odd_shop) if row[0] == "state"]
     assert bag(result_of("dashboard", root, "--state", "VK", "ZU")) == bag(by_state)
     assert result_of("sql", root, "SELECT count(*) AS days FROM dim_date").first().days == 1096
 
 
+def test_one_report_one_stage_and_a_comparison(result_of, odd_warehouse, odd_shop):
+    root = odd_warehouse.root
+    assert bag(result_of("report", root, "top_states")) == bag(stated("top_states", odd_shop))
+    assert dict(result_of("stage", root, "register").collect())["dim_date"] == 1096
+    assert result_of("diff", root, root).collect() == []
+
+
 def test_the_check_fails_only_on_a_broken_star(spark, own_warehouse):
     assert main(["check", own_warehouse.root], spark) == 0
     own_warehouse.dim_customer.revise(lambda people: people.where("cust_key > 10"))

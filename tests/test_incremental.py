@@ -3,10 +3,13 @@
 import pytest
 
 from ordermart import schemas
+from ordermart.jobs import cleaning, reporting
 from ordermart.operators.integrity import ADVISORY_CHECKS
 from ordermart.plans import incremental
 from ordermart.plans.refresh import refresh
-from ordermart.plans.warehouse import Warehouse
+from ordermart.plans.warehouse import UnfinishedStarError, Warehouse
+from ordermart.reports.comparison import changed_orders
+from ordermart.sources.tables import ParquetTable, UnfinishedTableError
 from tests.support.compare import bag, file_states
 from tests.support.shop import (
     OPEN_END,
@@ -20,6 +23,7 @@ from tests.support.shop import (
     payment,
     source_of,
     update,
+    write_shop,
 )
 
 
@@ -47,6 +51,7 @@ def test_a_late_sale_splits_a_version_and_merging_it_again_changes_nothing(spark
     versions = {(1, 1, 9, "updated"), (2, 10, 19, "inserted"), (3, 20, OPEN_END.day, "inserted")}
     assert merged(warehouse, (10, 12)) == versions
     assert merged(warehouse, (10, 12)) == {(*version[:3], "unchanged") for version in versions}
+    assert warehouse.price_history.read().count() == 3
 
 
 def test_the_key_of_a_removed_version_is_never_used_again(spark, warehouse):
@@ -89,8 +94,54 @@ def test_an_older_update_in_a_later_load_replaces_nothing(spark, warehouse):
         ],
     ]
     for load in loads:
-        incremental.apply_order_updates(warehouse, frame(spark, schemas.ORDER_UPDATES, load))
-    assert bag(warehouse.clean["orders"].read()) == bag([order("o1"), order("o2", status="b")])
+        warehouse.apply_order_updates(frame(spark, schemas.ORDER_UPDATES, load))
+    assert bag(warehouse.clean_tables().orders) == bag([order("o1"), order("o2", status="b")])
+
+
+def feed(spark, *updates):
+    return frame(spark, schemas.ORDER_UPDATES, updates)
+
+
+def test_change_types_are_the_same_for_one_load_and_for_two(spark, tmp_path):
+    orders = [order("back"), order("changed"), order("same")]
+    first = [order("new"), order("back", status="lost"), order("changed", status="lost")]
+    updates = [update(n, "2017-01-05", row) for n, row in enumerate([*first, order("back")])]
+    for name, load in {"a": updates[:3], "b": updates[3:]}.items():
+        shop = write_shop(tmp_path / name, raw_orders=orders, raw_order_updates=load)
+        in_two = cleaning.upsert_orders(spark, shop, root=str(tmp_path / "root")).collect()
+    shop = write_shop(tmp_path / "whole", raw_orders=orders, raw_order_updates=updates)
+    assert bag(in_two) == bag(cleaning.upsert_orders(spark, shop))
+    changes = [row.change_type for row in sorted(in_two)]
+    assert changes == ["unchanged", "updated", "inserted", "unchanged"]
+
+
+def test_a_small_feed_rewrites_only_the_months_that_its_orders_leave_or_enter(spark, warehouse):
+    orders = [order(f"o{month}", bought=f"2017-0{month}-01") for month in (1, 2, 3)]
+    warehouse.write_clean_zone(source_of(spark, orders=orders), ["orders"])
+    warehouse.apply_order_updates(feed(spark))
+    january = file_states(warehouse.order_changes.current.partitions()[2017, 1])
+    moved = order("o2", bought="2017-03-09")
+    warehouse.apply_order_updates(feed(spark, update(1, "2017-04-01", moved)))
+    assert bag(warehouse.clean_tables().orders) == bag([orders[0], moved, orders[2]])
+    assert january.items() <= file_states(warehouse.root).items()
+
+
+def crash(*arguments, **options):
+    raise OSError("The machine is gone.")
+
+
+def test_a_feed_that_was_logged_but_not_applied_is_finished_by_the_next(
+    spark, warehouse, monkeypatch
+):
+    warehouse.write_clean_zone(source_of(spark, orders=[order("o1")]), ["orders"])
+    warehouse.apply_order_updates(feed(spark))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ParquetTable, "overwrite_partitions", crash)
+        warehouse.apply_order_updates(feed(spark, update(1, "2017-04-01", order("o2"))))
+    with pytest.raises(UnfinishedTableError, match="current_orders"):
+        warehouse.clean_tables()
+    warehouse.apply_order_updates(feed(spark))
+    assert bag(warehouse.clean_tables().orders) == bag([order("o1"), order("o2")])
 
 
 def test_a_reload_leaves_the_files_of_earlier_months_alone(own_warehouse):
@@ -121,12 +172,63 @@ def test_an_update_adds_people_prices_and_months_under_the_old_keys(spark, wareh
     }
     refresh(warehouse, source_of(spark, **{name: rows[:1] for name, rows in tables.items()}))
     january = file_states(warehouse.fact_sales.path)
-    feed = [update(1, "2017-02-06", order("o2", "c2", "2017-02-05", "shipped"))]
-    feed = frame(spark, schemas.ORDER_UPDATES, feed)
-    incremental.update(warehouse, source_of(spark, **tables), day("2017-02-20"), feed)
+    shipped = feed(spark, update(1, "2017-02-06", order("o2", "c2", "2017-02-05", "shipped")))
+    incremental.update(warehouse, source_of(spark, **tables), shipped)
 
     rows = warehouse.fact_sales.read().select("order_id", "cust_key", "product_key", "order_status")
     assert bag(rows) == bag([("o1", 1, 1, "delivered"), ("o2", 2, 2, "shipped")])
     assert january.items() <= file_states(warehouse.fact_sales.path).items()
     failed = {check.check_name for check in warehouse.check().collect() if check.rows_failed}
     assert failed <= set(ADVISORY_CHECKS)
+
+
+def one_order_each(spark, **months):
+    """A shop in which each named person buys a product of their own in the given month."""
+    return source_of(
+        spark,
+        customers=[account(name, name) for name in months],
+        orders=[order(name, name, f"2017-0{month}-01") for name, month in months.items()],
+        order_items=[item(name, product_id=name) for name in months],
+        order_payments=[payment(name, 10) for name in months],
+    )
+
+
+def test_updates_drop_months_never_reuse_keys_and_remember_newer_changes(spark, warehouse):
+    refresh(warehouse, one_order_each(spark, ann=1, zoe=2))
+    canceled = update(2, "2017-02-28", order("zoe", "zoe", "2017-02-01", "canceled"))
+    incremental.update(warehouse, one_order_each(spark, ann=1), feed(spark, canceled))
+    older = update(3, "2017-02-20", order("zoe", "zoe", "2017-02-01", "shipped"))
+    incremental.update(warehouse, one_order_each(spark, ann=1, zoe=2, kim=3), feed(spark, older))
+    rows = warehouse.register().sql("SELECT order_id, cust_key, product_key FROM fact_sales")
+    assert bag(rows) == bag([("ann", 1, 1), ("kim", 3, 3)])
+    assert {row.cust_key for row in warehouse.dim_customer.read().collect()} == {1, 3}
+    assert {row.product_key for row in warehouse.dim_product.read().collect()} == {1, 3, 4}
+
+
+def test_a_refused_update_changes_nothing(spark, own_warehouse):
+    before = file_states(own_warehouse.root)
+    whole = own_warehouse.clean_tables().table
+    for source, updates in [
+        (source_of(spark, orders=[order("o1")]), None),
+        (lambda name: whole(name).drop("price"), None),
+        (whole, feed(spark).drop("changed_at")),
+    ]:
+        with pytest.raises(ValueError, match="has no|lack the columns"):
+            incremental.update(own_warehouse, source, updates)
+    assert file_states(own_warehouse.root) == before
+    own_warehouse.require_star()
+
+
+def test_reports_refuse_a_crashed_update_until_a_rerun_finishes_it(spark, warehouse, monkeypatch):
+    refresh(warehouse, one_order_each(spark, zoe=1))
+    source = one_order_each(spark, zoe=2, ann=3)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ParquetTable, "overwrite_partitions", crash)
+        incremental.update(warehouse, source)
+    with pytest.raises(UnfinishedStarError):
+        reporting.top_categories(spark, "no source", root=warehouse.root)
+    incremental.update(warehouse, source)
+    rebuilt = Warehouse(spark)
+    refresh(rebuilt, source)
+    assert bag(rebuilt.dim_customer.read()) != bag(warehouse.dim_customer.read())
+    assert changed_orders(warehouse, rebuilt).collect() == []

@@ -6,11 +6,18 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ordermart.delivery.features import order_master
 from ordermart.jobs.registry import JOBS
 from ordermart.operators import facts
 from ordermart.operators.frames import splittable_join
-from ordermart.reports.dashboard import Slice, slice_sales
+from ordermart.plans import incremental
+from ordermart.reports.dashboard import Slice
 from ordermart.reports.suite import report_suite
+from ordermart.sources.batch_table import BatchTable
+from ordermart.sources.operational import stream_input
+from ordermart.streaming.items import FactLoad, PriceVersions
+from ordermart.streaming.payments import PaidOrders
+from tests.support.shop import add_file, clean_tables, day, item, order, payment
 
 ROWS = 120_000
 
@@ -120,9 +127,11 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_needs(cluster, small
     assert not re.search("raw_products|customer_city|seller_id|freight|order_approved_at", plan)
 
 
-def test_a_slice_reads_only_the_folders_of_its_months(odd_warehouse, plan_of):
-    tables = odd_warehouse.fact_sales.read(), odd_warehouse.dim_customer.read()
-    plan = plan_of(slice_sales(*tables, Slice(years=[2018], months=[6, 7], states=["VK"])))
+@pytest.mark.parametrize("job", ["sliced_kpis", "sliced_dashboard"])
+def test_a_slice_reads_only_the_folders_of_its_months(spark, odd_warehouse, plan_of, job):
+    slices = {"summer": Slice(years=[2018], months=[6, 7], states=["VK"])}
+    plan = plan_of(JOBS[job](spark, "no source", root=odd_warehouse.root, slices=slices))
+    assert plan.count("fact_sales]") == len(re.findall(r"PartitionFilters: .* = 2018", plan))
     assert re.search(r"PartitionFilters: .*order_year.* = 2018.*order_month.* IN \(6,7\)", plan)
 
 
@@ -130,3 +139,61 @@ def test_the_report_suite_reduces_the_fact_to_its_orders_once(odd_warehouse, pla
     reports = report_suite(odd_warehouse.register(), odd_warehouse.clean_tables().purchases)
     reports.collect()
     assert re.search(r"ReusedExchange.*\nOutput \[4\]: \[order_id", plan_of(reports))
+
+
+def test_the_updates_of_a_hot_order_get_their_totals_in_many_tasks(cluster):
+    updates = skewed(cluster).selectExpr("STRING(key) AS order_id", "payload AS customer_id")
+    logistics = updates.groupBy("order_id").agg(F.count("*").alias("total_freight"))
+    nobody = cluster.sql("SELECT '' AS customer_id, '' AS customer_state WHERE false")
+    joined = order_master(updates, nobody, logistics).groupBy(F.spark_partition_id())
+    sizes = [row[1] for row in joined.agg(F.count("total_freight"), F.max("customer_id")).collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 10
+
+
+def test_a_reload_reads_only_the_items_of_its_months(own_warehouse, plan_of):
+    lines = incremental.recent_lines(own_warehouse, own_warehouse.clean_tables(), day("2018-06-16"))
+    plan = plan_of(lines)
+    assert re.search(r"monthly_sales\]\nPartitionFilters: .* >= 201806", plan)
+    assert "order_items" not in plan
+
+
+def test_a_streamed_batch_meets_only_its_own_months_and_products(own_warehouse, plan_of):
+    rows = FactLoad(own_warehouse).fact_rows(own_warehouse.monthly_sales(), {(2018, 6)}, 1)
+    plan = plan_of(rows)
+    assert re.search(r"headers\]\nPartitionFilters: .*2018/6", plan)
+    assert re.search(r"Window \(.*LeftSemi", plan.partition("\n\n")[0], re.DOTALL)
+
+
+@pytest.fixture
+def committed_plans(monkeypatch, plan_of):
+    """The plan of the rows that each batch table was last given, by the table's name."""
+    plans, commit = {}, BatchTable.commit
+
+    def note_and_commit(table, batch_id, rows):
+        plans[table.path.rpartition("/")[2]] = plan_of(rows)
+        return commit(table, batch_id, rows)
+
+    monkeypatch.setattr(BatchTable, "commit", note_and_commit)
+    return plans
+
+
+def test_a_price_batch_skips_the_days_before_its_own(spark, tmp_path, committed_plans):
+    orders = [order("o1", bought="2017-01-01"), order("o2", bought="2017-03-05")]
+    flow = PriceVersions(spark, clean_tables(spark, orders=orders).purchases)
+    for order_id, price in (("o1", 10), ("o2", 12)):
+        add_file(tmp_path, "raw_order_items", [item(order_id, price=price)])
+        flow.catch_up(stream_input(spark, str(tmp_path), "raw_order_items"))
+    assert "GreaterThanOrEqual(price_date,2017-03-05)" in committed_plans["versions"]
+    assert "GreaterThanOrEqual(dw_end_date,2017-03-04)" in committed_plans["versions"]
+    assert sorted(row.dw_end_date for row in flow.read().collect())[0] == day("2017-03-04")
+
+
+def test_a_batch_of_new_orders_reads_no_earlier_arrivals(spark, tmp_path, committed_plans):
+    flow = PaidOrders(spark)
+    for order_id in ("o1", "o2"):
+        tables = {"raw_orders": order(order_id), "raw_order_payments": payment(order_id, 5)}
+        for name, row in tables.items():
+            add_file(tmp_path, name, [row])
+        flow.catch_up(*(stream_input(spark, str(tmp_path), name) for name in tables))
+    assert set(re.findall(r"batch=\d+", committed_plans["paid_orders"])) == {"batch=1"}
+    assert flow.read().count() == 2

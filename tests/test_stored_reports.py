@@ -2,29 +2,38 @@
 
 import pytest
 
+from ordermart.jobs import reporting
+from ordermart.jobs.registry import JOBS
 from ordermart.jobs.reporting import SAVED_SLICES, run_report_suite
-from ordermart.reports import analyses, dashboard, standard
+from ordermart.reports import dashboard
 from ordermart.reports.dashboard import Slice
 from ordermart.reports.views import StoredSales
-from tests.support.compare import bag, stated
+from tests.support.compare import bag, file_states, stated
 from tests.support.shop import account, item, order, payment, product, write_shop
 
 REPORTS = [
-    standard.headline_counts,
-    standard.top_states,
-    standard.customers_by_state,
-    standard.quarterly_orders,
-    standard.top_categories,
-    standard.busiest_hours,
-    standard.status_breakdown,
-    dashboard.dashboard_kpis,
-    dashboard.avg_price_by_category,
-    dashboard.segment_share,
-    dashboard.quarterly_revenue,
-    dashboard.slicer_cube,
-    analyses.daily_revenue_trend,
-    analyses.category_price_trend,
-    analyses.segment_top_categories,
+    "headline_counts",
+    "top_states",
+    "customers_by_state",
+    "quarterly_orders",
+    "top_categories",
+    "busiest_hours",
+    "status_breakdown",
+    "dashboard_kpis",
+    "avg_price_by_category",
+    "segment_share",
+    "quarterly_revenue",
+    "slicer_cube",
+    "daily_revenue_trend",
+    "category_price_trend",
+    "segment_top_categories",
+    "payment_mix",
+    "bought_together",
+    "run_report_suite",
+    "refresh_dashboard",
+    "sliced_dashboard",
+    "star_integrity",
+    "register_warehouse",
 ]
 
 
@@ -34,8 +43,19 @@ def sales(odd_warehouse):
 
 
 @pytest.mark.parametrize("report", REPORTS)
-def test_report_matches_its_sql(sales, odd_shop, report):
-    assert bag(report(sales)) == bag(stated(report.__name__, odd_shop))
+def test_report_matches_its_sql_and_changes_no_table(spark, odd_warehouse, odd_shop, report):
+    before = file_states(odd_warehouse.root)
+    assert bag(JOBS[report](spark, "no source", root=odd_warehouse.root)) == bag(
+        stated(report, odd_shop)
+    )
+    assert file_states(odd_warehouse.root) == before
+
+
+def test_a_single_report_reads_only_its_own_tables(spark, odd_warehouse):
+    rows = reporting.report_stored_star(
+        spark, "no source", root=odd_warehouse.root, reports=["top_states"]
+    )
+    assert {file.split("/")[-2] for file in rows.inputFiles()} == {"dim_customer"}
 
 
 def test_slices_match_their_sql(sales, odd_shop):
@@ -50,13 +70,12 @@ def test_an_unset_slicer_passes_everything_and_an_empty_one_nothing(sales, odd_s
     assert figures["none"] == (0, 0, 0, None, None, None)
 
 
-def test_a_slice_of_the_fact_keeps_whole_rows(odd_warehouse, odd_shop):
-    chosen = Slice(years=[2018], states=["VK", ""])
-    fact = odd_warehouse.fact_sales.read()
-    rows = dashboard.slice_sales(fact, odd_warehouse.dim_customer.read(), chosen)
-    within = "count(*) FILTER (order_year = 2018 AND customer_state IN ('VK', ''))"
-    assert [(rows.count(),)] == stated("fact_lines", odd_shop, within)
-    assert bag(rows) <= bag(fact)
+def test_a_slice_tells_an_empty_state_from_a_missing_one(sales, odd_shop):
+    rows = dashboard.sliced_dashboard(sales, {"it's": Slice(years=[2018], states=["VK", ""])})
+    within = "count(DISTINCT cust_key) FILTER (order_year = 2018 AND customer_state = '{}')"
+    [people] = stated("fact_lines", odd_shop, ", ".join(map(within.format, ["VK", ""])))
+    by_state = rows.where("visual = 'customers_by_state'").select("label", "figure")
+    assert dict(by_state.collect()) == dict(zip(["VK", ""], people))
 
 
 def test_ties_in_the_suite_go_to_the_earlier_hour_and_the_smaller_label(spark, tmp_path):

@@ -6,9 +6,12 @@ from pyspark.errors import StreamingQueryException
 from ordermart import schemas
 from ordermart.delivery import features
 from ordermart.delivery.forest import ForestSettings
+from ordermart.jobs import reporting, star
+from ordermart.sources import files
+from ordermart.sources.batch_table import BatchTable
 from ordermart.sources.csv_files import parse_lines
 from ordermart.sources.operational import read_input, stream_input
-from ordermart.streaming.batch_table import BatchTable
+from ordermart.streaming import items
 from ordermart.streaming.items import FactLoad, PriceVersions
 from ordermart.streaming.landing import SourceLanding
 from ordermart.streaming.order_feed import CurrentOrders, LateRisk, StatusCounts
@@ -96,10 +99,34 @@ def test_a_corrected_item_takes_back_its_price_even_on_a_placeholder_date(spark,
     assert bag(flow.read()) == bag([("p1", 10, day("0001-01-01"), OPEN_END)])
 
 
-def test_the_streamed_fact_equals_the_built_one(root, run_roughly, odd_warehouse):
-    fact = run_roughly(lambda: FactLoad(odd_warehouse, root), "raw_order_items").read()
+def test_the_streamed_fact_is_the_warehouses_own(
+    spark, root, run_roughly, own_warehouse, odd_warehouse, odd_shop
+):
+    run_roughly(lambda: FactLoad(own_warehouse, root), "raw_order_items")
+    fact = spark.read.parquet(own_warehouse.fact_sales.path)
+    assert fact.columns == schemas.FACT_SALES.names
     assert bag(fact.drop("sales_key")) == bag(odd_warehouse.fact_sales.read().drop("sales_key"))
     assert fact.select("sales_key").distinct().count() == fact.count()
+    for job in (star.star_integrity, star.register_warehouse, reporting.top_categories):
+        found = job(spark, "no source", root=own_warehouse.root)
+        assert bag(found) == bag(stated(job.__name__, odd_shop))
+
+
+def test_new_items_are_appended_to_their_month_until_it_is_compacted(
+    spark, root, tmp_path, own_warehouse, odd_shop, monkeypatch
+):
+    monkeypatch.setattr(items, "_APPENDS_PER_MONTH", 2)
+    order_id, product_id, *month = min(
+        stated("fact_lines", odd_shop, "order_id, product_id, order_year, order_month")
+    )
+    flow, writes = FactLoad(own_warehouse, root), []
+    for position in (1, 2, 3):
+        add_file(tmp_path, "raw_order_items", [item(order_id, position, product_id, position)])
+        flow.catch_up(stream_input(spark, str(tmp_path), "raw_order_items"))
+        writes.append(files.writes_into(spark, own_warehouse.fact_sales.partitions()[*month]))
+    assert writes == [1, 2, 1]
+    copies = bag(flow.read().select("price"))
+    assert copies == dict.fromkeys([(1,), (2,), (3,)], copies[(1,)])
 
 
 def test_one_saved_model_scores_each_update_once(spark, root, run_roughly, odd_warehouse, odd_shop):
