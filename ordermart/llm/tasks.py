@@ -7,6 +7,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -34,7 +35,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/{package.name}-modules.zip"
+        path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid4().hex}.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)

@@ -30,7 +30,8 @@ def turns(spark, rows):
 
 
 def test_constants_are_folded_and_dead_branches_dropped():
-    body = "{{ bos + '[' }}{% if 1 + 1 == 3 %}a{% elif loud %}{{ 'b' | upper }}{% endif %}]{{ message.role }}"
+    branches = "{% if 1 + 1 == 3 %}a{% elif loud %}{{ 'b' | upper }}{% endif %}"
+    body = "{{ bos + '[' }}" + branches + "]{{ message.role }}"
     _, tree, _ = parse(LOOP.replace("BODY", body), {"bos": "<s>", "loud": True})
     assert fold(tree) == Block((Constant("<s>[B]"), Variable("message.role")))
 
@@ -40,10 +41,8 @@ def test_constants_are_folded_and_dead_branches_dropped():
     [
         ("{{ message['content'] | trim | length }}", "2"),
         ("{{ 'odd' if loop.index % 2 else 'even' }}", "odd"),
-        (
-            "{% if message.role in ['user', 'tool'] and not loop.index > 3 %}y{% else %}n{% endif %}",
-            "y",
-        ),
+        ("{% if message.role in ['user', 'tool'] and not loop.index > 3 %}y{% endif %}", "y"),
+        ("{% if loop.index == 1 %}a{% elif loop.index == 2 %}b{% else %}c{% endif %}", "c"),
         ("{{ '' or '' or message.role }}", "user"),
         ("a \n {{- '}}' -}} \n b", "a}}b"),
     ],

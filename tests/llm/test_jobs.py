@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from ordermart.llm import jobs, statements
+from ordermart.llm.__main__ import main
 from tests.llm.corpus import documents, library_tokenizer, odd_rows, pack, prose, query
 from tests.llm.test_simhash import plain_fingerprint, with_components
 from tests.support.compare import bag
@@ -178,3 +179,8 @@ def test_empty_tables_give_empty_results(spark, sample_shop, tmp_path):
     assert not jobs.audit_chat_format(
         jobs.read_table(spark, str(tmp_path), "conversations")
     ).collect()
+
+
+def test_the_command_line_writes_a_jobs_result(spark, results, sample_shop, tmp_path):
+    main(["report_licenses", sample_shop, str(tmp_path / "report")], spark)
+    assert bag(spark.read.parquet(str(tmp_path / "report"))) == bag(results(jobs.report_licenses))
