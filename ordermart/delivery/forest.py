@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -92,7 +92,7 @@ class LateDeliveryModel:
         if not examples:
             raise ValueError("There are no orders to learn from.")
         encoding = encoding or fit_state_encoding(train)
-        learner = RandomForestClassifier(
+        learner = _Learner(
             labelCol=LABEL,
             numTrees=settings.trees,
             maxDepth=settings.depth,
@@ -149,6 +149,19 @@ class LateDeliveryModel:
         return ranked.select("feature", "importance", "place")
 
 
+class _Forest(RandomForestClassificationModel):
+    """A forest that wraps its trees only when asked. PySpark's takes seconds to do so at once."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _Learner(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)
+
+
 def _encoded(rows: DataFrame, encoding: StringIndexerModel) -> DataFrame:
     """Add ``features``. Without its metadata the state's index is a number like the others."""
     indexed = encoding.transform(rows).withMetadata("state_index", {})

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.delivery import evaluation, experiments, features, forest, sampling, tuning
+from ordermart.delivery import evaluation, experiments, features, forest, sampling
 from ordermart.delivery.forest import ForestSettings, LateDeliveryModel
 from ordermart.jobs import late_delivery, streams
 from ordermart.plans.clean_tables import CleanTables
