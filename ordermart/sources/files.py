@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +60,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return own_folder.toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create such a folder for the length of a block, and remove it when the block ends."""
+    own_folder = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield own_folder
+    finally:
+        system, location = _locate(spark, own_folder)
+        system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file."""
     write_bytes(spark, path, text.encode())

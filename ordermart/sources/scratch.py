@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.sources import files
 
+# A thread's local property, which the threads that it starts for concurrent steps inherit.
+_SCOPE = "ordermart.scratch.folder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -25,8 +30,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in shared storage that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"ordermart-{label}")
+    """A new, empty folder in shared storage that lasts until its scope or the application ends."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark)
+    return files.make_temporary_folder(spark, parent, f"ordermart-{label}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders of the jobs in a block when it ends, for long-lived sessions.
+
+    Results may read those folders, so write or collect them within the block.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with files.temporary_folder(spark, shared_folder(spark), "ordermart-scope") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

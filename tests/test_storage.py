@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ordermart.schemas import INT, schema
+from ordermart.session import run_concurrently
 from ordermart.sources.catalog import CatalogDatabase
-from ordermart.sources.scratch import materialize, shared_folder
+from ordermart.sources.files import exists
+from ordermart.sources.scratch import materialize, scratch_scope, shared_folder
 from ordermart.sources.tables import ParquetTable
 from tests.support.compare import bag, file_states
 from tests.support.shop import frame
@@ -60,6 +62,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    before = materialize(spark.range(3), "numbers")
+    with scratch_scope(spark):
+        [within] = run_concurrently(spark, lambda: materialize(before, "copy"))
+        assert within.count() == 3
+    after = materialize(before, "copy")
+    assert not any(exists(spark, file) for file in within.inputFiles())
+    assert not any("scope" in file for file in after.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
