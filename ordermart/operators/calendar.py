@@ -26,13 +26,15 @@ class Period(NamedTuple):
 # The years that reports by day or quarter cover unless told otherwise.
 REPORTING_PERIOD = Period.of_years(2016, 2018)
 
+_DAYS_PER_TASK = 100_000
+
 
 def date_spine(spark: SparkSession, period: Period) -> DataFrame:
     """One ``full_date`` per day of the period."""
     length = (period.last_day - period.first_day).days + 1
     if length < 1:
         raise ValueError(f"The period starts on {period.first_day}, after its last day.")
-    offsets = spark.range(0, length, numPartitions=1)
+    offsets = spark.range(0, length, numPartitions=length // _DAYS_PER_TASK + 1)
     return offsets.selectExpr(f"DATE '{period.first_day}' + CAST(id AS INT) AS full_date")
 
 

@@ -12,7 +12,7 @@ from ordermart.functions.dates import purchase_month
 from ordermart.functions.literals import sql_literal
 from ordermart.operators import cleaning, facts, prices
 from ordermart.operators.frames import no_rows, splittable_join, union_all
-from ordermart.plans.warehouse import Warehouse
+from ordermart.plans.warehouse import UnfinishedStarError, Warehouse
 from ordermart.sources import files
 from ordermart.sources.batch_table import BatchTable
 from ordermart.sources.scratch import materialize
@@ -156,6 +156,8 @@ class FactLoad(ItemFlow):
         self._headers, self._dim_product = by_month.read(), warehouse.dim_product.read_complete()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id and not self._warehouse.keys_agree():
+            raise UnfinishedStarError(f"The dimensions of {self._fact.path} were numbered anew.")
         admitted = self.admit(batch, batch_id).withColumns(purchase_month("purchase_date"))
         months = self._fact.partitions_of(admitted)
         is_first_try = files.read_note(self.spark, self._last_begun) == str(batch_id - 1)
