@@ -24,6 +24,35 @@ def into_tiles(rows: DataFrame, key: str, members: Sequence[str], size: int) ->
     return tiles.agg(F.collect_list(F.struct(*members)).alias("members")).drop("tile")
 
 
+def meet_in_tiles(
+    left: DataFrame, right: DataFrame, key: str, members: Sequence[str], size: int
+) -> DataFrame:
+    """An equality join in one shuffle, as rows of a ``left`` and a ``right`` tile with one key.
+
+    Every two rows with equal keys meet in exactly one pair of tiles, formed as by ``into_tiles``.
+    """
+    sides = left.withColumn("is_left", F.lit(True)).unionByName(
+        right.withColumn("is_left", F.lit(False))
+    )
+    needed = sides.groupBy(key).agg(
+        F.ceil(F.count_if("is_left") / size).alias("lefts"),
+        F.ceil(F.count_if(~F.col("is_left")) / size).alias("rights"),
+    )
+    crowded = materialize(needed.where("lefts > 1 OR rights > 1").hint("rebalance"), "crowded")
+    rows = splittable_join(sides, crowded, key, "left").fillna(1, ["lefts", "rights"])
+    dealt = rows.where("lefts > 0 AND rights > 0").selectExpr(
+        "*",
+        f"pmod(xxhash64({members[0]}), if(is_left, lefts, rights)) AS own_tile",
+        "explode(sequence(0, if(is_left, rights, lefts) - 1)) AS other_tile",
+    )
+    meeting = F.expr("if(is_left, own_tile * rights + other_tile, other_tile * rights + own_tile)")
+    tiles = dealt.groupBy(key, meeting).agg(
+        F.collect_list(F.when(F.col("is_left"), F.struct(*members))).alias("left"),
+        F.collect_list(F.when(~F.col("is_left"), F.struct(*members))).alias("right"),
+    )
+    return tiles.where((F.size("left") > 0) & (F.size("right") > 0)).select("left", "right")
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for all linked nodes but roots.
 

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.cross_polytope import CrossPolytopeTables
-from ordermart.llm.groups import into_tiles
+from ordermart.llm.groups import meet_in_tiles
 from ordermart.llm.tasks import Batches, Columns, map_batches
 from ordermart.llm.texts import bounds_of
-from ordermart.operators.frames import splittable_join
+from ordermart.operators.frames import union_all
 from ordermart.sources.scratch import materialize
 
 _PAIRS = "query_id long, vec_id long, score double"
@@ -55,30 +55,28 @@ def nearest_neighbours(
     and ties go to the smaller id. A query whose cells hold too few candidates probes further, so it
     has fewer than ``count`` results only if there are no more vectors.
     """
-    vectors, queries = (materialize(_usable(rows), "vectors") for rows in (vectors, queries))
+    vectors = materialize(_findable(vectors, count), "vectors")
+    queries = materialize(_usable(queries).distinct(), "queries")
     size, dimensions = vectors.count(), _dimensions(vectors, queries)
     bits = max(1, (size // search.cell_rows).bit_length())
     index = CrossPolytopeTables(dimensions, search.tables, bits, search.seed)
-    indexed = _tiles(vectors, index, 1, search.tile_size)
+    indexed = _in_cells(vectors, index, 1)
 
     def rerank(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            yield _rerank(batch["askers"], batch["members"], dimensions, count)
+            yield _rerank(batch["left"], batch["right"], dimensions, count)
 
     settled, probes = [], _fit_probes(vectors, queries, index, count, search)
     while True:
-        asking = _tiles(queries, index, probes, search.tile_size).toDF("cell", "askers")
-        meetings = splittable_join(asking, indexed, "cell").select("askers", "members")
+        asking = _in_cells(queries, index, probes)
+        meetings = meet_in_tiles(asking, indexed, "cell", vectors.columns, search.tile_size)
         found = materialize(_ranked(map_batches(meetings, rerank, _PAIRS), count), "neighbours")
         served = found.where(F.col("rank") == count).select("query_id")
         queries = queries.join(served.toDF("vec_id"), "vec_id", "left_anti")
         if probes >= 2**bits or queries.count() == 0:
-            break
+            return union_all([found, *settled])
         settled.append(found.join(served, "query_id", "left_semi"))
         probes *= 8
-    for earlier in settled:
-        found = found.unionByName(earlier)
-    return found
 
 
 def measure_recall(
@@ -88,7 +86,7 @@ def measure_recall(
 
     The sample is drawn independently of the one on which the probes were fitted.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
+    vectors, queries = _usable(vectors).distinct(), _usable(queries).distinct()
     sample = queries.orderBy(F.xxhash64(F.lit("recall"), "vec_id")).limit(sample_queries)
     truth = _brute_force(vectors, sample, _dimensions(vectors, queries), count)
     hits = found.select("query_id", "vec_id", F.lit(1.0).alias("hit"))
@@ -100,7 +98,18 @@ def _usable(rows: DataFrame) -> DataFrame:
     single = rows.schema["embedding"].dataType.simpleString() == "array<float>"
     embedding = F.col("embedding").cast("array<float>" if single else "array<double>")
     sound = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
-    return rows.select(F.col("vec_id").cast("long"), embedding).dropna().where(sound).distinct()
+    return rows.select(F.col("vec_id").cast("long"), embedding).dropna().where(sound)
+
+
+def _findable(vectors: DataFrame, count: int) -> DataFrame:
+    """Every distinct vector, under all the ids with which it can appear in a result.
+
+    Copies tie and the smaller id wins, so those are its first ``count`` and one in case the query
+    is among them. Leaving out later copies changes no result, and makes a mass of them cheap.
+    """
+    copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    numbered = _usable(vectors).withColumn("copy", copy)
+    return numbered.where(F.col("copy") <= count + 1).drop("copy").distinct()
 
 
 def _dimensions(vectors: DataFrame, queries: DataFrame) -> int:
@@ -122,8 +131,8 @@ def _blocks(batches: Batches, numbers_per_row: int) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(first, rows) for first in range(0, batch.num_rows, rows))
 
 
-def _tiles(rows: DataFrame, index: CrossPolytopeTables, probes: int, size: int) -> DataFrame:
-    """``cell`` and ``members``: each row in the ``probes`` best cells of every table."""
+def _in_cells(rows: DataFrame, index: CrossPolytopeTables, probes: int) -> DataFrame:
+    """Each row once per ``cell``, for the ``probes`` best cells of every table."""
 
     def place(batches: Batches) -> Iterator[Columns]:
         for block in _blocks(batches, index.dimensions + index.tables * probes):
@@ -133,8 +142,7 @@ def _tiles(rows: DataFrame, index: CrossPolytopeTables, probes: int, size: int)
 
     kind = rows.schema["embedding"].dataType.simpleString()
     placed = map_batches(rows, place, f"vec_id long, embedding {kind}, cells array<long>")
-    entries = materialize(placed, "cells").withColumn("cell", F.explode("cells"))
-    return into_tiles(entries, "cell", ["vec_id", "embedding"], size)
+    return materialize(placed, "cells").select(*rows.columns, F.explode("cells").alias("cell"))
 
 
 def _best_pairs(

@@ -27,9 +27,9 @@ def test_probes_start_at_home_and_reach_every_cell_in_one_order():
     assert (index.cells(units, 9) == everywhere[:, :, :9]).all()
 
 
-def test_recall_holds_beyond_the_sample_and_with_a_third_of_the_rows_alike(spark):
+def test_recall_holds_beyond_the_sample_and_among_masses_of_exact_and_near_copies(spark):
     matrix = np.random.default_rng(2).normal(size=(3000, 24))
-    matrix[::3] = matrix[0]
+    matrix[::3], matrix[1::3] = matrix[0], matrix[1] + matrix[1::3] / 100
     table = vectors(spark, list(enumerate(matrix.tolist())))
     queries = table.where("vec_id % 5 = 0")
     result = nearest_neighbours(
