@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.log_bilinear import ContrastiveTrainer, LogBilinear
-from ordermart.llm.tasks import Batches, Columns, map_batches
+from ordermart.llm.tasks import Batches, Columns, as_columns, map_batches
 from ordermart.llm.texts import (
     distinct_values,
     id_and_text,
@@ -43,7 +43,8 @@ END = ""
 
 _RARE = 0
 _COUNTED_BYTES_AT_ONCE = 16 * 2**20
-_BLOCK_ROWS = 256
+_BANDS_PER_DOUBLING = 16
+_BLOCK_ROWS = 64
 _LOTS = 1024
 
 
@@ -107,12 +108,9 @@ def fit_language_model(
     texts = id_and_text(documents)
     counts = map_batches(texts.select("text"), _count_tokens, "token string, count long")
     counts = materialize(counts.groupBy("token").agg(F.sum("count").alias("count")), "counts")
-    total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-    common = counts.orderBy(F.desc("count"), "token").limit(design.common_tokens).toArrow()
-    tokens, tallies = common["token"].combine_chunks(), common["count"].to_numpy()
-    lexicon = Lexicon(tokens, tallies, min(design.vocabulary, distinct), total or 0, distinct)
+    lexicon = _lexicon(counts, design)
 
-    smoothed = np.append(lexicon.rare_mass, tallies[: lexicon.vocabulary] + 1)
+    smoothed = np.append(lexicon.rare_mass, lexicon.counts[: lexicon.vocabulary] + 1)
     shape = design.classes, design.context, design.dimensions
     model = LanguageModel(counts, lexicon, LogBilinear.untrained(smoothed, *shape, design.seed))
     lot = F.pmod(F.xxhash64("doc_id", F.lit(design.seed)), F.lit(_LOTS)) / _LOTS
@@ -198,6 +196,20 @@ def _count_tokens(batches: Batches) -> Iterator[Columns]:
         yield tokens.distinct, np.bincount(tokens.token)
 
 
+def _lexicon(counts: DataFrame, design: Architecture) -> Lexicon:
+    """A histogram of the counts rules out the long tail first, which spares ranking all of it."""
+    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+    bands = counts.groupBy(band).agg(F.min("count"), F.count("*"), F.sum("count")).collect()
+    least = distinct = total = 0
+    for _, lowest, tokens, occurrences in sorted(bands, reverse=True):
+        least = lowest if distinct < design.common_tokens else least
+        distinct, total = distinct + tokens, total + occurrences
+    ranked = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "token")
+    common = ranked.limit(design.common_tokens).toArrow()
+    tables = common["token"].combine_chunks(), common["count"].to_numpy()
+    return Lexicon(*tables, min(design.vocabulary, distinct), total, distinct)
+
+
 def _train(texts: DataFrame, model: LanguageModel, design: Architecture, step: int) -> LogBilinear:
     """The network after one pass over ``texts``: the tasks' results, weighted by their tokens."""
     vocabulary = model.lexicon.tokens.take(np.arange(model.lexicon.vocabulary))
@@ -236,8 +248,9 @@ def _add_changes(batches: Batches) -> Iterator[Columns]:
             seen, total = totals.get(first.as_py(), (0, 0.0))
             more = np.frombuffer(change.as_py(), np.float32).astype(float)
             totals[first.as_py()] = seen + tokens.as_py(), total + more
-    for first, (seen, total) in totals.items():
-        yield [first], [seen], [total.astype(np.float32).tobytes()]
+    yield as_columns(
+        (first, seen, total.astype(np.float32).tobytes()) for first, (seen, total) in totals.items()
+    )
 
 
 def _score_texts(texts: pa.Array, lexicon: Lexicon, network: LogBilinear) -> Columns:
