@@ -17,7 +17,7 @@ from ordermart.plans.warehouse import Warehouse, built_star, stored_or_built_sta
 from ordermart.reports import comparison, controls
 from ordermart.schemas import FACT_PARTITIONS, FACT_SALES
 from ordermart.session import run_concurrently
-from ordermart.sources.csv_files import csv_source
+from ordermart.sources.csv_files import DEFAULT_PATTERN, csv_source
 from ordermart.sources.operational import parquet_source, read_input
 from ordermart.sources.origins import Origin, open_source
 
@@ -115,7 +115,12 @@ def refresh_warehouse(
 
 
 def warehouse_from_files(
-    spark: SparkSession, csv_dir: str, *, root: str | None = None, database: str | None = None
+    spark: SparkSession,
+    csv_dir: str,
+    *,
+    root: str | None = None,
+    database: str | None = None,
+    pattern: str = DEFAULT_PATTERN,
 ) -> DataFrame:
     """Build and register the whole warehouse from CSV exports, and summarize its quarters.
 
@@ -123,7 +128,7 @@ def warehouse_from_files(
     registered tables.
     """
     warehouse = Warehouse(spark, root)
-    refresh(warehouse, csv_source(spark, csv_dir))
+    refresh(warehouse, csv_source(spark, csv_dir, pattern))
     return controls.quarterly_summary(warehouse.register(database))
 
 
