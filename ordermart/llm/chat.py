@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ordermart.llm.tasks import Batches, Columns, as_columns, map_batches, ship_library
+from ordermart.llm.tasks import Batches, Columns, as_columns, map_batches, prepare_workers
 from ordermart.llm.templates import Output, Template, compile_template
 from ordermart.llm.texts import whole_text
 from ordermart.operators.frames import splittable_join
@@ -88,7 +88,7 @@ def format_conversations(
     filters = {"escape": escape, "escape_attribute": lambda text: escape(text, _IN_ATTRIBUTE)}
     constants = {"add_generation_prompt": False, **(constants or {})}
     compiled = compile_template(template, constants, filters)
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     kind = to_arrow_type(StructType.fromDDL(_RENDERED))
 
     def render(messages: pa.Array, firsts: pa.Array, lengths: pa.Array) -> pa.Array:

@@ -21,10 +21,20 @@ from ordermart.sources.scratch import scratch_folder
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Sequence]
 
+# Spark's default is 64 MB, which the executor and its Python worker each hold outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this library, and small batches unless the session names a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
     if spark.sparkContext in _supplied:
         return
@@ -45,7 +55,7 @@ def map_batches(
     rows: DataFrame, step: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``step`` on each partition. It yields lists of columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from ordermart.llm.tasks import Batches
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = " \t\n\v\f\r"
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 3 * 2**20
 
 
 def whole_text(column: str = "text") -> Column:
@@ -42,6 +42,7 @@ def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[pa.Recor
     for batch in batches:
         for run in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[run]
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

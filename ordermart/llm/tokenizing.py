@@ -30,7 +30,7 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _BEYOND_LATIN_1 = r"[^\x00-\x1B\x20-\xFF]"
 
-_MEMO_BYTES = 48 * 2**20
+_MEMO_BYTES = 16 * 2**20
 _STRINGS_AT_ONCE = 2**14
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ordermart.llm.tasks import Batches, Columns, map_batches, ship_library
+from ordermart.llm.tasks import Batches, Columns, map_batches, prepare_workers
 from ordermart.llm.texts import (
     bounded_runs,
     bounds_of,
@@ -96,13 +96,14 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: str = "text") -> Column:
         """That probability for a column of whole texts. Null is empty, and scores by the biases."""
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         def toxicity(texts: pa.Array) -> pa.Array:
             scores = np.empty(len(texts))
             for run in bounded_runs(pc.binary_length(texts).to_numpy(), _SCORED_BYTES_AT_ONCE):
                 scores[run] = shared.value.probabilities(texts[run])
+            pa.default_memory_pool().release_unused()
             return pa.array(scores)
 
         return F.arrow_udf(toxicity, "double")(whole_text(text))
