@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain, pairwise
@@ -15,7 +17,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
@@ -30,7 +31,7 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _BEYOND_LATIN_1 = r"[^\x00-\x1B\x20-\xFF]"
 
-_MEMO_BYTES = 16 * 2**20
+_MEMO_BYTES = 24 * 2**20
 _STRINGS_AT_ONCE = 2**14
 
 
@@ -51,6 +52,16 @@ def byte_alphabet() -> str:
     )
 
 
+def _latin_1_pattern() -> re.Pattern:
+    """The split pattern with its Unicode classes spelled out for Latin-1, which matches faster."""
+
+    def members(wanted: re.Match) -> str:
+        chars = map(chr, range(256))
+        return "".join(char for char in chars if unicodedata.category(char).startswith(wanted[1]))
+
+    return re.compile(re.sub(r"\\p\{(\w)\}", members, _WORD_PATTERN))
+
+
 class Memo:
     """Remembers what a function of strings returned, in Arrow arrays of bounded size."""
 
@@ -100,15 +111,15 @@ class BulkTokenizer:
 
         self._special_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
-        special = "|".join(map(regex.escape, longest_first)) or "(?!)"
-        self._special = regex.compile(f"({special})")
-        self._unusual = regex.compile(f"{_BEYOND_LATIN_1}|{special}")
+        special = "|".join(map(re.escape, longest_first)) or "(?!)"
+        self._special = re.compile(f"({special})")
+        self._unusual = re.compile(f"{_BEYOND_LATIN_1}|{special}")
         normalizers = (settings["normalizer"] or {}).get("normalizers", [])
         self._by_words = (
             steps[0].get("pattern") == {"Regex": _WORD_PATTERN}
             and not (steps[-1]["add_prefix_space"] or steps[-1]["use_regex"])
             and [step["type"] for step in normalizers] == _WORD_NORMALIZERS
-            and not regex.search(r"\s", "".join(self._special_ids))
+            and not re.search(r"\s", "".join(self._special_ids))
         )
         self._known_words, self._known_pieces = Memo(), Memo()
 
@@ -144,7 +155,7 @@ class BulkTokenizer:
 
     def _split(self, parts: list[str]) -> Iterator[list[str]]:
         """The pieces of each part. A special token is led by a space, which no other piece has."""
-        find_pieces, alphabet = regex.compile(_WORD_PATTERN).findall, byte_alphabet()
+        find_pieces, alphabet = _latin_1_pattern().findall, byte_alphabet()
         for part in parts:
             # Latin-1 is already composed and is classed alike by every version of Unicode. All
             # else is left to the library's own tables.
