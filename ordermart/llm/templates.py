@@ -2,12 +2,13 @@
 
 A template has one loop ``{% for message in messages %}`` at its top level, with any text before and
 after it. Tags are ``{{ value }}``, ``if``, ``elif``, ``else`` and ``generation``, which marks the
-text that a model is to learn. A ``-`` inside a tag's edge drops the whitespace beyond that edge.
+text that a model is to learn. ``{# comments #}`` are left out. A ``-`` inside a tag's edge drops
+the whitespace beyond that edge.
 
 Expressions are strings, integers, the given constants and the ``VARIABLES``, with ``+``, ``-``,
 ``%``, comparisons, ``in``, ``and``, ``or``, ``not``, ``a if b else c`` and ``value | filter``. As
-in Python, a filter binds less tightly than ``+``. Nothing else parses, so a template can reach no
-attribute, call no function and run no loop of its own.
+in Jinja, a filter binds more tightly than any operator. Nothing else parses, so a template can
+reach no attribute, call no function and run no loop of its own.
 
 Compiling parses the source into a tree, folds all that the constants decide, and turns the rest
 into closures.
@@ -40,7 +41,13 @@ Output = list[tuple[str, bool]]
 Renderer = Callable[[Scope, Output], None]
 
 _STRING = r"'(?:\\.|[^'\\])*'" + r'|"(?:\\.|[^"\\])*"'
-_TAG = re.compile(r"\{([{%])(-?)((?:" + _STRING + r"""|[^'"])*?)(-?)[%}]\}""", re.DOTALL)
+_TAG = re.compile(
+    r"\{(?P<kind>[{%]|(?P<comment>#))(?P<strip_before>-?)"
+    rf"""(?P<content>(?(comment).|(?:{_STRING}|[^'"]))*?)"""
+    r"(?P<strip_after>-?)(?(comment)#|[%}])\}",
+    re.DOTALL,
+)
+_STRING_OR_FILTER = re.compile(rf"{_STRING}|\|\s*(?P<filter>\w+)")
 
 
 class TemplateError(ValueError):
@@ -148,14 +155,22 @@ def _tokens(source: str) -> Iterator[tuple[str, str]]:
     done, strip_next = 0, False
     for tag in [*_TAG.finditer(source), None]:
         text = source[done : tag and tag.start()]
-        if "{{" in text or "{%" in text:
+        if any(opening in text for opening in ("{{", "{%", "{#")):
             raise TemplateError("A tag is not closed.")
         text = text.lstrip() if strip_next else text
-        if text := text.rstrip() if tag and tag[2] else text:
+        if text := text.rstrip() if tag and tag["strip_before"] else text:
             yield "text", text
         if tag:
-            yield tag[1], tag[3].strip()
-            done, strip_next = tag.end(), bool(tag[4])
+            if not tag["comment"]:
+                yield tag["kind"], tag["content"].strip()
+            done, strip_next = tag.end(), bool(tag["strip_after"])
+
+
+def _in_python_syntax(expression: str) -> str:
+    """Write ``value | name`` as ``value[::name]``, which binds as tightly as a filter should."""
+    return _STRING_OR_FILTER.sub(
+        lambda found: f"[::{found['filter']}]" if found["filter"] else found[0], f"({expression})"
+    )
 
 
 def _remainder(left: int, right: int) -> int:
@@ -223,7 +238,9 @@ class _Parser:
                     ast.Name(owner), ast.Constant(field)
                 ) if f"{owner}.{field}" in variables:
                     return Variable(f"{owner}.{field}")
-                case ast.BinOp(value, ast.BitOr(), ast.Name(name)) if name in self.filters:
+                case ast.Subscript(value, ast.Slice(None, None, ast.Name(name))):
+                    if name not in self.filters:
+                        raise TemplateError(f"There is no filter '{name}'.")
                     return Apply(self.filters[name], (admit(value),))
                 case ast.BinOp(left, sign, right) | ast.Compare(left, [sign], [right]) if (
                     type(sign) in _OPERATORS
@@ -244,7 +261,7 @@ class _Parser:
             raise TemplateError(f"'{ast.unparse(node)}' is not allowed here.")
 
         try:
-            return admit(ast.parse(f"({text})", mode="eval").body)
+            return admit(ast.parse(_in_python_syntax(text), mode="eval").body)
         except SyntaxError as error:
             raise TemplateError(f"'{text}' is not an expression.") from error
 

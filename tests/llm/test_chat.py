@@ -45,6 +45,11 @@ def test_constants_are_folded_and_dead_branches_dropped():
         ("{% if loop.index == 1 %}a{% elif loop.index == 2 %}b{% else %}c{% endif %}", "c"),
         ("{{ '' or '' or message.role }}", "user"),
         ("a \n {{- '}}' -}} \n b", "a}}b"),
+        ("{{ '<s>' + message.content | upper }}", "<s> HI "),
+        ("{{ '<|start|> ' + message.content | trim + '<|end|>' }}", "<|start|> hi<|end|>"),
+        ("{{ ('<s>' + message.content) | upper }}", "<S> HI "),
+        ("{{ 7 % message.role | length }}", "3"),
+        ("a{# it's {{ not }} shown #}b \n {#- nor this -#} c", "abc"),
     ],
 )
 def test_expressions(body, expected):
@@ -64,6 +69,8 @@ def test_expressions(body, expected):
         "{{ message.role | eval }}",
         "{{ 1 + }}",
         "{{ open",
+        "{# open",
+        "{{ message.content[::2] }}",
         "{% include 'secrets' %}",
         "{% if true %}",
         LOOP,
