@@ -63,6 +63,7 @@ NOTICES = (
     Notice("mit", "spdx license identifier mit", 1),
     Notice("mit", "under the mit license", 2),
     Notice("mpl", "mozilla public license", 2),
+    Notice("mpl", "under the mpl license"),
     Notice("public-domain", "released into the public domain", 3),
 )
 
@@ -75,7 +76,8 @@ def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) ->
 
     A match covers whole words, and has the fields of ``Match``. Every exact place is reported. Of
     inexact ones that overlap another of the same notice, the one with fewer edits stays, then the
-    earlier. Edits may not remove a notice's digits, so that one version is not taken for another.
+    earlier. So that one license or version is not taken for another, words that resemble several
+    notices match only the closest, and edits may not remove a notice's digits.
 
     A null or empty text has no words and no matches. A repeated row and a row without an id are
     scanned like any other, other columns are left out, and an empty table gives an empty result.
@@ -118,7 +120,7 @@ class NoticeFinder:
             for number, seed_end in uses
         }
         verified = {span for candidate in candidates for span in self._verify(plain, *candidate)}
-        spans = _best_of_overlaps(verified)
+        spans = _best_of_overlaps(_closest_notices(verified))
         words = plain.count(" ") + bool(plain)
         return words, sorted(self._locate(spans, folded.decode())) if spans else []
 
@@ -168,6 +170,13 @@ def _keeps_digits(phrase: str, words: str) -> bool:
     return all(char in rest for char in phrase if char.isdigit())
 
 
+def _closest_notices(spans: set[_Span]) -> set[_Span]:
+    edits = defaultdict(list)
+    for span in spans:
+        edits[span.start, span.end].append(span.edits)
+    return {span for span in spans if span.edits == min(edits[span.start, span.end])}
+
+
 def _best_of_overlaps(spans: set[_Span]) -> list[_Span]:
     kept: list[_Span] = []
     for span in sorted(spans):

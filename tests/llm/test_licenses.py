@@ -28,6 +28,8 @@ def edit_distance(a, b):
         ("Allrights reserved", [(0, "Allrights reserved", "all-rights-reserved", 1)]),
         ("cc by nc CC-BY-NC", [(0, "cc by nc", "cc-by-nc", 0), (3, "CC-BY-NC", "cc-by-nc", 0)]),
         ("Apache Licence, Version 2.0", [(0, "Apache Licence, Version 2", "apache-2", 1)]),
+        ("Used under the MPL license", [(1, "under the MPL license", "mpl", 0)]),
+        ("Used under the MlT license", [(1, "under the MlT license", "mit", 1)]),
         ("Apache License, Version 1.1; under the ISC license; acc by nc; cc by ncé", []),
     ],
 )
