@@ -6,7 +6,7 @@ and names the signed axis nearest to it. A table's bucket is the result of sever
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ import numpy as np
 _ROTATION_PASSES = 3
 # In very few dimensions the passes reach only a handful of rotations, so vectors are padded.
 _LEAST_WIDTH = 16
+_CELLS_AT_ONCE = 2**19
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -39,6 +40,25 @@ class CrossPolytopeTables:
         found = [self._probe(units, table, probes) for table in range(self.tables)]
         return np.stack(found, axis=1)
 
+    def probes_needed(
+        self, queries: np.ndarray, neighbours: np.ndarray, recall: float, limit: float = np.inf
+    ) -> int | None:
+        """The fewest probes per table at which the share ``recall`` of the pairs of rows meet.
+
+        None if that is more than ``limit``.
+        """
+        homes, needed, probes = self.cells(neighbours), np.full(len(queries), np.inf), 1
+        wanted = int(np.ceil(recall * len(queries)))
+        while np.isfinite(needed).sum() < wanted and probes <= limit:
+            probes *= 4
+            missed = np.flatnonzero(np.isinf(needed))
+            parts = min(len(missed), len(missed) * self.tables * probes // _CELLS_AT_ONCE + 1)
+            for part in np.array_split(missed, parts):
+                hits = (self.cells(queries[part], probes) == homes[part]).any(axis=1)
+                needed[part] = np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, np.inf)
+        enough = np.sort(needed)[:wanted].max(initial=1)
+        return int(enough) if enough <= limit else None
+
     def _probe(self, units: np.ndarray, table: int, probes: int) -> np.ndarray:
         """A bucket is the more promising, the further the vector leans towards its axes."""
         cells, leaning = np.full((len(units), 1), table), np.zeros((len(units), 1), np.float32)
@@ -68,6 +88,26 @@ class CrossPolytopeTables:
             yield np.concatenate([used, -used], axis=1)
 
 
+def cheapest_index(
+    indexes: Iterable[CrossPolytopeTables],
+    queries: np.ndarray,
+    neighbours: np.ndarray,
+    recall: float,
+    probe_cost: float,
+) -> tuple[CrossPolytopeTables, int]:
+    """The index that reaches ``recall`` on pairs of rows at the least cost, and its probes.
+
+    Each table costs 1, and ``probe_cost`` more for every probe. Larger indexes need fewer probes
+    and go first, so that the smaller ones are given up as soon as they cannot be cheaper.
+    """
+    least = np.inf
+    for index in sorted(indexes, key=lambda index: -index.tables):
+        affordable = (least / index.tables - 1) / probe_cost
+        if probes := index.probes_needed(queries, neighbours, recall, affordable):
+            cheapest, least = (index, probes), index.tables * (1 + probes * probe_cost)
+    return cheapest
+
+
 def _largest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     places = np.argsort(-values, axis=1, kind="stable")[:, :count]
     return places, np.take_along_axis(values, places, axis=1)

@@ -2,8 +2,9 @@
 
 Every vector is indexed in one cell per table, and every query probes several. Both sides meet by
 an equality join on the cell, in tiles of bounded size, where candidates are ranked by their exact
-cosine. The number of cells grows with the table. The number of probes is the smallest that reaches
-the wanted recall on a sample of the queries, whose true neighbours are found by brute force.
+cosine. The number of cells grows with the table. A further table shuffles all vectors once more,
+and a further probe all queries. The search takes the cheapest mix of the two that reaches the
+wanted recall on a sample of the queries, whose true neighbours are found by brute force.
 
 A row takes no part if its id or vector is null, or the vector is zero or holds a null or non-finite
 component. Shorter vectors are padded with zeros. A repeated row counts once, other columns are
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.cross_polytope import CrossPolytopeTables
+from ordermart.llm.cross_polytope import CrossPolytopeTables, cheapest_index
 from ordermart.llm.groups import meet_in_tiles
 from ordermart.llm.tasks import Batches, Columns, map_batches
 from ordermart.llm.texts import bounds_of
@@ -30,21 +31,28 @@ from ordermart.sources.scratch import materialize
 
 _PAIRS = "query_id long, vec_id long, score double"
 _NUMBERS_AT_ONCE = 2**19
+# An indexed vector is only shuffled. A probing query is also compared with a whole cell.
+_PROBE_WEIGHT = 2
 
 
 @dataclass(frozen=True)
 class Search:
     """How the index is laid out and how thoroughly it is probed."""
 
-    tables: int = 8
+    tables: tuple[int, ...] = (2, 3, 4, 6, 8)
+    """The numbers of tables to choose from."""
     cell_rows: int = 128
     """The most vectors that an average cell holds."""
     recall: float = 0.97
     sample_queries: int = 256
-    """The bound of the sample on which the probes are fitted. Only that sample is broadcast."""
+    """The bound of the sample on which the index is fitted. Only that sample is broadcast."""
     tile_size: int = 512
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.tables, default=0) < 1 or not 0 <= self.recall <= 1:
+            raise ValueError("Need at least one table, and a recall from 0 to 1.")
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, count: int, search: Search = Search()
@@ -57,23 +65,21 @@ def nearest_neighbours(
     """
     vectors = materialize(_findable(vectors, count), "vectors")
     queries = materialize(_usable(queries).distinct(), "queries")
-    size, dimensions = vectors.count(), _dimensions(vectors, queries)
-    bits = max(1, (size // search.cell_rows).bit_length())
-    index = CrossPolytopeTables(dimensions, search.tables, bits, search.seed)
+    index, probes = _fit_index(vectors, queries, count, search)
     indexed = _in_cells(vectors, index, 1)
 
     def rerank(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            yield _rerank(batch["left"], batch["right"], dimensions, count)
+            yield _rerank(batch["left"], batch["right"], index.dimensions, count)
 
-    settled, probes = [], _fit_probes(vectors, queries, index, count, search)
+    settled = []
     while True:
         asking = _in_cells(queries, index, probes)
         meetings = meet_in_tiles(asking, indexed, "cell", vectors.columns, search.tile_size)
         found = materialize(_ranked(map_batches(meetings, rerank, _PAIRS), count), "neighbours")
         served = found.where(F.col("rank") == count).select("query_id")
         queries = queries.join(served.toDF("vec_id"), "vec_id", "left_anti")
-        if probes >= 2**bits or queries.count() == 0:
+        if probes >= 2**index.bits or queries.count() == 0:
             return union_all([found, *settled])
         settled.append(found.join(served, "query_id", "left_semi"))
         probes *= 8
@@ -84,7 +90,7 @@ def measure_recall(
 ) -> float:
     """The share of the true neighbours of a sample of ``queries`` that ``found`` holds; 1 if none.
 
-    The sample is drawn independently of the one on which the probes were fitted.
+    The sample is drawn independently of the one on which the index was fitted.
     """
     vectors, queries = _usable(vectors).distinct(), _usable(queries).distinct()
     sample = queries.orderBy(F.xxhash64(F.lit("recall"), "vec_id")).limit(sample_queries)
@@ -192,22 +198,18 @@ def _brute_force(vectors: DataFrame, sample: DataFrame, dimensions: int, count:
     return _ranked(map_batches(vectors, compare, _PAIRS), count)
 
 
-def _fit_probes(
-    vectors: DataFrame, queries: DataFrame, index: CrossPolytopeTables, count: int, search: Search
-) -> int:
-    """The fewest probes per table that find the wanted share of the sample's true neighbours."""
+def _fit_index(
+    vectors: DataFrame, queries: DataFrame, count: int, search: Search
+) -> tuple[CrossPolytopeTables, int]:
+    """The cheapest tables and probes that find the wanted share of a sample's true neighbours."""
+    size, dimensions = vectors.count(), _dimensions(vectors, queries)
     sample = queries.orderBy(F.xxhash64("vec_id", F.lit(search.seed))).limit(search.sample_queries)
-    truth = _brute_force(vectors, sample, index.dimensions, count)
+    truth = _brute_force(vectors, sample, dimensions, count)
     truth = truth.join(F.broadcast(sample.toDF("query_id", "query")), "query_id")
     pairs = vectors.join(F.broadcast(truth), "vec_id").select("query", "embedding").toArrow()
-    askers, neighbours = (_units(side.combine_chunks(), index.dimensions) for side in pairs.columns)
-    homes, needed, probes = index.cells(neighbours), np.full(len(askers), np.inf), 1
-    wanted = int(np.ceil(search.recall * len(askers)))
-    while np.isfinite(needed).sum() < wanted:
-        probes *= 4
-        missed = np.flatnonzero(np.isinf(needed))
-        parts = min(len(missed), len(missed) * index.tables * probes // _NUMBERS_AT_ONCE + 1)
-        for part in np.array_split(missed, parts):
-            hits = (index.cells(askers[part], probes) == homes[part]).any(axis=1)
-            needed[part] = np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, np.inf)
-    return int(np.sort(needed)[:wanted].max(initial=1))
+    askers, neighbours = (_units(side.combine_chunks(), dimensions) for side in pairs.columns)
+
+    bits = max(1, (size // search.cell_rows).bit_length())
+    indexes = [CrossPolytopeTables(dimensions, n, bits, search.seed) for n in search.tables]
+    probe_cost = _PROBE_WEIGHT * max(queries.count(), 1) / max(size, 1)
+    return cheapest_index(indexes, askers, neighbours, search.recall, probe_cost)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ordermart.llm.cross_polytope import CrossPolytopeTables, hadamard
+from ordermart.llm.cross_polytope import CrossPolytopeTables, cheapest_index, hadamard
 from ordermart.llm.neighbours import Search, measure_recall, nearest_neighbours
 from tests.llm.corpus import with_clashing_columns
 from tests.support.shop import frame
@@ -27,6 +27,26 @@ def test_probes_start_at_home_and_reach_every_cell_in_one_order():
     assert (index.cells(units, 9) == everywhere[:, :, :9]).all()
 
 
+@pytest.mark.parametrize(("noise", "probe_cost"), [(0.05, 0.04), (1, 0.04), (1, 2), (0.5, 20)])
+def test_the_cheapest_index_is_that_of_trying_every_number_of_probes(noise, probe_cost):
+    queries, offsets = np.random.default_rng(3).normal(size=(2, 200, 16))
+    neighbours = queries + noise * offsets
+    indexes = [CrossPolytopeTables(16, tables, bits=8, seed=1) for tables in (1, 2, 4, 8)]
+    costs = {}
+    for index in indexes:
+        hits = (index.cells(queries, 256) == index.cells(neighbours)).any(axis=1)
+        probes = next(n for n in range(1, 257) if hits[:, :n].any(axis=1).sum() >= 190)
+        costs[index, probes] = index.tables * (1 + probes * probe_cost)
+    chosen = cheapest_index(indexes, queries, neighbours, 0.95, probe_cost)
+    assert costs[chosen] == min(costs.values())
+
+
+@pytest.mark.parametrize("settings", [{"tables": ()}, {"tables": (0, 2)}, {"recall": 1.1}])
+def test_a_search_that_could_never_end_is_refused(settings):
+    with pytest.raises(ValueError):
+        Search(**settings)
+
+
 def test_recall_holds_beyond_the_sample_and_among_masses_of_exact_and_near_copies(spark):
     matrix = np.random.default_rng(2).normal(size=(3000, 24))
     matrix[::3], matrix[1::3] = matrix[0], matrix[1] + matrix[1::3] / 100
