@@ -13,7 +13,7 @@ left out, and with no queries or no vectors the result is empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -69,8 +69,8 @@ def nearest_neighbours(
     indexed = _in_cells(vectors, index, 1)
 
     def rerank(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            yield _rerank(batch["left"], batch["right"], index.dimensions, count)
+        pairs = (_rerank(*batch.columns, index.dimensions, count) for batch in batches)
+        return running_best(pairs, count)
 
     settled = []
     while True:
@@ -100,6 +100,24 @@ def measure_recall(
     return compared.agg(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
 
 
+def running_best(found: Iterable[Columns], count: int, room: int = 2**17) -> Iterator[Columns]:
+    """Combine columns of query, vector and score into each query's ``count`` best distinct pairs.
+
+    They are passed on whenever they exceed ``room``, so only pairs that cannot win are left out.
+    """
+    held: list[Columns] = []
+    for pairs in found:
+        query, vector, score = map(np.concatenate, zip(*held, pairs, strict=True))
+        order = np.lexsort((vector, -score, query))
+        repeats = [side[order[1:]] == side[order[:-1]] for side in (query, vector, score)]
+        order = np.delete(order, np.flatnonzero(np.all(repeats, axis=0)))
+        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
+        held = [(query[best], vector[best], score[best])]
+        if len(best) > room:
+            yield held.pop()
+    yield from held
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     single = rows.schema["embedding"].dataType.simpleString() == "array<float>"
     embedding = F.col("embedding").cast("array<float>" if single else "array<double>")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ordermart.llm.cross_polytope import CrossPolytopeTables, cheapest_index, hadamard
-from ordermart.llm.neighbours import Search, measure_recall, nearest_neighbours
+from ordermart.llm.neighbours import Search, measure_recall, nearest_neighbours, running_best
 from tests.llm.corpus import with_clashing_columns
 from tests.support.shop import frame
 
@@ -47,6 +47,19 @@ def test_a_search_that_could_never_end_is_refused(settings):
         Search(**settings)
 
 
+@pytest.mark.parametrize("room", [0, 25, 1_000])
+def test_combining_pairs_in_a_task_loses_no_winner_among_ties_and_repeats(room):
+    def winners(blocks):
+        pairs = {(q, -score, v) for block in blocks for q, v, score in zip(*block, strict=True)}
+        return [sorted(pair for pair in pairs if pair[0] == query)[:3] for query in range(-5, 5)]
+
+    draw, sizes = np.random.default_rng(4), (0, 9, 400, 1, 90)
+    found = [(*draw.integers(-5, 5, (2, n)), draw.integers(0, 3, n) / 2) for n in sizes]
+    combined = list(running_best(found, 3, room))
+    assert winners(combined) == winners(found)
+    assert all(len(queries) <= 30 for queries, _, _ in combined)
+
+
 def test_recall_holds_beyond_the_sample_and_among_masses_of_exact_and_near_copies(spark):
     matrix = np.random.default_rng(2).normal(size=(3000, 24))
     matrix[::3], matrix[1::3] = matrix[0], matrix[1] + matrix[1::3] / 100
