@@ -11,6 +11,14 @@ from ordermart.operators.frames import splittable_join
 from ordermart.sources.scratch import materialize
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A splittable join of two sides that both grow with the corpus, and so are never broadcast.
+
+    Spark judges a side by the size of its files. Narrow rows take many times that in the driver.
+    """
+    return splittable_join(left, right.hint("merge"), on, how)
+
+
 def into_tiles(rows: DataFrame, key: str, members: Sequence[str], size: int) -> DataFrame:
     """``key`` and ``members``, an array of about ``size`` structs at most.
 
@@ -20,7 +28,7 @@ def into_tiles(rows: DataFrame, key: str, members: Sequence[str], size: int) ->
     needed = rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("tiles"))
     crowded = materialize(needed.where("tiles > 1").hint("rebalance"), "crowded")
     tile = F.pmod(F.xxhash64(members[0]), "tiles").alias("tile")
-    tiles = splittable_join(rows, crowded, key, "left").groupBy(key, tile)
+    tiles = shuffled_join(rows, crowded, key, "left").groupBy(key, tile)
     return tiles.agg(F.collect_list(F.struct(*members)).alias("members")).drop("tile")
 
 
@@ -79,13 +87,13 @@ def _lowest_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours from its smallest one."""
     above = _lowest_roots(edges).withColumnRenamed("node", "root")
-    joined = splittable_join(edges, above, "root", "left")
+    joined = shuffled_join(edges, above, "root", "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours from the smallest of them."""
-    joined = splittable_join(edges, _lowest_roots(edges), "node")
+    joined = shuffled_join(edges, _lowest_roots(edges), "node")
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ordermart.llm.groups import into_tiles, smallest_reachable
+from ordermart.llm.groups import into_tiles, shuffled_join, smallest_reachable
 from ordermart.llm.tasks import Batches, Columns, map_batches
 from ordermart.llm.texts import (
     bounded_runs,
@@ -34,7 +34,6 @@ from ordermart.llm.texts import (
     split_words,
     text_slices,
 )
-from ordermart.operators.frames import splittable_join
 from ordermart.sources.scratch import materialize
 
 SEED = 42
@@ -92,10 +91,10 @@ def link_fingerprints(rows: DataFrame, max_distance: int = 3, tile_size: int = 5
             yield from _verified_links(batch["members"], batch["partners"], max_distance)
 
     roots = smallest_reachable(map_batches(_tile_pairs(tiles), verify, "a long, b long"))
-    named = splittable_join(nodes, roots, "node", "left").select(
+    named = shuffled_join(nodes, roots, "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
-    members = splittable_join(rows.select("doc_id", "fingerprint"), named, "fingerprint", "left")
+    members = shuffled_join(rows.select("doc_id", "fingerprint"), named, "fingerprint", "left")
     return members.select("doc_id", "fingerprint", "component_id")
 
 
@@ -141,7 +140,9 @@ def _one_bit_apart(values: DataFrame) -> DataFrame:
     zeros, ones = (variants.where(F.col("hidden") == bit).select("variant") for bit in (0, 1))
     blanked = f"variant & {2**48 - 1}L"
     filled = f"{blanked} | shiftleft(1L, int(shiftright(variant, 48)))"
-    return zeros.join(ones, "variant").selectExpr(f"{blanked} AS segment", f"{filled} AS partner")
+    # Spark sizes the variants like the values they came from, and would broadcast them.
+    pairs = zeros.join(ones.hint("merge"), "variant")
+    return pairs.selectExpr(f"{blanked} AS segment", f"{filled} AS partner")
 
 
 def _tile_pairs(tiles: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def _tile_pairs(tiles: DataFrame) -> DataFrame:
     shared = sizes.where("size > 1").selectExpr("segment", "segment AS partner")
     values = shared.unionByName(_one_bit_apart(sizes))
     partners = tiles.selectExpr("segment AS partner", "members AS partners")
-    pairs = splittable_join(splittable_join(values, tiles, "segment"), partners, "partner")
+    pairs = shuffled_join(shuffled_join(values, tiles, "segment"), partners, "partner")
     once = pairs.where("segment <> partner OR members[0].fingerprint <= partners[0].fingerprint")
     return once.select("members", "partners").hint("rebalance")
 

@@ -76,3 +76,17 @@ def test_a_hot_group_is_dealt_into_bounded_tiles(spark):
     tiles = [tile.members for tile in groups.into_tiles(rows, "key", ["id"], 50).collect()]
     assert sorted(member.id for tile in tiles for member in tile) == list(range(3000))
     assert max(map(len, tiles)) < 100
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, monkeypatch, capsys):
+    def explain_first(step):
+        return lambda rows, *more: rows.explain() or step(rows, *more)
+
+    for module, name in (simhash, "map_batches"), (simhash, "materialize"), (groups, "materialize"):
+        monkeypatch.setattr(module, name, explain_first(getattr(module, name)))
+    rows = spark.range(40).selectExpr("id AS doc_id", "shiftleft(1L, INT(id)) - 1 AS fingerprint")
+    linked = simhash.link_fingerprints(rows)
+    linked.explain()
+    plans = capsys.readouterr().out
+    assert "variant" in plans and "Broadcast" not in plans
+    assert [row.component_id for row in linked.collect()] == [0] * 40
