@@ -6,7 +6,7 @@ the two always add up to the raw table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.frames import splittable_join
 from ordermart.schemas import ORDER_PAYMENTS, SOURCE_KEYS
+from ordermart.sources.scratch import materialize
 
 PRODUCT_SIZES = ["product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]
 
+# The filter of repeated keys is broadcast, and has at most this many words of 64 bits.
+_FILTER_WORDS = 2**19
+
 
 def dedupe_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key: the smallest by the other columns in table order, nulls first.
@@ -30,6 +34,26 @@ def dedupe_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return smallest.selectExpr(*(name if name in key else f"_kept.{name}" for name in rows.columns))
 
 
+def dedupe_stored(
+    rows: DataFrame, key: Sequence[str], store: Callable[[DataFrame, str], DataFrame] = materialize
+) -> DataFrame:
+    """``dedupe_by_key`` for a stored table, which is scanned three times but hardly shuffled.
+
+    Hashes of the keys are counted, and those seen twice go into a Bloom filter of bounded size.
+    Rows outside it are unique and stay where they are. The others are compared by their real keys,
+    so a collision or a full filter costs time but never a row. ``store`` keeps the filter.
+    """
+    digest = F.xxhash64(*key).alias("_hash")
+    word = F.expr(f"(_hash >> 12) & {_FILTER_WORDS - 1} AS _word")
+    bits = "shiftleft(1L, INT(_hash & 63)) | shiftleft(1L, INT((_hash >> 6) & 63))"
+    repeated = rows.groupBy(digest).count().where("count > 1")
+    words = store(repeated.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _set")), "repeats")
+    probed = rows.select("*", digest).select("*", word).join(F.broadcast(words), "_word", "left")
+    is_unique = F.expr(f"(({bits}) & ~coalesce(_set, 0L)) <> 0")
+    contested = probed.where(~is_unique).select(rows.columns)
+    return probed.where(is_unique).select(rows.columns).union(dedupe_by_key(contested, key))
+
+
 @dataclass(frozen=True)
 class CleaningRule:
     """How one table is cleaned, in the order of the fields.
@@ -47,15 +71,15 @@ class CleaningRule:
         """The rows that enter de-duplication. Works on streams too."""
         return _without(raw, self.reject_first)
 
-    def clean(self, raw: DataFrame) -> DataFrame:
-        """The clean rows.
+    def clean(self, raw: DataFrame, stored: bool = False) -> DataFrame:
+        """The clean rows. Of a ``stored`` table, only the rows whose key may repeat are shuffled.
 
         Trailing columns that no rejection reads may be left out of ``raw``. They only break ties
         between rows that agree on all earlier columns, so the result in those stays the same.
         """
         rows = self.valid(raw)
         if self.key:
-            rows = dedupe_by_key(rows, self.key)
+            rows = (dedupe_stored if stored else dedupe_by_key)(rows, self.key)
         rows = _without(rows, self.reject_kept)
         tidy = {name: F.expr(self.tidy[name]) for name in raw.columns if name in self.tidy}
         return rows.withColumns(tidy) if tidy else rows

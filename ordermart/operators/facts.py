@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import date_key, purchase_month
-from ordermart.operators.frames import splittable_join, union_all
+from ordermart.operators.frames import join_by_layout, splittable_join, union_all
 from ordermart.operators.rfm import PERSON
 from ordermart.schemas import FACT_PARTITIONS, FACT_SALES
 
@@ -44,33 +44,35 @@ def payment_summary(payments: DataFrame) -> DataFrame:
 
 
 def order_customer_keys(
-    orders: DataFrame, accounts: DataFrame, dim_customer: DataFrame
+    orders: DataFrame, accounts: DataFrame, dim_customer: DataFrame, bucketed: bool = False
 ) -> DataFrame:
     """Orders of any status with their person's ``cust_key``; other people's orders drop out."""
-    people = dim_customer.select(PERSON, "cust_key")
-    account_keys = splittable_join(accounts.select("customer_id", PERSON), people, PERSON)
-    return splittable_join(orders, account_keys, "customer_id").selectExpr(
-        "order_id",
-        "cust_key",
-        "order_status",
-        "CAST(order_purchase_timestamp AS DATE) AS purchase_date",
-    )
+    dated = orders.withColumn("purchase_date", F.expr("CAST(order_purchase_timestamp AS DATE)"))
+    owned = join_by_layout(dated, accounts.select("customer_id", PERSON), "customer_id", bucketed)
+    keyed = splittable_join(owned, dim_customer.select(PERSON, "cust_key"), PERSON)
+    return keyed.select("order_id", "cust_key", "order_status", "purchase_date")
 
 
 def order_headers(
-    orders: DataFrame, accounts: DataFrame, payments: DataFrame, dim_customer: DataFrame
+    orders: DataFrame,
+    accounts: DataFrame,
+    payments: DataFrame,
+    dim_customer: DataFrame,
+    bucketed: bool = False,
 ) -> DataFrame:
     """The order side of the fact: a row per keyed order and first payment, or one without any."""
     first = primary_payments(payments).select("order_id", "payment_value", "payment_type")
-    unpaid = orders.select("order_id").join(first.select("order_id").distinct(), "order_id", "anti")
+    keyed = order_customer_keys(orders, accounts, dim_customer, bucketed)
+    if bucketed:
+        return keyed.join(first, "order_id", "left")
     # A left join would do, but only an inner join can be split on an order with very many payments.
-    keyed = order_customer_keys(orders, accounts, dim_customer)
+    unpaid = orders.select("order_id").join(first.select("order_id").distinct(), "order_id", "anti")
     return splittable_join(keyed, union_all([first, unpaid]), "order_id")
 
 
-def order_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
+def order_lines(items: DataFrame, headers: DataFrame, bucketed: bool = False) -> DataFrame:
     """Each item once per header of its order."""
-    return splittable_join(items, headers, "order_id")
+    return join_by_layout(items, headers, "order_id", bucketed)
 
 
 def fact_rows(lines: DataFrame, product_keys: DataFrame) -> DataFrame:

@@ -41,11 +41,17 @@ def splittable_join(
     and nothing downstream relies on their partitioning. A plain join misses out whenever one side
     has just been de-duplicated by the key, or the result is grouped by it, which covers most joins
     of a warehouse. Adding a digest of the key to the join columns changes no result but gives the
-    join a partitioning of its own. A side that proves small is still broadcast.
+    join a partitioning of its own. One bit does that, and takes next to no room in the shuffle. A
+    side that proves small is still broadcast.
 
     Inner joins are split on both sides, all others on the left only.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    digest = F.xxhash64(*keys)
+    digest = F.xxhash64(*keys) < 0
     left, right = (side.withColumn("_digest", digest) for side in (left, right))
-    return left.join(right, ["_digest", *keys], how).drop("_digest")
+    return left.join(right, [*keys, "_digest"], how).drop("_digest")
+
+
+def join_by_layout(left: DataFrame, right: DataFrame, on: str, bucketed: bool) -> DataFrame:
+    """An inner join that leaves a side in even buckets unshuffled, and is splittable otherwise."""
+    return left.join(right, on) if bucketed else splittable_join(left, right, on)

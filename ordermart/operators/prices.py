@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.cleaning import PRODUCT_SIZES
-from ordermart.operators.frames import splittable_join, union_all
+from ordermart.operators.frames import join_by_layout, splittable_join, union_all
 from ordermart.operators.ranking import number_rows
 from ordermart.schemas import DIM_PRODUCT
 
@@ -26,10 +26,10 @@ _WITHIN_DAY = "(PARTITION BY product_id, price_date ORDER BY price)"
 _ACROSS_DAYS = "(PARTITION BY product_id, _inner_day ORDER BY price_date, price)"
 
 
-def dated_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+def dated_sales(items: DataFrame, orders: DataFrame, bucketed: bool = False) -> DataFrame:
     """The items that have an order, of any status, with its ``purchase_date``."""
     days = orders.selectExpr("order_id", "CAST(order_purchase_timestamp AS DATE) AS purchase_date")
-    return splittable_join(items, days, "order_id")
+    return join_by_layout(items, days, "order_id", bucketed)
 
 
 def price_history(sales: DataFrame) -> DataFrame:

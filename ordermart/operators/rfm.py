@@ -68,7 +68,9 @@ def paying_people(orders: DataFrame, accounts: DataFrame, payments: DataFrame) -
     return buyers.select(PERSON).where(f"{PERSON} IS NOT NULL").distinct()
 
 
-def rfm_metrics(orders: DataFrame, accounts: DataFrame, payments: DataFrame) -> DataFrame:
+def rfm_metrics(
+    orders: DataFrame, accounts: DataFrame, payments: DataFrame, bucketed: bool = False
+) -> DataFrame:
     """Recency, frequency and monetary value of each person with positive spend.
 
     Recency counts back from the latest valid purchase of anyone, paid or not, so that results do
@@ -91,9 +93,11 @@ def rfm_metrics(orders: DataFrame, accounts: DataFrame, payments: DataFrame) ->
         F.expr("sum(frequency) AS frequency"),
         F.expr("CAST(sum(monetary) AS DECIMAL(30, 2)) AS monetary"),
     ]
-    # Totalled per account first, the orders of a busy account reach the join as a single row.
-    per_account = purchases.groupBy("customer_id").agg(*totals).join(accounts, "customer_id")
-    activity = materialize(per_account.groupBy(PERSON).agg(*totals), "activity")
+    if not bucketed:
+        # Totalled per account first, the orders of a busy account reach the join as a single row.
+        purchases = purchases.groupBy("customer_id").agg(*totals)
+    owned = purchases.join(accounts, "customer_id")
+    activity = materialize(owned.groupBy(PERSON).agg(*totals), "activity")
     return metrics_as_of(activity, activity.selectExpr("max(last_order)").first()[0])
 
 

@@ -20,11 +20,12 @@ class CleanTables:
 
     De-duplication compares columns in table order, so Spark cannot tell that trailing columns are
     irrelevant to leading ones. The narrow views here say so, and keep those columns out of scans
-    and shuffles.
+    and shuffles. ``bucketed`` tables lie in even buckets by order or account, and join in place.
     """
 
-    def __init__(self, load: Callable[[str, list[str]], DataFrame]) -> None:
+    def __init__(self, load: Callable[[str, list[str]], DataFrame], bucketed: bool = False) -> None:
         self._load = load
+        self.bucketed = bucketed
 
     @classmethod
     def from_source(cls, source: Source) -> CleanTables:
@@ -37,9 +38,9 @@ class CleanTables:
         return cls.from_source(parquet_source(spark, data_dir))
 
     @classmethod
-    def from_stored(cls, tables: Mapping[str, ParquetTable]) -> CleanTables:
+    def from_stored(cls, tables: Mapping[str, ParquetTable], bucketed: bool = False) -> CleanTables:
         """Read tables that are already clean. Asking for one that is unfinished fails."""
-        return cls(lambda name, columns: tables[name].read_complete().select(columns))
+        return cls(lambda name, columns: tables[name].read_complete().select(columns), bucketed)
 
     def purchased_before(self, day: date) -> CleanTables:
         """The same tables with only the orders placed before ``day``."""
@@ -92,12 +93,12 @@ class CleanTables:
     @cached_property
     def sales(self) -> DataFrame:
         """Items with the ``purchase_date`` of their order."""
-        return prices.dated_sales(self.items, self.purchases)
+        return prices.dated_sales(self.items, self.purchases, self.bucketed)
 
     @cached_property
     def rfm_metrics(self) -> DataFrame:
         """Recency, frequency and monetary value per person, computed and stored on first use."""
-        return rfm.rfm_metrics(self.purchases, self.accounts, self.payments)
+        return rfm.rfm_metrics(self.purchases, self.accounts, self.payments, self.bucketed)
 
     @cached_property
     def paying_people(self) -> DataFrame:
@@ -109,4 +110,4 @@ class CleanTables:
             rows = self._load(name, columns)
             return rows.where(condition) if name == "orders" else rows
 
-        return CleanTables(load)
+        return CleanTables(load, self.bucketed)

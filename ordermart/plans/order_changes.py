@@ -10,6 +10,7 @@ from ordermart.operators.frames import union_all
 from ordermart.schemas import FACT_PARTITIONS
 from ordermart.sources import files
 from ordermart.sources.batch_table import BatchTable
+from ordermart.sources.buckets import BucketedTable
 from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import ParquetTable, UnfinishedTableError
 
@@ -23,7 +24,7 @@ class OrderChanges:
     month and are never derived from themselves, so any write of them can simply be made again.
     """
 
-    def __init__(self, root: str, extracted: ParquetTable) -> None:
+    def __init__(self, root: str, extracted: BucketedTable) -> None:
         self._spark = spark = extracted.spark
         self._extracted = extracted
         self._applied_loads = f"{root}/state/applied_order_loads.txt"
@@ -42,13 +43,13 @@ class OrderChanges:
             raise UnfinishedTableError(f"The table {self.current.path} is missing or unfinished.")
         return self.current
 
-    def write_extract(self, orders: DataFrame) -> None:
+    def write_extract(self, orders: DataFrame, buckets: int = 0) -> None:
         """Replace the extracted clean orders, and apply all logged updates to them again."""
         if not self.log.next_batch():
-            self._extracted.overwrite(orders)
+            self._extracted.overwrite(orders, buckets)
             return
         files.write_note(self._spark, self._applied_loads)
-        self._extracted.overwrite(orders)
+        self._extracted.overwrite(orders, buckets)
         self._write_all_months()
 
     def apply(self, updates: DataFrame) -> None:

@@ -26,6 +26,7 @@ from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.order_changes import OrderChanges
 from ordermart.session import map_concurrently, run_concurrently
 from ordermart.sources import files
+from ordermart.sources.buckets import BucketedTable, even_buckets
 from ordermart.sources.catalog import CatalogDatabase
 from ordermart.sources.operational import Source, parquet_source, read_input
 from ordermart.sources.scratch import scratch_folder
@@ -47,6 +48,17 @@ _CLEAN_ZONE = {
     "distinct_payments": ("order_payments", cleaning.DISTINCT_PAYMENTS),
 }
 
+# From this many rows in one table on, sparing shuffles is worth further scans and files.
+LARGE_TABLE_ROWS = 250_000
+
+# The key by which each large clean table is stored in buckets.
+_BUCKET_KEYS = {
+    "customers": "customer_id",
+    "orders": "order_id",
+    "order_items": "order_id",
+    "distinct_payments": "order_id",
+}
+
 # Each dimension with surrogate keys has a note that says whether the fact was built on them.
 _KEYED_DIMENSIONS = ("dim_product", "dim_customer")
 _IN_FACT, _NOT_IN_FACT, _CHANGING = "in the fact", "not yet in the fact", "being updated"
@@ -65,7 +77,9 @@ class Warehouse:
         sources = schemas.SOURCE_TABLES
         self.raw = {name: self._table(f"raw/{name}", sources[name]) for name in sources}
         self.clean = {
-            name: self._table(f"clean/{name}", sources[raw_name])
+            name: BucketedTable(
+                spark, f"{self.root}/clean/{name}", sources[raw_name], key=_BUCKET_KEYS.get(name)
+            )
             for name, (raw_name, _) in _CLEAN_ZONE.items()
         }
         self.quarantine = {
@@ -99,7 +113,8 @@ class Warehouse:
     def clean_tables(self) -> CleanTables:
         """The stored clean zone, with the orders as the change feed has left them."""
         return CleanTables.from_stored(
-            {**self._current_clean_zone(), "order_payments": self.clean["distinct_payments"]}
+            {**self._current_clean_zone(), "order_payments": self.clean["distinct_payments"]},
+            bucketed=all(self.clean[name].buckets() for name in _BUCKET_KEYS),
         )
 
     def monthly_sales(self) -> DataFrame:
@@ -119,18 +134,29 @@ class Warehouse:
         map_concurrently(self.spark, lambda name: self.raw[name].overwrite(source(name)), self.raw)
 
     def write_clean_zone(self, source: Source, names: Iterable[str] | None = None) -> None:
-        """Write the named clean tables, by default all. Earlier order updates stay in force."""
+        """Write the named clean tables, by default all. Earlier order updates stay in force.
+
+        Large tables from files are stored in buckets, unless one order or account dominates them.
+        """
+        rules = {name: _CLEAN_ZONE[name] for name in (self.clean if names is None else names)}
+        raw = {raw_name: source(raw_name) for raw_name, _ in rules.values()}
+        in_files = all(rows.inputFiles() for rows in raw.values())
+        sizes = map_concurrently(self.spark, DataFrame.count, raw.values()) if in_files else []
+        is_large = any(size >= LARGE_TABLE_ROWS for size in sizes)
+        buckets = 0
+        if is_large and rules.keys() & _BUCKET_KEYS.keys():
+            buckets = even_buckets(raw.values(), set(_BUCKET_KEYS.values()), max(sizes))
 
         def write(name: str) -> None:
-            raw_name, rule = _CLEAN_ZONE[name]
-            rows = rule.clean(source(raw_name))
+            raw_name, rule = rules[name]
+            rows = rule.clean(raw[raw_name], stored=is_large)
             if name == "orders":
-                self.order_changes.write_extract(rows)
+                self.order_changes.write_extract(rows, buckets)
             else:
-                self.clean[name].overwrite(rows)
+                self.clean[name].overwrite(rows, buckets)
 
         files.write_note(self.spark, self._sales_note)
-        map_concurrently(self.spark, write, self.clean if names is None else names)
+        map_concurrently(self.spark, write, rules)
 
     def apply_order_updates(self, updates: DataFrame) -> None:
         """Apply a load of the change feed. An older update never replaces a newer one."""
@@ -173,8 +199,9 @@ class Warehouse:
 
     def order_headers(self, tables: CleanTables) -> DataFrame:
         """The order side of the fact, keyed against the stored customer dimension."""
+        people = self.dim_customer.read_complete()
         return facts.order_headers(
-            tables.purchases, tables.accounts, tables.payments, self.dim_customer.read_complete()
+            tables.purchases, tables.accounts, tables.payments, people, tables.bucketed
         )
 
     def write_fact(self, tables: CleanTables, sales: DataFrame | None = None) -> None:
@@ -186,7 +213,7 @@ class Warehouse:
         if sales is None:
             sales = self.price_history.read().withColumnRenamed("price_date", "purchase_date")
         product_keys = prices.keys_in_force(sales, self.dim_product.read_complete())
-        lines = facts.order_lines(tables.items, self.order_headers(tables))
+        lines = facts.order_lines(tables.items, self.order_headers(tables), tables.bucketed)
         self.fact_sales.overwrite(facts.keyed_by_month(facts.fact_rows(lines, product_keys)))
         self.finish_change()
 

@@ -31,6 +31,7 @@ def changed_orders(old: Warehouse, new: Warehouse) -> DataFrame:
     """
     copies = (
         union_all([_content(old, is_new=False), _content(new, is_new=True)])
+        .repartition("order_id")
         .groupBy(_CONTENT)
         .agg(F.expr("count_if(NOT is_new) AS before"), F.expr("count_if(is_new) AS after"))
     )
@@ -50,6 +51,7 @@ def changed_orders(old: Warehouse, new: Warehouse) -> DataFrame:
 def _content(warehouse: Warehouse, is_new: bool) -> DataFrame:
     warehouse.require_star()
     rows = warehouse.fact_sales.read()
-    rows = splittable_join(rows, warehouse.dim_customer.read(), "cust_key", "left")
     rows = splittable_join(rows, warehouse.dim_product.read(), "product_key", "left")
+    # People come last: that leaves an order's rows side by side, where their ids compress.
+    rows = splittable_join(rows, warehouse.dim_customer.read(), "cust_key", "left")
     return rows.select(*_CONTENT, F.lit(is_new).alias("is_new"))
