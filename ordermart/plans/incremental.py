@@ -128,7 +128,7 @@ def _validate(
 
 def _renew_products(warehouse: Warehouse, tables: CleanTables) -> int:
     """Derive all versions anew, since a changed or withdrawn sale may lie anywhere in the past."""
-    warehouse.price_history.overwrite(prices.price_history(warehouse.monthly_sales()))
+    warehouse.price_history.overwrite(prices.price_history(tables.sales))
     versions = prices.price_versions(warehouse.price_history.read())
     warehouse.dim_product.revise(
         lambda stored: merges.under_stored_keys(
@@ -139,22 +139,19 @@ def _renew_products(warehouse: Warehouse, tables: CleanTables) -> int:
 
 
 def _replace_changed_months(warehouse: Warehouse, tables: CleanTables) -> None:
-    spark, fact, sales = warehouse.spark, warehouse.fact_sales, warehouse.monthly_sales()
+    fact = warehouse.fact_sales
     days = warehouse.price_history.read().withColumnRenamed("price_date", "purchase_date")
-    headers, product_keys, stored = run_concurrently(
-        spark,
-        lambda: materialize(warehouse.order_headers(tables).drop("purchase_date"), "headers"),
-        lambda: materialize(prices.keys_in_force(days, warehouse.dim_product.read()), "keys"),
+    lines = facts.order_lines(tables.items, warehouse.order_headers(tables), tables.bucketed)
+    rows = facts.fact_rows(lines, prices.keys_in_force(days, warehouse.dim_product.read()))
+    rows, stored = run_concurrently(
+        warehouse.spark,
+        lambda: materialize(rows.select("order_item_id", *fact.schema.names[1:]), "fact-rows"),
         lambda: facts.month_digests(fact.read()),
     )
-
-    def rows_of(items: DataFrame) -> DataFrame:
-        return facts.fact_rows(facts.order_lines(items, headers), product_keys)
-
-    wanted = facts.month_digests(rows_of(sales))
+    wanted = facts.month_digests(rows)
     if wanted != stored:
         changed = {month for month, digest in wanted.items() if stored.get(month) != digest}
-        rows = facts.keyed_by_month(rows_of(sales.where(fact.within(changed))))
+        rows = facts.keyed_by_month(rows.where(fact.within(changed)))
         fact.overwrite_partitions(rows, emptied=stored.keys() - wanted.keys())
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import cents, money_sum, total_of_cents
-from ordermart.operators.frames import splittable_join, union_labelled
+from ordermart.operators.frames import splittable_join, union_all, union_labelled
 from ordermart.plans.warehouse import Warehouse
 from ordermart.schemas import FACT_PARTITIONS
 from ordermart.sources.catalog import CatalogDatabase
+from ordermart.sources.scratch import materialize
 
 _QUARTERLY_SUMMARY = """
 SELECT format_string('%d-Q%d', days.year, days.quarter) AS quarter_year,
@@ -91,13 +92,34 @@ def update_totals(warehouse: Warehouse, last_product_key: int) -> DataFrame:
     New versions are numbered after ``last_product_key``, so rows up to it kept their version.
     """
     warehouse.require_star()
-    rows = splittable_join(warehouse.fact_sales.read(), warehouse.dim_customer.read(), "cust_key")
-    rows = splittable_join(rows, warehouse.dim_product.read(), "product_key", "left")
-    return rows.groupBy(*FACT_PARTITIONS, "order_status", "segment").agg(
-        F.count("*").alias("fact_rows"),
-        F.count_distinct("order_id").alias("total_orders"),
-        money_sum("price").alias("price_total"),
-        money_sum("product_price").alias("version_price_total"),
-        F.sum("cust_key").alias("cust_key_total"),
-        F.count_if(F.col("product_key") <= last_product_key).alias("kept_version_rows"),
+    fact, people = warehouse.fact_sales.read(), warehouse.dim_customer.read()
+    by = [*FACT_PARTITIONS, "order_status", "segment"]
+    per_order = fact.groupBy(*FACT_PARTITIONS, "order_status", "cust_key", "order_id").count()
+    orders = (
+        splittable_join(per_order, people, "cust_key")
+        .groupBy(by)
+        .agg(F.expr("count(DISTINCT order_id) AS orders"), F.expr("sum(cust_key * count) AS keys"))
     )
+    sales = splittable_join(fact, people, "cust_key")
+    return (
+        union_all([_per_version(sales, warehouse.dim_product.read(), by), orders])
+        .groupBy(by)
+        .agg(
+            F.sum("lines").alias("fact_rows"),
+            F.sum("orders").alias("total_orders"),
+            total_of_cents("price_cents").alias("price_total"),
+            total_of_cents("version_cents").alias("version_price_total"),
+            F.sum("keys").alias("cust_key_total"),
+            F.expr(f"sum(IF(product_key <= {last_product_key}, lines, 0)) AS kept_version_rows"),
+        )
+    )
+
+
+def _per_version(fact: DataFrame, dim_product: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Lines and cents per group and version. Order ids, the fact's widest column, stay behind."""
+    sold = fact.groupBy(*by, "product_key").agg(
+        F.count("*").alias("lines"), F.sum(cents("price")).alias("price_cents")
+    )
+    prices = dim_product.select("product_key", "product_price")
+    priced = splittable_join(sold, prices, "product_key", "left")
+    return priced.withColumn("version_cents", cents("product_price") * F.col("lines"))

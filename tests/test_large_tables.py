@@ -7,7 +7,7 @@ import pytest
 from ordermart.jobs.registry import JOBS
 from ordermart.operators import cleaning
 from ordermart.plans.warehouse import built_star
-from ordermart.reports import comparison
+from ordermart.reports import comparison, controls
 from ordermart.sources.buckets import BucketedTable, even_buckets
 from ordermart.sources.scratch import materialize
 from tests.support.compare import bag
@@ -84,3 +84,9 @@ def test_buckets_follow_the_last_write_and_leave_no_table_in_the_catalog(spark,
         table.overwrite(rows, buckets)
         assert table.buckets() == buckets and bag(table.read()) == bag(rows)
     assert spark.sql("SHOW TABLES LIKE 'ordermart_buckets*'").isEmpty()
+
+
+def test_update_totals_join_versions_without_order_ids(large, plan_of):
+    plan = plan_of(controls.update_totals(large, 0))
+    inputs = re.findall(r"Input .*\nArguments: hashpartitioning\(product_key", plan)
+    assert len(inputs) == 2 and "order_id" not in "".join(inputs)
