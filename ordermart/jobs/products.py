@@ -13,7 +13,6 @@ from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.warehouse import Warehouse
 from ordermart.reports import analyses
 from ordermart.sources.operational import read_input
-from ordermart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -106,12 +105,7 @@ def merge_dim_product(
     product dimension first gets it from those.
     """
     tables, warehouse = CleanTables.from_folder(spark, data_dir), Warehouse(spark, root)
-    is_early = f"(shipping_limit_date < TIMESTAMP_NTZ '{cutoff}') <=> true AS early"
-    loads = tables.sales.selectExpr("product_id", "purchase_date", "price", is_early)
-    loads = materialize(loads.distinct(), "loads")
-    if not warehouse.dim_product.is_revisable():
-        warehouse.write_dim_product(loads.where("early"), tables.products)
-    return incremental.merge_sales(warehouse, loads.where("NOT early"), tables.products).select(
+    return incremental.merge_sales_due_from(warehouse, tables, cutoff).select(
         "product_key",
         "previous_key",
         "product_id",

@@ -214,7 +214,7 @@ def run_stored_stages(
         run_concurrently(
             spark,
             upsert_customers,
-            lambda: products.merge_dim_product(spark, data_dir, root=warehouse.root),
+            lambda: incremental.merge_sales_due_from(warehouse, tables, products.FIRST_LOAD_END),
             lambda: warehouse.dim_date.overwrite(calendar.dim_date(spark)),
         )
     figures = {name: stages.run_stage(warehouse, name, database) for name in stages.STAGE_NAMES}

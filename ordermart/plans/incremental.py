@@ -67,6 +67,19 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame, products: DataFrame) ->
     return warehouse.dim_product.revise(merged)
 
 
+def merge_sales_due_from(warehouse: Warehouse, tables: CleanTables, cutoff: date) -> DataFrame:
+    """``merge_sales`` of all items but those that were due to ship before ``cutoff``.
+
+    A warehouse without a product dimension first gets it from those.
+    """
+    is_early = f"(shipping_limit_date < TIMESTAMP_NTZ '{cutoff}') <=> true AS early"
+    loads = tables.sales.selectExpr("product_id", "purchase_date", "price", is_early)
+    loads = materialize(loads.distinct(), "loads")
+    if not warehouse.dim_product.is_revisable():
+        warehouse.write_dim_product(loads.where("early"), tables.products)
+    return merge_sales(warehouse, loads.where("NOT early"), tables.products)
+
+
 def upsert_customers(
     warehouse: Warehouse, tables: CleanTables, drop_absent: bool = False
 ) -> DataFrame:

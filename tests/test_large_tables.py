@@ -90,3 +90,16 @@ def test_update_totals_join_versions_without_order_ids(large, plan_of):
     plan = plan_of(controls.update_totals(large, 0))
     inputs = re.findall(r"Input .*\nArguments: hashpartitioning\(product_key", plan)
     assert len(inputs) == 2 and "order_id" not in "".join(inputs)
+
+
+def test_stored_stages_clean_the_items_once(spark, odd_shop, monkeypatch):
+    cleaned, clean = [], cleaning.CleaningRule.clean
+
+    def note_and_clean(rule, *rows, **options):
+        cleaned.append(rule)
+        return clean(rule, *rows, **options)
+
+    monkeypatch.setattr(cleaning.CleaningRule, "clean", note_and_clean)
+    monkeypatch.setattr("ordermart.plans.stages.run_stage", lambda *_: spark.range(1))
+    JOBS["run_stored_stages"](spark, odd_shop)
+    assert cleaned.count(cleaning.ORDER_ITEMS) == 1
