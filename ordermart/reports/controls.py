@@ -73,6 +73,8 @@ def fact_totals(fact: DataFrame, dim_product: DataFrame, by: Sequence[str]) -> D
 def reload_totals(fact: DataFrame, since: date) -> DataFrame:
     """Per month: whether it was reloaded, its totals, and its rows with unique keys."""
     shared_keys = fact.groupBy("sales_key").agg(F.count("*").alias("uses")).where("uses > 1")
+    # Stored, they are known to be few, so the fact is not shuffled to meet them.
+    shared_keys = materialize(shared_keys, "shared-keys")
     return (
         splittable_join(fact, shared_keys, "sales_key", "left")
         .groupBy(*FACT_PARTITIONS)

@@ -1,6 +1,7 @@
 """Large warehouses are cleaned and joined in place, with the results of small ones."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -103,3 +104,10 @@ def test_stored_stages_clean_the_items_once(spark, odd_shop, monkeypatch):
     monkeypatch.setattr("ordermart.plans.stages.run_stage", lambda *_: spark.range(1))
     JOBS["run_stored_stages"](spark, odd_shop)
     assert cleaned.count(cleaning.ORDER_ITEMS) == 1
+
+
+def test_reload_totals_find_shared_keys_without_shuffling_the_fact(odd_warehouse, plan_of):
+    fact = odd_warehouse.fact_sales.read()
+    totals = controls.reload_totals(fact.union(fact.orderBy("sales_key").limit(1)), date.min)
+    assert "hashpartitioning(sales_key" not in plan_of(totals)
+    assert sum(row.unique_keys for row in totals.collect()) == fact.count() - 1
