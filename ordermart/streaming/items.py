@@ -66,9 +66,9 @@ class ItemFlow(BatchFlow):
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the batch's items that fill a new position or beat the kept row."""
-        arrived = self.staged(_per_position(batch), "arrived")
-        incoming = self.staged(prices.dated_sales(arrived, self._orders), "incoming")
-        first, last = incoming.agg(F.min("purchase_date"), F.max("purchase_date")).first()
+        arrived = self.staged(prices.dated_sales(batch, self._orders), "arrived")
+        first, last = arrived.agg(F.min("purchase_date"), F.max("purchase_date")).first()
+        incoming = cleaning.dedupe_stored(arrived, _POSITION, self.staged)
         position = f"struct({', '.join(_POSITION)}) AS position"
         details = f"struct({', '.join(_DETAILS)})"
         incoming = incoming.selectExpr("*", position)

@@ -11,7 +11,9 @@ from ordermart.plans.warehouse import built_star
 from ordermart.reports import comparison, controls
 from ordermart.sources.buckets import BucketedTable, even_buckets
 from ordermart.sources.scratch import materialize
+from ordermart.streaming.items import PriceVersions
 from tests.support.compare import bag
+from tests.support.shop import clean_tables, item, order, source_of
 
 
 @pytest.fixture(scope="module")
@@ -111,3 +113,12 @@ def test_reload_totals_find_shared_keys_without_shuffling_the_fact(odd_warehouse
     totals = controls.reload_totals(fact.union(fact.orderBy("sales_key").limit(1)), date.min)
     assert "hashpartitioning(sales_key" not in plan_of(totals)
     assert sum(row.unique_keys for row in totals.collect()) == fact.count() - 1
+
+
+def test_a_streamed_batch_of_items_is_staged_once(spark, tmp_path, monkeypatch):
+    flow = PriceVersions(spark, clean_tables(spark, orders=[order("o1")]).purchases)
+    staged, stage = [], flow.staged
+    monkeypatch.setattr(flow, "staged", lambda rows, name: staged.append(rows) or stage(rows, name))
+    batch = source_of(spark, order_items=[item("o1", price=12), item("o1", price=10)])
+    assert [row.price for row in flow.admit(batch("order_items"), 0).collect()] == [10]
+    assert sum("seller_id" in rows.columns for rows in staged) == 1
