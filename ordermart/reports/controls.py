@@ -50,20 +50,19 @@ def table_listing(catalog: CatalogDatabase) -> DataFrame:
 
 def fact_totals(fact: DataFrame, dim_product: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of fact rows: rows, orders, people, and the totals of item and version prices."""
-    prices = dim_product.select("product_key", "product_price")
+    orders = (
+        fact.select(*by, "cust_key", "order_id")
+        .distinct()
+        .groupBy(*by)
+        .agg(F.expr("count(*) AS orders"), F.expr("count(DISTINCT cust_key) AS customers"))
+    )
     return (
-        splittable_join(fact, prices, "product_key", "left")
-        .groupBy(*by, "cust_key", "order_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(cents("price")).alias("price_cents"),
-            F.sum(cents("product_price")).alias("version_cents"),
-        )
+        union_all([_per_version(fact, dim_product, by), orders])
         .groupBy(*by)
         .agg(
             F.sum("lines").alias("fact_rows"),
-            F.count("*").alias("total_orders"),
-            F.count_distinct("cust_key").alias("total_customers"),
+            F.sum("orders").alias("total_orders"),
+            F.sum("customers").alias("total_customers"),
             total_of_cents("price_cents").alias("price_total"),
             total_of_cents("version_cents").alias("version_price_total"),
         )

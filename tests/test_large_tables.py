@@ -122,3 +122,9 @@ def test_a_streamed_batch_of_items_is_staged_once(spark, tmp_path, monkeypatch):
     batch = source_of(spark, order_items=[item("o1", price=12), item("o1", price=10)])
     assert [row.price for row in flow.admit(batch("order_items"), 0).collect()] == [10]
     assert sum("seller_id" in rows.columns for rows in staged) == 1
+
+
+def test_fact_totals_join_versions_without_order_ids(large, plan_of):
+    totals = controls.fact_totals(large.fact_sales.read(), large.dim_product.read(), ["order_year"])
+    inputs = re.findall(r"Input .*\nArguments: hashpartitioning\(product_key", plan_of(totals))
+    assert len(inputs) == 2 and "order_id" not in "".join(inputs)
