@@ -73,7 +73,8 @@ class OrderChanges:
         self._note_in_step()
 
     def _write_all_months(self) -> None:
-        rows = merges.upsert_orders(self._extracted.read(), self.log.read())
+        # Stored, the winners are moved to the extract's buckets rather than the extract to them.
+        rows = merges.upsert_orders(self._extracted.read(), materialize(self.log.read(), "winners"))
         self.current.overwrite(rows.hint("rebalance", *FACT_PARTITIONS))
         self._note_in_step()
 

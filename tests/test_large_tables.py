@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 
 from ordermart.jobs.registry import JOBS
-from ordermart.operators import cleaning
-from ordermart.plans.warehouse import built_star
+from ordermart.operators import cleaning, merges
+from ordermart.plans.warehouse import Warehouse, built_star
 from ordermart.reports import comparison, controls
 from ordermart.sources.buckets import BucketedTable, even_buckets
+from ordermart.sources.operational import read_input
 from ordermart.sources.scratch import materialize
 from ordermart.streaming.items import PriceVersions
 from tests.support.compare import bag
@@ -128,3 +129,17 @@ def test_fact_totals_join_versions_without_order_ids(large, plan_of):
     totals = controls.fact_totals(large.fact_sales.read(), large.dim_product.read(), ["order_year"])
     inputs = re.findall(r"Input .*\nArguments: hashpartitioning\(product_key", plan_of(totals))
     assert len(inputs) == 2 and "order_id" not in "".join(inputs)
+
+
+def test_updates_are_moved_to_the_buckets_of_the_orders(cluster, odd_shop, monkeypatch, plan_of):
+    warehouse, plans = Warehouse(cluster), []
+    warehouse.order_changes.write_extract(read_input(cluster, odd_shop, "raw_orders"), buckets=2)
+    upsert = merges.upsert_orders
+
+    def note_and_upsert(*tables):
+        plans.append(plan_of(upsert(*tables)))
+        return upsert(*tables)
+
+    monkeypatch.setattr(merges, "upsert_orders", note_and_upsert)
+    warehouse.apply_order_updates(read_input(cluster, odd_shop, "raw_order_updates"))
+    assert read_in_buckets(plans[0]) == {"orders"} and "Bucketed: false" not in plans[0]
