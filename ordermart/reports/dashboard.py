@@ -162,13 +162,15 @@ def sliced_kpis(sales: Sales, slices: Mapping[str, Slice]) -> DataFrame:
 def sliced_dashboard(sales: StoredSales, slices: Mapping[str, Slice]) -> DataFrame:
     """Every visual of each named slice, over the orders, people and versions of its fact rows.
 
-    Each slice reads only the months of the fact that its year and month slicers let through.
+    The slices share their passes over the fact, which read only the months that the year and month
+    slicers of some slice let through.
     """
     if not slices:
         raise ValueError("Name at least one slice.")
-    fact = sales.profiled_fact()
-    rows = {name: fact.where(chosen.condition()) for name, chosen in slices.items()}
-    rows = union_labelled("slice_name", rows)
+    conditions = {name: chosen.condition() for name, chosen in slices.items()}
+    matches = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
+    rows = sales.profiled_fact().where(reduce(operator.or_, conditions.values()))
+    rows = rows.withColumn("slice_name", F.explode(matches)).where("slice_name IS NOT NULL")
     names = rows.sparkSession.tvf.explode(F.lit(list(slices))).toDF("slice_name")
     blanks = [("true", "kpi", f"'{kpi}'", sql_literal(blank)) for kpi, blank in _EMPTY_KPIS.items()]
     empty = _figures(names, blanks)

@@ -143,3 +143,7 @@ def test_updates_are_moved_to_the_buckets_of_the_orders(cluster, odd_shop, monke
     monkeypatch.setattr(merges, "upsert_orders", note_and_upsert)
     warehouse.apply_order_updates(read_input(cluster, odd_shop, "raw_order_updates"))
     assert read_in_buckets(plans[0]) == {"orders"} and "Bucketed: false" not in plans[0]
+
+
+def test_all_slices_share_two_passes_over_the_fact(large, plan_of):
+    assert plan_of(on_star("sliced_dashboard", large)).count("fact_sales]") == 2
