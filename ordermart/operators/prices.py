@@ -98,8 +98,13 @@ def keys_in_force(sales: DataFrame, dimension: DataFrame) -> DataFrame:
         "product_id", "dw_start_date AS purchase_date", "product_key", "dw_end_date"
     )
     days = sales.selectExpr("product_id", "purchase_date", "true AS sold")
+    # Gathered per product, the days travel in one shuffle that the next two steps share.
+    event = F.struct("purchase_date", "product_key", "dw_end_date", "sold")
     timeline = (
         union_all([starts, days])
+        .groupBy("product_id")
+        .agg(F.collect_set(event).alias("events"))
+        .select("product_id", F.inline("events"))
         .groupBy("product_id", "purchase_date")
         .agg(*(F.max(name).alias(name) for name in ("product_key", "dw_end_date", "sold")))
     )

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from ordermart.jobs.registry import JOBS
-from ordermart.operators import cleaning, merges
+from ordermart.operators import cleaning, merges, prices
 from ordermart.plans.warehouse import Warehouse, built_star
 from ordermart.reports import comparison, controls
 from ordermart.sources.buckets import BucketedTable, even_buckets
@@ -147,3 +147,9 @@ def test_updates_are_moved_to_the_buckets_of_the_orders(cluster, odd_shop, monke
 
 def test_all_slices_share_two_passes_over_the_fact(large, plan_of):
     assert plan_of(on_star("sliced_dashboard", large)).count("fact_sales]") == 2
+
+
+def test_product_keys_are_found_in_one_shuffle_of_days(large, plan_of):
+    plan = plan_of(prices.keys_in_force(large.clean_tables().sales, large.dim_product.read()))
+    assert read_in_buckets(plan) == {"orders", "order_items"}
+    assert plan.count("hashpartitioning") == 1
