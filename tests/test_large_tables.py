@@ -153,3 +153,7 @@ def test_product_keys_are_found_in_one_shuffle_of_days(large, plan_of):
     plan = plan_of(prices.keys_in_force(large.clean_tables().sales, large.dim_product.read()))
     assert read_in_buckets(plan) == {"orders", "order_items"}
     assert plan.count("hashpartitioning") == 1
+
+
+def test_a_star_built_in_buckets_passes_the_same_checks(large, odd_warehouse):
+    assert bag(on_star("star_integrity", large)) == bag(odd_warehouse.check())
