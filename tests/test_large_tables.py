@@ -9,6 +9,7 @@ from ordermart.jobs.registry import JOBS
 from ordermart.operators import cleaning, merges, prices
 from ordermart.plans.warehouse import Warehouse, built_star
 from ordermart.reports import comparison, controls
+from ordermart.reports.views import StoredSales
 from ordermart.sources.buckets import BucketedTable, even_buckets
 from ordermart.sources.operational import read_input
 from ordermart.sources.scratch import materialize
@@ -157,3 +158,7 @@ def test_product_keys_are_found_in_one_shuffle_of_days(large, plan_of):
 
 def test_a_star_built_in_buckets_passes_the_same_checks(large, odd_warehouse):
     assert bag(on_star("star_integrity", large)) == bag(odd_warehouse.check())
+
+
+def test_the_dashboard_totals_payments_in_their_buckets(large, plan_of):
+    assert read_in_buckets(plan_of(StoredSales(large).orders())) == {"distinct_payments"}
