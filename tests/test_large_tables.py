@@ -162,3 +162,9 @@ def test_a_star_built_in_buckets_passes_the_same_checks(large, odd_warehouse):
 
 def test_the_dashboard_totals_payments_in_their_buckets(large, plan_of):
     assert read_in_buckets(plan_of(StoredSales(large).orders())) == {"distinct_payments"}
+
+
+def test_the_report_suite_reads_purchase_hours_in_their_buckets(large, odd_warehouse, plan_of):
+    reports = on_star("run_report_suite", large)
+    assert read_in_buckets(plan_of(reports)) == {"orders"}
+    assert bag(reports) == bag(on_star("run_report_suite", odd_warehouse))
