@@ -168,3 +168,8 @@ def test_the_report_suite_reads_purchase_hours_in_their_buckets(large, odd_wareh
     reports = on_star("run_report_suite", large)
     assert read_in_buckets(plan_of(reports)) == {"orders"}
     assert bag(reports) == bag(on_star("run_report_suite", odd_warehouse))
+
+
+def test_a_star_built_in_buckets_registers_the_same_four_tables(large, odd_warehouse):
+    listing = on_star("register_warehouse", large)
+    assert bag(listing) == bag(on_star("register_warehouse", odd_warehouse))
