@@ -15,6 +15,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session names, else Zstandard: Snappy hardly shrinks random ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its file system's scheme."""
     system, location = _locate(spark, path)

@@ -55,5 +55,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=files.parquet_codec(spark))
     return spark.read.schema(rows.schema).parquet(path)

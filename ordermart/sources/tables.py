@@ -104,7 +104,8 @@ class ParquetTable:
             self._publish(self.spark.read.parquet(self._revision))
         revised = revision(self.read())
         require_columns(revised, self.schema, self.path)
-        revised.write.parquet(self._revision, "overwrite")
+        codec = files.parquet_codec(self.spark)
+        revised.write.parquet(self._revision, "overwrite", compression=codec)
         revised = self.spark.read.schema(revised.schema).parquet(self._revision)
         self._publish(revised)
         return revised
@@ -120,7 +121,7 @@ class ParquetTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         require_columns(rows, self.schema, self.path)
         writer = rows.selectExpr(self.schema.names).write.format("parquet")
-        writer = writer.option("path", self.path)
+        writer = writer.options(path=self.path, compression=files.parquet_codec(self.spark))
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 

@@ -156,6 +156,13 @@ def test_product_keys_are_found_in_one_shuffle_of_days(large, plan_of):
     assert plan.count("hashpartitioning") == 1
 
 
+def test_tables_are_written_with_zstandard_unless_the_session_names_a_codec(spark, large):
+    assert all(".zstd." in file for file in large.fact_sales.read().inputFiles())
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    assert ".snappy." in materialize(session.range(3), "rows").inputFiles()[0]
+
+
 def test_a_star_built_in_buckets_passes_the_same_checks(large, odd_warehouse):
     assert bag(on_star("star_integrity", large)) == bag(odd_warehouse.check())
 
