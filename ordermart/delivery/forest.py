@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -16,6 +17,7 @@ from ordermart.delivery.features import FEATURES, LABEL, NUMERIC_FEATURES, STATE
 from ordermart.delivery.sampling import SEED
 from ordermart.operators.ranking import league_table
 from ordermart.sources import files
+from ordermart.sources.scratch import scratch_folder
 
 DEFAULT_THRESHOLD = 0.5
 MODEL_FOLDER = "late_delivery_model"
@@ -141,6 +143,26 @@ class LateDeliveryModel:
         scored = self.pipeline.stages[-1].transform(arranged).select(*features.columns, probability)
         return scored.withColumn("prediction", (F.col("late_probability") > threshold).cast("int"))
 
+    def cut_to(self, spark: SparkSession, depths: Collection[int]) -> dict[int, LateDeliveryModel]:
+        """Per depth, this model with its trees ending there.
+
+        Trees grow level by level, so that is the model which a fit to that depth would have given.
+        """
+        if not depths:
+            return {}
+        folder = scratch_folder(spark, "forests")
+        self.pipeline.stages[-1].save(whole := f"{folder}/whole")
+        loader = spark._jvm.org.apache.spark.ml.classification.RandomForestClassificationModel
+
+        def cut(depth: int) -> LateDeliveryModel:
+            path = f"{folder}/depth-{depth}"
+            spark.read.text(f"{whole}/metadata").write.text(f"{path}/metadata")
+            spark.read.parquet(f"{whole}/treesMetadata").write.parquet(f"{path}/treesMetadata")
+            _cut_trees(spark.read.parquet(f"{whole}/data"), depth).write.parquet(f"{path}/data")
+            return LateDeliveryModel(PipelineModel([self.encoding, _Forest(loader.load(path))]))
+
+        return {depth: cut(depth) for depth in depths}
+
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the forest's decrease in Gini impurity, ranked."""
         shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
@@ -169,6 +191,29 @@ def _encoded(rows: DataFrame, encoding: StringIndexerModel) -> DataFrame:
     return assembler.transform(indexed)
 
 
+def _cut_trees(saved_nodes: DataFrame, depth: int) -> DataFrame:
+    """A saved forest's nodes down to ``depth``. As in a fit, two leaves of one class are merged."""
+    trees = saved_nodes.groupBy("treeID").agg(F.collect_list("nodeData").alias("nodes"))
+
+    @F.udf(returnType=trees.schema["nodes"].dataType, useArrow=False)
+    def cut(nodes):
+        by_id = {node.id: node for node in nodes}
+
+        def subtree(node, new_id, levels):
+            fields = node.asDict() | {"id": new_id}
+            if levels and node.leftChild >= 0:
+                left = subtree(by_id[node.leftChild], new_id + 1, levels - 1)
+                right = subtree(by_id[node.rightChild], new_id + 1 + len(left), levels - 1)
+                if len(left) + len(right) > 2 or left[0]["prediction"] != right[0]["prediction"]:
+                    children = {"leftChild": left[0]["id"], "rightChild": right[0]["id"]}
+                    return [fields | children, *left, *right]
+            return [fields | {"leftChild": -1, "rightChild": -1}]
+
+        return subtree(by_id[0], 0, depth)
+
+    return trees.select("treeID", F.explode_outer(cut("nodes")).alias("nodeData"))
+
+
 def _latest_saved(spark: SparkSession, path: str) -> str | None:
     folders = [f"{path}/version={n}" for n in files.folder_numbers(spark, path, "version")]
     return next((folder for folder in reversed(folders) if files.is_committed(spark, folder)), None)

@@ -31,6 +31,8 @@ def tune_forest(
     Each fold is scored whole, at the real class mix, by a forest fitted on the other folds'
     balanced orders; a threshold tuned on balanced orders would raise far too many alerts. The
     ``chosen`` forest has the highest mean area, ties going to the smaller one.
+
+    Only the deepest forest of each tree count and fold is fitted; the others are its upper levels.
     """
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
@@ -39,12 +41,11 @@ def tune_forest(
         "fold", F.floor(uniform_draw("order_id", "fold", sampling.SEED) * folds)
     )
     encoding = fit_state_encoding(stored)
-    candidates = [ForestSettings(*size) for size in product(set(tree_counts), set(depths))]
     scored = union_all(
         map_concurrently(
             features.sparkSession,
-            lambda trial: _held_out_scores(orders, encoding, *trial),
-            product(candidates, range(folds)),
+            lambda trial: _held_out_scores(orders, encoding, set(depths), *trial),
+            product(set(tree_counts), range(folds)),
         )
     )
     outcomes = _mean_areas(scored).join(evaluation.best_threshold(scored, _CANDIDATE), _CANDIDATE)
@@ -54,17 +55,19 @@ def tune_forest(
 
 
 def _held_out_scores(
-    orders: DataFrame, encoding: StringIndexerModel, settings: ForestSettings, fold: int
+    orders: DataFrame, encoding: StringIndexerModel, depths: set[int], trees: int, fold: int
 ) -> DataFrame:
-    model = LateDeliveryModel.fit(orders.where(f"kept AND fold <> {fold}"), settings, encoding)
-    scored = model.score(orders.where(f"fold = {fold}")).selectExpr(
-        f"{settings.trees} AS tree_count",
-        f"{settings.depth} AS max_depth",
-        "fold",
-        LABEL,
-        "late_probability",
-    )
-    return materialize(scored, "scores")
+    spark, deepest = orders.sparkSession, max(depths)
+    train = orders.where(f"kept AND fold <> {fold}")
+    grown = LateDeliveryModel.fit(train, ForestSettings(trees, deepest), encoding)
+    models = {deepest: grown, **grown.cut_to(spark, depths - {deepest})}
+
+    def scores(depth: int) -> DataFrame:
+        scored = models[depth].score(orders.where(f"fold = {fold}"))
+        candidate = [f"{trees} AS tree_count", f"{depth} AS max_depth", "fold"]
+        return materialize(scored.selectExpr(*candidate, LABEL, "late_probability"), "scores")
+
+    return union_all(map_concurrently(spark, scores, models))
 
 
 def _mean_areas(scored: DataFrame) -> DataFrame:

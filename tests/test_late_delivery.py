@@ -313,3 +313,21 @@ def test_odds_ratios_reach_the_optimum_that_newtons_method_finds(request, spark,
 
     found = dict(late_delivery.late_odds_ratios(spark, folder).collect())
     assert found == pytest.approx(dict(zip(terms, np.exp(coefficients))), rel=0.01)
+
+
+def test_the_upper_levels_of_a_forest_score_like_a_forest_fitted_to_that_depth(spark):
+    orders = spark.range(1500).selectExpr(
+        "STRING(id) AS order_id",
+        "STRING(id % 7) AS customer_state",
+        *(f"pmod(hash(id, '{name}'), 50) AS {name}" for name in forest.NUMERIC_FEATURES),
+        "INT(id % 7 + pmod(hash(id), 9) > 7) AS is_late",
+    )
+
+    def fitted(depth):
+        return forest.LateDeliveryModel.fit(orders, forest.ForestSettings(5, depth))
+
+    models = fitted(10).cut_to(spark, [2, 7])
+    for depth in (2, 7):
+        assert sorted(models[depth].score(orders).collect()) == sorted(
+            fitted(depth).score(orders).collect()
+        )
