@@ -52,6 +52,15 @@ def splittable_join(
     return left.join(right, [*keys, "_digest"], how).drop("_digest")
 
 
+def into_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Shuffle ``rows`` once for all later steps by ``key``; with 0 ``buckets``, leave them alone.
+
+    Groups and windows within a key, and joins to a table stored in as many buckets, then need no
+    shuffle of their own. A bucket is never split, so no value of ``key`` may be hot.
+    """
+    return rows.repartition(buckets, key) if buckets else rows
+
+
 def join_by_layout(left: DataFrame, right: DataFrame, on: str, bucketed: bool) -> DataFrame:
     """An inner join that leaves a side in even buckets unshuffled, and is splittable otherwise."""
     return left.join(right, on) if bucketed else splittable_join(left, right, on)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import date_key
-from ordermart.operators.frames import splittable_join, union_all
+from ordermart.operators.frames import into_buckets, splittable_join, union_all
 from ordermart.operators.prices import with_expected_end
+from ordermart.sources.scratch import materialize
 
 # These checks describe the data and may fail on a correctly built star: days with several prices,
 # products missing from the catalog, and purchases outside the calendar.
@@ -17,9 +18,17 @@ ADVISORY_CHECKS = ("version_not_empty", "version_in_catalog", "date_key_resolves
 
 
 def star_integrity(
-    dim_product: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, fact_sales: DataFrame
+    dim_product: DataFrame,
+    dim_customer: DataFrame,
+    dim_date: DataFrame,
+    fact_sales: DataFrame,
+    product_buckets: int = 0,
 ) -> DataFrame:
-    """One row per ``check_name``, covering keys, links and validity ranges."""
+    """One row per ``check_name``, covering keys, links and validity ranges.
+
+    Products known to fill ``product_buckets`` evenly have their versions chained in one shuffle.
+    """
+    versions = with_expected_end(into_buckets(dim_product, "product_id", product_buckets))
     version_checks = {
         "version_chain": "dw_end_date IS NULL OR dw_end_date <> expected_end_date",
         "version_not_empty": "dw_end_date < dw_start_date",
@@ -28,7 +37,7 @@ def star_integrity(
     return union_all(
         [
             _key_is_unique(dim_product, "product_key"),
-            _tally(with_expected_end(dim_product), version_checks, weight="1"),
+            _tally(versions, version_checks, weight="1"),
             _key_is_unique(dim_customer, "cust_key"),
             _key_is_unique(fact_sales, "sales_key"),
             _key_resolves(fact_sales, "cust_key", dim_customer, "cust_key"),
@@ -60,15 +69,25 @@ def _key_resolves(fact: DataFrame, column: str, dimension: DataFrame, key: str)
 
 
 def _sales_match_versions(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    used = fact.groupBy("product_key", "order_purchase_date_key").count()
+    """A version that holds its first and last sale holds all. Only the other keys meet the fact."""
+    sales = fact.selectExpr("product_key", "order_purchase_date_key AS day")
+    used = sales.groupBy("product_key").agg(
+        F.expr("min(day) AS first_sale"), F.expr("max(day) AS last_sale")
+    )
     # Should a key be shared, a sale has to lie within every version that carries it.
     ranges = dim_product.groupBy("product_key").agg(
         F.lit(True).alias("known"),
         F.max(date_key("dw_start_date")).alias("first_day"),
         F.min(date_key("dw_end_date")).alias("last_day"),
     )
+    faulty = (
+        used.join(ranges, "product_key", "left")
+        .where("known IS NULL OR first_sale < first_day OR last_sale > last_day")
+        .selectExpr("product_key", "known IS NULL AS missing", "first_day", "last_day")
+    )
     checks = {
-        "product_key_resolves": "known IS NULL",
-        "sale_within_version": "order_purchase_date_key NOT BETWEEN first_day AND last_day",
+        "product_key_resolves": "product_key IS NULL OR missing",
+        "sale_within_version": "day NOT BETWEEN first_day AND last_day",
     }
-    return _tally(splittable_join(used, ranges, "product_key", "left"), checks)
+    marked = splittable_join(sales, materialize(faulty, "faulty-keys"), "product_key", "left")
+    return _tally(marked, checks, weight="1")

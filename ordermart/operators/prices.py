@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.cleaning import PRODUCT_SIZES
-from ordermart.operators.frames import join_by_layout, splittable_join, union_all
+from ordermart.operators.frames import into_buckets, join_by_layout, splittable_join, union_all
 from ordermart.operators.ranking import number_rows
 from ordermart.schemas import DIM_PRODUCT
 
@@ -87,12 +87,13 @@ def version_profile(versions: DataFrame) -> DataFrame:
     )
 
 
-def keys_in_force(sales: DataFrame, dimension: DataFrame) -> DataFrame:
+def keys_in_force(sales: DataFrame, dimension: DataFrame, buckets: int = 0) -> DataFrame:
     """The stored ``product_key`` in force for each distinct product and ``purchase_date``.
 
     Days and version starts are merged into one timeline per product, which carries the latest
     version forward. Sales then find their key by plain equality, one match each, rather than by
-    testing every version of their product. A day that no version covers has no row.
+    testing every version of their product. A day that no version covers has no row. If ``sales``
+    are stored in ``buckets`` by product, only the versions are shuffled.
     """
     starts = dimension.where("dw_start_date <= dw_end_date").selectExpr(
         "product_id", "dw_start_date AS purchase_date", "product_key", "dw_end_date"
@@ -101,7 +102,7 @@ def keys_in_force(sales: DataFrame, dimension: DataFrame) -> DataFrame:
     # Gathered per product, the days travel in one shuffle that the next two steps share.
     event = F.struct("purchase_date", "product_key", "dw_end_date", "sold")
     timeline = (
-        union_all([starts, days])
+        union_all([into_buckets(starts, "product_id", buckets), days])
         .groupBy("product_id")
         .agg(F.collect_set(event).alias("events"))
         .select("product_id", F.inline("events"))

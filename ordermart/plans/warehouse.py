@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from ordermart import schemas
 from ordermart.functions.dates import purchase_month
 from ordermart.operators import calendar, cleaning, facts, integrity, prices, quality, rfm
-from ordermart.operators.frames import union_labelled
+from ordermart.operators.frames import into_buckets, union_labelled
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.order_changes import OrderChanges
 from ordermart.session import map_concurrently, run_concurrently
@@ -98,7 +98,13 @@ class Warehouse:
             "dim_date": self.dim_date,
             "fact_sales": self.fact_sales,
         }
-        self.price_history = self._table("state/price_history", schemas.PRICE_HISTORY)
+        self.price_history = BucketedTable(
+            spark,
+            f"{self.root}/state/price_history",
+            schemas.PRICE_HISTORY,
+            key="product_id",
+            sort_by=("product_id", "price_date"),
+        )
         self.order_changes = OrderChanges(self.root, self.clean["orders"])
         self._monthly_sales = self._table(
             "state/monthly_sales", schemas.MONTHLY_SALES, schemas.FACT_PARTITIONS
@@ -173,11 +179,15 @@ class Warehouse:
 
         map_concurrently(self.spark, write, self.quarantine)
 
-    def write_dim_product(self, sales: DataFrame, products: DataFrame) -> None:
-        """Write the product dimension, and the price history that later merges build on."""
+    def write_dim_product(self, sales: DataFrame, products: DataFrame, buckets: int = 0) -> None:
+        """Write the product dimension, and the price history that later merges build on.
+
+        A history in ``buckets`` by product yields its versions without being shuffled again.
+        """
         self._note_keys(_NOT_IN_FACT, "dim_product")
         files.write_note(self.spark, self.last_key_note("product_key"))
-        self.price_history.overwrite(prices.price_history(sales))
+        history = prices.price_history(into_buckets(sales, "product_id", buckets))
+        self.price_history.overwrite(history, buckets)
         self.dim_product.overwrite(prices.dim_product(self.price_history.read(), products))
 
     def write_dim_customer(self, tables: CleanTables) -> None:
@@ -192,7 +202,7 @@ class Warehouse:
         """Write the three dimensions side by side."""
         run_concurrently(
             self.spark,
-            lambda: self.write_dim_product(tables.sales, tables.products),
+            lambda: self.write_dim_product(tables.sales, tables.products, _product_buckets(tables)),
             lambda: self.write_dim_customer(tables),
             lambda: self.dim_date.overwrite(calendar.dim_date(self.spark, period)),
         )
@@ -210,9 +220,11 @@ class Warehouse:
         The stored price history then lists every day that needs a product key, which spares a
         second pass over the items. Where that is not certain, pass the ``sales`` themselves.
         """
+        buckets = 0
         if sales is None:
+            buckets = self.price_history.buckets()
             sales = self.price_history.read().withColumnRenamed("price_date", "purchase_date")
-        product_keys = prices.keys_in_force(sales, self.dim_product.read_complete())
+        product_keys = prices.keys_in_force(sales, self.dim_product.read_complete(), buckets)
         lines = facts.order_lines(tables.items, self.order_headers(tables), tables.bucketed)
         self.fact_sales.overwrite(facts.keyed_by_month(facts.fact_rows(lines, product_keys)))
         self.finish_change()
@@ -273,7 +285,8 @@ class Warehouse:
     def check(self) -> DataFrame:
         """The rows checked and failed by each integrity check of the stored star."""
         self.require_star()
-        return integrity.star_integrity(**{name: table.read() for name, table in self.star.items()})
+        star = {name: table.read() for name, table in self.star.items()}
+        return integrity.star_integrity(**star, product_buckets=self.price_history.buckets())
 
     def control_totals(self) -> DataFrame:
         """The row count and money total of every table of the three zones, as read back."""
@@ -307,6 +320,13 @@ class Warehouse:
         return ParquetTable(self.spark, f"{self.root}/{folder}", schema, partition_by)
 
 
+def _product_buckets(tables: CleanTables) -> int:
+    """The buckets for the prices of large tables; 0 if a bestseller would overfill its own."""
+    if not tables.bucketed:
+        return 0
+    return even_buckets([tables.items], ["product_id"], tables.items.count())
+
+
 def built_star(
     spark: SparkSession, data_dir: str, root: str | None = None, with_feed: bool = False
 ) -> Warehouse:

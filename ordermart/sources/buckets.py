@@ -29,10 +29,12 @@ class BucketedTable(ParquetTable):
     """A Parquet folder whose files may each hold one bucket of ``key``.
 
     Any reader can take it for a plain folder. Spark learns of buckets only from its catalog, so the
-    folder is declared there as an external table for the moment of each write or read.
+    folder is declared there as an external table for the moment of each write or read. ``sort_by``
+    orders the rows of each bucket's files, which shrinks a table whose keys repeat.
     """
 
     key: str | None = None
+    sort_by: tuple[str, ...] = ()
 
     def buckets(self) -> int:
         """The number of buckets that the stored rows lie in; 0 if they lie in none."""
@@ -58,6 +60,8 @@ class BucketedTable(ParquetTable):
         if buckets > _MAX_DIRECT_BUCKETS:
             rows = rows.repartition(buckets, self.key)
         writer = self._writer(rows).option("path", files.qualified(self.spark, self.path))
+        if self.sort_by:
+            writer = writer.sortBy(*self.sort_by)
         with self._passing_name() as name:
             writer.bucketBy(buckets, self.key).saveAsTable(name, mode="overwrite")
         files.write_note(self.spark, self._bucket_note, str(buckets))

@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from ordermart.jobs.registry import JOBS
-from ordermart.operators import cleaning, merges, prices
+from ordermart.operators import cleaning, integrity, merges, prices
+from ordermart.plans import incremental
 from ordermart.plans.warehouse import Warehouse, built_star
 from ordermart.reports import comparison, controls
 from ordermart.reports.views import StoredSales
@@ -180,3 +181,59 @@ def test_the_report_suite_reads_purchase_hours_in_their_buckets(large, odd_wareh
 def test_a_star_built_in_buckets_registers_the_same_four_tables(large, odd_warehouse):
     listing = on_star("register_warehouse", large)
     assert bag(listing) == bag(on_star("register_warehouse", odd_warehouse))
+
+
+def test_versions_are_found_in_the_buckets_of_the_price_history(large, odd_warehouse, plan_of):
+    assert "Exchange" not in plan_of(prices.price_versions(large.price_history.read()))
+    assert bag(large.price_history.read()) == bag(odd_warehouse.price_history.read())
+
+
+def test_versions_are_moved_to_the_buckets_of_the_selling_days(large, plan_of):
+    days = large.price_history.read().withColumnRenamed("price_date", "purchase_date")
+    keys = prices.keys_in_force(days, large.dim_product.read(), large.price_history.buckets())
+    assert plan_of(keys).count("hashpartitioning") == 1 and "Bucketed: true" in plan_of(keys)
+    assert bag(keys) == bag(prices.keys_in_force(days, large.dim_product.read()))
+
+
+def test_a_bestseller_keeps_the_price_history_out_of_buckets(spark):
+    orders = [order(f"o{n}") for n in range(40)]
+    tables = clean_tables(spark, orders=orders, order_items=[item(f"o{n}") for n in range(40)])
+    tables.bucketed = True
+    warehouse = Warehouse(spark)
+    warehouse.write_dimensions(tables)
+    assert warehouse.price_history.buckets() == 0 and warehouse.dim_product.read().count() == 1
+
+
+def test_sales_are_merged_into_a_price_history_that_lies_in_buckets(cluster):
+    orders = [order(f"o{n}", bought=f"2017-01-0{n}") for n in (1, 2, 3)]
+    items = [item(f"o{n}", price=n) for n in (1, 2, 3)]
+    tables, warehouse = clean_tables(cluster, orders=orders, order_items=items), Warehouse(cluster)
+    warehouse.write_dim_product(tables.sales.where("price < 3"), tables.products, buckets=3)
+    incremental.merge_sales(warehouse, tables.sales.where("price > 1"), tables.products)
+    assert sorted(row.price for row in warehouse.price_history.read().collect()) == [1, 2, 3]
+    assert sorted(row.product_price for row in warehouse.dim_product.read().collect()) == [1, 2, 3]
+
+
+def test_the_chain_of_versions_is_checked_in_one_shuffle(large, plan_of):
+    assert plan_of(large.check()).count("hashpartitioning(product_id") == 1
+
+
+def test_sales_outside_their_version_are_counted_without_shuffling_their_days(
+    spark, odd_warehouse, plan_of
+):
+    versions = spark.sql(
+        """SELECT id AS product_key, STRING(id) AS product_id, 'toys' AS product_category_name,
+                  5D AS product_price, DATE '2017-02-01' AS dw_start_date,
+                  DATE '2017-02-28' AS dw_end_date
+           FROM range(1, 4)"""
+    )
+    sold = {1: [131, 131, 201], 2: [228, 301], 3: [201, 228], 4: [210, 211], None: [210]}
+    fact = spark.createDataFrame(
+        [(0, 0, key, 20170000 + day) for key, days in sold.items() for day in days],
+        "sales_key long, cust_key int, product_key long, order_purchase_date_key int",
+    )
+    people, days = odd_warehouse.dim_customer.read(), odd_warehouse.dim_date.read()
+    checks = integrity.star_integrity(versions, people, days, fact)
+    assert not re.search(r"hashpartitioning\(product_key#\d+L, \D", plan_of(checks))
+    found = {name: (checked, failed) for name, checked, failed in checks.collect()}
+    assert found["sale_within_version"] == found["product_key_resolves"] == (10, 3)
