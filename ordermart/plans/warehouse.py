@@ -120,9 +120,13 @@ class Warehouse:
         """The stored clean zone, with the orders as the change feed has left them."""
         return CleanTables.from_stored(
             {**self._current_clean_zone(), "order_payments": self.clean["distinct_payments"]},
-            bucketed=all(self.clean[name].buckets() for name in _BUCKET_KEYS),
+            bucketed=bool(self.order_buckets()),
         )
 
+    def order_buckets(self) -> int:
+        """How many buckets the orders fill evenly; 0 unless the clean zone lies in buckets."""
+        return min(self.clean[name].buckets() for name in _BUCKET_KEYS)
+
     def monthly_sales(self) -> DataFrame:
         """The clean items in folders by purchase month, for loads that need only some months.
 

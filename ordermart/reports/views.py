@@ -18,7 +18,7 @@ from ordermart.functions.dates import date_key
 from ordermart.functions.money import cents
 from ordermart.operators import facts, prices, rfm
 from ordermart.operators.calendar import REPORTING_PERIOD, Period, dim_date
-from ordermart.operators.frames import splittable_join
+from ordermart.operators.frames import into_buckets, splittable_join
 from ordermart.operators.rfm import PERSON
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.warehouse import Warehouse
@@ -117,7 +117,8 @@ class StoredSales(Sales):
 
     def orders(self, profiled: bool = False) -> DataFrame:
         order = ["order_id", "buyer", "order_status", "date_key", "order_year", "order_month"]
-        totals = self._fact.groupBy(order).agg(
+        lines = into_buckets(self._fact, "order_id", self._warehouse.order_buckets())
+        totals = lines.groupBy(order).agg(
             F.sum(cents("payment_value")).alias("payment_cents"),
             F.sum(cents("freight_value")).alias("freight_cents"),
             F.count("freight_value").alias("freight_lines"),

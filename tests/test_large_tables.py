@@ -237,3 +237,9 @@ def test_sales_outside_their_version_are_counted_without_shuffling_their_days(
     assert not re.search(r"hashpartitioning\(product_key#\d+L, \D", plan_of(checks))
     found = {name: (checked, failed) for name, checked, failed in checks.collect()}
     assert found["sale_within_version"] == found["product_key_resolves"] == (10, 3)
+
+
+def test_the_dashboard_moves_the_fact_to_its_payments_in_one_shuffle(large, odd_warehouse, plan_of):
+    assert plan_of(StoredSales(large).orders()).count("hashpartitioning") == 1
+    expected = on_star("refresh_dashboard", odd_warehouse)
+    assert bag(on_star("refresh_dashboard", large)) == bag(expected)
