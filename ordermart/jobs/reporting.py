@@ -40,7 +40,8 @@ def run_report_suite(
     busiest hours and orders per status.
     """
     warehouse = stored_or_built_star(spark, data_dir, root)
-    return suite.report_suite(warehouse.register(database), warehouse.clean_tables().purchases)
+    catalog, purchases = warehouse.register(database), warehouse.clean_tables().purchases
+    return suite.report_suite(catalog, purchases, buckets=warehouse.order_buckets())
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import Template
+
 from pyspark.sql import DataFrame
 
 from ordermart.reports.standard import TOP
@@ -11,7 +13,7 @@ from ordermart.sources.catalog import CatalogDatabase
 _SUITE = """
 WITH orders AS (
     SELECT DISTINCT order_id, cust_key, order_status, order_purchase_date_key AS date_key
-    FROM fact_sales
+    FROM $fact_sales
 ), headline AS (
     SELECT coalesce(sum(orders), 0) AS orders, count(*) AS buyers
     FROM (SELECT count(*) AS orders FROM orders GROUP BY cust_key)
@@ -38,8 +40,8 @@ WITH orders AS (
     UNION ALL
     SELECT report, label, count(*)
     FROM orders
-    LEFT JOIN dim_date USING (date_key)
     LEFT JOIN {purchases} USING (order_id)
+    LEFT JOIN dim_date USING (date_key)
     LATERAL VIEW stack(3,
         'status_breakdown', orders.order_status,
         'quarterly_orders', concat(year, '-Q', quarter),
@@ -63,9 +65,14 @@ WHERE place <= :top OR report IN ('quarterly_orders', 'status_breakdown')
 """
 
 
-def report_suite(catalog: CatalogDatabase, purchases: DataFrame, top: int = TOP) -> DataFrame:
+def report_suite(
+    catalog: CatalogDatabase, purchases: DataFrame, top: int = TOP, buckets: int = 0
+) -> DataFrame:
     """All standard reports as rows of ``report``, ``place``, ``label`` and ``figure``.
 
-    The star knows only the day of a purchase, so the hour comes from the clean ``purchases``.
+    The star knows only the day of a purchase, so the hour comes from the clean ``purchases``. If
+    those lie in ``buckets``, one shuffle both reduces the fact to its orders and takes them there.
     """
-    return catalog.sql(_SUITE, {"top": top}, purchases=purchases)
+    in_buckets = f"(SELECT /*+ REPARTITION({buckets}, order_id) */ * FROM fact_sales)"
+    text = Template(_SUITE).substitute(fact_sales=in_buckets if buckets else "fact_sales")
+    return catalog.sql(text, {"top": top}, purchases=purchases)

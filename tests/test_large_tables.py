@@ -243,3 +243,12 @@ def test_the_dashboard_moves_the_fact_to_its_payments_in_one_shuffle(large, odd_
     assert plan_of(StoredSales(large).orders()).count("hashpartitioning") == 1
     expected = on_star("refresh_dashboard", odd_warehouse)
     assert bag(on_star("refresh_dashboard", large)) == bag(expected)
+
+
+def test_the_report_suite_shuffles_order_ids_once(large, plan_of):
+    reports = on_star("run_report_suite", large)
+    reports.collect()
+    plan = plan_of(reports)
+    by_order = re.findall(r"\((\d+)\) Exchange\n.*\nArguments: hashpartitioning\(order_id", plan)
+    as_run = plan.partition("== Initial Plan ==")[0]
+    assert sum(f" Exchange ({node})" in as_run for node in by_order) == 1
