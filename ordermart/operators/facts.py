@@ -6,10 +6,13 @@ does not add up to revenue. Reports total the payments per order instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import date_key, purchase_month
+from ordermart.operators.day_ranges import into_ranges
 from ordermart.operators.frames import join_by_layout, splittable_join, union_all
 from ordermart.operators.rfm import PERSON
 from ordermart.schemas import FACT_PARTITIONS, FACT_SALES
@@ -75,13 +78,19 @@ def order_lines(items: DataFrame, headers: DataFrame, bucketed: bool = False) ->
     return join_by_layout(items, headers, "order_id", bucketed)
 
 
-def fact_rows(lines: DataFrame, product_keys: DataFrame) -> DataFrame:
+def fact_rows(lines: DataFrame, product_keys: DataFrame, bounds: Sequence[float] = ()) -> DataFrame:
     """Order lines with all fact columns but ``sales_key``; further columns pass through.
 
     ``product_keys`` gives the key per product and purchase day. A sale that it lacks, because the
-    dimension is behind, stays with a null key for the integrity checks to find.
+    dimension is behind, stays with a null key for the integrity checks to find. Given the
+    ``bounds`` of ranges of days, both sides meet in those ranges, and the result stays in them.
     """
-    keyed = splittable_join(lines, product_keys, ["product_id", "purchase_date"], "left")
+    on = ["product_id", "purchase_date"]
+    if bounds:
+        lines, product_keys = into_ranges(lines, bounds), into_ranges(product_keys, bounds)
+        keyed = lines.join(product_keys, [*on, "_range"], "left").drop("_range")
+    else:
+        keyed = splittable_join(lines, product_keys, on, "left")
     amounts = ("price", "freight_value", "payment_value")
     return keyed.withColumns(
         {
@@ -92,12 +101,13 @@ def fact_rows(lines: DataFrame, product_keys: DataFrame) -> DataFrame:
     )
 
 
-def keyed_by_month(rows: DataFrame) -> DataFrame:
+def keyed_by_month(rows: DataFrame, in_ranges: bool = False) -> DataFrame:
     """Arrange whole months for writing and add ``sales_key``.
 
-    Each month owns a range of keys, so a month can be rewritten without reading the others.
+    Each month owns a range of keys, so a month can be rewritten without reading the others. Rows
+    that already lie ``in_ranges`` of days are not shuffled again.
     """
-    return _keyed(rows, "order_year * 12 + order_month", _MONTH_BITS)
+    return _keyed(rows, "order_year * 12 + order_month", _MONTH_BITS, in_ranges)
 
 
 def keyed_by_load(rows: DataFrame, load_number: int) -> DataFrame:
@@ -118,7 +128,7 @@ def month_digests(rows: DataFrame) -> dict[tuple[int, int], tuple]:
     return {row[:2]: row[2:] for row in digests}
 
 
-def _keyed(rows: DataFrame, scope: str, scope_bits: int) -> DataFrame:
+def _keyed(rows: DataFrame, scope: str, scope_bits: int, in_ranges: bool = False) -> DataFrame:
     """Number rows within the tasks that write them, which costs no pass of its own.
 
     Rebalancing spreads a large month over several tasks. The rows are in a total order, so a
@@ -135,7 +145,7 @@ def _keyed(rows: DataFrame, scope: str, scope_bits: int) -> DataFrame:
                (_scope << {task_bits + _ROW_BITS}) | (_task << {_ROW_BITS}) | _row,
                raise_error('Too many tasks, or rows in one task, for the range of sales keys.'))"""
     )
-    spread = rows.hint("rebalance", *FACT_PARTITIONS)
+    spread = rows if in_ranges else rows.hint("rebalance", *FACT_PARTITIONS)
     arranged = spread.sortWithinPartitions(*FACT_PARTITIONS, *_ROW_ORDER)
     return arranged.withColumns(parts).withColumn("sales_key", key).drop(*parts)
 

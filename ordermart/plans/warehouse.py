@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from ordermart import schemas
 from ordermart.functions.dates import purchase_month
 from ordermart.operators import calendar, cleaning, facts, integrity, prices, quality, rfm
+from ordermart.operators.day_ranges import even_bounds
 from ordermart.operators.frames import into_buckets, union_labelled
 from ordermart.plans.clean_tables import CleanTables
 from ordermart.plans.order_changes import OrderChanges
@@ -59,6 +60,9 @@ _BUCKET_KEYS = {
     "distinct_payments": "order_id",
 }
 
+# A task sorts its range of the fact twice, so it gets half the rows of a bucket.
+_RANGES_PER_BUCKET = 2
+
 # Each dimension with surrogate keys has a note that says whether the fact was built on them.
 _KEYED_DIMENSIONS = ("dim_product", "dim_customer")
 _IN_FACT, _NOT_IN_FACT, _CHANGING = "in the fact", "not yet in the fact", "being updated"
@@ -222,7 +226,7 @@ class Warehouse:
         """Overwrite the fact from sales that the stored dimensions have already taken in.
 
         The stored price history then lists every day that needs a product key, which spares a
-        second pass over the items. Where that is not certain, pass the ``sales`` themselves.
+        second shuffle of the items. Where that is not certain, pass the ``sales`` themselves.
         """
         buckets = 0
         if sales is None:
@@ -230,7 +234,10 @@ class Warehouse:
             sales = self.price_history.read().withColumnRenamed("price_date", "purchase_date")
         product_keys = prices.keys_in_force(sales, self.dim_product.read_complete(), buckets)
         lines = facts.order_lines(tables.items, self.order_headers(tables), tables.bucketed)
-        self.fact_sales.overwrite(facts.keyed_by_month(facts.fact_rows(lines, product_keys)))
+        ranges = _RANGES_PER_BUCKET * self.order_buckets()
+        bounds = even_bounds(tables.sales, ranges) if tables.bucketed else []
+        rows = facts.fact_rows(lines, product_keys, bounds)
+        self.fact_sales.overwrite(facts.keyed_by_month(rows, in_ranges=bool(bounds)))
         self.finish_change()
 
     def build_dimensions(

@@ -1,12 +1,14 @@
 """Large warehouses are cleaned and joined in place, with the results of small ones."""
 
 import re
+import shutil
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.jobs.registry import JOBS
-from ordermart.operators import cleaning, integrity, merges, prices
+from ordermart.operators import cleaning, day_ranges, integrity, merges, prices
 from ordermart.plans import incremental
 from ordermart.plans.warehouse import Warehouse, built_star
 from ordermart.reports import comparison, controls
@@ -14,6 +16,7 @@ from ordermart.reports.views import StoredSales
 from ordermart.sources.buckets import BucketedTable, even_buckets
 from ordermart.sources.operational import read_input
 from ordermart.sources.scratch import materialize
+from ordermart.sources.tables import ParquetTable
 from ordermart.streaming.items import PriceVersions
 from tests.support.compare import bag
 from tests.support.shop import clean_tables, item, order, source_of
@@ -252,3 +255,37 @@ def test_the_report_suite_shuffles_order_ids_once(large, plan_of):
     by_order = re.findall(r"\((\d+)\) Exchange\n.*\nArguments: hashpartitioning\(order_id", plan)
     as_run = plan.partition("== Initial Plan ==")[0]
     assert sum(f" Exchange ({node})" in as_run for node in by_order) == 1
+
+
+def test_the_fact_is_keyed_and_written_in_one_shuffle(large, tmp_path, monkeypatch, plan_of):
+    root = shutil.copytree(large.root.removeprefix("file:"), tmp_path / "warehouse")
+    warehouse, plans, overwrite = Warehouse(large.spark, str(root)), [], ParquetTable.overwrite
+
+    def note_and_overwrite(table, rows):
+        plans.append(plan_of(rows))
+        overwrite(table, rows)
+
+    monkeypatch.setattr(ParquetTable, "overwrite", note_and_overwrite)
+    warehouse.write_fact(warehouse.clean_tables())
+    assert len(re.findall(r"\) Exchange\nInput .*freight_value", plans[0])) == 1
+    fact = warehouse.fact_sales.read()
+    assert fact.select("sales_key").distinct().count() == large.fact_sales.read().count()
+
+
+def sales_with_a_busy_day(spark, product):
+    """Sales over 300 days, half of them on one."""
+    day = "DATE '2017-01-01' + INT(IF(id % 2 = 0, 100, id % 300)) AS purchase_date"
+    return spark.range(8000).selectExpr(f"STRING({product}) AS product_id", day)
+
+
+@pytest.mark.parametrize("fitted_on", ["true", "purchase_date < DATE '2017-02-01'"])
+def test_ranges_share_a_busy_day_and_the_days_outside_their_bounds(spark, fitted_on):
+    sales = sales_with_a_busy_day(spark, "id")
+    ranged = day_ranges.into_ranges(sales, day_ranges.even_bounds(sales.where(fitted_on), 8))
+    sizes = [size for _, size in ranged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 1200
+
+
+def test_a_product_that_fills_a_range_in_one_day_rules_ranges_out(spark):
+    sales = sales_with_a_busy_day(spark, "id % 2")
+    assert day_ranges.even_bounds(sales, 8) == day_ranges.even_bounds(sales.limit(0), 8) == []
